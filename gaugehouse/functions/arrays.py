@@ -1,0 +1,23 @@
+"""Helpers for series that are held in one array per row."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def sorted_median(values: Column) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    size = F.size(values)
+    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+
+
+def list_slices(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """Each row of an Arrow list column as a NumPy view, with NaN for null elements."""
+    values = lists.values.to_numpy(zero_copy_only=False)
+    return (values[start:end] for start, end in pairwise(lists.offsets.to_numpy()))
