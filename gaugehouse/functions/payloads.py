@@ -56,11 +56,12 @@ def as_variant(payload: Column | str) -> Column:
 def members(payload: Column) -> Column:
     """A payload's top-level members as a map to variants; null unless it is one JSON object.
 
-    Spark's parser stops at the end of the first value. Read as the value of an outer object,
-    anything that trails the payload is an error.
+    Spark's parser ignores whatever follows the first value. Nested in an outer document that has
+    to be read to its end, anything that trails the payload is an error.
     """
-    wrapped = F.concat(F.lit('{"payload":'), payload, F.lit("}"))
-    return F.from_json(wrapped, "map<string,map<string,variant>>", _STRICT_JSON)["payload"]
+    nested = F.concat(F.lit('[{"payload":'), payload, F.lit("},{}]"))
+    parsed = F.from_json(nested, "array<map<string,map<string,variant>>>", _STRICT_JSON)
+    return F.try_element_at(parsed, F.lit(-2))["payload"]
 
 
 def json_type(member: Column) -> Column:
@@ -85,3 +86,13 @@ def member_string(parsed: Column, name: str) -> Column:
 def measure(parsed: Column, role: str) -> Column:
     """A payload's ``temperature`` or ``precipitation``, under whichever name its file used."""
     return member_number(parsed, *OBSERVATION_ROLES[role])
+
+
+def loaded_measure(parsed: Column, role: str) -> Column:
+    """The value that the ETL took for a role, which is the only one it wrote as a JSON number.
+
+    Unlike `measure`, it does not fall back on a column that lost the role to another.
+    """
+    candidates = (parsed[name] for name in OBSERVATION_ROLES[role])
+    numbers = (F.when(json_type(member) == "number", member) for member in candidates)
+    return F.coalesce(*numbers).cast("double")

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from gaugehouse.operators.observations import accepted_readings, faulty_rows, judge
+from gaugehouse.operators.observations import accepted_readings, faulty_rows, check_rows
 from gaugehouse.operators.raw_payloads import metrics_from_raw
 from gaugehouse.operators.readings import StationIndex
 from gaugehouse.sources.files import StoragePath
@@ -24,10 +24,10 @@ def run_quarantine(
     observation_rows: DataFrame, stations: StationIndex, output: StoragePath
 ) -> DataFrame:
     """Write the faulty rows and the typed readings below ``output``, and return the former."""
-    judged = judge(observation_rows, stations)
-    faulty, quarantine = faulty_rows(judged), output / QUARANTINE_OUTPUT
+    checked = check_rows(observation_rows, stations)
+    faulty, quarantine = faulty_rows(checked), output / QUARANTINE_OUTPUT
     faulty.write.mode("overwrite").parquet(str(quarantine))
-    accepted_readings(judged).write.mode("overwrite").parquet(str(output / CLEAN_OUTPUT))
+    accepted_readings(checked).write.mode("overwrite").parquet(str(output / CLEAN_OUTPUT))
     log.info("Wrote the quarantined rows and the clean readings to %s.", output)
     return output.spark.read.schema(faulty.schema).parquet(quarantine.pattern)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.scratch import checkpoint
 
-# How many Arrow batches of edges a task contracts at once.
+# How many Arrow batches of edges a task collapses at once.
 _BATCHES_AT_ONCE = 100
 
 
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
     while True:
-        edges = checkpoint(edges.hint("rebalance", "high").mapInArrow(_contract, "high long, low long"))
+        edges = checkpoint(edges.hint("rebalance", "high").mapInArrow(_collapse, "high long, low long"))
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
         edges = _small_star(checkpoint(_large_star(edges)))
@@ -61,7 +61,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded group of edges by stars that connect the same nodes, to save passes."""
     while group := list(islice(batches, _BATCHES_AT_ONCE)):
         edges = pa.Table.from_batches(group)

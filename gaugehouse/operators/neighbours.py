@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.arrays import list_slices, sorted_median
 from gaugehouse.functions.statistics import usable_deviation
 from gaugehouse.operators.history import TEMPERATURE, departures
-from gaugehouse.operators.proximity import pairs_within
+from gaugehouse.operators.proximity import pairs_within, placed_points
 from gaugehouse.scratch import checkpoint
 from gaugehouse.session import shuffle_partitions
 
@@ -65,7 +65,8 @@ def neighbour_check(
 
     Real weather moves the neighbours too, so a large difference points to a sensor fault.
     """
-    blocks, keys = pack_blocks(days, TEMPERATURE), ["location_id", "block"]
+    placed = days.join(placed_points(locations), "location_id", "semi")
+    blocks, keys = pack_blocks(placed, TEMPERATURE), ["location_id", "block"]
     around = _neighbour_blocks(pairs_within(locations, radius_km), blocks).select(*keys, "theirs")
     gathered = (
         around.unionByName(blocks, allowMissingColumns=True)

@@ -32,7 +32,7 @@ def enrich(observation_rows: DataFrame, location_rows: DataFrame, locations: Dat
     return attached.select(*FILE_ORDER, *typed, STATION, *metadata)
 
 
-def judge(observation_rows: DataFrame, stations: StationIndex) -> DataFrame:
+def check_rows(observation_rows: DataFrame, stations: StationIndex) -> DataFrame:
     """Every row as the structs ``original`` and ``reading``, with the first fault found in it.
 
     ``reason`` is null for a sound row, and ``field_text`` is the offending text. A row whose time
@@ -57,8 +57,8 @@ def judge(observation_rows: DataFrame, stations: StationIndex) -> DataFrame:
             for reason, field, applies in faults
         )
     )
-    judged = stations.attach(type_observations(rows)).withColumn("fault", first_fault)
-    return judged.select(
+    checked = stations.attach(type_observations(rows)).withColumn("fault", first_fault)
+    return checked.select(
         "original",
         F.struct(*READING_COLUMNS).alias("reading"),
         "fault.reason",
@@ -67,15 +67,15 @@ def judge(observation_rows: DataFrame, stations: StationIndex) -> DataFrame:
     )
 
 
-def faulty_rows(judged: DataFrame) -> DataFrame:
-    """The judged rows that have a fault, with all their original fields."""
-    return judged.dropna(subset="reason").select("original.*", "reason", "is_rejected", "field_text")
+def faulty_rows(checked: DataFrame) -> DataFrame:
+    """The checked rows that have a fault, with all their original fields."""
+    return checked.dropna(subset="reason").select("original.*", "reason", "is_rejected", "field_text")
 
 
-def accepted_readings(judged: DataFrame) -> DataFrame:
-    """The judged rows that are readings, typed."""
+def accepted_readings(checked: DataFrame) -> DataFrame:
+    """The checked rows that are readings, typed."""
     lineage = (f"original.{name}" for name in FILE_ORDER)
-    return judged.where(~F.col("is_rejected")).select(*lineage, "reading.*")
+    return checked.where(~F.col("is_rejected")).select(*lineage, "reading.*")
 
 
 def reconcile_files(

@@ -30,5 +30,5 @@ def profile_cells(cells: DataFrame) -> DataFrame:
         count_total("n").alias("n_values"),
         F.count("field_text").alias("n_unique"),
         F.min(F.struct(-F.col("n"), "field_text"))["field_text"].alias("top_value"),
-        F.max("n").alias("top_count"),
+        F.nullifzero(F.max("n")).alias("top_count"),
     )

@@ -20,7 +20,7 @@ CROWDED = 128
 
 # Cells and boxes decide with this margin; what lies within it gets the exact test.
 _MARGIN_KM = 1e-9
-# Distances that round to the same millimetre tie, so they differ by less than this.
+# Distances that agree to the millimetre tie, so they differ by less than this.
 _TIE_KM = 2e-6
 # Cell edges are 2**level km: from 1.5 cm to more than twice the Earth's diameter.
 _FINEST_LEVEL, _COARSEST_LEVEL = -16, 15
@@ -33,7 +33,7 @@ def placed_points(locations: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def pairs_within(locations: DataFrame, radius_km: float) -> DataFrame:
-    """``location_id``, ``neighbour_id`` and ``distance_km`` of close locations, both ways round.
+    """``location_id``, ``neighbour_id`` and ``distance_km`` of close locations, in both orders.
 
     A crowded cell is dealt into slices, so that its comparisons are shared among many tasks.
     """

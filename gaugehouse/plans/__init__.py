@@ -1,6 +1,6 @@
-"""Ready-made runs of every job and analysis on a folder of table snapshots.
+"""Ready-made runs of every job and analysis on a folder of tables.
 
-Each plan takes ``(spark, table_dir)`` and returns a DataFrame. The folder holds one
-``NAME.parquet`` per table of `gaugehouse.schemas.TABLES` and is only read: jobs that write do so on
-working copies in a new folder below ``spark.checkpoint.dir``, which makes them safe rehearsals.
+Each plan takes ``(spark, table_dir)`` and returns a DataFrame. The folder is a warehouse, or holds
+one ``NAME.parquet`` per table of `gaugehouse.schemas.TABLES`. It is only read: jobs that write do
+so on working copies in a new folder below ``spark.checkpoint.dir``, as safe rehearsals.
 """

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.formatting import coordinate_hash
+from gaugehouse.functions.payloads import loaded_measure, members
 from gaugehouse.jobs.anomalies import run_anomalies
 from gaugehouse.jobs.etl import EtlReport, run_etl
 from gaugehouse.jobs.profile import run_profile
 from gaugehouse.operators.joins import lookup_join
-from gaugehouse.operators.raw_payloads import with_measures
 from gaugehouse.operators.readings import STATION
 from gaugehouse.plans.snapshot import Snapshot
 from gaugehouse.sources.archive import restore_files
@@ -59,15 +59,15 @@ def etl_raw_load_job(spark: SparkSession, table_dir: str) -> DataFrame:
     run_etl(tables.landing, warehouse)
     hashes = warehouse.locations.read().select("location_id", STATION)
     raw = lookup_join(warehouse.raw_climate.read(), hashes, ["location_id"], spread=["id"])
-    return with_measures(raw).select(
+    return raw.withColumn("members", members(F.col("payload"))).select(
         "id",
         "source_file",
         STATION,
         "observed_at",
         "payload",
         F.array_join(F.sort_array(F.map_keys("members")), ",").alias("payload_members"),
-        "temperature",
-        "precipitation",
+        loaded_measure(F.col("members"), "temperature").alias("temperature"),
+        loaded_measure(F.col("members"), "precipitation").alias("precipitation"),
     )
 
 

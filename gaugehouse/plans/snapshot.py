@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugehouse import schemas
 from gaugehouse.operators.history import current_days
@@ -25,7 +26,12 @@ class Snapshot:
         self._folder = StoragePath(spark, table_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(schemas.TABLES[name]).parquet(self._path(name).pattern)
+        schema, plain = schemas.TABLES[name], self._folder / f"{name}.parquet"
+        if plain.exists():
+            return self._spark.read.schema(schema).parquet(plain.pattern)
+        if (self._folder / name).exists():
+            return ParquetTable(self._folder / name, schema).read()
+        raise FileNotFoundError(f"There is no table {name} in {self._folder}")
 
     def days(self) -> DataFrame:
         """The current days of the curated history."""
@@ -63,8 +69,11 @@ class Snapshot:
         """A new warehouse that starts with the ``copied`` tables and is otherwise empty."""
         home = self.workspace / "warehouse"
         for name in copied:
-            ParquetTable(home / name, schemas.TABLES[name]).adopt(self._path(name))
+            ParquetTable(home / name, schemas.TABLES[name]).adopt(self[name].inputFiles())
         return Warehouse.at(home)
 
-    def _path(self, name: str) -> StoragePath:
-        return self._folder / f"{name}.parquet"
+
+def with_previous_id(after: DataFrame, before: DataFrame, column: str, name: str) -> DataFrame:
+    """``after`` with its id repeated as ``name`` in the rows that ``before`` already had."""
+    known = before.select(column, F.col(column).alias(name))
+    return after.join(known, column, "left").select(column, name, *after.drop(column).columns)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.readings import StationIndex
-from gaugehouse.plans.snapshot import Snapshot
-from gaugehouse.plans.warehouse import with_previous_id
+from gaugehouse.plans.snapshot import Snapshot, with_previous_id
 from gaugehouse.streaming import observations
 from gaugehouse.streaming.alerts import AnomalyAlerts
 from gaugehouse.streaming.locations import LocationFeed

@@ -10,17 +10,11 @@ from gaugehouse.jobs.archive import rebuild_metrics
 from gaugehouse.jobs.report import run_report, run_series
 from gaugehouse.operators import raw_payloads, report, sketches
 from gaugehouse.operators.readings import STATION, first_station_rows
-from gaugehouse.plans.snapshot import Snapshot
+from gaugehouse.plans.snapshot import Snapshot, with_previous_id
 from gaugehouse.warehouse import curated, integrity, locations, raw
 from gaugehouse.warehouse.catalog import DECLARED_TABLES, STAGING_TABLE
 
 
-def with_previous_id(after: DataFrame, before: DataFrame, column: str, name: str) -> DataFrame:
-    """``after`` with its id repeated as ``name`` in the rows that ``before`` already had."""
-    known = before.select(column, F.col(column).alias(name))
-    return after.join(known, column, "left").select(column, name, *after.drop(column).columns)
-
-
 def create_warehouse(spark: SparkSession, table_dir: str) -> DataFrame:
     """Create and fill a warehouse, create it again as a redeployment would, and describe it."""
     tables = Snapshot(spark, table_dir)

@@ -51,7 +51,9 @@ class StoragePath:
 
     @cached_property
     def file_system(self) -> JavaObject:
-        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        system = self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        # Hadoop's local file system would hide some names and leave checksum files behind.
+        return system.getRawFileSystem() if system.getScheme() == "file" else system
 
     @property
     def qualified(self) -> str:

@@ -10,7 +10,7 @@ from gaugehouse.functions.clock import DAY, seconds_between
 from gaugehouse.functions.statistics import total
 from gaugehouse.operators.daily import day_of_reading
 from gaugehouse.operators.joins import lookup_join
-from gaugehouse.operators.observations import READING_COLUMNS, accepted_readings, faulty_rows, judge
+from gaugehouse.operators.observations import READING_COLUMNS, accepted_readings, faulty_rows, check_rows
 from gaugehouse.operators.ordering import Running, with_running
 from gaugehouse.operators.readings import (
     DELIVERY_ORDER,
@@ -103,11 +103,11 @@ class DistinctReadings:
         run_batches(observation_rows, self._folder, self.take)
 
     def take(self, observation_rows: DataFrame, batch: Batch) -> None:
-        judged = judge(observation_rows, self._stations)
-        self.quarantine.append(faulty_rows(judged.where("is_rejected")), batch)
+        checked = check_rows(observation_rows, self._stations)
+        self.quarantine.append(faulty_rows(checked.where("is_rejected")), batch)
         # Adding zero turns -0 into 0.
         measures = {name: F.col(name) + 0.0 for name in ("temperature", "precipitation")}
-        readings = accepted_readings(judged).withColumns(measures)
+        readings = accepted_readings(checked).withColumns(measures)
         arrived = checkpoint(readings.select(*READING_COLUMNS, day_of_reading()).distinct())
         seen = Touched(arrived, _STATION_DAY).of(self._readings.read())
         is_same = [arrived[name].eqNullSafe(seen[name]) for name in READING_COLUMNS]
@@ -143,7 +143,7 @@ class LatestConditions:
         run_updates(conditions, self._folder, self._conditions.upsert)
 
     def read(self) -> DataFrame:
-        """Silence depends on all other stations' readings, so it is judged when reading."""
+        """Silence depends on all other stations' readings, so it is decided when reading."""
         conditions = self._conditions.read()
         newest = conditions.agg(F.max("last_observed_at")).scalar()
         quiet_for = seconds_between(F.col("last_observed_at"), newest)
@@ -228,14 +228,14 @@ class LateArrivals:
         )
 
         behind = seconds_between(F.col("observed_at"), F.col("mark"))
-        judged = lookup_join(readings, marked.drop("observed_at"), delivery, spread=FILE_ORDER)
-        judged = judged.withColumn("late_seconds", F.when(behind > self._allowed, behind))
-        counts = judged.groupBy(STATION, F.to_date("received_at").alias("received_day")).agg(
+        checked = lookup_join(readings, marked.drop("observed_at"), delivery, spread=FILE_ORDER)
+        checked = checked.withColumn("late_seconds", F.when(behind > self._allowed, behind))
+        counts = checked.groupBy(STATION, F.to_date("received_at").alias("received_day")).agg(
             F.count("*").alias("n_readings"),
             F.count("late_seconds").alias("n_late"),
             F.max("late_seconds").alias("max_late_seconds"),
         )
-        self.late_readings.append(judged.dropna(subset="late_seconds"), batch)
+        self.late_readings.append(checked.dropna(subset="late_seconds"), batch)
         self._counts.append(counts, batch)
         marks = marked.groupBy(STATION).agg(F.max("received_at").alias("received_at"), latest)
         self._marks.upsert(marks, batch)

@@ -73,9 +73,9 @@ class ParquetTable:
         if self.manifest().version == 0:
             self.commit(Manifest(version=1))
 
-    def adopt(self, source: StoragePath) -> None:
+    def adopt(self, file_urls: Sequence[str]) -> None:
         """Create the table from existing Parquet files, which are neither copied nor changed."""
-        self.commit(Manifest(version=1, files=self._files_in(source)))
+        self.commit(Manifest(version=1, files=sorted(map(unquote, file_urls))))
 
     def commit(self, manifest: Manifest) -> None:
         """Make a version visible. Fails if another writer has taken its number."""
