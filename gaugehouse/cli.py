@@ -74,7 +74,7 @@ def etl(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the exports that are new since the last run."""
     landing, state = StoragePath(spark, args.landing), StoragePath(spark, args.state)
-    Ingest(landing, Warehouse.open(spark, args.warehouse), state, args.skip_raw).run(args.max_files)
+    Ingest(landing, Warehouse.open(spark, args.warehouse), state).run(args.max_files)
 
 
 def anomalies(spark: SparkSession, args: Namespace) -> None:

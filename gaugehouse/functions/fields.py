@@ -35,23 +35,17 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields, still in their quotes, so that only the ones in use pay for `unquote`."""
+    """A line's fields, unquoted. Only lines that hold a quote pay for the pattern."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes and with doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_at(fields: Column | str, index: Column | str) -> Column:
-    """The unquoted field at a zero-based index; null for a null index or a short row."""
-    return unquote(F.get(fields, index))
-
-
 def normalise_name(header: Column) -> Column:
     """A header's canonical spelling: ``Precipitation (mm)`` becomes ``precipitation_mm``."""
     name = F.btrim(F.lower(header), F.lit(" \t"))
@@ -62,13 +56,13 @@ def normalise_name(header: Column) -> Column:
 
 def header_names(header_line: Column) -> Column:
     """The normalised names of a header line, in order."""
-    return F.transform(split_fields(header_line), lambda field: normalise_name(unquote(field)))
+    return F.transform(split_fields(header_line), normalise_name)
 
 
 def index_of_first(names: Column | str, candidates: Sequence[str]) -> Column:
     """The zero-based index of the first candidate that is among ``names``, else null."""
-    positions = (F.nullif(F.array_position(names, name), F.lit(0)) for name in candidates)
-    return (F.coalesce(*positions) - 1).cast("int")
+    winner = F.get(F.array_intersect(F.lit(list(candidates)), names), 0)
+    return (F.array_position(names, winner) - 1).cast("int")
 
 
 def columns_except(names: Column, excluded: Sequence[Column] = ()) -> Column:

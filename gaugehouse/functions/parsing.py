@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The words by which loggers mark a missing value in an observation row.
-MISSING_WORDS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
+# The texts by which loggers mark a missing value in an observation row.
+MISSING_TEXTS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 # From this size on, doubles no longer tell neighbouring whole numbers apart.
 WHOLE_NUMBER_LIMIT = 2**53
@@ -17,9 +17,12 @@ WHOLE_NUMBER_LIMIT = 2**53
 # Spark's casts accept too much ("61F", "0x1p2", "2024-04"), so the shape is checked first.
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _TIME = (
-    r"\A *+((?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?+)"
+    r"\A *+(?!0000)\d{4}-\d\d-\d\d[T ][0-2]\d:[0-5]\d(?::[0-5]\d)?+"
     r"(?:Z|[+-]\d\d:\d\d)?+ *+\z"
 )
+# The usual spellings. They cannot be out of range, so one conversion is enough.
+_SHORT_DECIMAL = r"\A-?+\d{1,15}+\.\d++\z"
+_SHORT_INTEGER = r"\A\d{1,15}+\z"
 
 
 def finite(number: Column | str) -> Column:
@@ -35,20 +38,21 @@ def non_empty(text: Column | str) -> Column:
 
 def observed_text(text: Column) -> Column:
     """An observation field unchanged, or null if it is empty or a missing-value word."""
-    return F.when(~text.isin("", *MISSING_WORDS), text)
+    return F.when(~text.isin(*MISSING_TEXTS), text)
 
 
 def parse_number(text: Column) -> Column:
     """A finite ASCII decimal with optional sign, exponent and surrounding spaces, as a double."""
-    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SHORT_DECIMAL), number).when(text.rlike(_NUMBER), finite(number))
 
 
 def parse_whole_number(text: Column) -> Column:
     """A number without a fraction, as a long, so that ``3.0`` and ``3`` are the same id."""
-    number = parse_number(text)
-    return F.when((F.rint(number) == number) & (F.abs(number) < WHOLE_NUMBER_LIMIT), number).cast(
-        "long"
+    number = text.try_cast("double")
+    is_whole = (F.rint(number) == number) & (F.abs(number) < WHOLE_NUMBER_LIMIT)
+    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("long")).when(
+        text.rlike(_NUMBER) & is_whole, number.try_cast("long")
     )
 
 
@@ -57,7 +61,9 @@ def parse_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
 
     ``other_formats`` are Spark datetime patterns to try, in order, on text that is not ISO.
     """
-    iso = non_empty(F.regexp_extract(text, _TIME, 1)).try_cast("timestamp_ntz")
+    trimmed = F.ltrim(text)
+    length = F.when(F.substring(trimmed, 17, 1) == ":", 19).otherwise(16)
+    iso = F.when(text.rlike(_TIME), F.left(trimmed, length)).try_cast("timestamp_ntz")
     # ``try_to_timestamp`` would go through the session's zone; the JSON reader does not.
     others = (
         F.from_json(

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.fields import OBSERVATION_ROLES, field_at
-from gaugehouse.functions.parsing import non_empty, parse_number
+from gaugehouse.functions.fields import OBSERVATION_ROLES
+from gaugehouse.functions.parsing import parse_number
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NEEDS_NO_ESCAPE = r'\A[^"\\\x00-\x1f]*+\z'
 
 # The JSON type of each variant type name; all the others are kinds of number.
 _JSON_TYPES = {
@@ -22,20 +23,28 @@ _JSON_TYPES = {
 }
 
 
-def named_fields(fields: Column, columns: Column, clean: Callable[[Column], Column]) -> Column:
-    """``(name, text)`` for each of the ``(name, index)`` columns whose cleaned field is not null."""
-    entries = F.transform(
-        columns,
-        lambda column: F.struct(
-            column["name"].alias("name"), field_at(fields, column["index"]).alias("text")
-        ),
+def json_string(text: Column) -> Column:
+    """Text in quotes, with JSON's escapes."""
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    quote = F.lit('"')
+    return F.when(text.rlike(_NEEDS_NO_ESCAPE), F.concat(quote, text, quote)).otherwise(escaped)
+
+
+def with_json_keys(columns: Column) -> Column:
+    """``(name, index)`` columns as ``(key, index)``, so that names are escaped once per header."""
+    return F.transform(
+        columns, lambda c: F.struct(json_string(c["name"]).alias("key"), c["index"].alias("index"))
     )
-    return F.filter(entries, lambda entry: clean(entry["text"]).isNotNull())
 
 
-def string_members(entries: Column) -> Column:
-    """``(name, text)`` entries as the inside of a JSON object; null without any."""
-    return non_empty(F.btrim(F.to_json(F.map_from_entries(entries)), F.lit("{}")))
+def string_members(fields: Column, keyed_columns: Column, missing: Sequence[str]) -> Column:
+    """Per ``(key, index)`` column, its field as a JSON member; null if absent or ``missing``."""
+
+    def member(column: Column) -> Column:
+        text = F.get(fields, column["index"])
+        return F.when(~text.isin(*missing), F.concat(column["key"], F.lit(":"), json_string(text)))
+
+    return F.transform(keyed_columns, member)
 
 
 def number_member(name: Column, number: Column) -> Column:

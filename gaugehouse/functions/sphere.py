@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +54,12 @@ def distance_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.atan2(chord(a, b), _length(a[axis] + b[axis] for axis in AXES))
 
 
+def distances_km(point: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """`distance_km` from one point to each row of ``others``, for use inside a task."""
+    apart, together = (np.linalg.norm(others + side * point, axis=1) for side in (-1, 1))
+    return 2 * EARTH_RADIUS_KM * np.arctan2(apart, together)
+
+
 def _cell_number(coordinate: Column, edge: Column | float) -> Column:
     # The offset lets one cell hold the whole globe once cells are large enough.
     return F.floor((coordinate + EARTH_RADIUS_KM) / edge)

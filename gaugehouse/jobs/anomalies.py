@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.parsing import evaluated_once
 from gaugehouse.functions.statistics import Z_THRESHOLD
 from gaugehouse.operators.anomalies import history_scores
-from gaugehouse.operators.daily import daily_statistics
+from gaugehouse.operators.daily import daily_totals, station_days, with_mean
 from gaugehouse.operators.readings import STATION, StationIndex, station_rows, type_observations
 from gaugehouse.scratch import temporary_folder
 from gaugehouse.sources.exports import Exports
@@ -29,16 +30,17 @@ def daily_anomalies(
     ``by_local_id`` groups by the files' own ids instead. That needs no coordinates, but pools
     different stations to which different files gave the same id.
     """
-    if lacking := REQUIRED_ROLES - exports.contents.roles:
+    if lacking := REQUIRED_ROLES - exports.roles:
         raise ValueError(f"No export has a column for: {', '.join(sorted(lacking))}")
     observations = type_observations(exports.observation_rows())
     if by_local_id:
-        key, keyed = "location_id", observations.withColumn("location_id", F.col("local_id"))
+        key = "location_id"
+        keyed = observations.withColumn(key, evaluated_once(F.col("local_id"))).dropna(subset=key)
+        days = with_mean(daily_totals(keyed, key))
     else:
-        stations = StationIndex(station_rows(exports.location_rows()))
-        key, keyed = STATION, stations.readings(observations)
-    days = daily_statistics(keyed, key).drop("n_readings", "n_temperatures")
-    return history_scores(days, key, threshold)
+        key = STATION
+        days = station_days(observations, StationIndex(station_rows(exports.location_rows())))
+    return history_scores(days.drop("n_readings", "n_temperatures"), key, threshold)
 
 
 def run_anomalies(

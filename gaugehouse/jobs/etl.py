@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from gaugehouse.jobs.transform import is_loadable, transform
+from pyspark.sql import functions as F
+
+from gaugehouse.jobs.transform import Transform, is_loadable
 from gaugehouse.scratch import temporary_folder
-from gaugehouse.sources.exports import Exports
-from gaugehouse.sources.files import ListedFile, StoragePath
-from gaugehouse.sources.landing import discover_exports, file_names, read_lines
+from gaugehouse.sources.exports import Exports, has_sections
+from gaugehouse.sources.files import StoragePath
+from gaugehouse.sources.landing import EXPORT_PATTERN, has_exports
 from gaugehouse.warehouse.catalog import Warehouse
 from gaugehouse.warehouse.fallback import RAW_FALLBACK, Delivery, deliver, publish_metrics
 from gaugehouse.warehouse.locations import Upsert, upsert_locations
@@ -52,49 +54,46 @@ def run_etl(
     ``fallback_folder``, batches that the warehouse refuses are kept there and the run ends
     normally; without one, a refusal raises `WarehouseError`.
     """
-    found = discover_exports(landing)
-    report = EtlReport(n_exports=len(found))
-    if not found:
+    if not has_exports(landing):
         log.warning("There is no export in %s; nothing was changed.", landing)
-        return report
+        return EtlReport(n_exports=0)
 
     with temporary_folder(landing.spark, "etl") as scratch:
-        exports = Exports(read_lines(landing, found), scratch)
-        report.n_skipped = _report_skipped(found, exports)
+        exports = Exports.read(landing, scratch)
+        report = _report_on(landing, exports)
         if not is_loadable(exports):
             log.warning("The exports have no time or no measure column; nothing was changed.")
             return report
-        batch = transform(exports, time_formats)
+        batch = Transform(exports, time_formats)
 
         try:
             warehouse.locations.create()
-            report.locations = upsert_locations(warehouse.locations, batch.stations)
+            report.locations = upsert_locations(warehouse.locations, batch.stations())
         except WarehouseError as error:
             if fallback_folder is None:
                 raise
             log.warning("%s. Without location ids the raw load is skipped.", error)
 
-        report.metrics = publish_metrics(batch.metrics, warehouse.staging, fallback_folder)
+        report.metrics = publish_metrics(batch.metrics(), warehouse.staging, fallback_folder)
 
         if report.locations and not skip_raw:
-            load = partial(
-                load_raw,
-                warehouse.raw_climate,
-                location_ids=report.locations.ids,
-                replace_files=replace_files,
-                loaded_at=loaded_at,
-            )
+            table = warehouse.raw_climate
+            load = partial(load_raw, table, replace_files=replace_files, loaded_at=loaded_at)
             fallback = fallback_folder and fallback_folder / RAW_FALLBACK
-            report.raw = deliver(batch.readings, warehouse.raw_climate, load, fallback)
+            report.raw = deliver(batch.raw_rows(report.locations.ids), table, load, fallback)
     return report
 
 
-def _report_skipped(found: Sequence[ListedFile], exports: Exports) -> int:
-    n_skipped = len(found) - exports.contents.n_sectioned
-    log.info("Found %d exports.", len(found))
+def _report_on(landing: StoragePath, exports: Exports) -> EtlReport:
+    n_exports = landing.count(EXPORT_PATTERN)
+    n_skipped = n_exports - exports.n_sectioned
+    log.info("Found %d exports.", n_exports)
     if n_skipped:
-        listed = file_names(exports.layouts.sparkSession, found)
-        skipped = listed.join(exports.layouts, "source_file", "anti").orderBy("source_file")
-        names = ", ".join(row.source_file for row in skipped.take(_NAMES_IN_WARNING))
-        log.warning("Skipped %d exports without sections, beginning with: %s", n_skipped, names)
-    return n_skipped
+        skipped = exports.files.where(~has_sections(F.zeroifnull("separator_no")))
+        first = skipped.orderBy("source_file").take(_NAMES_IN_WARNING)
+        log.warning(
+            "Skipped %d exports without sections, such as %s. The audit lists them all.",
+            n_skipped,
+            ", ".join(row.source_file for row in first) or "empty files",
+        )
+    return EtlReport(n_exports, n_skipped)

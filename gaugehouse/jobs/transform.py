@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.fields import UTC_OFFSET, columns_except, field_at
-from gaugehouse.functions.parsing import non_empty, observed_text, parse_whole_number
-from gaugehouse.functions.payloads import json_object, named_fields, number_member, string_members
-from gaugehouse.operators.daily import daily_statistics, staging_metrics
+from gaugehouse.functions.fields import LOCATION_ROLES, UTC_OFFSET, columns_except
+from gaugehouse.functions.parsing import MISSING_TEXTS, non_empty, parse_whole_number
+from gaugehouse.functions.payloads import json_object, number_member, string_members, with_json_keys
+from gaugehouse.operators.daily import daily_totals, staging_metrics, station_days
 from gaugehouse.operators.observations import READING_COLUMNS
 from gaugehouse.operators.readings import (
     FILE_ORDER,
+    LOCAL_KEY,
     STATION,
     StationIndex,
     first_station_rows,
@@ -27,60 +27,71 @@ from gaugehouse.sources.exports import Exports
 _MEASURES = ("temperature", "precipitation")
 
 
-@dataclass(frozen=True)
-class Transformed:
-    """One row per station, and every reading with its JSON ``payload``."""
+def is_loadable(exports: Exports) -> bool:
+    """Whether the exports have a time column and at least one measure between them."""
+    return "time" in exports.roles and not exports.roles.isdisjoint(_MEASURES)
+
+
+class Transform:
+    """What a load takes from exports. ``time_formats`` are Spark patterns for non-ISO times."""
 
-    stations: DataFrame
-    readings: DataFrame
+    def __init__(self, exports: Exports, time_formats: Sequence[str] = ()) -> None:
+        self._station_rows = checkpoint(station_rows(exports.location_rows()))
+        self._observations = type_observations(exports.observation_rows(), time_formats)
+
+    def stations(self) -> DataFrame:
+        """One row per station: its first by file name, then line."""
+        return first_station_rows(self._station_rows)
 
-    @property
     def metrics(self) -> DataFrame:
         """One staging row per station and day, pooled over all files."""
-        return staging_metrics(daily_statistics(self.readings, STATION), self.stations)
+        days = station_days(self._observations, StationIndex(self._station_rows))
+        return staging_metrics(days, self.stations())
 
+    def totals(self) -> DataFrame:
+        """The daily totals of each station row, for adding to those of earlier exports."""
+        return StationIndex(self._station_rows).assign(daily_totals(self._observations, *LOCAL_KEY))
 
-def is_loadable(exports: Exports) -> bool:
-    """Whether the exports have a time column and at least one measure between them."""
-    roles = exports.contents.roles
-    return "time" in roles and not roles.isdisjoint(_MEASURES)
-
-
-def transform(exports: Exports, time_formats: Sequence[str] = ()) -> Transformed:
-    """Parse exports. ``time_formats`` are Spark patterns for times that are not ISO."""
-    index = F.col("observation.index")
-    typed_roles = [index[role] for role in ("id", *_MEASURES, UTC_OFFSET)]
-    described = station_rows(exports.location_rows()).withColumns(
-        {
-            "station_members": _station_members(),
-            "text_columns": columns_except(F.col("observation.names"), typed_roles),
-        }
-    )
-    stations = checkpoint(described.drop("fields", "location", "observation"))
-    observations = type_observations(exports.observation_rows(), time_formats)
-    readings = StationIndex(stations, ["station_members", "text_columns"]).readings(observations)
-    return Transformed(
-        first_station_rows(stations),
-        readings.select(*FILE_ORDER, *READING_COLUMNS, _payload().alias("payload")),
-    )
+    def raw_rows(self, location_ids: DataFrame) -> DataFrame:
+        """Every reading with its JSON ``payload`` and its station's id from ``location_ids``.
+
+        All that a station row's readings have in common is worked out once for that row.
+        """
+        common = {"station_members": _station_members(), "text_columns": _text_columns()}
+        common |= {f"{role}_name": _name_in_header(role) for role in _MEASURES}
+        described = self._station_rows.join(location_ids, STATION).withColumns(common)
+        readings = StationIndex(described, ["location_id", *common]).readings(self._observations)
+        payload = _payload().alias("payload")
+        return readings.select(*FILE_ORDER, "location_id", *READING_COLUMNS, payload)
+
+
+def _name_in_header(role: str) -> Column:
+    return F.get("observation.names", f"observation.index.{role}")
+
+
+def _text_columns() -> Column:
+    typed = [F.col(f"observation.index.{role}") for role in ("id", *_MEASURES, UTC_OFFSET)]
+    return with_json_keys(columns_except(F.col("observation.names"), typed))
 
 
 def _station_members() -> Column:
     """A station row's part of its readings' payloads. Observation columns win a name clash."""
-    taken = F.array_append("observation.names", UTC_OFFSET)
-    columns = F.filter("location.others", lambda column: ~F.array_contains(taken, column["name"]))
-    texts = string_members(named_fields(F.col("fields"), columns, non_empty))
+    typed = [F.col(f"location.index.{role}") for role in (*LOCATION_ROLES, UTC_OFFSET)]
+    columns = F.filter(
+        columns_except(F.col("location.names"), typed),
+        lambda column: ~F.array_contains("observation.names", column["name"]),
+    )
+    texts = string_members(F.col("fields"), with_json_keys(columns), missing=[""])
     offset = F.when(F.isnull(f"observation.index.{UTC_OFFSET}"), F.col(UTC_OFFSET))
     return non_empty(F.concat_ws(",", texts, number_member(F.lit(UTC_OFFSET), offset)))
 
 
 def _payload() -> Column:
     """The measures and the UTC offset as numbers, and all other fields as unchanged text."""
-    names, index = F.col("observation.names"), F.col("observation.index")
-    offset = parse_whole_number(field_at("fields", index[UTC_OFFSET]))
+    offset = parse_whole_number(F.get("fields", f"observation.index.{UTC_OFFSET}"))
     return json_object(
-        string_members(named_fields(F.col("fields"), F.col("text_columns"), observed_text)),
-        *(number_member(names[index[role]], F.col(role)) for role in _MEASURES),
+        string_members(F.col("fields"), F.col("text_columns"), MISSING_TEXTS),
+        *(number_member(F.col(f"{role}_name"), F.col(role)) for role in _MEASURES),
         number_member(F.lit(UTC_OFFSET), offset),
         F.col("station_members"),
     )

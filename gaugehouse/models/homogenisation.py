@@ -1,53 +1,67 @@
-"""Pairwise homogenisation of temperature series, after Menne and Williams (2009).
+"""Relative homogenisation of temperature series, after Alexandersson and Moberg (1997).
 
-Close stations share their weather, so a step in the difference of two series is artificial: a new
-sensor, or a move. A step that a station shows against most of its neighbours at about the same
-date is its own. Each pass removes one step per station, which lets the next pass see smaller ones.
+Close stations share their weather, so a step in a station's difference from the stations around it
+is artificial: a new sensor, or a move. Each pass builds every area's *composite*, the daily median
+of its stations' series as corrected so far, and then fits each station's steps against it afresh.
+Stations meet only through composites, so the work grows with the stations and not with their pairs.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions import sphere
+from gaugehouse.functions.statistics import MAD_TO_DEVIATION, count_total
 from gaugehouse.operators.history import DAY_KEY, TEMPERATURE
-from gaugehouse.operators.neighbours import best_splits, pack_blocks
-from gaugehouse.operators.ordering import last_per_key
-from gaugehouse.operators.proximity import pairs_within
+from gaugehouse.operators.joins import lookup_join
+from gaugehouse.operators.neighbours import best_splits
+from gaugehouse.operators.proximity import placed_points
+from gaugehouse.operators.series import list_slices, pack_series
 from gaugehouse.scratch import checkpoint, checkpoint_and_measure
 
-# The standard normal homogeneity test's statistic stays near 10 in noise; this leaves room for
-# differences that are correlated from day to day.
-_SIGNIFICANT = 50.0
-# Steps that neighbours date at most this far apart always count as the same step.
-_AGREEMENT_DAYS = 15
-_MIN_WITNESSES = 2
+# A step leaves a weaker echo in its neighbours' differences. Large steps are therefore removed
+# first: each pass accepts steps from this multiple of the smallest one.
+_CAUTION = (3.0, 1.5, 1.0)
+# With fewer stations on a date, nobody can tell which of them has moved.
+_MIN_STATIONS = 3
+_MIN_SEGMENT_DAYS = 30
+# The standard normal homogeneity test's statistic stays near 10 in noise.
+_SIGNIFICANT = 30.0
+# A working sensor rises and falls with its area on at least this share of days.
+_MIN_AGREEMENT = 0.55
 
 log = logging.getLogger(__name__)
 
 
 def find_steps(
-    days: DataFrame,
-    locations: DataFrame,
-    radius_km: float = 50.0,
-    min_shift: float = 0.5,
-    max_passes: int = 10,
+    days: DataFrame, locations: DataFrame, radius_km: float = 50.0, min_shift: float = 1.0
 ) -> DataFrame:
-    """The artificial steps: ``location_id``, ``shift_day``, ``shift_degrees`` and ``n_witnesses``."""
-    pairs = checkpoint(pairs_within(locations, radius_km))
-    blocks, found = pack_blocks(days, TEMPERATURE), None
-    for _ in range(max_passes):
-        steps, counted = checkpoint_and_measure(
-            _attribute(best_splits(pairs, blocks), min_shift), n_steps=F.count("*")
+    """The artificial steps as ``location_id``, ``shift_day`` and ``shift_degrees``.
+
+    A station's area is its grid cell together with all stations within ``radius_km`` of that cell.
+    """
+    mean = F.aggregate("values", F.lit(0.0), lambda a, b: a + b) / F.size("values")
+    located = pack_series(days, TEMPERATURE).join(_areas(locations, radius_km), "location_id")
+    series = checkpoint(located.withColumn("offsets", F.array_repeat(mean, F.size("values"))))
+    for caution in _CAUTION:
+        compared = lookup_join(series, _composites(series), ["area"], spread=["location_id"])
+        series, found = checkpoint_and_measure(
+            _with_fit(compared, caution * min_shift), n_steps=count_total(F.size("starts"))
         )
-        found = steps if found is None else found.unionByName(steps)
-        if not counted["n_steps"]:
-            return found
-        blocks = checkpoint(_remove(blocks, steps))
-    log.warning("Steps were still being found after %d passes.", max_passes)
-    return found
+        log.info("Found %d steps of at least %g degrees.", found["n_steps"], caution * min_shift)
+    at, offsets = F.col("start"), F.col("offsets")
+    return series.withColumn("start", F.explode("starts")).select(
+        "location_id",
+        F.date_from_unix_date(F.col("days")[at]).alias("shift_day"),
+        (offsets[at] - offsets[at - 1]).alias("shift_degrees"),
+    )
 
 
 def homogenise(days: DataFrame, steps: DataFrame) -> DataFrame:
@@ -56,53 +70,82 @@ def homogenise(days: DataFrame, steps: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("shift_day", "shift_degrees"))).alias("steps")
     )
     later = F.filter("steps", lambda step: step["shift_day"] > F.col("period_start"))
-    adjustment = F.aggregate("later", F.lit(0.0), lambda so_far, step: so_far + step["shift_degrees"])
     return (
         days.join(listed, "location_id", "left")
-        .withColumn("later", F.coalesce(later, F.array()))
+        .withColumn("later", F.coalesce(later["shift_degrees"], F.array()))
         .select(
             *DAY_KEY,
             TEMPERATURE,
             F.size("later").alias("n_later_shifts"),
-            adjustment.alias("adjustment"),
+            F.aggregate("later", F.lit(0.0), lambda a, b: a + b).alias("adjustment"),
         )
         .withColumn("homogenised_temperature", F.col(TEMPERATURE) + F.col("adjustment"))
     )
 
 
-def _attribute(splits: DataFrame, min_shift: float) -> DataFrame:
-    """Each location's best supported step, if most of its pairs witness it."""
-    shift, day = F.col("shift_degrees"), F.unix_date("shift_day")
-    sides = F.array(
-        F.struct(F.col("location_id"), shift),
-        F.struct(F.col("neighbour_id").alias("location_id"), (-shift).alias("shift_degrees")),
-    )
-    is_step = (F.abs(shift) >= min_shift) & (F.col("explained_share") * F.col("n_days") >= _SIGNIFICANT)
-    views = checkpoint(splits.select(F.inline(sides), "shift_day", is_step.alias("is_step")))
-    period = F.floor(day / _AGREEMENT_DAYS)
-    votes = (
-        views.where("is_step")
-        .withColumn("period", F.explode(F.array(period, period + 1)))
-        .groupBy("location_id", "period", (shift > 0).alias("is_rise"))
-        .agg(
-            F.date_from_unix_date(F.median(day).cast("int")).alias("shift_day"),
-            F.median(shift).alias("shift_degrees"),
-            F.count("*").alias("n_witnesses"),
-        )
+def _areas(locations: DataFrame, radius_km: float) -> DataFrame:
+    """Each placed location's own ``area``, and the inhabited ``areas`` that it lies in."""
+    reach, point = sphere.chord_of_arc(radius_km), F.col("point")
+    own = placed_points(locations).withColumn("area", F.xxhash64(sphere.cell_of(point, 4 * reach)))
+    cells = F.transform(sphere.cells_near(point, reach, 4 * reach), lambda cell: F.xxhash64(cell))
+    near, inhabited = own.withColumn("near", F.explode(cells)), own.select("area").distinct()
+    near = lookup_join(near, inhabited.toDF("near"), ["near"], spread=["location_id"])
+    # A point is near at most eight cells.
+    return near.groupBy("location_id", "area").agg(F.collect_list("near").alias("areas"))
+
+
+def _composites(series: DataFrame) -> DataFrame:
+    """Each area's ``composite``: one entry per date, from a mergeable median over its stations."""
+    entries = series.select(F.explode("areas").alias("area"), "days", "values", "offsets").select(
+        "area", F.inline(F.arrays_zip("days", "values", "offsets"))
     )
-    best = last_per_key(votes, ["location_id"], ["n_witnesses", "period", "is_rise"])
-    witnesses = F.col("n_witnesses")
+    level = F.percentile_approx(F.col("values") - F.col("offsets"), 0.5)
     return (
-        best.join(views.groupBy("location_id").count(), "location_id")
-        .where((witnesses >= _MIN_WITNESSES) & (2 * witnesses > F.col("count")))
-        .select("location_id", "shift_day", "shift_degrees", witnesses)
+        entries.groupBy("area", F.col("days").alias("day"))
+        .agg(F.count("*").alias("n_stations"), level.alias("level"))
+        .where(F.col("n_stations") >= _MIN_STATIONS)
+        .groupBy("area")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "level"))).alias("composite"))
     )
 
 
-def _remove(blocks: DataFrame, steps: DataFrame) -> DataFrame:
-    def levelled(value: Column, slot: Column) -> Column:
-        is_earlier = F.col("block") + slot < F.unix_date("shift_day")
-        return F.when(is_earlier, value + F.col("shift_degrees")).otherwise(value)
-
-    stepped = blocks.join(steps, "location_id", "left")
-    return stepped.select("location_id", "block", F.transform("values", levelled).alias("values"))
+def _with_fit(compared: DataFrame, min_shift: float) -> DataFrame:
+    @F.arrow_udf("starts array<int>, offsets array<double>")
+    def fit(days: pa.Array, values: pa.Array, area_days: pa.Array, levels: pa.Array) -> pa.Array:
+        stations = zip(*map(list_slices, (days, values, area_days, levels)))
+        return pa.array([_fit_station(*station, min_shift) for station in stations])
+
+    fitted = compared.withColumn("fit", fit("days", "values", "composite.day", "composite.level"))
+    return fitted.select("location_id", "area", "areas", "days", "values", "fit.*")
+
+
+def _fit_station(
+    days: np.ndarray, values: np.ndarray, area_days: np.ndarray, levels: np.ndarray, least: float
+) -> dict[str, Sequence]:
+    """The indexes at which a station's offset from its composite steps, and each day's offset."""
+    _, shared, in_area = np.intersect1d(days, area_days, assume_unique=True, return_indices=True)
+    if len(shared) < 2:
+        return {"starts": [], "offsets": values - np.interp(days, area_days, levels)}
+    own, theirs = values[shared], levels[in_area]
+    noise = MAD_TO_DEVIATION * np.median(np.abs(np.diff(own - theirs))) / np.sqrt(2)
+    usual = np.median(sliding_window_view(np.pad(own - theirs, 2, "reflect"), 5), axis=1)
+    differences = np.clip(own - theirs, usual - 4 * noise, usual + 4 * noise)
+    is_working = np.mean(np.diff(own) * np.diff(theirs) > 0) >= _MIN_AGREEMENT
+    starts = _significant_starts(differences, _SIGNIFICANT * noise**2) if is_working else []
+    while True:
+        offsets = [segment.mean() for segment in np.split(differences, starts)]
+        sizes = np.abs(np.diff(offsets))
+        if (sizes >= least).all():
+            lengths = np.diff([0, *shared[starts], len(days)])
+            return {"starts": shared[starts].tolist(), "offsets": np.repeat(offsets, lengths)}
+        del starts[np.argmin(sizes)]
+
+
+def _significant_starts(differences: np.ndarray, least_gain: float) -> list[int]:
+    """Split a series at its best step, and its parts at theirs, while the steps stand out."""
+    split = best_splits(differences[None], _MIN_SEGMENT_DAYS)
+    if not split.gain[0] > least_gain:
+        return []
+    at = int(split.start[0])
+    earlier, later = (_significant_starts(part, least_gain) for part in np.split(differences, [at]))
+    return [*earlier, at, *(at + start for start in later)]

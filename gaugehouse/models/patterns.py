@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.arrays import list_slices
 from gaugehouse.operators.history import departures
+from gaugehouse.operators.series import list_slices, pack_series
 from gaugehouse.scratch import checkpoint_and_measure
-from gaugehouse.session import shuffle_partitions
 
 _VECTORS_PER_PASS = 48
 _RESIDUAL_SHARE = 1e-3
@@ -27,20 +26,13 @@ _LEAST_STRENGTH = 1e-6
 
 def pattern_modes(days: DataFrame, n_modes: int = 3, seed: int = 42) -> DataFrame:
     """Per mode and date, the pattern's ``amplitude`` and the mode's share of all variance."""
+    squares = F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value * value)
     series, measured = checkpoint_and_measure(
-        departures(days)
-        .repartition(shuffle_partitions(days.sparkSession), "location_id")
-        .groupBy("location_id")
-        .agg(
-            F.collect_list(F.struct(F.unix_date("period_start").alias("day"), "departure")).alias("days"),
-            F.sum(F.col("departure") ** 2).alias("squares"),
-        )
-        .select("days.day", "days.departure", "squares"),
-        squares=F.sum("squares"),
+        pack_series(departures(days), "departure").drop("location_id"), squares=F.sum(squares)
     )
-    dates = series.select(F.explode("day").alias("day")).distinct()
+    dates = series.select(F.explode("days").alias("day")).distinct()
     calendar = np.sort(dates.toArrow()["day"].to_numpy())
-    multiply = partial(_gram_product, series.drop("squares"), calendar)
+    multiply = partial(_gram_product, series, calendar)
     strengths, vectors = _leading_eigenvectors(multiply, len(calendar), n_modes, seed)
     modes = {
         "mode_no": np.repeat(np.arange(1, len(strengths) + 1, dtype="int32"), len(calendar)),

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.arrays import list_slices
+from gaugehouse.functions.parsing import evaluated_once
 from gaugehouse.operators.history import TEMPERATURE
-from gaugehouse.session import shuffle_partitions
+from gaugehouse.operators.series import list_slices, pack_series
 
 # The search ends once the range holds this few slopes, or is so narrow that they are all the same.
 _FEW_SLOPES = 20_000
@@ -23,33 +23,26 @@ _NARROW = 1e-12
 
 def temperature_trends(days: DataFrame) -> DataFrame:
     """Each location's median warming per year, and how many of its pairs of days rise and fall."""
-    day = F.struct(
-        F.month("period_start").alias("month"), F.year("period_start").alias("year"), TEMPERATURE
-    )
-    series = (
-        days.dropna(subset=TEMPERATURE)
-        .repartition(shuffle_partitions(days.sparkSession), "location_id")
-        .groupBy("location_id")
-        .agg(F.collect_list(day).alias("days"))
-    )
-    trend = F.arrow_udf(_trends, "n_pairs long, n_rising long, n_falling long, slope_per_year double")
+    columns = "n_pairs long, n_rising long, n_falling long, slope_per_year double"
     return (
-        series.withColumn("trend", trend("days.month", "days.year", f"days.{TEMPERATURE}"))
+        pack_series(days, TEMPERATURE)
+        .withColumn("trend", evaluated_once(F.arrow_udf(_trends, columns)("days", "values")))
         .select("location_id", "trend.*")
         .where(F.col("n_pairs") > 0)
         .withColumn("trend_strength", (F.col("n_rising") - F.col("n_falling")) / F.col("n_pairs"))
     )
 
 
-def _trends(months: pa.Array, years: pa.Array, temperatures: pa.Array) -> pa.Array:
-    series = zip(list_slices(months), list_slices(years), list_slices(temperatures))
+def _trends(days: pa.Array, temperatures: pa.Array) -> pa.Array:
+    series = zip(list_slices(days), list_slices(temperatures))
     return pa.array([SeasonalPairs(*columns).summary() for columns in series])
 
 
 class SeasonalPairs:
     """One location's pairs, held as each day with the sorted later years of its calendar month."""
 
-    def __init__(self, months: np.ndarray, years: np.ndarray, temperatures: np.ndarray) -> None:
+    def __init__(self, days: np.ndarray, temperatures: np.ndarray) -> None:
+        years, months = divmod(days.astype("datetime64[D]").astype("datetime64[M]").astype(int), 12)
         order = np.lexsort((temperatures, years, months))
         months, years, self._sorted = months[order], years[order], temperatures[order]
         is_start = np.r_[True, (np.diff(months) != 0) | (np.diff(years) != 0)]

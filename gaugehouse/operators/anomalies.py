@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.statistics import (
+    MAD_TO_DEVIATION,
     Z_THRESHOLD,
     count_total,
     farthest_from_zero,
@@ -23,9 +24,6 @@ SCORE = "temperature_zscore"
 FLAG = "is_temperature_anomaly"
 SWEPT_THRESHOLDS = (1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
 
-# Turns the median absolute deviation of a normal distribution into its standard deviation.
-MAD_TO_DEVIATION = 1.4826
-
 
 def _flagged(days: DataFrame, mean: str, deviation: str, threshold: float) -> DataFrame:
     scored = days.withColumn(SCORE, zscore(F.col(TEMPERATURE), F.col(mean), F.col(deviation)))

@@ -9,38 +9,66 @@ from gaugehouse import schemas
 from gaugehouse.functions.clock import HOUR, add_seconds, hour_start
 from gaugehouse.functions.parsing import parse_number
 from gaugehouse.functions.statistics import total
-from gaugehouse.operators.readings import STATION, final_readings, first_station_rows
+from gaugehouse.operators.readings import (
+    LOCAL_KEY,
+    STATION,
+    StationIndex,
+    final_readings,
+    first_station_rows,
+)
 
 MAX_UTC_OFFSET = 18 * HOUR
 
+# How the totals of parts of a day combine into those of the whole day.
+_COMBINATIONS = {
+    "n_readings": F.sum,
+    "n_temperatures": F.sum,
+    "temperature_sum": F.sum,
+    "max_temperature": F.max,
+    "min_temperature": F.min,
+    "total_precipitation": F.sum,
+}
+
 
 def day_of_reading() -> Column:
     """The wall-clock day of ``observed_at``, as ``period_start``."""
     return F.to_date("observed_at").alias("period_start")
 
 
-def daily_statistics(observations: DataFrame, *keys: str) -> DataFrame:
-    """Counts, temperature statistics and summed precipitation per ``keys`` and day.
-
-    Repeats all count. Rows lacking a time or a key are left out. Without keys, all sites are pooled.
-    """
-    return (
-        observations.groupBy(*keys, day_of_reading())
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.count("temperature").alias("n_temperatures"),
-            F.avg("temperature").alias("avg_temperature"),
-            F.max("temperature").alias("max_temperature"),
-            F.min("temperature").alias("min_temperature"),
-            total("precipitation").alias("total_precipitation"),
-        )
-        .dropna(subset=[*keys, "period_start"])
+def daily_totals(observations: DataFrame, *keys: str) -> DataFrame:
+    """Counts, sums and extremes per ``keys`` and day. Repeats all count; rows need a time."""
+    timed = observations.where(F.isnotnull("observed_at"))
+    return timed.groupBy(*keys, day_of_reading()).agg(
+        F.count("*").alias("n_readings"),
+        F.count("temperature").alias("n_temperatures"),
+        F.sum("temperature").alias("temperature_sum"),
+        F.max("temperature").alias("max_temperature"),
+        F.min("temperature").alias("min_temperature"),
+        total("precipitation").alias("total_precipitation"),
     )
 
 
+def combined_totals() -> list[Column]:
+    """The aggregates that pool rows of `daily_totals`."""
+    return [combine(name).alias(name) for name, combine in _COMBINATIONS.items()]
+
+
+def with_mean(totals: DataFrame) -> DataFrame:
+    """Totals with ``avg_temperature`` in place of the sum of temperatures."""
+    mean = F.try_divide("temperature_sum", "n_temperatures")
+    averaged = totals.withColumn("temperature_sum", mean)
+    return averaged.withColumnRenamed("temperature_sum", "avg_temperature")
+
+
+def station_days(observations: DataFrame, stations: StationIndex) -> DataFrame:
+    """Counts, temperature statistics and precipitation per station and day, pooled over files."""
+    per_file = stations.assign(daily_totals(observations, *LOCAL_KEY))
+    return with_mean(per_file.groupBy(STATION, "period_start").agg(*combined_totals()))
+
+
 def all_sites_metrics(observations: DataFrame) -> DataFrame:
     """Daily metrics over all observations, for exports that say nothing about their stations."""
-    return daily_statistics(observations).select(
+    return with_mean(daily_totals(observations)).select(
         "period_start",
         F.col("n_readings").alias("n_rows"),
         "avg_temperature",
@@ -49,9 +77,9 @@ def all_sites_metrics(observations: DataFrame) -> DataFrame:
     )
 
 
-def staging_metrics(station_days: DataFrame, first_rows: DataFrame) -> DataFrame:
+def staging_metrics(days: DataFrame, first_rows: DataFrame) -> DataFrame:
     """Daily figures per station in the staging table's columns, described by its first row."""
-    return _as_staging(station_days.join(first_rows, STATION))
+    return _as_staging(days.join(first_rows, STATION))
 
 
 def first_file_metrics(observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -59,9 +87,9 @@ def first_file_metrics(observations: DataFrame, stations: DataFrame) -> DataFram
 
     A station counts only in the first file that names it, and only with an id and an elevation.
     """
-    keys = ["source_file", "local_id"]
+    days = with_mean(daily_totals(observations, *LOCAL_KEY))
     described = first_station_rows(stations).dropna(subset=["local_id", "elevation"])
-    return _as_staging(daily_statistics(observations, *keys).join(described, keys))
+    return _as_staging(days.join(described, list(LOCAL_KEY)))
 
 
 def _as_staging(described_days: DataFrame) -> DataFrame:

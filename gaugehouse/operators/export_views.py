@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.fields import (
     LOCATION_ROLES,
     OBSERVATION_ROLES,
-    field_at,
     header_names,
     split_fields,
-    unquote,
 )
 from gaugehouse.functions.parsing import observed_text
-from gaugehouse.functions.payloads import named_fields
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.ordering import first_per_key
 from gaugehouse.operators.readings import FILE_ORDER, STATION, type_locations, type_observations
@@ -57,13 +54,13 @@ def header_roles(exports: Exports) -> DataFrame:
     def fields(section: str, roles: Iterable[str]) -> DataFrame:
         layout, at = F.col(section), F.col("at")
         exploded = exports.layouts.select(
-            "*", F.posexplode(split_fields(layout["header"])).alias("at", "field")
+            "*", F.posexplode(split_fields(layout["header"])).alias("at", "header_text")
         )
         return exploded.select(
             "source_file",
             F.lit(section).alias("section"),
             (at + 1).alias("column_position"),
-            unquote(F.col("field")).alias("header_text"),
+            "header_text",
             layout["names"][at].alias("column_name"),
             F.coalesce(*(F.when(layout["index"][r] == at, r) for r in roles)).alias("role_name"),
         )
@@ -93,16 +90,21 @@ def location_table(exports: Exports) -> DataFrame:
 
 def observation_table(exports: Exports) -> DataFrame:
     """Every observation row, typed, with the fields that have no role listed as text."""
-    others = named_fields(F.col("fields"), F.col("observation.others"), observed_text)
-    listed = F.transform(others, lambda field: F.concat_ws("=", field["name"], field["text"]))
-    return type_observations(exports.observation_rows()).select(
+    winners = F.array(*(f"observation.index.{role}" for role in OBSERVATION_ROLES))
+
+    def listed(column: Column) -> Column:
+        text = observed_text(F.get("fields", column["index"]))
+        has_no_role = F.array_position("winners", column["index"]) == 0
+        return F.when(has_no_role, F.concat(column["name"], F.lit("="), text))
+
+    return type_observations(exports.observation_rows().withColumn("winners", winners)).select(
         "source_file",
         F.col("local_id").alias("location_id"),
         observed_text(F.col("time_text")).alias("time_text"),
         "observed_at",
         "temperature",
         "precipitation",
-        F.array_join(listed, ";").alias("other_fields"),
+        F.array_join(F.transform("columns", listed), ";").alias("other_fields"),
     )
 
 
@@ -111,9 +113,9 @@ def observation_cells(exports: Exports, rows: DataFrame) -> DataFrame:
 
     Every name in any observation header appears at least once, if only with a null text.
     """
-    cells = rows.select("fields", F.inline("observation.columns")).select(
+    cells = rows.select("fields", F.inline("columns")).select(
         F.col("name").alias("column_name"),
-        observed_text(field_at("fields", "index")).alias("field_text"),
+        observed_text(F.get("fields", "index")).alias("field_text"),
     )
     names = exports.layouts.select(F.explode("observation.names").alias("column_name"))
     return cells.unionByName(names, allowMissingColumns=True)
@@ -135,7 +137,7 @@ def plain_cells(exports: Exports) -> DataFrame:
         (line_no - 1).alias("row_position"),
         (F.col("at") + 1).alias("column_position"),
         "column_name",
-        observed_text(field_at("fields", "at")).alias("field_text"),
+        observed_text(F.get("fields", "at")).alias("field_text"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.statistics import count_total
@@ -20,21 +20,18 @@ class Lookup:
     """A table that is computed and measured once, and then joined to facts on ``keys``.
 
     It is broadcast only if its measured size is within ``spark.gaugehouse.maxBroadcastBytes``.
-    A larger one is joined by `salted_join`.
+    A larger one is joined by `salted_join`. Any further aggregates in ``figures`` are evaluated
+    in the same pass.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **figures: Column) -> None:
+        row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
         self.keys = list(keys)
-        self.rows, size = checkpoint_and_measure(
-            rows,
-            n_rows=F.count("*"),
-            n_bytes=count_total(
-                F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-            ),
+        self.rows, self.figures = checkpoint_and_measure(
+            rows, n_bytes=count_total(row_bytes), **figures
         )
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.n_rows: int = size["n_rows"]
-        self.is_small: bool = size["n_bytes"] <= int(limit)
+        self.is_small: bool = self.figures["n_bytes"] <= int(limit)
 
     def attach(self, facts: DataFrame, how: str = "inner", *, spread: Sequence[str]) -> DataFrame:
         """Join ``facts`` (the left side) to the table. ``spread`` is as in `salted_join`."""

@@ -1,182 +1,138 @@
-"""Comparisons of each location's daily series with those of the locations around it.
-
-Series travel to their neighbours packed into arrays of `BLOCK_DAYS` dates, so the joins move one
-row per pair and block instead of one per pair and day.
-"""
+"""Comparisons of each location's daily series with those of the locations around it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.arrays import list_slices, sorted_median
-from gaugehouse.functions.statistics import usable_deviation
+from gaugehouse.functions.statistics import LEAST_DEVIATION
 from gaugehouse.operators.history import TEMPERATURE, departures
-from gaugehouse.operators.proximity import pairs_within, placed_points
-from gaugehouse.scratch import checkpoint
-from gaugehouse.session import shuffle_partitions
-
-BLOCK_DAYS = 32
-PAIR = ("location_id", "neighbour_id")
+from gaugehouse.operators.series import pack_series
+from gaugehouse.operators.tiles import (
+    TILE_LOCATIONS,
+    Neighbourhood,
+    compare_pairs,
+    compare_with_all,
+)
 
 # Splits whose gain is this close to the best count as equally good, and the earliest is taken.
 _GAIN_TOLERANCE = 1e-6
 
 
-def pack_blocks(days: DataFrame, value: str) -> DataFrame:
-    """Per ``location_id`` and ``block``, the ``values`` of its dates, with null for a missing one."""
-    day_no = F.unix_date("period_start")
-    slotted = days.dropna(subset=value).withColumn("slot", F.pmod(day_no, F.lit(BLOCK_DAYS)))
-    slots = ", ".join(f"max(if(slot = {slot}, {value}, null))" for slot in range(BLOCK_DAYS))
-    blocks = slotted.groupBy("location_id", (day_no - F.col("slot")).alias("block"))
-    return checkpoint(blocks.agg(F.expr(f"array({slots})").alias("values")))
-
-
-def _date_in_block(slot: str) -> Column:
-    return F.date_from_unix_date(F.col("block") + F.col(slot))
-
-
-def _neighbour_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each pair with every block of its neighbour, as ``theirs``."""
-    spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "neighbour_id")
-    return spread.join(blocks.toDF("neighbour_id", "block", "theirs").hint("merge"), "neighbour_id")
-
-
-def _paired_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each unordered pair with the blocks in which both sides have ``values`` and ``theirs``."""
-    unordered = pairs.where(F.col("location_id") < F.col("neighbour_id"))
-    keys = ["location_id", "block"]
-    spread = blocks.repartition(shuffle_partitions(pairs.sparkSession), *keys)
-    return _neighbour_blocks(unordered, blocks).join(spread.hint("merge"), keys)
-
-
 def neighbour_check(
     days: DataFrame,
     locations: DataFrame,
     radius_km: float = 50.0,
     min_neighbours: int = 3,
     max_difference: float = 8.0,
+    tile_size: int = TILE_LOCATIONS,
 ) -> DataFrame:
     """Each temperature against the median of its neighbours' on that date.
 
     Real weather moves the neighbours too, so a large difference points to a sensor fault.
     """
-    placed = days.join(placed_points(locations), "location_id", "semi")
-    blocks, keys = pack_blocks(placed, TEMPERATURE), ["location_id", "block"]
-    around = _neighbour_blocks(pairs_within(locations, radius_km), blocks).select(*keys, "theirs")
-    gathered = (
-        around.unionByName(blocks, allowMissingColumns=True)
-        .repartition(shuffle_partitions(days.sparkSession), *keys)
-        .groupBy(*keys)
-        .agg(F.first("values", True).alias("values"), F.collect_list("theirs").alias("around"))
-    )
-
-    def on_date(_: Column, slot: Column) -> Column:
-        return F.sort_array(F.array_compact(F.transform("around", lambda theirs: theirs[slot])))
+    columns = f"period_start date, {TEMPERATURE} double, n_neighbours long, neighbour_median double"
+    series = pack_series(days, TEMPERATURE)
+    compared = compare_with_all(series, locations, radius_km, _medians, columns, tile_size)
+    difference = F.col(TEMPERATURE) - F.col("neighbour_median")
+    is_far = F.round(F.abs(difference), 6) > max_difference
+    is_suspect = (F.col("n_neighbours") >= min_neighbours) & is_far
+    return compared.withColumns({"temperature_difference": difference, "is_suspect": is_suspect})
 
-    def compare(own: Column, theirs: Column) -> Column:
-        return F.struct(
-            own.alias(TEMPERATURE),
-            F.size(theirs).cast("long").alias("n_neighbours"),
-            sorted_median(theirs).alias("neighbour_median"),
-        )
 
-    compared = F.zip_with("values", F.transform("values", on_date), compare)
-    difference = F.col(TEMPERATURE) - F.col("neighbour_median")
-    is_suspect = (F.col("n_neighbours") >= min_neighbours) & (
-        F.round(F.abs(difference), 6) > max_difference
-    )
-    return (
-        gathered.select(*keys, F.posexplode(compared).alias("slot", "day"))
-        .select("location_id", _date_in_block("slot").alias("period_start"), "day.*")
-        .dropna(subset=TEMPERATURE)
-        .withColumns({"temperature_difference": difference, "is_suspect": is_suspect})
-    )
+def _medians(near: Neighbourhood) -> dict[str, np.ndarray]:
+    on_date = ~np.isnan(near.own)
+    # Missing values sort last, and the extra row of them is the median of no values.
+    ordered = np.sort(np.vstack([near.theirs, np.full_like(near.own, np.nan)]).T[on_date])
+    counts, dates = (~np.isnan(ordered)).sum(axis=1), np.arange(len(ordered))
+    return {
+        "period_start": near.calendar[on_date].astype("datetime64[D]"),
+        TEMPERATURE: near.own[on_date],
+        "n_neighbours": counts,
+        "neighbour_median": (ordered[dates, (counts - 1) // 2] + ordered[dates, counts // 2]) / 2,
+    }
 
 
 def neighbour_correlations(
-    days: DataFrame, locations: DataFrame, radius_km: float = 50.0, min_days: int = 30
+    days: DataFrame,
+    locations: DataFrame,
+    radius_km: float = 50.0,
+    min_days: int = 30,
+    tile_size: int = TILE_LOCATIONS,
 ) -> DataFrame:
     """Pearson's correlation of close locations' departures from their monthly means."""
-    paired = _paired_blocks(
-        pairs_within(locations, radius_km), pack_blocks(departures(days), "departure")
-    )
-    shared = paired.select(*PAIR, "distance_km", F.inline(F.arrays_zip("values", "theirs"))).dropna()
-    own, theirs = (usable_deviation(F.stddev_samp(side)) for side in ("values", "theirs"))
-    correlation = F.covar_samp("values", "theirs") / (own * theirs)
-    clipped = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
-    return (
-        shared.groupBy(*PAIR, "distance_km")
-        .agg(F.count("*").alias("n_days"), clipped.alias("correlation"))
-        .where(F.col("n_days") >= min_days)
-    )
-
-
-def best_splits(
-    pairs: DataFrame, blocks: DataFrame, min_days: int = 120, min_part: int = 30
-) -> DataFrame:
-    """For each unordered pair, the date that best splits its differences into two levels.
+    series, columns = pack_series(departures(days), "departure"), "n_days long, correlation double"
+    pairs = compare_pairs(series, locations, radius_km, _correlations, columns, tile_size)
+    return pairs.where(F.col("n_days") >= min_days)
 
-    Returns the pair, ``n_days``, ``shift_day``, ``shift_degrees`` and ``explained_share``, the part
-    of the differences' variance that the split accounts for.
-    """
-    differences = F.zip_with("values", "theirs", lambda own, theirs: own - theirs).alias("differences")
-    series = (
-        _paired_blocks(pairs, blocks)
-        .select(*PAIR, F.struct("block", differences).alias("part"))
-        .repartition(shuffle_partitions(pairs.sparkSession), *PAIR)
-        .groupBy(*PAIR)
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    )
 
-    @F.arrow_udf("n_days long, at int, shift_degrees double, explained_share double")
-    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = np.array([_best_split(values, min_part) for values in list_slices(batch)])
-            n_days, at, shift, share = found.reshape(-1, 4).T
-            yield pa.StructArray.from_arrays(
-                [n_days.astype("int64"), at.astype("int32"), shift, share],
-                ["n_days", "at", "shift_degrees", "explained_share"],
-            )
-
-    found = series.select(
-        *PAIR, "parts.block", split(F.flatten("parts.differences")).alias("split")
-    ).select(*PAIR, "block", "split.*")
-    at = F.col("at")
-    day_no = F.col("block")[F.floor(at / BLOCK_DAYS)] + at % BLOCK_DAYS
-    return found.where(F.col("n_days") >= max(min_days, 2 * min_part)).select(
-        *PAIR,
-        "n_days",
-        F.date_from_unix_date(day_no).alias("shift_day"),
-        "shift_degrees",
-        "explained_share",
-    )
+def _correlations(near: Neighbourhood) -> dict[str, np.ndarray]:
+    is_shared = ~np.isnan(near.own + near.theirs)
+    n_days = is_shared.sum(axis=1)
+    own, theirs = _centred(near.own, is_shared), _centred(near.theirs, is_shared)
+    lengths = np.linalg.norm(own, axis=1), np.linalg.norm(theirs, axis=1)
+    varies = np.minimum(*lengths) >= LEAST_DEVIATION * np.sqrt(np.maximum(n_days - 1, 1))
+    scale = np.where(varies, np.multiply(*lengths), np.nan)
+    return {"n_days": n_days, "correlation": np.clip((own * theirs).sum(axis=1) / scale, -1, 1)}
 
 
-def _best_split(differences: np.ndarray, min_part: int) -> tuple[int, int, float, float]:
-    """The number of values, the later part's first index, the shift and its share of the variance."""
-    present = np.flatnonzero(~np.isnan(differences))
-    n = len(present)
-    if n < 2 * min_part:
-        return n, 0, 0.0, 0.0
-    centred = differences[present] - differences[present].mean()
-    n_earlier = np.arange(min_part, n - min_part + 1)
-    sums = np.cumsum(centred)
-    shifts = (sums[-1] - sums[n_earlier - 1]) / (n - n_earlier) - sums[n_earlier - 1] / n_earlier
-    gains = shifts**2 * n_earlier * (n - n_earlier) / n
-    best = np.argmax(gains >= gains.max() - _GAIN_TOLERANCE)
-    variation = max(centred @ centred, _GAIN_TOLERANCE)
-    return n, present[n_earlier[best]], shifts[best], gains[best] / variation
+def _centred(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each row less its mean over the places that count, and 0 elsewhere."""
+    kept = np.where(counts, values, 0.0)
+    means = kept.sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
+    return (kept - means[:, None]) * counts
 
 
 def level_shifts(
-    days: DataFrame, locations: DataFrame, radius_km: float = 25.0, min_shift: float = 1.0
+    days: DataFrame,
+    locations: DataFrame,
+    radius_km: float = 25.0,
+    min_shift: float = 1.0,
+    min_days: int = 120,
+    min_part: int = 30,
+    tile_size: int = TILE_LOCATIONS,
 ) -> DataFrame:
     """For each pair of close locations, when and by how much their temperatures moved apart."""
-    splits = best_splits(pairs_within(locations, radius_km), pack_blocks(days, TEMPERATURE))
-    is_shift = F.round(F.abs("shift_degrees"), 6) >= min_shift
-    return splits.drop("explained_share").withColumn("is_shift", is_shift)
+    columns = "n_days long, shift_day date, shift_degrees double"
+    series, shifts = pack_series(days, TEMPERATURE), partial(_shifts, min_part=min_part)
+    return (
+        compare_pairs(series, locations, radius_km, shifts, columns, tile_size)
+        .where(F.col("n_days") >= max(min_days, 2 * min_part))
+        .withColumn("is_shift", F.round(F.abs("shift_degrees"), 6) >= min_shift)
+        .drop("distance_km")
+    )
+
+
+def _shifts(near: Neighbourhood, min_part: int) -> dict[str, np.ndarray]:
+    splits = best_splits(near.own - near.theirs, min_part)
+    shift_day = near.calendar[splits.start].astype("datetime64[D]")
+    return {"n_days": splits.n_values, "shift_day": shift_day, "shift_degrees": splits.shift}
+
+
+class Splits(NamedTuple):
+    """Per series: its size, where its later part starts, the shift, and the squares explained."""
+
+    n_values: np.ndarray
+    start: np.ndarray
+    shift: np.ndarray
+    gain: np.ndarray
+
+
+def best_splits(series: np.ndarray, min_part: int) -> Splits:
+    """The best split of each row, NaN aside, into two levels; the gain is -1 if there is none."""
+    is_known = ~np.isnan(series)
+    centred = _centred(series, is_known)
+    n = is_known.sum(axis=1, keepdims=True)
+    n_earlier = is_known.cumsum(axis=1) - is_known
+    weights = np.maximum(n_earlier * (n - n_earlier), 1) / np.maximum(n, 1)
+    # The centred values add up to 0, so the earlier part's sum fixes both parts' means.
+    shifts = (centred - centred.cumsum(axis=1)) / weights
+    is_allowed = is_known & (np.minimum(n_earlier, n - n_earlier) >= min_part)
+    gains = np.where(is_allowed, shifts * shifts * weights, -1.0)
+    starts = np.argmax(gains >= gains.max(axis=1, keepdims=True) - _GAIN_TOLERANCE, axis=1)
+    rows = np.arange(len(series))
+    return Splits(n.ravel(), starts, shifts[rows, starts], gains[rows, starts])

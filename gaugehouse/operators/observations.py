@@ -26,9 +26,8 @@ def enrich(observation_rows: DataFrame, location_rows: DataFrame, locations: Dat
     """
     metadata = ["latitude", "longitude", "elevation", "timezone", "location_id"]
     stations = station_rows(location_rows).join(stored_location_ids(locations), STATION, "left")
-    observations = type_observations(observation_rows).drop("location_id")
     typed = ["local_id", "observed_at", "temperature", "precipitation"]
-    attached = StationIndex(stations, metadata).attach(observations)
+    attached = StationIndex(stations, metadata).attach(type_observations(observation_rows))
     return attached.select(*FILE_ORDER, *typed, STATION, *metadata)
 
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.scratch import checkpoint
+from gaugehouse.scratch import checkpoint, checkpoint_and_measure
 from gaugehouse.session import shuffle_partitions
 
 # ``monotonically_increasing_id`` is the partition number followed by this many bits of row number.
@@ -57,12 +57,18 @@ def top_per_key(
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], position: str) -> DataFrame:
-    """Number all rows from 1 by ``order``: sort ranges in parallel, then offset each range."""
+    """Number all rows from 1 by ``order``: sort ranges in parallel, then offset each range.
+
+    Only the ranges' sizes are collected, one number per partition.
+    """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = checkpoint(ranges.withColumn(position, F.monotonically_increasing_id()))
     partition = F.shiftright(position, _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    numbered, measured = checkpoint_and_measure(
+        ranges.withColumn(position, F.monotonically_increasing_id()),
+        last=F.zeroifnull(F.max(partition)),
+    )
+    sizes = dict(numbered.groupBy(partition).count().collect()) if measured["last"] else {}
+    starts = accumulate((sizes.get(n, 0) for n in range(measured["last"])), initial=1)
     start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})")[partition]
     return numbered.withColumn(position, start + F.col(position) % 2**_ROW_BITS)
 

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions import sphere
 from gaugehouse.functions.parsing import finite
-from gaugehouse.operators.joins import Lookup, lookup_join
+from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.ordering import top_per_key
 from gaugehouse.scratch import checkpoint, checkpoint_and_measure
-from gaugehouse.session import shuffle_partitions
 
 # A cell with more points than this is split before its points are compared with anything.
 CROWDED = 128
 
 # Cells and boxes decide with this margin; what lies within it gets the exact test.
-_MARGIN_KM = 1e-9
+MARGIN_KM = 1e-9
 # Distances that agree to the millimetre tie, so they differ by less than this.
 _TIE_KM = 2e-6
 # Cell edges are 2**level km: from 1.5 cm to more than twice the Earth's diameter.
@@ -32,37 +31,6 @@ def placed_points(locations: DataFrame, *columns: Column | str) -> DataFrame:
     return placed.select("location_id", sphere.point_at().alias("point"), *columns)
 
 
-def pairs_within(locations: DataFrame, radius_km: float) -> DataFrame:
-    """``location_id``, ``neighbour_id`` and ``distance_km`` of close locations, in both orders.
-
-    A crowded cell is dealt into slices, so that its comparisons are shared among many tasks.
-    """
-    reach = sphere.chord_of_arc(radius_km) + _MARGIN_KM
-    edge = 2 * reach + _MARGIN_KM
-    point, other = F.col("point"), F.col("other")
-    points = placed_points(locations)
-    members = points.withColumn("cell", sphere.cell_of(point, edge))
-    probes = points.withColumn("cell", F.explode(sphere.cells_near(point, reach, edge)))
-
-    sizes = Lookup(members.groupBy("cell").count(), ["cell"])
-    n_slices = F.ceil(F.col("count") / CROWDED)
-    members = sizes.attach(members, spread=["location_id"]).select(
-        "cell",
-        F.pmod(F.xxhash64("location_id"), n_slices).alias("slice"),
-        F.col("location_id").alias("neighbour_id"),
-        point.alias("other"),
-    )
-    probes = sizes.attach(probes, spread=["location_id"]).withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), n_slices - 1))
-    )
-    probes = probes.repartition(shuffle_partitions(locations.sparkSession), "cell", "slice")
-    return (
-        probes.join(members.hint("merge"), ["cell", "slice"])
-        .select("location_id", "neighbour_id", sphere.distance_km(point, other).alias("distance_km"))
-        .where((F.col("distance_km") <= radius_km) & (F.col("location_id") != F.col("neighbour_id")))
-    )
-
-
 def links_within(points: DataFrame, radius_km: float, within: Sequence[str] = ()) -> DataFrame:
     """Link each ``node`` (a long, at ``point``) to the close ones that share its ``within`` columns.
 
@@ -72,7 +40,7 @@ def links_within(points: DataFrame, radius_km: float, within: Sequence[str] = ()
     link to its lowest node, and a crowded cell on the edge of the range is halved until it does.
     """
     radius = sphere.chord_of_arc(radius_km)
-    reach, edge = radius + _MARGIN_KM, 2 * (radius + 2 * _MARGIN_KM)
+    reach, edge = radius + MARGIN_KM, 2 * (radius + 2 * MARGIN_KM)
     keys, point, box = [*within, "cell"], F.col("point"), F.col("box")
     probes = points.withColumn("cell", F.explode(sphere.cells_near(point, reach, edge)))
     links = []
@@ -84,7 +52,7 @@ def links_within(points: DataFrame, radius_km: float, within: Sequence[str] = ()
             sphere.bounding_box(point).alias("box"),
         )
         step = (
-            F.when(sphere.farthest_in_box(point, box) <= radius - _MARGIN_KM, "take")
+            F.when(sphere.farthest_in_box(point, box) <= radius - MARGIN_KM, "take")
             .when((F.col("n_points") > CROWDED) & F.lit(edge > _TIE_KM), "halve")
             .otherwise("compare")
         )

@@ -8,6 +8,7 @@ row. The same steps serve freshly parsed exports, the archive tables and streams
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ from gaugehouse.operators.ordering import first_per_key, last_per_key
 
 STATION = "raw_location_hash"
 STATION_ATTRIBUTES = ("elevation", "timezone", "timezone_abbreviation")
+LOCAL_KEY = ("source_file", "local_id")
 FILE_ORDER = ("source_file", "line_no")
 DELIVERY_ORDER = ("received_at", *FILE_ORDER)
 
 # Stands for "no id" in join keys. No readable id is this large.
 _NO_ID = WHOLE_NUMBER_LIMIT
+_MATCH_KEYS = ["source_file", "match_id"]
 
 
 def type_locations(location_rows: DataFrame) -> DataFrame:
@@ -74,9 +77,10 @@ def stored_location_ids(locations: DataFrame) -> DataFrame:
 def type_observations(observation_rows: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Type text rows as ``local_id``, ``observed_at``, ``temperature`` and ``precipitation``."""
     time = evaluated_once(parse_time(F.col("time_text"), time_formats))
-    return observation_rows.withColumn("observed_at", time).withColumns(
+    renamed = observation_rows.withColumnRenamed("location_id", "local_id")
+    return renamed.withColumn("observed_at", time).withColumns(
         {
-            "local_id": parse_whole_number(F.col("location_id")),
+            "local_id": parse_whole_number(F.col("local_id")),
             "temperature": parse_number(F.col("temperature_2m")),
             "precipitation": parse_number(F.col("precipitation")),
         }
@@ -96,23 +100,37 @@ class StationIndex:
         row = F.struct("local_id", STATION, *columns)
         firsts = (
             stations.withColumn("match_id", filed_under)
-            .groupBy("source_file", "match_id")
+            .groupBy(*_MATCH_KEYS)
             .agg(F.min_by(row, "line_no").alias("first"), F.count("*").alias("n_rows"))
         )
         is_only_row = (F.col("n_rows") == 1) & F.col("first.local_id").isNull()
         owners = firsts.where((F.col("match_id") != _NO_ID) | is_only_row)
-        keys = ["source_file", "match_id"]
-        self._owners = Lookup(owners.select(*keys, "first.*").drop("local_id"), keys)
+        self._owners = owners.select(*_MATCH_KEYS, "first.*").drop("local_id")
 
     def attach(self, observations: DataFrame, how: str = "left") -> DataFrame:
         """Typed observations with their station row's columns; no row is multiplied."""
-        keyed = observations.withColumn("match_id", F.coalesce("local_id", F.lit(_NO_ID)))
-        return self._owners.attach(keyed, how, spread=["line_no"]).drop("match_id")
+        return self._lookup.attach(_keyed(observations), how, spread=["line_no"]).drop("match_id")
 
     def readings(self, observations: DataFrame) -> DataFrame:
         """The typed observations that have a time and a station."""
         return self.attach(observations.where(F.col("observed_at").isNotNull()), "inner")
 
+    def assign(self, summaries: DataFrame) -> DataFrame:
+        """The summaries per `LOCAL_KEY` and period that have a station, with its columns.
+
+        Aggregating first spares the observations themselves any join. The calendar then bounds a
+        key's rows, so an ordinary join is balanced however many station rows there are.
+        """
+        return _keyed(summaries).join(self._owners, _MATCH_KEYS).drop("match_id")
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self._owners, _MATCH_KEYS)
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("match_id", F.coalesce("local_id", F.lit(_NO_ID)))
+
 
 def final_readings(readings: DataFrame, *columns: str) -> DataFrame:
     """Per station and time, ``columns`` of the reading that was delivered last."""

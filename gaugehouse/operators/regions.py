@@ -1,4 +1,4 @@
-"""From stations to areas: map grids, regional series, physical sites and regional events."""
+"""From stations to areas: map grids, physical sites and regional events."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from gaugehouse.functions.statistics import farthest_from_zero
 from gaugehouse.operators.anomalies import SCORE, anomalous_days
 from gaugehouse.operators.components import connected_components
 from gaugehouse.operators.history import PRECIPITATION, TEMPERATURE, departures
-from gaugehouse.operators.joins import Lookup, lookup_join
+from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.proximity import links_within, placed_points
 from gaugehouse.scratch import checkpoint
 
@@ -20,9 +20,6 @@ CELL = ("cell_latitude", "cell_longitude")
 REGION_DEGREES = 5
 GRID_STEPS_PER_DEGREE = 4
 
-# The most locations of one region that a task handles together.
-_SLICE_LOCATIONS = 1000
-
 
 def degree_cells(locations: DataFrame) -> DataFrame:
     """Each placed location's coordinates, rounded down to whole degrees."""
@@ -137,83 +134,6 @@ def _grid_points_near(locations: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def regional_series(days: DataFrame, locations: DataFrame, passes: int = 10) -> DataFrame:
-    """One daily series per region that does not jump when warmer or colder stations come and go.
-
-    Each pass sets a date's level to the mean of temperature minus offset, and then each location's
-    offset to its mean of temperature minus level. Both are linear, so a pass needs only the plain
-    means and who reported when; the daily rows are shuffled once, not once per pass.
-    """
-    located = days.dropna(subset=TEMPERATURE).groupBy("location_id")
-    located = located.agg(
-        F.collect_list(F.struct(F.unix_date("period_start").alias("day"), TEMPERATURE)).alias("days"),
-        F.avg(TEMPERATURE).alias("own_mean"),
-    )
-    cells = region_cells(locations)
-    sizes = Lookup(cells.groupBy(*CELL).agg(F.count("*").alias("n_members")), CELL)
-    n_slices = F.ceil(F.col("n_members") / _SLICE_LOCATIONS)
-    series = checkpoint(
-        sizes.attach(cells, spread=["location_id"])
-        .join(located, "location_id")
-        .withColumn("slice", F.pmod(F.xxhash64("location_id"), n_slices))
-    )
-    plain = checkpoint(
-        series.select(*CELL, "n_members", F.inline("days"))
-        .groupBy(*CELL, "n_members", "day")
-        .agg(F.count("*").alias("n_locations"), F.avg(TEMPERATURE).alias("plain_temperature"))
-    )
-    reporting = series.withColumn("days", F.col("days.day"))
-    levels = plain.withColumn("level", F.col("plain_temperature"))
-    for _ in range(passes - 1):
-        calendars = _level_calendars(levels).withColumn(
-            "slice", F.explode(F.sequence(F.lit(0), n_slices - 1))
-        )
-        offsets = _offsets(reporting.join(calendars.drop("n_members"), [*CELL, "slice"]))
-        levels = checkpoint(
-            offsets.unionByName(plain, allowMissingColumns=True)
-            .groupBy(*CELL, "n_members", "day")
-            .agg(
-                F.max("n_locations").alias("n_locations"),
-                F.max("plain_temperature").alias("plain_temperature"),
-                (F.max("plain_temperature") - F.avg("offset")).alias("level"),
-            )
-        )
-    return levels.select(
-        *CELL,
-        F.date_from_unix_date("day").alias("period_start"),
-        "n_locations",
-        "plain_temperature",
-        F.col("level").alias("adjusted_temperature"),
-    )
-
-
-def _level_calendars(levels: DataFrame) -> DataFrame:
-    """Each region's levels as one array, indexed by days since its ``first_day``."""
-    known = F.col("known")
-    padded = F.transform(
-        known,
-        lambda entry, at: F.array_repeat(
-            entry["level"], F.coalesce(F.get(known, at + 1)["day"] - entry["day"], F.lit(1))
-        ),
-    )
-    return (
-        levels.groupBy(*CELL, "n_members")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "level"))).alias("known"))
-        .select(*CELL, "n_members", known[0]["day"].alias("first_day"), F.flatten(padded).alias("levels"))
-    )
-
-
-def _offsets(locations: DataFrame) -> DataFrame:
-    """Each location's offset from its region's calendar of levels, once for each of its days."""
-    level_sum = F.aggregate(
-        "days", F.lit(0.0), lambda so_far, day: so_far + F.col("levels")[day - F.col("first_day")]
-    )
-    offset = F.col("own_mean") - level_sum / F.size("days")
-    return locations.withColumn("offset", offset).select(
-        *CELL, "n_members", "offset", F.explode("days").alias("day")
-    )
-
-
 def site_groups(locations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Physical sites: the sets of locations joined by chains of steps of at most ``radius_km``."""
     points = placed_points(locations).withColumnRenamed("location_id", "node")

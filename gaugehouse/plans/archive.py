@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugehouse.jobs.archive import run_quarantine
 from gaugehouse.operators import daily, observations, quality, sampling, sketches
 from gaugehouse.operators.profile import as_cells
-from gaugehouse.operators.readings import FILE_ORDER, STATION, StationIndex
+from gaugehouse.operators.readings import FILE_ORDER, StationIndex
 from gaugehouse.plans.snapshot import Snapshot
 
 _CORE_FIELDS = ("location_id", "time_text", "temperature_2m", "precipitation")
@@ -54,7 +54,8 @@ def balanced_station_sample(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def daily_station_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Daily statistics per station, pooled across files."""
-    return daily.daily_statistics(Snapshot(spark, table_dir).readings(), STATION)
+    tables = Snapshot(spark, table_dir)
+    return daily.station_days(tables.observations(), StationIndex(tables.stations()))
 
 
 def all_sites_daily_metrics(spark: SparkSession, table_dir: str) -> DataFrame:

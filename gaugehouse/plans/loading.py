@@ -79,7 +79,7 @@ def incremental_ingest_job(spark: SparkSession, table_dir: str) -> DataFrame:
     for files in deliveries(tables["export_files"], "landed_at"):
         restore_files(files, tables["export_lines"], landing)
         ingest.run()
-    return ingest.read()
+    return ingest.read().drop("n_temperatures", "max_temperature", "min_temperature")
 
 
 def daily_anomaly_job(spark: SparkSession, table_dir: str) -> DataFrame:

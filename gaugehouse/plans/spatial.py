@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugehouse.models.regional import regional_series
 from gaugehouse.operators import neighbours, proximity, regions
 from gaugehouse.plans.snapshot import Snapshot
 
@@ -39,7 +40,7 @@ def interpolated_temperature_grid(spark: SparkSession, table_dir: str) -> DataFr
 def regional_temperature_series(spark: SparkSession, table_dir: str) -> DataFrame:
     """One daily series per region, adjusted for stations that come and go."""
     tables = Snapshot(spark, table_dir)
-    return regions.regional_series(tables.days(), tables["locations"])
+    return regional_series(tables.days(), tables["locations"])
 
 
 def regional_anomaly_events(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.session import shuffle_partitions
-from gaugehouse.sources.files import StoragePath
-from gaugehouse.sources.landing import arrow_file_system
+from gaugehouse.sources.files import StoragePath, arrow_file_system
 
 CHUNK_LINES = 4096
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,52 +20,100 @@ from gaugehouse.functions.fields import (
     OBSERVATION_ROLES,
     UTC_OFFSET,
     columns_except,
-    field_at,
     header_names,
     index_of_first,
     split_fields,
 )
 from gaugehouse.operators.joins import Lookup
 from gaugehouse.scratch import checkpoint, new_folder
+from gaugehouse.session import shuffle_partitions
 from gaugehouse.sources.files import StoragePath
-from gaugehouse.sources.landing import discover_exports, read_lines
+from gaugehouse.sources.landing import has_exports, read_lines
 
+# The column of the archive tables that holds each role's text.
+_LOCATION_COLUMNS = {role: role for role in (*LOCATION_ROLES, UTC_OFFSET)} | {"id": "location_id"}
+_OBSERVATION_COLUMNS = {
+    "id": "location_id",
+    "time": "time_text",
+    "temperature": "temperature_2m",
+    "precipitation": "precipitation",
+}
 
-class Contents(NamedTuple):
-    """How many exports have sections, and which observation roles any of their headers fills."""
-
-    n_sectioned: int
-    roles: frozenset[str]
+_USUAL_LINE_BYTES = 32
+_PIECES_PER_TASK = 8
+_LEAST_PIECE_LINES = 30_000
 
 
 class Exports:
     """A fixed set of exports, copied as numbered lines to the folder ``scratch``.
 
     Text files have no row numbers, and generated ones depend on how a scan is split. The copy
-    pins them, and makes the landing folder's many small files a matter of one pass.
+    pins them, and makes the landing folder's many small files a matter of one pass. It is cut into
+    pieces by the input's rough size, ``n_bytes``, so that all cores share a large file's parsing.
     """
 
-    def __init__(self, lines: DataFrame, scratch: StoragePath | None = None) -> None:
-        spark = lines.sparkSession
-        copy = (scratch or new_folder(spark, "exports")) / "lines"
+    def __init__(self, lines: DataFrame, scratch: StoragePath, n_bytes: int) -> None:
+        spark, copy = lines.sparkSession, scratch / "lines"
         counted = lines.withColumns(
             {"serial": F.monotonically_increasing_id(), "is_empty": F.col("text") == ""}
         )
-        counted.write.parquet(str(copy))
+        share = n_bytes // (_USUAL_LINE_BYTES * _PIECES_PER_TASK * shuffle_partitions(spark))
+        counted.write.option("maxRecordsPerFile", max(share, _LEAST_PIECE_LINES)).parquet(str(copy))
         self._copy = spark.read.schema(counted.schema).parquet(copy.pattern)
 
     @classmethod
     def read(cls, folder: StoragePath, scratch: StoragePath | None = None) -> Exports:
         """All exports of a landing folder."""
-        return cls(read_lines(folder, discover_exports(folder)), scratch)
+        scratch = scratch or new_folder(folder.spark, "exports")
+        return cls(read_lines(folder), scratch, folder.size())
 
     @classmethod
     def require(cls, folder: StoragePath, scratch: StoragePath | None = None) -> Exports:
         """As `read`, but a folder without exports raises ``FileNotFoundError``."""
-        found = discover_exports(folder)
-        if not found:
+        if not has_exports(folder):
             raise FileNotFoundError(f"There is no export in {folder}")
-        return cls(read_lines(folder, found), scratch)
+        return cls.read(folder, scratch)
+
+    @property
+    def files(self) -> DataFrame:
+        """Per export with any line: ``n_lines``, ``n_empty`` and the first empty line's number."""
+        return self._blocks.rows.where(_is_first_block()).drop("block", "shift")
+
+    @property
+    def lines(self) -> DataFrame:
+        """Every line's ``text`` and ``line_no`` (from 1), with the columns of `files`."""
+        return _numbered(self._copy, self._blocks)
+
+    @property
+    def layouts(self) -> DataFrame:
+        """Per export with sections: the observation header's line number and both layouts.
+
+        The structs ``location`` and ``observation`` hold the ``header`` line, its normalised
+        ``names`` and the ``index`` of each role. ``columns`` lists the observation columns.
+        """
+        return self._layouts.rows.where(_is_first_block()).drop("block", "shift")
+
+    @property
+    def n_sectioned(self) -> int:
+        """The number of exports that have sections."""
+        return self._layouts.figures["n_files"]
+
+    @property
+    def roles(self) -> frozenset[str]:
+        """The observation roles that any export's header fills."""
+        return frozenset(role for role in OBSERVATION_ROLES if self._layouts.figures[role])
+
+    def location_rows(self) -> DataFrame:
+        """The location rows as text in the archive's columns, with ``fields`` and layouts."""
+        rows = self._heads.where(F.col("line_no").between(2, F.col("separator_no") - 1))
+        rows = self._layouts.attach(_with_fields(rows), spread=["line_no"])
+        return _with_role_text(rows, "location", _LOCATION_COLUMNS)
+
+    def observation_rows(self) -> DataFrame:
+        """The observation rows as text in the archive's columns, with ``fields`` and layouts."""
+        lines = _numbered(_with_fields(self._copy.where(~F.col("is_empty"))), self._layouts)
+        rows = lines.where(F.col("line_no") > F.col("header_no"))
+        return _with_role_text(rows, "observation", _OBSERVATION_COLUMNS)
 
     @cached_property
     def _blocks(self) -> Lookup:
@@ -90,28 +137,17 @@ class Exports:
         )
         return Lookup(described, ["source_file", "block"])
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """Per export with any line: ``n_lines``, ``n_empty`` and the first empty line's number."""
-        return self._blocks.rows.drop("block", "shift").distinct()
-
-    @cached_property
-    def lines(self) -> DataFrame:
-        """Every line's ``text`` and ``line_no`` (from 1), with the columns of `files`."""
-        lines = self._blocks.attach(self._copy, spread=["serial"])
-        numbered = lines.withColumn("line_no", F.col("serial") + F.col("shift"))
-        return numbered.drop("block", "serial", "shift")
-
     @cached_property
     def _heads(self) -> DataFrame:
         """The non-empty lines of exports with sections, as far as their second header can lie."""
         separator = F.col("separator_no")
         in_reach = F.col("line_no") <= separator + F.col("n_empty")
         heads = self.lines.where(has_sections(separator) & in_reach & ~F.col("is_empty"))
-        return checkpoint(heads.select("source_file", "line_no", "separator_no", "text"))
+        return checkpoint(heads.select("source_file", "block", "line_no", "separator_no", "text"))
 
     @cached_property
     def _layouts(self) -> Lookup:
+        """Each file's layout beside each of its blocks' shifts, so that lines need one join."""
         line_no = F.col("line_no")
         past_separator = F.when(line_no > F.col("separator_no"), line_no)
         headers = self._heads.groupBy("source_file").agg(
@@ -125,71 +161,49 @@ class Exports:
                 "observation_names": header_names(F.col("observation_header")),
             }
         )
-        layouts = named.select(
+        layouts = named.join(self._blocks.rows.hint("merge"), "source_file").select(
             "source_file",
+            "block",
+            "shift",
             "header_no",
             _layout("location", LOCATION_ROLES).alias("location"),
             _layout("observation", OBSERVATION_ROLES).alias("observation"),
+            columns_except(F.col("observation_names")).alias("columns"),
         )
-        return Lookup(layouts, ["source_file"])
+        roles = {role: F.count(f"observation.index.{role}") for role in OBSERVATION_ROLES}
+        return Lookup(layouts, self._blocks.keys, n_files=F.count_if(_is_first_block()), **roles)
 
-    @property
-    def layouts(self) -> DataFrame:
-        """Per export with sections: the observation header's line number and both layouts.
-
-        The structs ``location`` and ``observation`` hold the ``header`` line, its normalised
-        ``names``, the ``index`` of each role, all ``columns``, and the ``others`` without a role.
-        """
-        return self._layouts.rows
 
-    @cached_property
-    def contents(self) -> Contents:
-        n_sectioned, *n_with_role = self.layouts.agg(
-            F.count("*"), *(F.count(f"observation.index.{role}") for role in OBSERVATION_ROLES)
-        ).first()
-        roles = frozenset(role for role, n in zip(OBSERVATION_ROLES, n_with_role) if n)
-        return Contents(n_sectioned, roles)
+def has_sections(separator_no: Column) -> Column:
+    """Whether a header and at least one location row come before a file's first empty line."""
+    return separator_no > 2
 
-    def location_rows(self) -> DataFrame:
-        """The location rows as text in the archive's columns, with their ``fields`` and layouts."""
-        rows = self._heads.where(F.col("line_no").between(2, F.col("separator_no") - 1))
-        rows = self._layouts.attach(rows, spread=["line_no"])
-        columns = {role: role for role in (*LOCATION_ROLES, UTC_OFFSET)} | {"id": "location_id"}
-        return _with_role_text(rows, "location", columns)
 
-    def observation_rows(self) -> DataFrame:
-        """The observation rows as text in the archive's columns, with ``fields`` and layouts."""
-        rows = self._layouts.attach(self.lines.where(~F.col("is_empty")), spread=["line_no"])
-        columns = {
-            "id": "location_id",
-            "time": "time_text",
-            "temperature": "temperature_2m",
-            "precipitation": "precipitation",
-        }
-        rows = rows.where(F.col("line_no") > F.col("header_no"))
-        return _with_role_text(rows, "observation", columns)
+def _is_first_block() -> Column:
+    return F.col("block") == 0
 
 
-def has_sections(separator_no: Column) -> Column:
-    """Whether a header and at least one location row come before a file's first empty line."""
-    return separator_no > 2
+def _numbered(lines: DataFrame, blocks: Lookup) -> DataFrame:
+    shifted = blocks.attach(lines, spread=["serial"])
+    return shifted.withColumn("line_no", F.col("serial") + F.col("shift")).drop("serial", "shift")
 
 
 def _layout(section: str, roles: Mapping[str, Sequence[str]]) -> Column:
     names = F.col(f"{section}_names")
-    indexes = {role: index_of_first(names, candidates) for role, candidates in roles.items()}
-    offset = index_of_first(names, [UTC_OFFSET]).alias(UTC_OFFSET)
+    candidates = {**roles, UTC_OFFSET: [UTC_OFFSET]}
+    indexes = (index_of_first(names, candidates[role]).alias(role) for role in candidates)
     return F.struct(
         F.col(f"{section}_header").alias("header"),
         names.alias("names"),
-        F.struct(*(index.alias(role) for role, index in indexes.items()), offset).alias("index"),
-        columns_except(names).alias("columns"),
-        columns_except(names, list(indexes.values())).alias("others"),
+        F.struct(*indexes).alias("index"),
     )
 
 
-def _with_role_text(lines: DataFrame, section: str, columns: Mapping[str, str]) -> DataFrame:
-    fields = split_fields(F.col("text")).alias("fields")
-    return lines.select("source_file", "line_no", "location", "observation", fields).withColumns(
-        {name: field_at("fields", f"{section}.index.{role}") for role, name in columns.items()}
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", split_fields(F.col("text")))
+
+
+def _with_role_text(rows: DataFrame, section: str, columns: Mapping[str, str]) -> DataFrame:
+    texts = (F.get("fields", f"{section}.index.{role}").alias(columns[role]) for role in columns)
+    layout = ["location", "observation", "columns"]
+    return rows.select("source_file", "line_no", "fields", *layout, *texts)

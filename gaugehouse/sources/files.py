@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
+import pyarrow.fs
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,19 +18,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-class ListedFile(NamedTuple):
-    """A file found in a folder. ``path`` is relative to that folder."""
+def arrow_file_system(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which a task's Python code reaches a Hadoop path."""
+    scheme, path = qualified_path.split(":", 1)
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), path
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
 
-    path: str
-    status: JavaObject
 
-    @property
-    def size(self) -> int:
-        return self.status.getLen()
+class ListedFile(NamedTuple):
+    """A file found in a folder, with its size in bytes."""
 
-    @property
-    def modified_millis(self) -> int:
-        return self.status.getModificationTime()
+    name: str
+    size: int
 
 
 class StoragePath:
@@ -68,20 +69,28 @@ class StoragePath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def files(self, recursive: bool = False) -> Iterator[ListedFile]:
-        """The files in this folder, empty and hidden ones included; none if it is absent."""
-        if not self.exists():
-            return
-        for status in self.file_system.listStatus(self.hadoop_path):
-            name = status.getPath().getName()
+    def files(self, name_pattern: str = "*") -> Iterator[ListedFile]:
+        """The matching files directly in this folder, empty and hidden ones included."""
+        for status in self._entries(name_pattern):
             if status.isFile():
-                yield ListedFile(name, status)
-            elif recursive:
-                for file in (self / name).files(recursive):
-                    yield file._replace(path=f"{name}/{file.path}")
+                yield ListedFile(status.getPath().getName(), status.getLen())
+
+    def count(self, name_pattern: str) -> int:
+        """The number of matching entries in this folder, without fetching any of them."""
+        return len(self._entries(name_pattern))
+
+    def _entries(self, name_pattern: str) -> Sequence[JavaObject]:
+        if not self.exists():
+            return ()
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(name_pattern)
+        return self.file_system.listStatus(self.hadoop_path, matching)
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)

@@ -8,64 +8,67 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.sources.files import ListedFile, StoragePath
+from gaugehouse.sources.files import ListedFile, StoragePath, arrow_file_system
 
 EXPORT_SUFFIX = ".csv"
+EXPORT_PATTERN = f"*{EXPORT_SUFFIX}"
+
+# Spark's file sources skip names that start with "_" or ".", and fail on a colon.
+_HIDDEN_PATTERN = "{,_*,.*,*:*}" + EXPORT_SUFFIX
 
 # Looking into subfolders turns off partition discovery, which one named ``a=b`` would set off.
-_TEXT_OPTIONS = {
-    "lineSep": "\n",
-    "pathGlobFilter": f"*{EXPORT_SUFFIX}",
-    "recursiveFileLookup": "true",
-}
+_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": EXPORT_PATTERN, "recursiveFileLookup": "true"}
 _BLOCK_BYTES = 32 * 2**20
 
 
 def is_export(file_path: Column) -> Column:
-    """Whether a path below the landing folder names an export."""
+    """Whether a path below the landing folder names an export: a ``.csv`` file directly in it."""
     return file_path.endswith(EXPORT_SUFFIX) & ~file_path.contains("/")
 
 
-def discover_exports(folder: StoragePath) -> list[ListedFile]:
-    """The exports in a folder, by name: files directly in it that end in ``.csv``."""
-    exports = (file for file in folder.files() if file.path.endswith(EXPORT_SUFFIX))
-    return sorted(exports, key=lambda file: file.path)
+def has_exports(folder: StoragePath) -> bool:
+    """Whether a folder holds any export."""
+    return any(folder.files(EXPORT_PATTERN))
 
 
-def file_names(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
-    """The files' paths as the column ``source_file``."""
-    names = pa.array([file.path for file in files], pa.string())
-    return spark.createDataFrame(pa.table({"source_file": names}))
+def hidden_exports(folder: StoragePath) -> list[ListedFile]:
+    """The rare exports that Spark's own reader will not open, by name."""
+    return sorted(folder.files(_HIDDEN_PATTERN))
 
 
 def list_folder(folder: StoragePath) -> DataFrame:
-    """``file_path`` and ``landed_at`` (last change, in UTC) of every file below a folder."""
-    files = list(folder.files(recursive=True))
-    listing = {
-        "file_path": pa.array([file.path for file in files], pa.string()),
-        "landed_at": pa.array([file.modified_millis for file in files], pa.timestamp("ms")),
-    }
-    return folder.spark.createDataFrame(
-        pa.table(listing), "file_path string, landed_at timestamp_ntz"
-    )
+    """``file_path`` and ``landed_at`` (last change, in UTC) of every file below a folder.
+
+    Spark's own listing would leave out the empty and the hidden files.
+    """
+    address = folder.qualified
 
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = arrow_file_system(address)
+        folders = [root]
+        while folders:
+            entries = file_system.get_file_info(pyarrow.fs.FileSelector(folders.pop()))
+            folders += [e.path for e in entries if e.type == pyarrow.fs.FileType.Directory]
+            files = [entry for entry in entries if entry.is_file]
+            paths = pa.array([file.path.removeprefix(f"{root}/") for file in files], pa.string())
+            times = pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us"))
+            yield pa.record_batch({"file_path": paths, "landed_at": times})
 
-def is_hidden_from_spark(name: str) -> bool:
-    """Spark's file sources skip names starting with ``_`` or ``.``, and fail on a colon."""
-    return name.startswith(("_", ".")) or ":" in name
+    once = folder.spark.range(1, numPartitions=1)
+    return once.mapInArrow(list_files, "file_path string, landed_at timestamp_ntz")
 
 
-def read_lines(folder: StoragePath, exports: Sequence[ListedFile]) -> DataFrame:
-    """``source_file``, ``block`` and ``text`` of every line of a folder's ``exports``.
+def read_lines(folder: StoragePath) -> DataFrame:
+    """``source_file``, ``block`` and ``text`` of every line of a folder's exports.
 
     A large file is read in many blocks, each known by its byte offset. A block's lines are
     adjacent and in order within one partition.
     """
     lines = _export_lines(folder.spark.read.options(**_TEXT_OPTIONS).text(folder.pattern), folder)
-    hidden = [file for file in exports if is_hidden_from_spark(file.path)]
+    hidden = hidden_exports(folder)
     return lines.unionByName(read_hidden_lines(folder, hidden)) if hidden else lines
 
 
@@ -80,9 +83,11 @@ def stream_lines(folder: StoragePath, max_files_per_batch: int | None = None) ->
 def _export_lines(text: DataFrame, folder: StoragePath) -> DataFrame:
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     depth = (folder / "file").qualified.count("/")
-    return text.where((F.regexp_count(path, F.lit("/")) == depth) & ~name.contains(":")).select(
-        # The name is percent-encoded, but a plus sign in it stands for itself.
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("source_file"),
+    is_directly_inside = F.substring_index(path, "/", depth + 1) == path
+    # The name is percent-encoded, but a plus sign in it stands for itself.
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return text.where(is_directly_inside & ~name.contains(":")).select(
+        F.when(name.contains("%"), decoded).otherwise(name).alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         _without_carriage_return(F.col("value")).alias("text"),
     )
@@ -92,18 +97,10 @@ def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def arrow_file_system(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path by which a task's Python code reaches a Hadoop path."""
-    scheme, path = qualified_path.split(":", 1)
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), path
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
-
-
 def read_hidden_lines(
     folder: StoragePath, files: Sequence[ListedFile], block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
-    """The lines of `read_lines` for the rare exports that Spark's own reader will not open."""
+    """The lines of `read_lines` for `hidden_exports`, read by tasks block by block."""
     address = folder.qualified
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +111,7 @@ def read_hidden_lines(
             if lines:
                 yield pa.RecordBatch.from_pylist([{**block, "value": line} for line in lines])
 
-    blocks = [(file.path, start) for file in files for start in range(0, file.size, block_bytes)]
+    blocks = [(file.name, start) for file in files for start in range(0, file.size, block_bytes)]
     return (
         folder.spark.createDataFrame(blocks, "source_file string, block long")
         .mapInArrow(read_blocks, "source_file string, block long, value string")

@@ -14,7 +14,7 @@ from gaugehouse.operators.ordering import Running, with_running
 from gaugehouse.scratch import checkpoint
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.streaming.store import KeyedTable, Touched, appended_table, run_batches
-from gaugehouse.warehouse.parquet import Batch
+from gaugehouse.warehouse.table import Batch
 
 _WRITE = ("location_id", "created_at")
 

@@ -3,29 +3,24 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.statistics import total
-from gaugehouse.jobs.transform import transform
-from gaugehouse.operators.daily import day_of_reading, staging_metrics
+from gaugehouse.jobs.transform import Transform
+from gaugehouse.operators.daily import combined_totals, staging_metrics, with_mean
 from gaugehouse.operators.readings import STATION, first_station_rows
 from gaugehouse.scratch import checkpoint, temporary_folder
 from gaugehouse.sources.exports import Exports
 from gaugehouse.sources.files import StoragePath
-from gaugehouse.sources.landing import (
-    discover_exports,
-    is_hidden_from_spark,
-    read_hidden_lines,
-    stream_lines,
-)
+from gaugehouse.sources.landing import hidden_exports, read_hidden_lines, stream_lines
 from gaugehouse.streaming.store import KeyedTable, Touched, run_batches
 from gaugehouse.warehouse.catalog import Warehouse
 from gaugehouse.warehouse.fallback import publish_metrics
 from gaugehouse.warehouse.locations import upsert_locations
-from gaugehouse.warehouse.parquet import Batch
 from gaugehouse.warehouse.raw import load_raw
+from gaugehouse.warehouse.table import Batch
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +31,8 @@ class Ingest:
     """Loads each export once, and leaves the warehouse as one batch ETL over all of them would.
 
     Progress and running totals are kept in ``folder``. Daily figures are stored as sums and counts,
-    so a late file only adds to the days it covers. Exports must arrive whole and never change.
+    so a late file only adds to the days it covers, and no run reads the raw table. Exports must
+    arrive whole and never change. The options are those of `gaugehouse.jobs.etl.run_etl`.
     """
 
     def __init__(
@@ -44,10 +40,14 @@ class Ingest:
         landing: StoragePath,
         warehouse: Warehouse,
         folder: StoragePath,
+        *,
         skip_raw: bool = False,
+        replace_files: bool = False,
+        time_formats: Sequence[str] = (),
     ) -> None:
         self._landing, self._warehouse, self._folder = landing, warehouse, folder
-        self._skip_raw = skip_raw
+        self._skip_raw, self._replace_files = skip_raw, replace_files
+        self._time_formats = time_formats
         self._stations = KeyedTable(
             folder / "stations",
             f"{STATION} string, source_file string, line_no long, local_id long, latitude double, "
@@ -56,8 +56,9 @@ class Ingest:
         )
         self._days = KeyedTable(
             folder / "days",
-            f"period_start date, {STATION} string, n_readings long, n_files long, "
-            "n_temperatures long, temperature_sum double, total_precipitation double",
+            f"{STATION} string, period_start date, n_readings long, n_files long, "
+            "n_temperatures long, temperature_sum double, max_temperature double, "
+            "min_temperature double, total_precipitation double",
             _STATION_DAY,
         )
 
@@ -65,50 +66,37 @@ class Ingest:
         """Take in what has landed since the last run, and refresh the staging table if need be."""
         self._warehouse.create()
         run_batches(stream_lines(self._landing, max_files_per_batch), self._folder, self.take)
-        for file in discover_exports(self._landing):
-            alone = Batch(f"file {file.path}", 0)
-            if is_hidden_from_spark(file.path) and not self._days.holds(alone):
+        for file in hidden_exports(self._landing):
+            alone = Batch(f"file {file.name}", 0)
+            if not self._days.holds(alone):
                 self.take(read_hidden_lines(self._landing, [file]), alone)
         self._publish()
 
     def take(self, lines: DataFrame, batch: Batch) -> None:
         """Load the lines of some whole exports. Every step is safe to repeat."""
         with temporary_folder(lines.sparkSession, "ingest") as scratch:
-            arrived = transform(Exports(lines, scratch))
-            known = self._stations.read(Touched(arrived.stations, [STATION]))
-            stations = checkpoint(first_station_rows(arrived.stations.unionByName(known)))
+            arrived = Transform(Exports(lines, scratch, self._landing.size()), self._time_formats)
+            stations = arrived.stations()
+            known = self._stations.read(Touched(stations, [STATION]))
+            stations = checkpoint(first_station_rows(stations.unionByName(known)))
             upsert = upsert_locations(self._warehouse.locations, stations)
             if not self._skip_raw:
-                raw = self._warehouse.raw_climate
-                n_rows = load_raw(raw, arrived.readings, upsert.ids, replace_files=True)
+                raw, rows = self._warehouse.raw_climate, arrived.raw_rows(upsert.ids)
+                n_rows = load_raw(raw, rows, replace_files=self._replace_files, batch=batch)
                 log.info("Loaded %d raw rows into %s.", n_rows, raw)
             self._stations.upsert(stations, batch)
-            self._days.upsert(self._totals_with(arrived.readings), batch)
+            self._days.upsert(self._days_with(arrived.totals()), batch)
 
     def read(self) -> DataFrame:
-        """The daily metrics per station over all exports taken in so far."""
-        return self._days.read().select(
-            STATION,
-            "period_start",
-            "n_readings",
-            "n_files",
-            F.try_divide("temperature_sum", "n_temperatures").alias("avg_temperature"),
-            "total_precipitation",
-        )
+        """The daily statistics per station over all exports taken in so far."""
+        return with_mean(self._days.read())
 
-    def _totals_with(self, readings: DataFrame) -> DataFrame:
-        sums = {
-            "n_readings": F.count("*"),
-            "n_files": F.lit(1).cast("long"),
-            "n_temperatures": F.count("temperature"),
-            "temperature_sum": F.sum("temperature"),
-            "total_precipitation": total("precipitation"),
-        }
-        per_file = readings.groupBy(day_of_reading(), STATION, "source_file")
-        added = per_file.agg(*(value.alias(name) for name, value in sums.items()))
-        added = checkpoint(added.drop("source_file"))
+    def _days_with(self, totals: DataFrame) -> DataFrame:
+        per_file = totals.groupBy(*_STATION_DAY, "source_file").agg(*combined_totals())
+        added = checkpoint(per_file.drop("source_file").withColumn("n_files", F.lit(1)))
         both = added.unionByName(self._days.read(Touched(added, _STATION_DAY)))
-        return both.groupBy(*_STATION_DAY).agg(*(F.sum(name).alias(name) for name in sums))
+        n_files = F.sum("n_files").alias("n_files")
+        return both.groupBy(*_STATION_DAY).agg(n_files, *combined_totals())
 
     def _publish(self) -> None:
         """Replace the staging table, unless it was already built from the present totals."""

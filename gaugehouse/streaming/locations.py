@@ -18,8 +18,7 @@ from gaugehouse.operators.readings import (
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.streaming.store import KeyedTable, run_updates
 from gaugehouse.warehouse.locations import upsert_locations
-from gaugehouse.warehouse.parquet import Batch
-from gaugehouse.warehouse.table import Table
+from gaugehouse.warehouse.table import Batch, Table
 
 
 class LocationFeed:

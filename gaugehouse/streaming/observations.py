@@ -28,7 +28,7 @@ from gaugehouse.streaming.store import (
     run_batches,
     run_updates,
 )
-from gaugehouse.warehouse.parquet import Batch
+from gaugehouse.warehouse.table import Batch
 
 _STATION_DAY = ("period_start", STATION)
 _READING = f"{STATION} string, observed_at timestamp_ntz, temperature double, precipitation double"
@@ -67,7 +67,7 @@ class DailyMetrics:
                 F.max(F.struct(*DELIVERY_ORDER, "temperature", "precipitation")).alias("final"),
             )
         )
-        known = Touched(arrived, _STATION_DAY).of(self._times.read()).unionByName(arrived)
+        known = Touched(arrived, _STATION_DAY).of(self._times).unionByName(arrived)
         times = known.groupBy(*_STATION_DAY, "observed_at").agg(
             F.sum("n_delivered").alias("n_delivered"), F.max("final").alias("final")
         )
@@ -109,7 +109,7 @@ class DistinctReadings:
         measures = {name: F.col(name) + 0.0 for name in ("temperature", "precipitation")}
         readings = accepted_readings(checked).withColumns(measures)
         arrived = checkpoint(readings.select(*READING_COLUMNS, day_of_reading()).distinct())
-        seen = Touched(arrived, _STATION_DAY).of(self._readings.read())
+        seen = Touched(arrived, _STATION_DAY).of(self._readings)
         is_same = [arrived[name].eqNullSafe(seen[name]) for name in READING_COLUMNS]
         unseen = arrived.join(seen, is_same, "anti")
         self._readings.append(unseen.sortWithinPartitions(*_STATION_DAY), batch)

@@ -11,7 +11,7 @@ from gaugehouse.operators.raw_payloads import with_measures
 from gaugehouse.scratch import checkpoint
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.streaming.store import KeyedTable, Touched, appended_table, run_batches
-from gaugehouse.warehouse.parquet import Batch
+from gaugehouse.warehouse.table import Batch
 
 _WET_TIME = ("period_start", "location_id", "observed_at")
 
@@ -55,7 +55,7 @@ class RainEvents:
             .groupBy(day_of_reading(), "location_id", "observed_at")
             .agg(F.max("precipitation").alias("amount"))
         )
-        known = Touched(arrived, _WET_TIME[:2]).of(self._wet_times.read())
+        known = Touched(arrived, _WET_TIME[:2]).of(self._wet_times)
         known = known.groupBy(*_WET_TIME).agg(F.max("amount").alias("known"))
         raised = arrived.join(known, list(_WET_TIME), "left").fillna({"known": 0.0})
         raised = checkpoint(raised.where(F.col("amount") > F.col("known")))

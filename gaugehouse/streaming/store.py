@@ -17,7 +17,8 @@ from gaugehouse.operators.joins import Lookup
 from gaugehouse.operators.ordering import last_per_key
 from gaugehouse.scratch import checkpoint
 from gaugehouse.sources.files import StoragePath
-from gaugehouse.warehouse.parquet import Batch, ParquetTable
+from gaugehouse.warehouse.parquet import ParquetTable
+from gaugehouse.warehouse.table import Batch
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -57,14 +58,21 @@ class Touched:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = Lookup(rows.select(*keys).distinct(), keys)
-        self._on_dates = F.lit(True)
-        if "period_start" in keys:
-            dates = self._keys.rows.select("period_start").distinct().collect()
-            self._on_dates = F.col("period_start").isin([row.period_start for row in dates])
+        self._keys = rows.select(*keys).distinct()
 
-    def of(self, stored: DataFrame) -> DataFrame:
-        return self._keys.attach(stored.where(self._on_dates), "semi", spread=stored.columns)
+    def of(self, table: ParquetTable) -> DataFrame:
+        """The table's rows that have one of the keys."""
+        stored, keys = table.read(), self._keys.columns
+        if not table.manifest().paths:
+            return stored.where(F.lit(False))
+        if "period_start" in keys:
+            # The calendar bounds this set.
+            touched = Lookup(self._keys, keys, days=F.collect_set(F.unix_date("period_start")))
+            dates = ["null", *(f"date_from_unix_date({day})" for day in touched.figures["days"])]
+            stored = stored.where(f"period_start IN ({', '.join(dates)})")
+        else:
+            touched = Lookup(self._keys, keys)
+        return touched.attach(stored, "semi", spread=stored.columns)
 
 
 class KeyedTable:
@@ -86,13 +94,14 @@ class KeyedTable:
 
     def read(self, touched: Touched | None = None) -> DataFrame:
         """The current rows, or only those of the ``touched`` keys."""
-        changes = self._log.read() if touched is None else touched.of(self._log.read())
-        newest = last_per_key(changes, self._keys, ["version"])
-        return newest.where(~F.col("is_removed").eqNullSafe(True)).select(self._log.schema.names[:-2])
+        changes = self._log.read() if touched is None else touched.of(self._log)
+        newest = last_per_key(changes, self._keys, ["version"]).select(self._log.schema.names)
+        return newest.where(~F.col("is_removed").eqNullSafe(True)).drop("is_removed", "version")
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Set the given keys' rows. A row with a true ``is_removed`` deletes its key."""
         version = self.version + 1
-        changes = rows.withColumn("version", F.lit(version)).sortWithinPartitions(*self._keys)
+        stamp = {"version": F.lit(version)}
+        changes = rows.withColumns(stamp).sortWithinPartitions(*self._keys)
         if self._log.append(changes, batch) and version % COMPACT_EVERY == 0:
-            self._log.replace(self.read().withColumn("version", F.lit(version)).orderBy(*self._keys))
+            self._log.replace(self.read().withColumns(stamp).orderBy(*self._keys))

@@ -16,6 +16,7 @@ from gaugehouse.functions.parsing import finite
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.ordering import first_per_key
 from gaugehouse.operators.readings import STATION, stored_location_ids
+from gaugehouse.operators.report import with_coordinates
 from gaugehouse.scratch import checkpoint_and_measure
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.warehouse.catalog import Warehouse
@@ -40,12 +41,12 @@ class Merge:
 
 def locate_staged(staging: DataFrame, locations: DataFrame) -> DataFrame:
     """Staged rows with the warehouse's ``location_id``, or null; their own becomes ``local_id``."""
-    hashed = staging.withColumnRenamed("location_id", "local_id").withColumn(
-        STATION,
-        F.when(finite("latitude").isNotNull() & finite("longitude").isNotNull(), coordinate_hash()),
-    )
-    spread = ["period_start", *MEASURES]
-    return lookup_join(hashed, stored_location_ids(locations), [STATION], "left", spread=spread)
+    coordinates = ["latitude", "longitude"]
+    places = with_coordinates(staging).select(*coordinates).distinct()
+    ids = places.withColumn(STATION, coordinate_hash())
+    ids = ids.join(stored_location_ids(locations), STATION, "left")
+    rows = staging.withColumnRenamed("location_id", "local_id")
+    return lookup_join(rows, ids, coordinates, "left", spread=["period_start", *MEASURES])
 
 
 def merge_staging(
@@ -85,27 +86,27 @@ def _rejects(staged: DataFrame) -> DataFrame:
 
 
 def _merge(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """One aggregation drops superseded rows and applies staged ones, so history moves only once."""
     cleaned = {name: finite(name) for name in MEASURES}
-    newest = (
-        stored.withColumns(cleaned)
-        .groupBy(*METRIC_KEY)
-        .agg(
-            F.max("metric_id").alias("metric_id"),
-            F.max_by("created_at", "metric_id").alias("created_at"),
-            F.struct(*(F.max_by(name, "metric_id").alias(name) for name in MEASURES)).alias("old"),
-            F.count("*").alias("n_stored"),
-        )
-    )
-    *period, window = METRIC_KEY
+    period = METRIC_KEY[:-1]
     missing_last = [part for name in ("local_id", *MEASURES) for part in (F.isnull(name), name)]
     candidates = staged.withColumns(cleaned).select(*period, "local_id", *MEASURES)
-    winners = first_per_key(candidates, period, missing_last).select(
-        *period, F.lit(True).alias("is_plain"), F.struct(*MEASURES).alias("new")
-    )
-    paired = newest.withColumn("is_plain", F.isnull(window)).join(
-        winners, [*period, "is_plain"], "full"
+    winners = first_per_key(candidates, period, missing_last).drop("local_id")
+    both = stored.withColumns(cleaned).unionByName(winners, allowMissingColumns=True)
+
+    is_staged = F.isnull("metric_id")
+    paired = both.groupBy(*METRIC_KEY).agg(
+        F.max("metric_id").alias("metric_id"),
+        F.max_by("created_at", "metric_id").alias("created_at"),
+        F.nullifzero(F.count("metric_id")).alias("n_stored"),
+        F.struct(*(F.max_by(name, "metric_id").alias(name) for name in MEASURES)).alias("old"),
+        F.when(
+            F.bool_or(is_staged),
+            F.struct(*(F.max(F.when(is_staged, F.col(name))).alias(name) for name in MEASURES)),
+        ).alias("new"),
     )
     old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(old == new, "unchanged").when(old != new, "updated")
+    change = F.when(old == new, "unchanged").when(old != new, "updated")
+    action = F.when(F.isnull("metric_id"), "inserted").otherwise(change)
     measures = {name: F.coalesce(new, old)[name] for name in MEASURES}
-    return paired.withColumns({**measures, "action": action}).drop("old", "new", "is_plain")
+    return paired.withColumns({**measures, "action": action}).drop("old", "new")

@@ -1,11 +1,13 @@
 """Tables in a relational database (standard SQL; written for PostgreSQL 15+ and Derby).
 
 Spark commits a JDBC write partition by partition, and a retried task can commit twice. So the
-executors fill a work table, its row count is checked, and one transaction moves it into place.
+executors fill a work table, afresh if its row count is off, and one transaction moves it into place.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -16,11 +18,11 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from gaugehouse.functions.parsing import finite
 from gaugehouse.scratch import checkpoint_and_measure
-from gaugehouse.warehouse.table import WarehouseError, conform, storage_errors
+from gaugehouse.warehouse.table import Batch, WarehouseError, conform, storage_errors
 
 _SQL_TYPES = {
     "bigint": "BIGINT",
@@ -28,6 +30,10 @@ _SQL_TYPES = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
 }
+_LEDGER = StructType().add("batch_key", LongType(), nullable=False)
+_FILL_ATTEMPTS = 3
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -153,8 +159,18 @@ class JdbcTable:
         with storage_errors(f"read {self}"):
             return int(self._aggregate("MAX", column) or 0)
 
-    def append(self, rows: DataFrame) -> int:
-        return self._load(rows, lambda work: [self._insert(work)])
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """A batch is entered in a ledger table by the transaction that stores its rows."""
+        if batch is None:
+            return self._load(rows, lambda work: [self._insert(work)])
+        digest = hashlib.sha1(f"{batch.number}:{batch.stream}".encode()).hexdigest()
+        key, ledger = int(digest[:15], 16), f"{self.name}_batches"
+        JdbcTable(self.database, ledger, _LEDGER, "batch_key").create()
+        with storage_errors(f"read {ledger}"):
+            if self.database.value(f'SELECT 1 FROM {ledger} WHERE "batch_key" = {key}'):
+                return 0
+        entry = f"INSERT INTO {ledger} VALUES ({key})"
+        return self._load(rows, lambda work: [self._insert(work), entry])
 
     def replace(self, rows: DataFrame) -> int:
         """Rows are matched by id where there is one, so foreign keys to them stay valid."""
@@ -193,18 +209,21 @@ class JdbcTable:
         with storage_errors(f"write {self}"):
             storable, measured = checkpoint_and_measure(storable, n_rows=F.count("*"))
             n_rows = measured["n_rows"]
-            if n_rows:
-                self.create()
+            if not n_rows:
+                return 0
+            self.create()
+            for _ in range(_FILL_ATTEMPTS):
                 with self._work_table() as work:
-                    self._fill(work, storable)
-                    n_stored = int(self.database.value(f"SELECT COUNT(*) FROM {work}"))
-                    if n_stored != n_rows:
-                        raise WarehouseError(f"{self} was sent {n_rows} rows but got {n_stored}")
-                    self.database.execute(*move(work))
-        return n_rows
-
-    def _fill(self, work: str, rows: DataFrame) -> None:
+                    n_stored = self._fill(work, storable)
+                    if n_stored == n_rows:
+                        self.database.execute(*move(work))
+                        return n_rows
+                log.warning("The %s was sent %d rows but got %d.", self, n_rows, n_stored)
+        raise WarehouseError(f"Could not write {self}: the stored row count stays wrong")
+
+    def _fill(self, work: str, rows: DataFrame) -> int:
         rows.write.save(format="jdbc", mode="append", dbtable=work, **self.database.options)
+        return int(self.database.value(f"SELECT COUNT(*) FROM {work}"))
 
     @contextmanager
     def _work_table(self) -> Iterator[str]:

@@ -49,44 +49,39 @@ def upsert_locations(table: Table, stations: DataFrame) -> Upsert:
     null ones. New stations get the next ids in the order of their file and line.
     """
     with storage_errors(f"merge stations into {table}"):
-        merged, figures = checkpoint_and_measure(
+        merged, counts = checkpoint_and_measure(
             _merge(table.read(), stations),
             highest_id=F.coalesce(F.max("location_id"), F.lit(0)),
             n_stations=F.count("action"),
             n_inserted=F.count_if(F.col("action") == "inserted"),
             n_updated=F.count_if(F.col("action") == "updated"),
         )
-    highest_id = figures.pop("highest_id")
-    if figures["n_inserted"]:
+    highest_id = counts.pop("highest_id")
+    if counts["n_inserted"]:
         is_new = F.col("location_id").isNull()
         new = with_position(merged.where(is_new), FILE_ORDER, "location_id")
         new = new.withColumn("location_id", F.col("location_id") + highest_id)
         merged = merged.where(~is_new).unionByName(new)
-    if figures["n_inserted"] or figures["n_updated"]:
+    if counts["n_inserted"] or counts["n_updated"]:
         table.replace(merged)
-    log.info("Upserted %(n_stations)d stations: %(n_inserted)d new, %(n_updated)d changed.", figures)
+    log.info("Upserted %(n_stations)d stations: %(n_inserted)d new, %(n_updated)d changed.", counts)
     touched = merged.dropna(subset="action").select(STATION, "location_id", "action")
-    return Upsert(touched, **figures)
+    return Upsert(touched, **counts)
 
 
 def _merge(stored: DataFrame, stations: DataFrame) -> DataFrame:
     """All locations after the merge. New ones lack an id, and unmatched ones an ``action``."""
-    given = stations.select(
-        STATION, F.struct("latitude", "longitude", *_OVERWRITTEN, *FILE_ORDER).alias("given")
+    keys, described = [STATION, "location_id"], ["latitude", "longitude", *_OVERWRITTEN]
+    matched = stations.join(stored_location_ids(stored), STATION, "left")
+    old = stored.select(coordinate_hash().alias(STATION), "location_id", F.struct(*described))
+    new = matched.select(*keys, *FILE_ORDER, F.struct(*described).alias("new"))
+    before, after = (F.struct(*(f"{side}.{c}" for c in _OVERWRITTEN)) for side in ("old", "new"))
+    change = F.when(before == after, "unchanged").otherwise("updated")
+    action = F.when(F.isnull("old"), "inserted").when(F.isnotnull("new"), change)
+    return new.join(old.toDF(*keys, "old"), keys, "full").select(
+        "location_id",
+        *(F.coalesce("old", "new")[name].alias(name) for name in ("latitude", "longitude")),
+        *(F.coalesce("new", "old")[name].alias(name) for name in _OVERWRITTEN),
+        *FILE_ORDER,
+        action.alias("action"),
     )
-    hashed = stored.select(coordinate_hash().alias(STATION), F.struct("*").alias("stored"))
-    paired = hashed.join(stored_location_ids(stored).join(given, STATION), STATION, "left")
-    is_matched = F.col("location_id") == F.col("stored.location_id")
-    before, after = (
-        F.struct(*(f"{side}.{name}" for name in _OVERWRITTEN)) for side in ("stored", "given")
-    )
-    known = paired.select(
-        "stored.location_id",
-        "stored.latitude",
-        "stored.longitude",
-        F.inline(F.array(F.when(is_matched, after).otherwise(before))),
-        F.when(is_matched, F.when(before == after, "unchanged").otherwise("updated")).alias("action"),
-    )
-    new = given.join(stored_location_ids(stored), STATION, "anti")
-    new = new.select("given.*", F.lit("inserted").alias("action"))
-    return known.unionByName(new, allowMissingColumns=True)

@@ -1,15 +1,16 @@
 """Parquet tables that change atomically.
 
 Spark cannot overwrite a path while reading it, and a plain append shows readers a half-written
-batch. So each write goes to a new folder, and then a numbered manifest lists the files that make
-up the table. Data files are never changed or removed, so running queries keep their version.
+batch. So Spark writes each change to a new folder, and then a numbered manifest names the folders
+that make up the table. Data is never changed or removed, so running queries keep their version.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -20,22 +21,15 @@ from pyspark.sql.types import StructType
 
 from gaugehouse.operators.joins import Lookup
 from gaugehouse.sources.files import StoragePath, escape_glob
-from gaugehouse.warehouse.table import conform, storage_errors
-
-
-class Batch(NamedTuple):
-    """One micro-batch of one streaming query. A table takes each batch at most once."""
-
-    stream: str
-    number: int
+from gaugehouse.warehouse.table import Batch, conform, storage_errors
 
 
 @dataclass
 class Manifest:
-    """One version of a table: its files, each stream's last batch, and any known highest ids."""
+    """One version of a table: its folders or files, each stream's last batch, its highest ids."""
 
     version: int = 0
-    files: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     highest: dict[str, int] = field(default_factory=dict)
 
@@ -44,7 +38,7 @@ class Manifest:
 
 
 class _Written(NamedTuple):
-    files: list[str]
+    paths: list[str]
     n_rows: int
     highest: dict[str, int]
 
@@ -52,7 +46,9 @@ class _Written(NamedTuple):
 class ParquetTable:
     """A `Table` in a folder. The highest ``id_column`` value is remembered to spare a scan."""
 
-    def __init__(self, folder: StoragePath, schema: StructType, id_column: str | None = None):
+    def __init__(
+        self, folder: StoragePath, schema: StructType, id_column: str | None = None
+    ) -> None:
         self.folder = folder
         self.schema = schema
         self._id_columns = [id_column] if id_column else []
@@ -64,10 +60,10 @@ class ParquetTable:
     def manifest(self) -> Manifest:
         """The current version; version 0 is that of a table that does not exist yet."""
         with storage_errors(f"read {self}"):
-            names = [file.path for file in self._manifests.files() if file.path.endswith(".json")]
-            if not names:
+            newest = max((file.name for file in self._manifests.files("*.json")), default=None)
+            if newest is None:
                 return Manifest()
-            return Manifest(**json.loads((self._manifests / max(names)).read_text()))
+            return Manifest(**json.loads((self._manifests / newest).read_text()))
 
     def create(self) -> None:
         if self.manifest().version == 0:
@@ -75,7 +71,7 @@ class ParquetTable:
 
     def adopt(self, file_urls: Sequence[str]) -> None:
         """Create the table from existing Parquet files, which are neither copied nor changed."""
-        self.commit(Manifest(version=1, files=sorted(map(unquote, file_urls))))
+        self.commit(Manifest(version=1, paths=sorted(map(_path_of, file_urls))))
 
     def commit(self, manifest: Manifest) -> None:
         """Make a version visible. Fails if another writer has taken its number."""
@@ -84,20 +80,20 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         with storage_errors(f"read {self}"):
-            return self._read(self.manifest().files)
+            return self._read(self.manifest().paths)
 
     def highest(self, column: str) -> int:
         current = self.manifest()
-        if column in current.highest or not current.files:
+        if column in current.highest or not current.paths:
             return current.highest.get(column, 0)
         with storage_errors(f"read {self}"):
-            return self._read(current.files).agg(F.max(column)).first()[0] or 0
+            return self._read(current.paths).agg(F.max(column)).first()[0] or 0
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         return self._change(rows, batch, keep_stored=True)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        return self._change(rows, batch, keep_stored=False)
+    def replace(self, rows: DataFrame) -> int:
+        return self._change(rows, None, keep_stored=False)
 
     def replace_matching(self, rows: DataFrame, column: str) -> int:
         """Only the stored files that hold a replaced row are rewritten."""
@@ -105,7 +101,7 @@ class ParquetTable:
         with storage_errors(f"write {self}"):
             written = self._write(rows)
             if written.n_rows:
-                self._advance(current, self._without(current.files, written.files, column), written)
+                self._advance(current, self._without(current.paths, written.paths, column), written)
         return written.n_rows
 
     def _change(self, rows: DataFrame, batch: Batch | None, keep_stored: bool) -> int:
@@ -115,7 +111,7 @@ class ParquetTable:
         with storage_errors(f"write {self}"):
             written = self._write(rows)
         if written.n_rows:
-            self._advance(current, current.files if keep_stored else [], written, batch)
+            self._advance(current, current.paths if keep_stored else [], written, batch)
         return written.n_rows
 
     def _advance(
@@ -127,21 +123,23 @@ class ParquetTable:
             if column in current.highest or not kept
         }
         batches = current.batches | dict([batch] if batch else [])
-        self.commit(Manifest(current.version + 1, kept + written.files, batches, highest))
+        self.commit(Manifest(current.version + 1, kept + written.paths, batches, highest))
 
     def _without(self, stored: list[str], new: list[str], column: str) -> list[str]:
-        """Files that hold the ``stored`` rows whose ``column`` matches no ``new`` row."""
+        """Paths that hold the ``stored`` rows whose ``column`` matches no ``new`` row."""
         if not stored:
             return []
         replaced = Lookup(self._read(new).select(column).distinct(), [column])
         holders = self._read(stored).select(column, F.input_file_name().alias("file")).distinct()
         holders = replaced.attach(holders, "semi", spread=["file"]).select("file").distinct()
-        touched = {unquote(row.file) for row in holders.collect()}
-        untouched = [file for file in stored if file not in touched]
+        # One name per file, a part of the listing that Spark holds for the scan anyway.
+        touched = {_path_of(row.file) for row in holders.collect()}
         if not touched:
-            return untouched
-        others = replaced.attach(self._read(sorted(touched)), "anti", spread=self.schema.names)
-        return untouched + self._write(others).files
+            return stored
+        broken_up = set(map(posixpath.dirname, touched)).intersection(stored)
+        siblings = map(_path_of, self._read(broken_up).inputFiles())
+        others = replaced.attach(self._read(touched), "anti", spread=self.schema.names)
+        return sorted({*stored, *siblings} - broken_up - touched) + self._write(others).paths
 
     def _write(self, rows: DataFrame) -> _Written:
         target = self.folder / "data" / uuid.uuid4().hex
@@ -150,10 +148,12 @@ class ParquetTable:
         conform(rows, self.schema).observe(observation, *figures).write.parquet(str(target))
         highest = observation.get
         n_rows = highest.pop("n_rows")
-        return _Written(self._files_in(target) if n_rows else [], n_rows, highest)
+        return _Written([target.qualified] if n_rows else [], n_rows, highest)
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(*map(escape_glob, paths))
 
-    def _read(self, files: Sequence[str]) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*map(escape_glob, files))
 
-    def _files_in(self, folder: StoragePath) -> list[str]:
-        return sorted(map(unquote, self._read([str(folder)]).inputFiles()))
+def _path_of(file_url: str) -> str:
+    """A URL that Spark gives for a file, spelled as `StoragePath.qualified` would."""
+    return unquote(file_url).replace("file:///", "file:/", 1)

@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import load_time
 from gaugehouse.functions.statistics import count_total
-from gaugehouse.operators.joins import lookup_join
-from gaugehouse.operators.readings import STATION
 from gaugehouse.scratch import checkpoint_and_measure
-from gaugehouse.warehouse.table import Table
+from gaugehouse.warehouse.table import Batch, Table
 
 log = logging.getLogger(__name__)
 
@@ -30,27 +28,28 @@ def fresh_ids(table: Table, column: str) -> Column:
 def load_raw(
     table: Table,
     readings: DataFrame,
-    location_ids: DataFrame,
     *,
     replace_files: bool = False,
+    batch: Batch | None = None,
     loaded_at: datetime | None = None,
 ) -> int:
-    """Store readings that carry a payload under their stations' ids, and count them.
+    """Store readings that carry a location id and a payload, and count them.
 
-    With ``replace_files`` they take the place of the stored rows of their files, so that a load
-    can be repeated without doubling anything.
+    A load can be repeated without doubling anything if it names its ``batch``, or if with
+    ``replace_files`` the readings take the place of the stored rows of their files.
     """
     table.create()
-    located = lookup_join(readings, location_ids, [STATION], spread=["line_no"])
-    rows = located.sortWithinPartitions(*STORAGE_ORDER).withColumns(
+    rows = readings.sortWithinPartitions(*STORAGE_ORDER).withColumns(
         {"id": fresh_ids(table, "id"), "created_at": load_time(loaded_at)}
     )
-    return table.replace_matching(rows, "source_file") if replace_files else table.append(rows)
+    if replace_files:
+        return table.replace_matching(rows, "source_file")
+    return table.append(rows, batch)
 
 
 @dataclass(frozen=True)
 class Compaction:
-    """What a compaction did. ``copies`` has each kept ``id``, its ``n_copies`` and ``n_payloads``."""
+    """What a compaction did. ``copies`` has ``n_copies`` and ``n_payloads`` per kept ``id``."""
 
     copies: DataFrame
     n_kept: int

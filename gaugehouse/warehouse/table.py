@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,8 +17,15 @@ class WarehouseError(Exception):
     """A table could not be read or written. A failed write leaves the table as it was."""
 
 
+class Batch(NamedTuple):
+    """One micro-batch of one streaming query. A table takes each batch at most once."""
+
+    stream: str
+    number: int
+
+
 class Table(Protocol):
-    """A table with one writer at a time. Every write is all or nothing and returns its row count."""
+    """A table with one writer at a time. Each write is all or nothing and returns its row count."""
 
     schema: StructType
 
@@ -31,8 +38,8 @@ class Table(Protocol):
     def highest(self, column: str) -> int:
         """The greatest value of an id column, or 0 in an empty table."""
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Add rows, unless they are a ``batch`` that the table has taken before."""
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's content. An empty batch leaves the table alone."""
