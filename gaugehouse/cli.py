@@ -13,6 +13,7 @@ from gaugehouse.jobs.anomalies import run_anomalies
 from gaugehouse.jobs.archive import REBUILT_METRICS_TABLE, rebuild_metrics
 from gaugehouse.jobs.etl import run_etl
 from gaugehouse.jobs.profile import run_profile
+from gaugehouse.jobs.publish import run_publish
 from gaugehouse.jobs.report import run_report, run_series
 from gaugehouse.operators.export_views import audit_files
 from gaugehouse.operators.sampling import FRACTION, SEED
@@ -21,9 +22,11 @@ from gaugehouse.session import build_session
 from gaugehouse.sources.exports import Exports
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.sources.landing import list_folder
+from gaugehouse.streaming.follow import JOB_NAMES, follow_inbox
 from gaugehouse.streaming.ingest import Ingest
 from gaugehouse.warehouse.catalog import STAGING_TABLE, Warehouse
 from gaugehouse.warehouse.curated import merge_staging
+from gaugehouse.warehouse.jdbc import Database
 from gaugehouse.warehouse.raw import compact_raw
 from gaugehouse.warehouse.table import WarehouseError
 
@@ -36,6 +39,10 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder for the job's files"},
     "--state": {"required": True, "help": "folder that keeps progress between runs"},
     "--tables": {"required": True, "help": "folder of table snapshots, or a warehouse folder"},
+    "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
+    "--database": {"required": True, "help": "JDBC URL of the database"},
+    "--station-rows": {"help": "Parquet location rows, for the jobs on observations"},
+    "--update": {"help": "warehouse whose locations the job of that name keeps current"},
     "--fallback": {"help": "folder for batches that the warehouse refuses"},
     "--skip-raw": {"action": "store_true", "help": "do not load the raw observations"},
     "--replace-files": {"action": "store_true", "help": "replace a file's earlier raw rows"},
@@ -45,11 +52,12 @@ OPTIONS = {
     "--by-local-id": {"action": "store_true", "help": "group by the files' own location ids"},
     "--fraction": {"type": float, "default": FRACTION, "help": "share of rows; 1 takes all"},
     "--seed": {"type": int, "default": SEED, "help": "seed of the sample"},
-    "--table": {"default": STAGING_TABLE, "help": "metrics table to read"},
+    "--table": {"default": STAGING_TABLE, "help": "name of the metrics table"},
     "--into": {"default": REBUILT_METRICS_TABLE, "help": "metrics table to replace"},
     "--label": {"help": "one location, such as '10.000, 20.000'"},
     "--save": {"help": "new Parquet folder for the whole result, instead of a preview"},
     "--rows": {"type": int, "default": 20, "help": "rows in the preview"},
+    "job": {"choices": JOB_NAMES, "metavar": "JOB", "help": "one of: %(choices)s"},
     "name": {"choices": all_plans(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -64,17 +72,32 @@ def etl(spark: SparkSession, args: Namespace) -> None:
     run_etl(
         StoragePath(spark, args.landing),
         Warehouse.open(spark, args.warehouse),
-        skip_raw=args.skip_raw,
-        replace_files=args.replace_files,
         fallback_folder=args.fallback and StoragePath(spark, args.fallback),
-        time_formats=args.time_format,
+        **_load_options(args),
     )
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the exports that are new since the last run."""
     landing, state = StoragePath(spark, args.landing), StoragePath(spark, args.state)
-    Ingest(landing, Warehouse.open(spark, args.warehouse), state).run(args.max_files)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    Ingest(landing, warehouse, state, **_load_options(args)).run(args.max_files)
+
+
+def _load_options(args: Namespace) -> dict[str, object]:
+    return {
+        "skip_raw": args.skip_raw,
+        "replace_files": args.replace_files,
+        "time_formats": args.time_format,
+    }
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Bring a streaming job up to date with the Parquet files in its inbox."""
+    inbox, state = StoragePath(spark, args.inbox), StoragePath(spark, args.state)
+    location_rows = spark.read.parquet(args.station_rows) if args.station_rows else None
+    warehouse = Warehouse.open(spark, args.update) if args.update else None
+    _present(follow_inbox(args.job, inbox, state, location_rows, warehouse), args)
 
 
 def anomalies(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +133,13 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     rebuild_metrics(Warehouse.open(spark, args.warehouse), args.into)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy the staging metrics into a relational database."""
+    metrics = Warehouse.open(spark, args.warehouse).staging.read()
+    fallback = args.fallback and StoragePath(spark, args.fallback)
+    run_publish(metrics, Database(spark, args.database), args.table, fallback)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """List the locations with their last day's figures."""
     summary = run_report(Warehouse.open(spark, args.warehouse), args.table)
@@ -137,13 +167,15 @@ def _present(result: DataFrame, args: Namespace) -> None:
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     create: "--warehouse",
     etl: "--landing --warehouse --skip-raw --replace-files --fallback --time-format",
-    ingest: "--landing --warehouse --state --skip-raw --max-files",
+    ingest: "--landing --warehouse --state --skip-raw --replace-files --time-format --max-files",
+    follow: "job --inbox --state --station-rows --update --save --rows",
     anomalies: "--landing --output --z-threshold --by-local-id",
     profile: "--landing --output --fraction --seed",
     audit: "--landing --save --rows",
     curate: "--warehouse --output",
     compact: "--warehouse",
     rebuild: "--warehouse --into",
+    publish: "--warehouse --database --table --fallback",
     report: "--warehouse --table --save --rows",
     series: "--warehouse --table --label --save --rows",
     plan: "name --tables --save --rows",

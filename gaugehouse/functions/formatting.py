@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def printed(number: Column, decimals: int) -> Column:
     """The double's exact value rounded to ``decimals`` places, ties to even, without grouping.
 
-    There is a minus sign exactly if the number is below zero. ``format_string`` would start from the
-    shortest decimal spelling instead, and so give some stations another hash.
+    There is a minus sign exactly if the number is below zero. ``format_string`` would start from
+    the shortest decimal spelling instead, and so give some stations another hash.
     """
     size = F.abs(number)
     # The JVM mistakes the double nearest to half a unit in the last place for an exact tie.

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from gaugehouse.operators.observations import accepted_readings, faulty_rows, check_rows
+from gaugehouse.operators.observations import accepted_readings, check_rows, faulty_rows
 from gaugehouse.operators.raw_payloads import metrics_from_raw
 from gaugehouse.operators.readings import StationIndex
 from gaugehouse.sources.files import StoragePath

@@ -24,7 +24,7 @@ _STEPS_PER_DEGREE = 64
 
 
 def yearly_profiles(days: DataFrame) -> DataFrame:
-    """The ``profile`` of mean temperatures of each location that has one for every calendar month."""
+    """The ``profile`` of monthly mean temperatures of each location that has all twelve."""
     month = F.month("period_start")
     means = (F.avg(F.when(month == number, F.col(TEMPERATURE))) for number in range(1, MONTHS + 1))
     profiles = days.groupBy("location_id").agg(F.array_compact(F.array(*means)).alias("profile"))
@@ -48,7 +48,7 @@ def nearest_profiles(
     ordered = with_position(checkpoint(placed), ["curve", "key", "location_id"], "position")
     # Each group is two stretches long and overlaps the next, so no neighbour is cut off by an edge.
     own = F.floor(F.col("position") / stretch)
-    groups = ordered.select("location_id", "profile", "curve", F.explode(F.array(own, own + 1)).alias("group"))
+    groups = ordered.withColumn("group", F.explode(F.array(own, own + 1))).drop("key", "position")
     found = (
         groups.repartition(shuffle_partitions(profiles.sparkSession), "curve", "group")
         .groupBy("curve", "group")

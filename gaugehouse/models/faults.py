@@ -14,30 +14,23 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.parsing import parse_number
+from gaugehouse.functions.weather import POSSIBLE_RANGES, if_possible, is_possible
 from gaugehouse.models.least_squares import moments
 from gaugehouse.operators.daily import day_of_reading
 from gaugehouse.operators.joins import lookup_join
-from gaugehouse.operators.quality import HIGHEST_TEMPERATURE, LOWEST_TEMPERATURE
-from gaugehouse.operators.readings import FILE_ORDER, STATION
+from gaugehouse.operators.readings import FILE_ORDER, STATION, with_humidity_and_wind
 from gaugehouse.scratch import checkpoint
 
-# The range within which each measure is physically possible.
-POSSIBLE = {
-    "temperature": (LOWEST_TEMPERATURE, HIGHEST_TEMPERATURE),
-    "relative_humidity": (0.0, 100.0),
-    "wind_speed": (0.0, 410.0),
-    "precipitation": (0.0, 2000.0),
-}
+MEASURES = tuple(POSSIBLE_RANGES)
 # No sensor's scatter is taken to be below its usual resolution.
 LEAST_SCATTER = {"temperature": 0.3, "relative_humidity": 2.0, "wind_speed": 1.0}
 FAULT_THRESHOLD = 5.0
 IMPOSSIBLE_SCORE = 99.0
 
-_RESIDUALS = [f"{measure}_residual" for measure in POSSIBLE]
+_RESIDUALS = [f"{measure}_residual" for measure in MEASURES]
 # Each covariance is blended with this many imaginary unit readings, which steadies rare regimes.
 _PRIOR_READINGS = 10
 
@@ -47,21 +40,17 @@ def score_faults(readings: DataFrame, threshold: float = FAULT_THRESHOLD) -> Dat
 
     The score reads like a number of standard deviations. It is 0 without any measure.
     """
-    measured = readings.withColumns(
-        {
-            "relative_humidity": parse_number(F.col("relative_humidity_2m")),
-            "wind_speed": parse_number(F.col("wind_speed_10m")),
-        }
-    ).select(*FILE_ORDER, STATION, "observed_at", *POSSIBLE)
+    measured = with_humidity_and_wind(readings)
+    measured = measured.select(*FILE_ORDER, STATION, "observed_at", *MEASURES)
     residuals = checkpoint(_with_residuals(checkpoint(measured)))
     typical = _with_score(residuals, residuals).where(F.col("fault_score") < threshold)
     scored = _with_score(residuals, typical)
 
-    impossible = {measure: ~F.col(measure).between(*ends) for measure, ends in POSSIBLE.items()}
-    score = F.when(reduce(or_, impossible.values()), IMPOSSIBLE_SCORE).otherwise(F.col("fault_score"))
+    impossible = {measure: ~is_possible(measure) for measure in MEASURES}
+    score = F.coalesce(F.when(reduce(or_, impossible.values()), IMPOSSIBLE_SCORE), "fault_score")
     surprises = (
         F.struct(F.abs(residual).alias("size"), F.lit(measure).alias("measure"))
-        for measure, residual in zip(POSSIBLE, _RESIDUALS)
+        for measure, residual in zip(MEASURES, _RESIDUALS)
     )
     suspect = F.coalesce(
         *(F.when(is_impossible, measure) for measure, is_impossible in impossible.items()),
@@ -75,16 +64,12 @@ def score_faults(readings: DataFrame, threshold: float = FAULT_THRESHOLD) -> Dat
     )
 
 
-def _possible(measure: str) -> Column:
-    return F.when(F.col(measure).between(*POSSIBLE[measure]), F.col(measure))
-
-
 def _with_residuals(measured: DataFrame) -> DataFrame:
     rows = measured.select("*", day_of_reading(), F.hour("observed_at").alias("hour_no"))
     day, hour = [STATION, "period_start"], [STATION, "hour_no"]
-    levels = rows.groupBy(*day).agg(*(F.avg(_possible(m)).alias(f"{m}_level") for m in LEAST_SCATTER))
-    rows = lookup_join(rows, levels, day, spread=FILE_ORDER)
-    swings = {measure: _possible(measure) - F.col(f"{measure}_level") for measure in LEAST_SCATTER}
+    levels = (F.avg(if_possible(measure)).alias(f"{measure}_level") for measure in LEAST_SCATTER)
+    rows = lookup_join(rows, rows.groupBy(*day).agg(*levels), day, spread=FILE_ORDER)
+    swings = {m: if_possible(m) - F.col(f"{m}_level") for m in LEAST_SCATTER}
     courses = rows.groupBy(*hour).agg(
         *(F.avg(swing).alias(f"{measure}_usual") for measure, swing in swings.items()),
         *(F.stddev_pop(swing).alias(f"{measure}_scatter") for measure, swing in swings.items()),
@@ -93,7 +78,7 @@ def _with_residuals(measured: DataFrame) -> DataFrame:
         (swings[m] - F.col(f"{m}_usual")) / F.greatest(f"{m}_scatter", F.lit(least))
         for m, least in LEAST_SCATTER.items()
     ]
-    rain = _possible("precipitation")
+    rain = if_possible("precipitation")
     residuals.append(F.when(rain > 0, F.log1p(rain)))
     regime = sum(residual.isNotNull().cast("int") * 2**at for at, residual in enumerate(residuals))
     return lookup_join(rows, courses, hour, spread=FILE_ORDER).select(

@@ -21,8 +21,7 @@ from gaugehouse.operators.history import (
     by_date,
     same_calendar_month,
 )
-from gaugehouse.operators.joins import lookup_join
-from gaugehouse.operators.regions import CELL, degree_cells
+from gaugehouse.operators.regions import with_area_mean
 from gaugehouse.scratch import checkpoint, checkpoint_and_measure
 
 TEST_DAYS = 90
@@ -33,7 +32,9 @@ _MIN_CYCLE_DAYS = 270
 log = logging.getLogger(__name__)
 
 
-def forecast_temperature(days: DataFrame, locations: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+def forecast_temperature(
+    days: DataFrame, locations: DataFrame, test_days: int = TEST_DAYS
+) -> DataFrame:
     """Forecast the last ``test_days`` dates one day ahead, from a model of the dates before them.
 
     The change from yesterday is a linear function of how far yesterday lay from the location's
@@ -59,7 +60,7 @@ def forecast_temperature(days: DataFrame, locations: DataFrame, test_days: int =
         (temperature - recent).alias("above_recent"),
         F.zeroifnull(temperature - _on_date(temperature, -1)).alias("rise"),
     )
-    evenings = _with_area_mean(evenings, locations, "departure")
+    evenings = with_area_mean(evenings, locations, "departure")
     cases = checkpoint(
         evenings.dropna(subset="actual_temperature").withColumns(
             {
@@ -70,14 +71,17 @@ def forecast_temperature(days: DataFrame, locations: DataFrame, test_days: int =
         )
     )
     features = ["departure", "above_recent", "rise", "above_area"]
-    tested = _predict(cases.where(is_training), cases.where(~is_training), "has_cycle", features, "change")
+    earlier, latest = cases.where(is_training), cases.where(~is_training)
+    tested = _predict(earlier, latest, "has_cycle", features, "change")
     predicted = (F.col("previous_temperature") + F.col("predicted")).alias("predicted_temperature")
     forecasts = tested.select(*DAY_KEY, "actual_temperature", "previous_temperature", predicted)
     return _report_errors(forecasts, "predicted_temperature", "previous_temperature")
 
 
-def forecast_wet_days(days: DataFrame, locations: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """The chance of a wet day on the last ``test_days`` dates, from a logistic model of those before."""
+def forecast_wet_days(
+    days: DataFrame, locations: DataFrame, test_days: int = TEST_DAYS
+) -> DataFrame:
+    """Wet-day chances for the last ``test_days`` dates, from a logistic model of those before."""
     days, is_training = _hold_out_latest(days, test_days)
     wet = (F.col(PRECIPITATION) >= WET_DAY_MM).cast("double")
     evenings = days.dropna(subset=PRECIPITATION).select(
@@ -95,7 +99,7 @@ def forecast_wet_days(days: DataFrame, locations: DataFrame, test_days: int = TE
         F.log(F.col("usual") / (1 - F.col("usual"))),
     ]
     cases, seen = checkpoint_and_measure(
-        _with_area_mean(evenings, locations, "amount")
+        with_area_mean(evenings, locations, "amount")
         .dropna(subset="label")
         .withColumn("period_start", F.date_add("period_start", 1)),
         outcomes=F.zeroifnull(F.var_pop(F.when(is_training, F.col("label")))),
@@ -108,11 +112,11 @@ def forecast_wet_days(days: DataFrame, locations: DataFrame, test_days: int = TE
         log_odds = sum(float(w) * value for w, value in zip(model.coefficients, features))
         probability = 1 / (1 + F.exp(-log_odds - model.intercept))
     forecasts, errors = checkpoint_and_measure(
-        cases.where(~is_training).select(*DAY_KEY, "label", "wet", probability.alias("wet_probability")),
+        cases.where(~is_training).withColumn("wet_probability", probability),
         model=F.avg((F.col("wet_probability") - F.col("label")) ** 2),
         constant=F.var_pop("label"),
     )
-    log.info("Mean squared test error: %(model)s, against %(constant)s for a constant chance.", errors)
+    log.info("Mean squared test error: %(model)s, against %(constant)s for a constant.", errors)
     return forecasts.select(
         *DAY_KEY,
         (F.col("label") == 1).alias("is_wet"),
@@ -151,7 +155,7 @@ def estimate_missing_temperatures(days: DataFrame, locations: DataFrame) -> Data
     }
     available = F.concat_ws(",", *(F.when(F.isnotnull(name), name) for name in inputs))
     cases = checkpoint(
-        _with_area_mean(masked, locations, "departure")
+        with_area_mean(masked, locations, "departure")
         .withColumns(inputs)
         .withColumn("available", available)
         .fillna(0.0, list(inputs))
@@ -180,18 +184,6 @@ def _on_date(value: Column, days_ahead: int) -> Column:
     return F.when(is_that_date, F.lead(value, days_ahead).over(by_date()))
 
 
-def _with_area_mean(days: DataFrame, locations: DataFrame, value: str) -> DataFrame:
-    """Add ``area_mean``: that date's mean ``value`` at the other locations of the one-degree cell."""
-    keys = [*CELL, "period_start"]
-    placed = checkpoint(days.join(degree_cells(locations), "location_id", "left"))
-    areas = placed.groupBy(*keys).agg(F.sum(value).alias("area_sum"), F.count(value).alias("area_n"))
-    others = F.try_divide(
-        F.col("area_sum") - F.zeroifnull(value), F.col("area_n") - F.isnotnull(value).cast("int")
-    )
-    joined = lookup_join(placed, areas, keys, "left", spread=["location_id"])
-    return joined.select(*days.columns, others.alias("area_mean"))
-
-
 def _predict(
     training: DataFrame, cases: DataFrame, kind: str, features: list[str], target: str
 ) -> DataFrame:

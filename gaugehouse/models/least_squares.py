@@ -26,7 +26,7 @@ def fit(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: s
     """Per group of complete rows: ``n_rows``, ``intercept``, ``weights``, ``rmse``, ``is_unique``.
 
     Spark reduces each group to its means and covariances, so only a small matrix per group is left
-    to solve. If the best fit is not unique, the one with the smallest standardised weights is given.
+    to solve. If the best fit is not unique, that with the smallest standardised weights is given.
     """
     groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *moments([*features, target]))
     solve = F.arrow_udf(

@@ -19,7 +19,7 @@ _MAX_ITERATIONS = 300
 def climate_zones(
     days: DataFrame, n_zones: int = 5, min_days: int = 180, n_starts: int = 3, seed: int = 42
 ) -> DataFrame:
-    """Each location's features, its ``zone_no`` (1 is the coldest) and its distance to the centre."""
+    """Each location's features, ``zone_no`` (1 is the coldest) and distance to its centre."""
     described = days.groupBy("location_id").agg(
         F.least(F.count(TEMPERATURE), F.count(PRECIPITATION)).alias("n_days"),
         F.avg(TEMPERATURE).alias("mean_temperature"),
@@ -46,7 +46,8 @@ def climate_zones(
     centres = clustered.groupBy("cluster").agg(means.alias("centre"))
     # One row per zone. The first feature is the mean temperature, so centres sort coldest first.
     in_order = centres.agg(F.sort_array(F.collect_list(F.struct("centre", "cluster"))).alias("all"))
-    zones = in_order.select(F.posexplode("all")).select("col.*", (F.col("pos") + 1).alias("zone_no"))
+    zone_no = (F.col("pos") + 1).alias("zone_no")
+    zones = in_order.select(F.posexplode("all")).select("col.*", zone_no)
     return clustered.join(F.broadcast(zones), "cluster").select(
         "location_id", *FEATURES, "zone_no", _distance(F.col("centre")).alias("centre_distance")
     )

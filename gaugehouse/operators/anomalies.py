@@ -133,6 +133,7 @@ def episodes(days: DataFrame, min_days: int = 2, threshold: float = Z_THRESHOLD)
     """Heat and cold waves: runs of consecutive anomalous dates of one kind at one location."""
     # Along consecutive dates, the date and the row number rise together.
     run = F.date_sub("period_start", F.row_number().over(by_date("kind")))
+    extent = ["first_day", "last_day"]
     return (
         anomalous_days(days, threshold)
         .withColumn("run", run)
@@ -145,7 +146,5 @@ def episodes(days: DataFrame, min_days: int = 2, threshold: float = Z_THRESHOLD)
             F.avg(TEMPERATURE).alias("mean_temperature"),
         )
         .where(F.col("n_days") >= min_days)
-        .select(
-            "location_id", "first_day", "last_day", "kind", "n_days", "peak_zscore", "mean_temperature"
-        )
+        .select("location_id", *extent, "kind", "n_days", "peak_zscore", "mean_temperature")
     )

@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
     while True:
-        edges = checkpoint(edges.hint("rebalance", "high").mapInArrow(_collapse, "high long, low long"))
+        grouped = edges.hint("rebalance", "high")
+        edges = checkpoint(grouped.mapInArrow(_collapse, "high long, low long"))
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
         edges = _small_star(checkpoint(_large_star(edges)))

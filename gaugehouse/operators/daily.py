@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gaugehouse import schemas
 from gaugehouse.functions.clock import HOUR, add_seconds, hour_start
-from gaugehouse.functions.parsing import parse_number
 from gaugehouse.functions.statistics import total
 from gaugehouse.operators.readings import (
     LOCAL_KEY,
@@ -15,6 +14,7 @@ from gaugehouse.operators.readings import (
     StationIndex,
     final_readings,
     first_station_rows,
+    with_humidity_and_wind,
 )
 
 MAX_UTC_OFFSET = 18 * HOUR
@@ -102,16 +102,14 @@ def diurnal_cycle(readings: DataFrame) -> DataFrame:
 
     Every day's hour is averaged first, so days with frequent logging weigh no more than others.
     """
-    measures = {
-        "avg_temperature": F.col("temperature"),
-        "avg_relative_humidity": parse_number(F.col("relative_humidity_2m")),
-        "avg_wind_speed": parse_number(F.col("wind_speed_10m")),
-    }
-    means = [F.avg(name).alias(name) for name in measures]
-    hours = readings.withColumns(measures).groupBy(
-        STATION, day_of_reading(), F.hour("observed_at").alias("hour_no")
+    measures = ("temperature", "relative_humidity", "wind_speed")
+    return (
+        with_humidity_and_wind(readings)
+        .groupBy(STATION, day_of_reading(), F.hour("observed_at").alias("hour_no"))
+        .agg(*(F.avg(name).alias(name) for name in measures))
+        .groupBy(STATION, "hour_no")
+        .agg(F.count("*").alias("n_days"), *(F.avg(name).alias(f"avg_{name}") for name in measures))
     )
-    return hours.agg(*means).groupBy(STATION, "hour_no").agg(F.count("*").alias("n_days"), *means)
 
 
 def utc_hourly_series(readings: DataFrame) -> DataFrame:

@@ -26,8 +26,7 @@ def audit_files(listing: DataFrame, exports: Exports) -> DataFrame:
     described = exports.files.join(exports.layouts, "source_file", "left")
     files = listing.join(described, F.col("file_path") == F.col("source_file"), "left")
     separator, index = F.col("separator_no"), F.col("observation.index")
-    # Every non-empty line is a header, a location row or an observation row.
-    n_rows = F.when(F.isnotnull("header_no"), F.col("n_lines") - F.col("n_empty") - separator)
+    n_rows = F.when(F.isnotnull("header_no"), _n_observation_rows())
     status = (
         F.when(~is_export(F.col("file_path")), "ignored")
         .when(F.isnull("n_lines"), "empty")
@@ -48,6 +47,11 @@ def audit_files(listing: DataFrame, exports: Exports) -> DataFrame:
     )
 
 
+def _n_observation_rows() -> Column:
+    """Every non-empty line is one of two headers, a location row or an observation row."""
+    return F.col("n_lines") - F.col("n_empty") - F.col("separator_no")
+
+
 def header_roles(exports: Exports) -> DataFrame:
     """Every header field with its normalised name and the role that it won, if any."""
 
@@ -68,6 +72,24 @@ def header_roles(exports: Exports) -> DataFrame:
     return fields("location", LOCATION_ROLES).unionByName(fields("observation", OBSERVATION_ROLES))
 
 
+def layout_census(exports: Exports) -> DataFrame:
+    """Each distinct list of observation columns: how much data uses it, and the roles it lacks."""
+    lacking = (F.when(F.isnull(f"observation.index.{role}"), role) for role in OBSERVATION_ROLES)
+    return (
+        exports.files.join(exports.layouts.dropna(subset="header_no"), "source_file")
+        .groupBy(
+            F.array_join("observation.names", ",").alias("column_names"),
+            F.concat_ws(",", *lacking).alias("lacking_roles"),
+        )
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_distinct("observation.header").alias("n_spellings"),
+            F.sum(_n_observation_rows()).alias("n_rows"),
+            F.min("source_file").alias("first_file"),
+        )
+    )
+
+
 def location_table(exports: Exports) -> DataFrame:
     """Every location row, typed. ``is_first`` marks the row that describes its station."""
     rows = type_locations(exports.location_rows())

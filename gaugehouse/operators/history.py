@@ -144,7 +144,11 @@ def annual_indices(days: DataFrame) -> DataFrame:
 
 
 # Per kind of extreme: the measure, and the sign that makes more extreme mean greater.
-_EXTREMES = {"warmest": (TEMPERATURE, 1), "coldest": (TEMPERATURE, -1), "wettest": (PRECIPITATION, 1)}
+_EXTREMES = {
+    "warmest": (TEMPERATURE, 1),
+    "coldest": (TEMPERATURE, -1),
+    "wettest": (PRECIPITATION, 1),
+}
 
 
 def _extreme_candidates(days: DataFrame) -> DataFrame:
@@ -164,8 +168,8 @@ def daily_extremes(days: DataFrame, locations: DataFrame, places: int = 10) -> D
     candidates = _extreme_candidates(days).where(
         (F.col("category") != "wettest") | (F.col("measured_value") > 0)
     )
-    ranking = ["period_start", "category"]
-    ranked = top_per_key(candidates, ranking, [F.desc("strength"), "location_id"], places, "rank_no")
+    ranking, order = ["period_start", "category"], [F.desc("strength"), "location_id"]
+    ranked = top_per_key(candidates, ranking, order, places, "rank_no")
     return ranked.join(locations, "location_id", "left").select(
         *ranking, "rank_no", "location_id", "measured_value", "latitude", "longitude"
     )

@@ -19,7 +19,9 @@ from gaugehouse.operators.readings import (
 READING_COLUMNS = (STATION, "observed_at", "temperature", "precipitation")
 
 
-def enrich(observation_rows: DataFrame, location_rows: DataFrame, locations: DataFrame) -> DataFrame:
+def enrich(
+    observation_rows: DataFrame, location_rows: DataFrame, locations: DataFrame
+) -> DataFrame:
     """Every observation, typed, with its station row's metadata and the warehouse's location id.
 
     The id is looked up for the station rows, so the observations pass through only one join.
@@ -68,7 +70,8 @@ def check_rows(observation_rows: DataFrame, stations: StationIndex) -> DataFrame
 
 def faulty_rows(checked: DataFrame) -> DataFrame:
     """The checked rows that have a fault, with all their original fields."""
-    return checked.dropna(subset="reason").select("original.*", "reason", "is_rejected", "field_text")
+    faulty = checked.dropna(subset="reason")
+    return faulty.select("original.*", "reason", "is_rejected", "field_text")
 
 
 def accepted_readings(checked: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def as_cells(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
 
 
 def profile_cells(cells: DataFrame) -> DataFrame:
-    """The exact profile of each ``column_name``. The lowest of equally frequent values is on top."""
+    """The exact profile of each ``column_name``. Of equally frequent values the lowest wins."""
     counts = cells.groupBy("column_name", "field_text").agg(F.count("field_text").alias("n"))
     return counts.groupBy("column_name").agg(
         count_total("n").alias("n_values"),

@@ -32,7 +32,7 @@ def placed_points(locations: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def links_within(points: DataFrame, radius_km: float, within: Sequence[str] = ()) -> DataFrame:
-    """Link each ``node`` (a long, at ``point``) to the close ones that share its ``within`` columns.
+    """Link each ``node`` (a long, at ``point``) to the close ones with equal ``within`` columns.
 
     Returns ``node``, ``other`` and ``n_points``. A node's ``n_points`` add up to the number of
     points in range, itself included, and the links connect exactly what all close pairs would.
@@ -98,18 +98,21 @@ def nearest_neighbours(locations: DataFrame, k: int = 3) -> DataFrame:
 
     points = placed_points(locations, finite("elevation").alias("elevation"))
     # Of many locations at one spot, only the lowest ids can be anyone's nearest.
-    targets = in_all_grids(checkpoint(top_per_key(points, ["point"], ["location_id"], k + 1, "copy")))
+    eligible = top_per_key(points, ["point"], ["location_id"], k + 1, "copy")
+    targets = in_all_grids(checkpoint(eligible))
     full_cells = (
         targets.groupBy(*keys)
         .agg(F.count("*").alias("n_points"), sphere.bounding_box(point).alias("box"))
         .where(F.col("n_points") > k)
     )
-    bound = F.coalesce(sphere.farthest_in_box(point, F.col("box")), F.lit(2 * sphere.EARTH_RADIUS_KM))
+    anywhere = F.lit(2 * sphere.EARTH_RADIUS_KM)
+    bound = F.coalesce(sphere.farthest_in_box(point, F.col("box")), anywhere)
+    fitting_level = F.greatest(F.floor(F.log2(reach)).cast("int") + 2, F.lit(_FINEST_LEVEL))
     probes = (
         lookup_join(in_all_grids(points), full_cells, keys, "left", spread=["location_id"])
         .groupBy("location_id", "point", "elevation")
         .agg((F.min(bound) + _TIE_KM).alias("reach"))
-        .withColumn("level", F.greatest(F.floor(F.log2(reach)).cast("int") + 2, F.lit(_FINEST_LEVEL)))
+        .withColumn("level", fitting_level)
         .withColumn("cell", F.explode(sphere.cells_near(point, reach, edge)))
     )
     others = targets.select(*keys, F.struct("location_id", "point", "elevation").alias("other"))

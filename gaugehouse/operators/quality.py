@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import DAY, HOUR, epoch_seconds, seconds_between, slot_of
-from gaugehouse.functions.statistics import total
+from gaugehouse.functions.parsing import evaluated_once
+from gaugehouse.functions.statistics import count_total, total
+from gaugehouse.functions.weather import is_possible
 from gaugehouse.operators.daily import day_of_reading
 from gaugehouse.operators.joins import Lookup
 from gaugehouse.operators.ordering import Running, first_per_key, with_running
@@ -23,14 +25,6 @@ from gaugehouse.operators.readings import (
 )
 from gaugehouse.scratch import checkpoint
 
-LOWEST_TEMPERATURE = -90.0
-HIGHEST_TEMPERATURE = 60.0
-
-
-def is_possible(temperature: Column) -> Column:
-    """Whether an air temperature can occur on Earth."""
-    return temperature.between(LOWEST_TEMPERATURE, HIGHEST_TEMPERATURE)
-
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """The station times for which repeated lines or overlapping files give different values."""
@@ -99,11 +93,18 @@ def completeness(readings: DataFrame) -> DataFrame:
         elapsed = time - epoch_seconds(F.col("first_observed_at"))
         return F.coalesce(F.floor(elapsed / F.col("step_seconds")), F.lit(0))
 
+    # Slots are counted within each day. Only a day's first and last can be shared with other days.
+    slots = F.array_distinct(F.transform("filled_times", slot))
+    ends = F.array_distinct(F.array(F.array_min("slots"), F.array_max("slots")))
+    filled_days = days.where(F.size("filled_times") > 0).drop("n_readings")
     filled = (
-        stations.attach(days.select(STATION, "period_start", "filled_times"), spread=["period_start"])
-        .withColumn("second", F.explode("filled_times"))
+        stations.attach(filled_days, spread=["period_start"])
+        .withColumn("slots", evaluated_once(slots))
+        .select(STATION, (F.size("slots") - F.size(ends)).alias("n_inner"), F.posexplode(ends))
+        .groupBy(STATION, "col")
+        .agg(count_total(F.when(F.col("pos") == 0, F.col("n_inner"))).alias("n_inner"))
         .groupBy(STATION)
-        .agg(F.count_distinct(slot(second)).alias("n_filled"))
+        .agg(F.sum(F.col("n_inner") + 1).alias("n_filled"))
     )
     return (
         stations.rows.withColumn("n_slots", slot(epoch_seconds(F.col("last_observed_at"))) + 1)
@@ -135,7 +136,7 @@ def temperature_spikes(readings: DataFrame, jump: float = 10.0, reach: int = 3 *
     final = final_readings(readings, "temperature", *FILE_ORDER).dropna(subset="temperature")
     blocks = F.sequence(*(F.floor((second + side * reach) / block_seconds) for side in (-1, 1)))
     lent = final.withColumns(
-        {"second": epoch_seconds(F.col("observed_at")), "is_possible": is_possible(temperature)}
+        {"second": epoch_seconds(F.col("observed_at")), "is_possible": is_possible("temperature")}
     ).withColumn("block", F.explode(blocks))
     series = Window.partitionBy(STATION, "block", "is_possible").orderBy(second)
 
@@ -150,7 +151,8 @@ def temperature_spikes(readings: DataFrame, jump: float = 10.0, reach: int = 3 *
     return (
         lent.withColumns(neighbours)
         .where(F.col("block") == F.floor(second / block_seconds))
-        .select(STATION, "observed_at", temperature, reason.alias("reason"), *neighbours, *FILE_ORDER)
+        .withColumn("reason", reason)
+        .select(STATION, "observed_at", "temperature", "reason", *neighbours, *FILE_ORDER)
         .dropna(subset="reason")
     )
 
@@ -209,11 +211,13 @@ def screened_daily_metrics(readings: DataFrame) -> DataFrame:
         F.max(F.struct(*DELIVERY_ORDER, "temperature", "precipitation")).alias("final"),
     )
     temperature, precipitation = F.col("final.temperature"), F.col("final.precipitation")
+    is_sound = is_possible("temperature", temperature)
+    plain = ("n_plain", "plain_temperature", "plain_precipitation")
     hours = times.groupBy(STATION, day_of_reading(), F.hour("observed_at").alias("hour_no")).agg(
-        *(F.sum(name).alias(name) for name in ("n_plain", "plain_temperature", "plain_precipitation")),
+        *(F.sum(name).alias(name) for name in plain),
         F.count("*").alias("n_final"),
-        (F.count_if(~is_possible(temperature)) + F.count_if(precipitation < 0)).alias("n_blanked"),
-        F.avg(F.when(is_possible(temperature), temperature)).alias("temperature"),
+        (F.count_if(~is_sound) + F.count_if(precipitation < 0)).alias("n_blanked"),
+        F.avg(F.when(is_sound, temperature)).alias("temperature"),
         F.sum(F.when(precipitation >= 0, precipitation)).alias("precipitation"),
     )
     quarter_bit = F.when(F.isnotnull("temperature"), F.expr("shiftleft(1, int(hour_no / 6))"))
@@ -231,7 +235,8 @@ def screened_daily_metrics(readings: DataFrame) -> DataFrame:
 def attribute_history(stations: DataFrame) -> DataFrame:
     """The successive versions of each station's elevation and zone, with their validity."""
     keys = [STATION, "received_at"]
-    described = stations.select(*keys, *FILE_ORDER, F.struct(*STATION_ATTRIBUTES).alias("attributes"))
+    attributes = F.struct(*STATION_ATTRIBUTES).alias("attributes")
+    described = stations.select(*keys, *FILE_ORDER, attributes)
     one_each = Running(F.sum, F.lit(1).cast("long"))
     deliveries = with_running(
         first_per_key(described, keys, FILE_ORDER).drop(*FILE_ORDER),

@@ -87,6 +87,12 @@ def type_observations(observation_rows: DataFrame, time_formats: Sequence[str] =
     )
 
 
+def with_humidity_and_wind(rows: DataFrame) -> DataFrame:
+    """Archived observations with the numbers ``relative_humidity`` and ``wind_speed``."""
+    texts = {"relative_humidity": "relative_humidity_2m", "wind_speed": "wind_speed_10m"}
+    return rows.withColumns({name: parse_number(F.col(text)) for name, text in texts.items()})
+
+
 class StationIndex:
     """Finds the station row that an observation belongs to, and adds its hash and ``columns``.
 

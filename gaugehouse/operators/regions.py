@@ -23,8 +23,8 @@ GRID_STEPS_PER_DEGREE = 4
 
 def degree_cells(locations: DataFrame) -> DataFrame:
     """Each placed location's coordinates, rounded down to whole degrees."""
-    corners = (F.floor(name).cast("int") for name in ("latitude", "longitude"))
-    return locations.where(sphere.is_placed()).select("location_id", *corners).toDF("location_id", *CELL)
+    corners = (F.floor(name.removeprefix("cell_")).cast("int").alias(name) for name in CELL)
+    return locations.where(sphere.is_placed()).select("location_id", *corners)
 
 
 def region_cells(locations: DataFrame) -> DataFrame:
@@ -66,8 +66,20 @@ def grid_cell_metrics(days: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def with_area_mean(days: DataFrame, locations: DataFrame, value: str) -> DataFrame:
+    """Add ``area_mean``: the date's mean ``value`` at the one-degree cell's other locations."""
+    keys = [*CELL, "period_start"]
+    placed = checkpoint(days.join(degree_cells(locations), "location_id", "left"))
+    areas = placed.groupBy(*keys).agg(F.sum(value).alias("sum"), F.count(value).alias("n"))
+    others = F.try_divide(
+        F.col("sum") - F.zeroifnull(value), F.col("n") - F.isnotnull(value).cast("int")
+    )
+    joined = lookup_join(placed, areas, keys, "left", spread=["location_id"])
+    return joined.select(*days.columns, others.alias("area_mean"))
+
+
 def anomaly_index(days: DataFrame, locations: DataFrame) -> DataFrame:
-    """The network's daily temperature anomaly, with regions weighted by area and not by stations."""
+    """The network's daily temperature anomaly, with regions weighted by area, not by stations."""
     cells = (
         departures(days)
         .join(region_cells(locations), "location_id")
@@ -160,7 +172,8 @@ def regional_events(days: DataFrame, locations: DataFrame, radius_km: float = 50
     anomalies = checkpoint(anomalies.withColumn("node", F.monotonically_increasing_id()))
     # Two dates are at most one apart exactly if they share a midnight.
     midnight = F.explode(F.array("period_start", F.date_add("period_start", 1))).alias("midnight")
-    links = links_within(anomalies.select("node", "point", "kind", midnight), radius_km, ["kind", "midnight"])
+    nights = anomalies.select("node", "point", "kind", midnight)
+    links = links_within(nights, radius_km, ["kind", "midnight"])
     stays = (
         anomalies.join(connected_components(links), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("event"), "kind", "location_id")
@@ -171,11 +184,12 @@ def regional_events(days: DataFrame, locations: DataFrame, radius_km: float = 50
             farthest_from_zero(SCORE).alias(SCORE),
         )
     )
-    events = stays.groupBy("event", "kind").agg(
-        F.min(F.struct("first_day", F.col("location_id").alias("first_location_id"))).alias("onset"),
+    onset = F.struct("first_day", F.col("location_id").alias("first_location_id"), "kind")
+    events = stays.groupBy("event").agg(
+        F.min(onset).alias("onset"),
         F.max("last_day").alias("last_day"),
         F.sum("n_days").alias("n_station_days"),
         F.count("*").alias("n_locations"),
         farthest_from_zero(SCORE).alias("peak_zscore"),
     )
-    return events.select("onset.*", "kind", "last_day", "n_station_days", "n_locations", "peak_zscore")
+    return events.select("onset.*", "last_day", "n_station_days", "n_locations", "peak_zscore")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.formatting import figure_text, location_label
@@ -95,3 +95,24 @@ def curated_summary(days: DataFrame, locations: DataFrame) -> DataFrame:
     )
     labelled = lookup_join(labelled, sharing, ["location_label"], spread=["location_id"])
     return labelled.join(figures, "location_id", "left").fillna({"n_daily_rows": 0})
+
+
+def chart_points(days: DataFrame, width: int = 60) -> DataFrame:
+    """The current days that draw each location's temperature line ``width`` columns wide.
+
+    A column's first, last, coldest and warmest day give the same picture as all of its days
+    (Jugel et al., 2014), so a chart needs at most four points per column however long the history.
+    """
+    day, whole = F.col("period_start"), Window.partitionBy("location_id")
+    first, last = F.min(day).over(whole), F.max(day).over(whole)
+    column = F.floor(F.datediff(day, first).cast("long") * width / (F.datediff(last, first) + 1))
+    temperature = F.col("avg_temperature")
+    point = F.struct(day, temperature)
+    orders = (day, -F.unix_date(day), F.struct(temperature, day), F.struct(-temperature, day))
+    return (
+        days.dropna(subset="avg_temperature")
+        .withColumn("column_no", (column + 1).cast("int"))
+        .groupBy("location_id", "column_no")
+        .agg(F.array(*(F.min_by(point, order) for order in orders)).alias("points"))
+        .select("location_id", "column_no", F.inline(F.array_distinct("points")))
+    )

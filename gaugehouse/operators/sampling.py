@@ -1,4 +1,4 @@
-"""Repeatable samples. A row's fate depends on the seed, its file and its line, not on the layout."""
+"""Repeatable samples. A row's fate depends only on the seed, its file and its line."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ from gaugehouse.session import shuffle_partitions
 
 
 def pack_series(days: DataFrame, value: str) -> DataFrame:
-    """Per ``location_id``, the ``days`` (since 1970) that have a ``value``, and those ``values``."""
+    """Per ``location_id``, the ``days`` (since 1970) with a ``value``, and those ``values``."""
     entry = F.struct(F.unix_date("period_start").alias("days"), F.col(value).alias("values"))
     # A fixed partition count keeps Spark from merging tasks that are small but slow to compute.
     spread = days.dropna(subset=value).repartition(

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.jobs.archive import run_quarantine
-from gaugehouse.operators import daily, observations, quality, sampling, sketches
+from gaugehouse.operators import (
+    daily,
+    impacts,
+    monitoring,
+    observations,
+    quality,
+    sampling,
+    sketches,
+)
 from gaugehouse.operators.profile import as_cells
 from gaugehouse.operators.readings import FILE_ORDER, StationIndex
 from gaugehouse.plans.snapshot import Snapshot
@@ -123,3 +131,28 @@ def approx_column_profile(spark: SparkSession, table_dir: str) -> DataFrame:
 def approx_temperature_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sketched temperature quantiles per station and for the network."""
     return sketches.temperature_quantiles(Snapshot(spark, table_dir).readings())
+
+
+def network_availability(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many stations were in service and silent over time, which shows shared outages."""
+    return monitoring.availability(Snapshot(spark, table_dir).readings())
+
+
+def superseded_exports(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much of each archived file is still final, and which files could be retired."""
+    return monitoring.file_contributions(Snapshot(spark, table_dir).readings())
+
+
+def daily_comfort_indices(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each station's daily dew point, apparent temperature and wind chill."""
+    return impacts.comfort_indices(Snapshot(spark, table_dir).readings())
+
+
+def precipitation_intensity_maxima(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each station's wettest 1, 3, 6 and 24 hours of every month."""
+    return impacts.intensity_maxima(Snapshot(spark, table_dir).readings())
+
+
+def soil_moisture_deficit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each station's daily evapotranspiration and the water deficit that it builds up."""
+    return impacts.soil_moisture_deficit(Snapshot(spark, table_dir).readings("latitude"))

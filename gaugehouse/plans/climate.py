@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.operators import anomalies, history
+from gaugehouse.operators import anomalies, history, impacts
 from gaugehouse.plans.snapshot import Snapshot
 
 
@@ -73,3 +73,9 @@ def annual_climate_indices(spark: SparkSession, table_dir: str) -> DataFrame:
 def fill_daily_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     """Unbroken daily temperature series with short gaps interpolated."""
     return history.fill_gaps(Snapshot(spark, table_dir).days())
+
+
+def growing_seasons(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The start, end and degree days of each location's growing seasons."""
+    tables = Snapshot(spark, table_dir)
+    return impacts.growing_seasons(tables.days(), tables["locations"])

@@ -39,3 +39,8 @@ def duplicate_exports(spark: SparkSession, table_dir: str) -> DataFrame:
     """The exports that were delivered again under another name."""
     tables = Snapshot(spark, table_dir)
     return export_views.find_copies(tables["export_files"], tables.exports())
+
+
+def export_layout_census(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The distinct observation headers, how much data uses each, and the roles it lacks."""
+    return export_views.layout_census(Snapshot(spark, table_dir).exports())

@@ -31,7 +31,9 @@ def climate_etl_job(spark: SparkSession, table_dir: str) -> DataFrame:
     if report.locations:
         stations = report.locations.stations.replace("unchanged", "updated", "action")
     loaded = warehouse.raw_climate.read().groupBy("location_id")
-    loaded = loaded.agg(F.count("*").alias("raw_rows"), F.max("observed_at").alias("last_observed_at"))
+    loaded = loaded.agg(
+        F.count("*").alias("raw_rows"), F.max("observed_at").alias("last_observed_at")
+    )
     return (
         warehouse.locations.read()
         .join(stations.join(staged, STATION, "left").drop(STATION), "location_id", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.models.regional import regional_series
-from gaugehouse.operators import neighbours, proximity, regions
+from gaugehouse.operators import monitoring, neighbours, proximity, regions
 from gaugehouse.plans.snapshot import Snapshot
 
 
@@ -65,3 +65,9 @@ def level_shift_detection(spark: SparkSession, table_dir: str) -> DataFrame:
     """The date at which each pair of nearby stations moved apart."""
     tables = Snapshot(spark, table_dir)
     return neighbours.level_shifts(tables.days(), tables["locations"])
+
+
+def dry_gauge_spells(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The spells in which a gauge caught nothing while it rained around it."""
+    tables = Snapshot(spark, table_dir)
+    return monitoring.dry_gauge_spells(tables.days(), tables["locations"])

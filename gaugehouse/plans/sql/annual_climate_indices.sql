@@ -1,13 +1,15 @@
 -- uses: current_days
 WITH days AS (
     SELECT *, year(period_start)::INTEGER AS year_no,
-           CASE WHEN count(precipitation) OVER five = 5 THEN sum(precipitation) OVER five END AS five_days
+           CASE WHEN count(precipitation) OVER five = 5 THEN sum(precipitation) OVER five END
+               AS five_days
     FROM current_days
     WINDOW five AS (PARTITION BY location_id, year(period_start) ORDER BY period_start
                     RANGE BETWEEN INTERVAL 4 DAY PRECEDING AND CURRENT ROW)
 ), dry_days AS (
     SELECT location_id, year_no,
-           period_start - row_number() OVER (PARTITION BY location_id ORDER BY period_start)::INTEGER
+           period_start - row_number()
+               OVER (PARTITION BY location_id ORDER BY period_start)::INTEGER
                AS spell
     FROM days WHERE precipitation < 1
 ), spells AS (

@@ -2,7 +2,8 @@
 WITH given AS (
     SELECT * FROM export_locations LEFT JOIN stored_locations USING (station) WHERE is_first
 ), merged AS (
-    SELECT *, 'untouched' AS action, NULL AS station FROM locations ANTI JOIN given USING (location_id)
+    SELECT *, 'untouched' AS action, NULL AS station FROM locations
+    ANTI JOIN given USING (location_id)
     UNION ALL
     SELECT location_id, l.latitude, l.longitude, g.elevation, g.timezone, g.timezone_abbreviation,
            station, 'updated', station
@@ -10,7 +11,8 @@ WITH given AS (
     UNION ALL
     SELECT (SELECT coalesce(max(location_id), 0) FROM locations)
                + row_number() OVER (ORDER BY source_file, line),
-           latitude, longitude, elevation, timezone, timezone_abbreviation, station, 'inserted', station
+           latitude, longitude, elevation, timezone, timezone_abbreviation, station, 'inserted',
+           station
     FROM given WHERE location_id IS NULL
 ), raw AS (
     SELECT location_id, observed_at FROM raw_climate

@@ -12,7 +12,8 @@ WITH declared (table_name, names, types) AS (VALUES
      ['bigint', 'bigint', 'date', 'string', 'double', 'double', 'string', 'timestamp_ntz'])
 ), counted (table_name, n_rows, n_filled) AS (
     SELECT 'locations', count(*),
-           [count(location_id), count(latitude), count(longitude), count(elevation), count(timezone),
+           [count(location_id), count(latitude), count(longitude), count(elevation),
+               count(timezone),
             count(timezone_abbreviation), count(raw_location_hash)]
     FROM locations
     UNION ALL
@@ -33,4 +34,5 @@ SELECT table_name, names[place] AS column_name, place::INTEGER AS column_positio
                             'avg_temperature', 'total_precipitation', 'aggregation_window')
            AS is_required,
        n_rows, n_rows - n_filled[place] AS n_nulls
-FROM (SELECT *, generate_subscripts(names, 1) AS place FROM declared) JOIN counted USING (table_name)
+FROM (SELECT *, generate_subscripts(names, 1) AS place FROM declared)
+JOIN counted USING (table_name)

@@ -24,7 +24,8 @@ SELECT metric_id AS previous_metric_id, coalesce(k.location_id, s.location_id) A
        if(s.location_id IS NULL, k.avg_temperature, temperature) AS avg_temperature,
        if(s.location_id IS NULL, k.total_precipitation, precipitation) AS total_precipitation,
        CASE WHEN metric_id IS NULL THEN 'inserted' WHEN s.location_id IS NULL THEN 'untouched'
-            WHEN (k.avg_temperature, k.total_precipitation) IS DISTINCT FROM (temperature, precipitation)
+            WHEN (k.avg_temperature, k.total_precipitation)
+                IS DISTINCT FROM (temperature, precipitation)
                 THEN 'updated' ELSE 'unchanged' END AS action
 FROM kept k FULL JOIN staged s
   ON k.location_id = s.location_id AND k.period_start = s.period_start

@@ -1,5 +1,6 @@
 -- uses: readings
-SELECT station AS raw_location_hash, hour_no, count(*) AS n_days, avg(temperature) AS avg_temperature,
+SELECT station AS raw_location_hash, hour_no, count(*) AS n_days,
+       avg(temperature) AS avg_temperature,
        avg(humidity) AS avg_relative_humidity, avg(wind) AS avg_wind_speed
 FROM (
     SELECT station, period_start, hour(observed_at)::INTEGER AS hour_no,

@@ -6,7 +6,8 @@ WITH fields AS (
     UNION ALL
     SELECT r.source_file, r.line, c.section, name, role, cell, number, whole
     FROM export_readings r
-    JOIN export_cells c ON r.source_file = c.source_file AND r.station_line = c.line WHERE is_leftmost
+    JOIN export_cells c ON r.source_file = c.source_file AND r.station_line = c.line
+    WHERE is_leftmost
 ), winners AS (
     SELECT * FROM fields QUALIFY section = max(section) OVER (PARTITION BY source_file, line, name)
 ), payloads AS (

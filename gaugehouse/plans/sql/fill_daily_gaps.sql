@@ -3,7 +3,8 @@ WITH known AS (
     SELECT * FROM current_days WHERE temperature IS NOT NULL
 ), calendar AS (
     SELECT location_id,
-           unnest(generate_series(min(period_start), max(period_start), INTERVAL 1 DAY))::DATE AS one_day
+           unnest(generate_series(min(period_start), max(period_start), INTERVAL 1 DAY))::DATE
+               AS one_day
     FROM known GROUP BY location_id
 ), framed AS (
     SELECT c.*, b.temperature AS before, a.temperature AS after,

@@ -36,7 +36,8 @@ WITH all_locations AS (
     SELECT 'raw_climate', 'location_known', pending, latitude IS NULL
     FROM all_raw LEFT JOIN locations USING (location_id)
     UNION ALL
-    SELECT 'climate_metrics', 'id_unique', pending, count(metric_id) OVER (PARTITION BY metric_id) > 1
+    SELECT 'climate_metrics', 'id_unique', pending,
+           count(metric_id) OVER (PARTITION BY metric_id) > 1
     FROM all_metrics
     UNION ALL
     SELECT 'climate_metrics', 'location_known', pending, latitude IS NULL
@@ -46,7 +47,8 @@ WITH all_locations AS (
            OVER (PARTITION BY location_id, period_start, period_level, aggregation_window) > 1
     FROM all_metrics
 ), rules (table_name, rule_name) AS (
-    SELECT 'locations', unnest(['id_unique', 'coordinates_filled', 'coordinates_unique', 'hash_unique'])
+    SELECT 'locations',
+           unnest(['id_unique', 'coordinates_filled', 'coordinates_unique', 'hash_unique'])
     UNION ALL SELECT 'raw_climate', unnest(['id_unique', 'time_filled', 'location_known'])
     UNION ALL SELECT 'climate_metrics', unnest(['id_unique', 'location_known', 'key_unique'])
 )

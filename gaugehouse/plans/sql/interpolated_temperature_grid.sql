@@ -12,7 +12,8 @@ WITH grid_rows AS (
                  * pow(sin(radians(grid_longitude - longitude) / 2), 2)))) AS km
     FROM grid_points
 ), months AS (
-    SELECT location_id, date_trunc('month', period_start)::DATE AS month_start, avg(temperature) AS mean
+    SELECT location_id, date_trunc('month', period_start)::DATE AS month_start,
+           avg(temperature) AS mean
     FROM current_days WHERE temperature IS NOT NULL GROUP BY ALL
 )
 SELECT grid_latitude, grid_longitude, month_start AS period_start, count(*) AS n_locations,

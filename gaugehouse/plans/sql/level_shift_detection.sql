@@ -17,7 +17,8 @@ WITH differences AS (
                      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
     QUALIFY n_earlier >= 30 AND n_later >= 30 AND n_earlier + n_later >= 120
 ), best AS (
-    SELECT * FROM splits QUALIFY gain >= max(gain) OVER (PARTITION BY location_id, neighbour_id) - 1e-6
+    SELECT * FROM splits
+    QUALIFY gain >= max(gain) OVER (PARTITION BY location_id, neighbour_id) - 1e-6
 )
 SELECT location_id, neighbour_id, n_earlier + n_later AS n_days, shift_day, shift_degrees,
        round(abs(shift_degrees), 6) >= 1 AS is_shift

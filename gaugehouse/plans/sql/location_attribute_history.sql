@@ -1,6 +1,7 @@
 -- uses: archived_locations
 WITH deliveries AS (
-    SELECT station, received_at, struct_pack(elevation, timezone, timezone_abbreviation) AS attributes
+    SELECT station, received_at,
+           struct_pack(elevation, timezone, timezone_abbreviation) AS attributes
     FROM archived_locations WHERE station IS NOT NULL
     QUALIFY 1 = row_number() OVER (PARTITION BY station, received_at ORDER BY source_file, line_no)
 ), marked AS (

@@ -1,7 +1,8 @@
 -- uses: current_days
 WITH entries (location_id, period_start, category, measured_value, sort_key) AS (
     SELECT location_id, period_start, 'warmest', temperature, -temperature FROM current_days
-    UNION ALL SELECT location_id, period_start, 'coldest', temperature, temperature FROM current_days
+    UNION ALL SELECT location_id, period_start, 'coldest', temperature, temperature
+    FROM current_days
     UNION ALL SELECT location_id, period_start, 'wettest', precipitation, -precipitation
               FROM current_days
 ), breaks AS (
@@ -13,5 +14,6 @@ WITH entries (location_id, period_start, category, measured_value, sort_key) AS
 SELECT b.location_id, b.period_start, b.category, b.measured_value,
        min(e.measured_value) AS previous_record, min(e.period_start) AS previous_record_day
 FROM breaks b
-JOIN entries e ON b.location_id = e.location_id AND b.category = e.category AND b.beaten = e.sort_key
+JOIN entries e ON b.location_id = e.location_id AND b.category = e.category
+    AND b.beaten = e.sort_key
 GROUP BY ALL

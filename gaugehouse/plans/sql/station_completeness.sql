@@ -7,7 +7,8 @@ WITH steps AS (
     SELECT station, first(step ORDER BY n DESC, step) AS step_seconds
     FROM (SELECT station, step, count(step) AS n FROM steps GROUP BY ALL) GROUP BY station
 ), slotted AS (
-    SELECT *, coalesce(date_diff('second', min(observed_at) OVER (PARTITION BY station), observed_at)
+    SELECT *, coalesce(date_diff('second', min(observed_at) OVER (PARTITION BY station),
+               observed_at)
                        // step_seconds, 0) AS slot
     FROM readings JOIN usual USING (station)
 )

@@ -2,7 +2,8 @@
 -- uses: archived_locations, stored_locations
 WITH given AS (
     SELECT station, location_id,
-           first(struct_pack(latitude, longitude) ORDER BY received_at, source_file, line_no) AS earliest,
+           first(struct_pack(latitude, longitude) ORDER BY received_at, source_file, line_no)
+               AS earliest,
            first(struct_pack(elevation, timezone, timezone_abbreviation)
                  ORDER BY received_at DESC, source_file, line_no) AS latest,
            count(*) AS n_station_rows, max(received_at) AS last_received_at

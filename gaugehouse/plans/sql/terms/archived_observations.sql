@@ -8,7 +8,8 @@ WITH numbers AS (
     FROM observation_rows
 ), typed AS (
     SELECT source_file, line_no, received_at,
-           CASE WHEN n[1] = floor(n[1]) AND abs(n[1]) < pow(2, 53) THEN n[1]::BIGINT END AS local_id,
+           CASE WHEN n[1] = floor(n[1]) AND abs(n[1]) < pow(2, 53) THEN n[1]::BIGINT END
+               AS local_id,
            try_cast(regexp_extract(time_text,
                '^ *(\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)(Z|[+-]\d\d:\d\d)? *$', 1)
                AS TIMESTAMP) AS observed_at,

@@ -2,7 +2,8 @@
 -- uses: numbered_lines, header_fields
 SELECT *, CASE WHEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 AND isfinite(try_cast(cell AS DOUBLE)) THEN try_cast(cell AS DOUBLE) END AS number,
-       CASE WHEN number = floor(number) AND abs(number) < pow(2, 53) THEN number::BIGINT END AS whole
+       CASE WHEN number = floor(number) AND abs(number) < pow(2, 53) THEN number::BIGINT END
+           AS whole
 FROM (
     SELECT source_file, section, line, place, name, role, is_leftmost,
            CASE WHEN section = 'location'

@@ -6,7 +6,8 @@ WITH roles (section, role, candidates) AS (VALUES
     ('location', 'longitude', ['longitude', 'lon', 'lng']),
     ('location', 'elevation', ['elevation', 'elev_m', 'elev']),
     ('location', 'timezone', ['timezone', 'tz']),
-    ('location', 'timezone_abbreviation', ['timezone_abbreviation', 'tz_abbreviation', 'tz_abbrev']),
+    ('location', 'timezone_abbreviation',
+        ['timezone_abbreviation', 'tz_abbreviation', 'tz_abbrev']),
     ('observation', 'id', ['location_id', 'station_id']),
     ('observation', 'time', ['time', 'timestamp']),
     ('observation', 'temperature', ['temperature_2m', 'temperature_2m_degc', 'temperature']),

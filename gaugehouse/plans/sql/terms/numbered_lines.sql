@@ -5,7 +5,8 @@ WITH numbered AS (
     FROM export_lines JOIN export_files USING (file_path)
     WHERE ends_with(file_path, '.csv') AND NOT contains(file_path, '/')
 ), separated AS (
-    SELECT *, min(line) FILTER (text = '') OVER (PARTITION BY source_file) AS separator FROM numbered
+    SELECT *, min(line) FILTER (text = '') OVER (PARTITION BY source_file) AS separator
+    FROM numbered
 ), sectioned AS (
     SELECT *, CASE WHEN separator IS NULL THEN 'plain'
                    WHEN separator < 3 OR text = '' THEN NULL

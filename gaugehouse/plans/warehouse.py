@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.parsing import finite
 from gaugehouse.jobs.archive import rebuild_metrics
 from gaugehouse.jobs.report import run_report, run_series
-from gaugehouse.operators import raw_payloads, report, sketches
+from gaugehouse.operators import monitoring, raw_payloads, report, sketches
 from gaugehouse.operators.readings import STATION, first_station_rows
 from gaugehouse.plans.snapshot import Snapshot, with_previous_id
 from gaugehouse.warehouse import curated, integrity, locations, raw
@@ -107,3 +107,13 @@ def curated_station_report(spark: SparkSession, table_dir: str) -> DataFrame:
     tables = Snapshot(spark, table_dir)
     summary = report.curated_summary(tables.days(), tables["locations"])
     return summary.select("location_id", *summary.drop("location_id").columns)
+
+
+def chart_series_points(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The few days per location that draw the same temperature chart as its whole history."""
+    return report.chart_points(Snapshot(spark, table_dir).days())
+
+
+def metric_revision_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The curated days that were rewritten, as first published and as they stand."""
+    return monitoring.revised_days(Snapshot(spark, table_dir)["climate_metrics"])

@@ -51,7 +51,8 @@ class AnomalyAlerts:
             F.var_pop(TEMPERATURE).alias("variance"),
         )
         # A location's stored past takes part as one more write, before all of this batch.
-        writes = checkpoint(writes.unionByName(self._baselines.read(Touched(days, ["location_id"]))))
+        past = self._baselines.read(Touched(days, ["location_id"]))
+        writes = checkpoint(writes.unionByName(past))
         sums = _as_sums(writes)
         running = {name: Running(F.sum, F.col(name)) for name in ("n", "sum", "squares")}
         before = with_running(sums, *_WRITE, earlier=running)
@@ -80,7 +81,7 @@ class AnomalyAlerts:
 
 
 def _as_sums(writes: DataFrame) -> DataFrame:
-    """Moments as sums that can be added up, taken around each location's first mean for accuracy."""
+    """Moments as sums that add up, taken around each location's first mean for accuracy."""
     origins = writes.groupBy("location_id").agg(F.min_by("mean", "created_at").alias("origin"))
     n, distance = F.col("n"), F.col("mean") - F.col("origin")
     return lookup_join(writes, origins, ["location_id"], spread=["created_at"]).select(

@@ -46,6 +46,7 @@ class LocationFeed:
             F.count("*").alias("n_station_rows"),
             F.max("received_at").alias("last_received_at"),
         )
+        self._locations.create()
         run_updates(stations, self._folder, self.take)
 
     def take(self, stations: DataFrame, batch: Batch) -> None:

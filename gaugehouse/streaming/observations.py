@@ -10,7 +10,12 @@ from gaugehouse.functions.clock import DAY, seconds_between
 from gaugehouse.functions.statistics import total
 from gaugehouse.operators.daily import day_of_reading
 from gaugehouse.operators.joins import lookup_join
-from gaugehouse.operators.observations import READING_COLUMNS, accepted_readings, faulty_rows, check_rows
+from gaugehouse.operators.observations import (
+    READING_COLUMNS,
+    accepted_readings,
+    check_rows,
+    faulty_rows,
+)
 from gaugehouse.operators.ordering import Running, with_running
 from gaugehouse.operators.readings import (
     DELIVERY_ORDER,

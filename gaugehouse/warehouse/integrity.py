@@ -43,7 +43,8 @@ class Unique:
         counts = rows.where(reduce(and_, map(F.isnotnull, required))).groupBy(*self.columns).count()
         key = F.struct(*self.columns).alias("key")
         shared = counts.where(F.col("count") > 1).select(key, F.lit(True).alias(self.name))
-        return lookup_join(rows.select("*", key), shared, ["key"], "left", spread=spread).drop("key")
+        keyed = rows.select("*", key)
+        return lookup_join(keyed, shared, ["key"], "left", spread=spread).drop("key")
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Tables in a relational database (standard SQL; written for PostgreSQL 15+ and Derby).
 
 Spark commits a JDBC write partition by partition, and a retried task can commit twice. So the
-executors fill a work table, afresh if its row count is off, and one transaction moves it into place.
+executors fill a work table, afresh if its count is off, and one transaction moves it into place.
 """
 
 from __future__ import annotations

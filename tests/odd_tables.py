@@ -1,4 +1,4 @@
-"""A small snapshot full of edge cases. All of it, the corrupt text too, is made up for the tests."""
+"""A small snapshot full of edge cases. All of it, corrupt text too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -38,9 +38,11 @@ ODD_NUMBERS = [
     *("-0", "0", "5.", ".5", "+2", " 12e-1 ", "\t4", "1_0", "٣", ".", "-99.9", "60.0", "-90"),
 ]
 ODD_TIMES = [
-    *("", "NA", " ", "pending", "2024-04", "2024-02-30T00:00", "2024-03-10T24:00", "2024-3-9T01:00"),
+    *("", "NA", " ", "pending", "2024-04"),
+    *("2024-02-30T00:00", "2024-03-10T24:00", "2024-3-9T01:00"),
     *("2024-03-09T01:00:60", "2024-03-09T01:00:00.5", "2024-03-09t01:00", "2024-03-09T01:00+0300"),
-    *(" 2024-03-10T02:30 ", "2024-03-10 02:30:15Z", "2024-11-03T01:30-05:00", "1969-12-31T23:59:59"),
+    *(" 2024-03-10T02:30 ", "2024-03-10 02:30:15Z", "2024-11-03T01:30-05:00"),
+    "1969-12-31T23:59:59",
 ]
 ODD_PAYLOADS = [
     *("{}", "", "null", "7", '"text"', '[{"temperature": 1}]', "{'temperature': 1}", "{broken"),
@@ -88,7 +90,7 @@ def _files(chance: random.Random) -> dict[str, str]:
     dirty += [f"3.0,{time},1,2" for time in ODD_TIMES]
     dirty += ["", "   ", "3", "3,2024-03-09T02:00,1,2,surplus", OBSERVATION_HEADER, ",,,"]
     dirty += [f"{local},2024-03-09T03:00,4,5" for local in ("", "x", "3.5", "9", "8", "-0", "1e0")]
-    one_time = ["2024-03-09T01:00,7"]
+    no_id, one_time = "time,temperature", ["2024-03-09T01:00,7"]
     return {
         "usual.csv": usual,
         "usual (1).csv": usual.replace("\n", "\r\n"),
@@ -112,10 +114,10 @@ def _files(chance: random.Random) -> dict[str, str]:
             "\n\n Timestamp ,Station ID,Remark,Precipitation (mm),Temperature,temperature_2m (°C),"
             "PM2.5,pm2.5,,UTC_OFFSET_SECONDS,Wind (km/h) %",
         ),
-        "no ids.csv": export_text(["1,1", "x,1"], one_time, "lat,lon", "time,temperature"),
-        "no ids, two sites.csv": export_text(["1,2", "1,3"], one_time, "lat,lon", "time,temperature"),
-        "no id in rows.csv": export_text(["0,1,4"], one_time, observation_header="time,temperature"),
-        "no time.csv": export_text(["0,2,2"], ["0,1"], observation_header="location_id,temperature"),
+        "no ids.csv": export_text(["1,1", "x,1"], one_time, "lat,lon", no_id),
+        "no ids, two sites.csv": export_text(["1,2", "1,3"], one_time, "lat,lon", no_id),
+        "no id in rows.csv": export_text(["0,1,4"], one_time, observation_header=no_id),
+        "no time.csv": export_text(["0,2,2"], ["0,1"], LOCATION_HEADER, "location_id,temperature"),
         "no measure.csv": export_text(["7,2,3"], one_time, observation_header="time,location_id"),
         "no rows.csv": export_text(["0,2,4"], ["", ""]),
         "no second header.csv": f"{LOCATION_HEADER}\n0,2,5\n\n",
@@ -194,7 +196,8 @@ def _raw_rows(chance: random.Random) -> list[tuple]:
 
     rows = [row(4, at, payload) for at, payload in enumerate(ODD_PAYLOADS)]
     for _ in range(900):
-        payload = {"temperature_2m": chance.randrange(9), "precipitation_mm": chance.choice([0, 1, 2.5])}
+        temperature, rain = chance.randrange(9), chance.choice([0, 1, 2.5])
+        payload = {"temperature_2m": temperature, "precipitation_mm": rain}
         hours = chance.randrange(200) * 3 + chance.choice([0] * 9 + [1 / 3600])
         rows.append(row(chance.choice([1, 1, 2, 99]), hours, json.dumps(payload)))
     return [(3 * at + 1, *values) for at, values in enumerate(rows)]
@@ -224,7 +227,8 @@ def _curated_rows(chance: random.Random) -> list[tuple]:
     for _ in range(1095):
         weather.append(0.8 * weather[-1] + chance.gauss(0, 2) * chance.choice([1] * 30 + [4]))
     spans = {location[0]: range(chance.randrange(500), 1095) for location in LOCATIONS[:-4]}
-    spans |= {99: range(600, 1095), 40: range(900, 1095), 33: range(1), 12: range(0), 5: range(1095)}
+    spans |= {99: range(600, 1095), 40: range(900, 1095)}
+    spans |= {33: range(1), 12: range(0), 5: range(1095)}
     for location, span in spans.items():
         for at in span:
             if chance.random() < 0.03 or at % 200 < location % 10:
@@ -238,9 +242,11 @@ def _curated_rows(chance: random.Random) -> list[tuple]:
             rows.append((location, day, "day", *measures, None))
             if chance.random() < 0.04 and location != 5:
                 revised = chance.choices([None, NAN, INF, 55.0, -0.0], k=2)
-                level, window = chance.choice([("day", None)] * 3 + [("month", None), ("day", "7d")])
+                kinds = [("day", None)] * 3 + [("month", None), ("day", "7d")]
+                level, window = chance.choice(kinds)
                 rows.append((location, day, level, *revised, window))
-    rows += [(-3, date(1969, 12, 20) + timedelta(at), "day", at % 7 + 0.0, 1.0, None) for at in range(40)]
+    for at in range(40):
+        rows.append((-3, date(1969, 12, 20) + timedelta(at), "day", at % 7 + 0.0, 1.0, None))
     return [
         (2 * at, *row, datetime(row[1].year, row[1].month, chance.choice([1, row[1].day])))
         for at, row in enumerate(rows)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -46,6 +48,11 @@ def days_frame(spark: SparkSession, series: Mapping[int, Sequence[float | None]]
     return frame(spark, rows, DAYS)
 
 
+def locations_frame(spark: SparkSession, places: Mapping[int, Sequence[float]]) -> DataFrame:
+    """Locations from each id's latitude, longitude and, if given, elevation."""
+    return frame(spark, ((id_, *place) for id_, place in places.items()), schemas.LOCATIONS)
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a snapshot folder; tables that are not given are empty."""
     for name, schema in schemas.TABLES.items():
@@ -73,6 +80,12 @@ def land(folder: StoragePath, files: Mapping[str, str]) -> StoragePath:
     return folder / "landing"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def query(table_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a snapshot folder."""
     with duckdb.connect() as connection:

@@ -24,7 +24,12 @@ OPEN_COLUMNS = {
 }
 
 # These jobs must fail, and not return an empty result, when there is no export.
-NEED_EXPORTS = ["daily_anomaly_job", "station_anomaly_job", "sampled_profile_job", "full_profile_job"]
+NEED_EXPORTS = [
+    "daily_anomaly_job",
+    "station_anomaly_job",
+    "sampled_profile_job",
+    "full_profile_job",
+]
 CASES = [
     (name, snapshot)
     for name in DEFINED
@@ -40,7 +45,8 @@ def results(request):
     def run(name, session, table_dir):
         return PLANS[name](session, table_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["snapshot"]): pool.submit(
