@@ -9,7 +9,6 @@ Stations meet only through composites, so the work grows with the stations and n
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,8 @@ _MIN_STATIONS = 3
 _MIN_SEGMENT_DAYS = 30
 # The standard normal homogeneity test's statistic stays near 10 in noise.
 _SIGNIFICANT = 30.0
-# A working sensor rises and falls with its area on at least this share of days.
+# A working sensor rises and falls with its area on at least this share of days. Any other is
+# neither adjusted nor allowed into a composite.
 _MIN_AGREEMENT = 0.55
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,8 @@ def find_steps(
     """
     mean = F.aggregate("values", F.lit(0.0), lambda a, b: a + b) / F.size("values")
     located = pack_series(days, TEMPERATURE).join(_areas(locations, radius_km), "location_id")
-    series = checkpoint(located.withColumn("offsets", F.array_repeat(mean, F.size("values"))))
+    first_guess = {"offsets": F.array_repeat(mean, F.size("values")), "is_working": F.lit(True)}
+    series = checkpoint(located.withColumns(first_guess))
     for caution in _CAUTION:
         compared = lookup_join(series, _composites(series), ["area"], spread=["location_id"])
         series, found = checkpoint_and_measure(
@@ -95,10 +96,9 @@ def _areas(locations: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _composites(series: DataFrame) -> DataFrame:
-    """Each area's ``composite``: one entry per date, from a mergeable median over its stations."""
-    entries = series.select(F.explode("areas").alias("area"), "days", "values", "offsets").select(
-        "area", F.inline(F.arrays_zip("days", "values", "offsets"))
-    )
+    """Each area's ``composite``: per date, a mergeable median over its working sensors."""
+    members = series.where("is_working").withColumn("area", F.explode("areas"))
+    entries = members.select("area", F.inline(F.arrays_zip("days", "values", "offsets")))
     level = F.percentile_approx(F.col("values") - F.col("offsets"), 0.5)
     return (
         entries.groupBy("area", F.col("days").alias("day"))
@@ -110,7 +110,7 @@ def _composites(series: DataFrame) -> DataFrame:
 
 
 def _with_fit(compared: DataFrame, min_shift: float) -> DataFrame:
-    @F.arrow_udf("starts array<int>, offsets array<double>")
+    @F.arrow_udf("starts array<int>, offsets array<double>, is_working boolean")
     def fit(days: pa.Array, values: pa.Array, area_days: pa.Array, levels: pa.Array) -> pa.Array:
         stations = zip(*map(list_slices, (days, values, area_days, levels)))
         return pa.array([_fit_station(*station, min_shift) for station in stations])
@@ -121,11 +121,11 @@ def _with_fit(compared: DataFrame, min_shift: float) -> DataFrame:
 
 def _fit_station(
     days: np.ndarray, values: np.ndarray, area_days: np.ndarray, levels: np.ndarray, least: float
-) -> dict[str, Sequence]:
+) -> dict[str, object]:
     """The indexes at which a station's offset from its composite steps, and each day's offset."""
     _, shared, in_area = np.intersect1d(days, area_days, assume_unique=True, return_indices=True)
     if len(shared) < 2:
-        return {"starts": [], "offsets": values - np.interp(days, area_days, levels)}
+        return {"starts": [], "offsets": values, "is_working": False}
     own, theirs = values[shared], levels[in_area]
     noise = MAD_TO_DEVIATION * np.median(np.abs(np.diff(own - theirs))) / np.sqrt(2)
     usual = np.median(sliding_window_view(np.pad(own - theirs, 2, "reflect"), 5), axis=1)
@@ -133,12 +133,13 @@ def _fit_station(
     is_working = np.mean(np.diff(own) * np.diff(theirs) > 0) >= _MIN_AGREEMENT
     starts = _significant_starts(differences, _SIGNIFICANT * noise**2) if is_working else []
     while True:
-        offsets = [segment.mean() for segment in np.split(differences, starts)]
-        sizes = np.abs(np.diff(offsets))
+        means = [segment.mean() for segment in np.split(differences, starts)]
+        sizes = np.abs(np.diff(means))
         if (sizes >= least).all():
-            lengths = np.diff([0, *shared[starts], len(days)])
-            return {"starts": shared[starts].tolist(), "offsets": np.repeat(offsets, lengths)}
+            break
         del starts[np.argmin(sizes)]
+    offsets = np.repeat(means, np.diff([0, *shared[starts], len(days)]))
+    return {"starts": shared[starts].tolist(), "offsets": offsets, "is_working": is_working}
 
 
 def _significant_starts(differences: np.ndarray, least_gain: float) -> list[int]:

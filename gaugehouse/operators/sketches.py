@@ -46,7 +46,7 @@ def estimate_profile(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.coalesce(F.get(top, 0)["count"], F.lit(1)).alias("top_count"),
     )
     names = cells.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    return names.join(profiles, "column_name", "left").fillna(0)
+    return names.join(profiles, "column_name", "left").fillna(0, ["n_values", "n_unique"])
 
 
 def temperature_quantiles(
