@@ -62,11 +62,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti shuffle join in which hot keys are split over many tasks.
 
-    A hot key's facts are divided by a hash of the ``spread`` columns, which must vary within a key,
-    and only that key's table rows are copied to each part.
+    A hot key's facts are divided by a hash of the ``spread`` columns, which should vary within a
+    key, and of their partition, which tells exact copies apart. Only that key's table rows are
+    copied to each part.
     """
     with_salt_count = _even_salts if facts.isStreaming else _salts_by_frequency(facts, keys)
-    salted = with_salt_count(facts).withColumn("salt", F.pmod(F.xxhash64(*spread), "n_salts"))
+    salt = F.pmod(F.xxhash64(*spread, F.spark_partition_id()), "n_salts")
+    salted = with_salt_count(facts).withColumn("salt", salt)
     copied = with_salt_count(table).withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
     )

@@ -73,13 +73,22 @@ def _links_to_cells(
     def link(rows: DataFrame, n_points: Column) -> DataFrame:
         return rows.select("node", "other", n_points.cast("long").alias("n_points"))
 
-    taken = met.where(F.col("step") == "take")
-    # Whoever takes a whole cell connects its members with each other.
-    bound = members.join(taken.select(*keys, "other").distinct().hint("merge"), keys)
-    others = members.select(*keys, F.col("node").alias("other"), F.col("point").alias("there"))
-    compared = met.where(F.col("step") == "compare").drop("other").join(others.hint("merge"), keys)
+    takes, compares = F.col("step") == "take", F.col("step") == "compare"
+    uses = met.groupBy(*keys, "other").agg(
+        F.bool_or(takes).alias("is_taken"), F.bool_or(compares).alias("is_compared")
+    )
+    members = lookup_join(members, uses, keys, spread=["node"])
+    others = members.where("is_compared").select(
+        *keys, F.col("node").alias("other"), F.col("point").alias("there")
+    )
+    compared = lookup_join(met.where(compares).drop("other"), others, keys, spread=["node"])
     close = compared.where(sphere.distance_km(F.col("point"), F.col("there")) <= radius_km)
-    return [link(taken, F.col("n_points")), link(bound, F.lit(0)), link(close, F.lit(1))]
+    return [
+        link(met.where(takes), F.col("n_points")),
+        # Whoever takes a whole cell connects its members with each other.
+        link(members.where("is_taken"), F.lit(0)),
+        link(close, F.lit(1)),
+    ]
 
 
 def nearest_neighbours(locations: DataFrame, k: int = 3) -> DataFrame:
@@ -117,7 +126,7 @@ def nearest_neighbours(locations: DataFrame, k: int = 3) -> DataFrame:
     )
     others = targets.select(*keys, F.struct("location_id", "point", "elevation").alias("other"))
     candidates = (
-        probes.join(others.hint("merge"), keys)
+        lookup_join(others, probes, keys, spread=["other.location_id"])
         .where(F.col("location_id") != F.col("other.location_id"))
         .where(sphere.chord(point, F.col("other.point")) <= reach)
         .select(

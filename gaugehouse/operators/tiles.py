@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import sphere
+from gaugehouse.functions.parsing import evaluated_once
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.proximity import MARGIN_KM, placed_points
 from gaugehouse.operators.series import as_matrix
@@ -76,21 +77,22 @@ def compare_with_all(
     A crowded cell's tiles then divide the dates, not the visitors, so ``compare`` must treat every
     date on its own.
     """
-    n_parts = F.col("n_parts")
-    entries = F.filter(
-        F.arrays_zip("days", "values"), lambda day: F.pmod(day["days"], n_parts) == F.col("part")
+    n_parts, dated = F.col("n_parts"), F.arrays_zip("days", "values")
+    share = F.filter(dated, lambda entry: F.pmod(entry["days"], n_parts) == F.col("part"))
+    tiles = (
+        _seats(locations, radius_km, tile_size)
+        .join(series.hint("merge"), "location_id")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .withColumn("share", evaluated_once(F.when(n_parts > 1, share).otherwise(dated)))
+        .where(F.size("share") > 0)
+        .withColumns({name: F.col("share")[name] for name in ("days", "values")})
+        .drop("share")
     )
-    shares = {
-        name: F.when(n_parts > 1, entries[name]).otherwise(F.col(name))
-        for name in ("days", "values")
-    }
-    seated = _seats(locations, radius_km, tile_size).join(series.hint("merge"), "location_id")
-    tiles = seated.withColumn("part", _dealt(F.lit(False), n_parts)).withColumns(shares)
     return _per_host(tiles, radius_km, np.not_equal, compare, columns, least_neighbours=0)
 
 
 def _seats(locations: DataFrame, radius_km: float, tile_size: int) -> DataFrame:
-    """Hosts dealt into the slices of their cell, and visitors copied to every slice."""
+    """Each cell's hosts and visitors, with the number of tiles that either kind fills."""
     reach = sphere.chord_of_arc(radius_km) + MARGIN_KM
     edge, point, is_host = 4 * reach, F.col("point"), F.col("is_host")
     cells = F.array_prepend(sphere.cells_near(point, reach, edge), sphere.cell_of(point, edge))
@@ -101,8 +103,7 @@ def _seats(locations: DataFrame, radius_km: float, tile_size: int) -> DataFrame:
         F.ceil(F.count_if(~is_host) / tile_size).alias("n_parts"),
     )
     sized = lookup_join(seats, sizes.where(F.col("n_slices") > 0), ["cell"], spread=["location_id"])
-    slices = _dealt(is_host, F.col("n_slices")).alias("slice")
-    return sized.select("location_id", "point.*", "is_host", "cell", "n_parts", slices)
+    return sized.select("location_id", "point.*", "is_host", "cell", "n_slices", "n_parts")
 
 
 def _dealt(takes_one: Column, n_shares: Column) -> Column:
@@ -129,7 +130,8 @@ def _per_host(
             yield pa.concat_batches(found)
 
     keys = ["cell", "slice", "part"]
-    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys)
+    sliced = tiles.withColumn("slice", _dealt(F.col("is_host"), F.col("n_slices")))
+    spread = sliced.repartition(shuffle_partitions(tiles.sparkSession), *keys)
     return spread.groupBy(*keys).applyInArrow(compare_tile, f"location_id long, {columns}")
 
 

@@ -40,8 +40,8 @@ _OBSERVATION_COLUMNS = {
 }
 
 _USUAL_LINE_BYTES = 32
-_PIECES_PER_TASK = 8
-_LEAST_PIECE_LINES = 30_000
+_PIECES_PER_TASK = 32
+_LEAST_PIECE_LINES = 16_000
 
 
 class Exports:

@@ -9,19 +9,20 @@ from gaugehouse.functions.parsing import finite
 from gaugehouse.functions.statistics import LEAST_DEVIATION, Z_THRESHOLD, zscore
 from gaugehouse.operators.anomalies import SCORE
 from gaugehouse.operators.history import TEMPERATURE, is_plain_day
-from gaugehouse.operators.joins import lookup_join
+from gaugehouse.operators.joins import Lookup, lookup_join
 from gaugehouse.operators.ordering import Running, with_running
-from gaugehouse.scratch import checkpoint
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.streaming.store import KeyedTable, Touched, appended_table, run_batches
 from gaugehouse.warehouse.table import Batch
 
+_LOCATION = ["location_id"]
 _WRITE = ("location_id", "created_at")
 
 
 class AnomalyAlerts:
-    """Follows the curated table. A location's whole past is kept as a count, mean and variance.
+    """Follows the curated table.
 
+    A location's whole past is kept as a count, a mean and the scatter (summed squares) around it.
     Batches must come in ``created_at`` order and keep rows with equal ``created_at`` together.
     """
 
@@ -35,65 +36,69 @@ class AnomalyAlerts:
             f"n_baseline long, baseline_mean double, baseline_std double, {SCORE} double",
         )
         self._baselines = KeyedTable(
-            folder / "baselines",
-            "location_id long, created_at timestamp_ntz, n long, mean double, variance double",
-            ["location_id"],
+            folder / "baselines", "location_id long, n long, mean double, scatter double", _LOCATION
         )
 
     def run(self, climate_metrics: DataFrame) -> None:
+        """Take in a stream's rows so far."""
         days = climate_metrics.where(is_plain_day() & finite(TEMPERATURE).isNotNull())
         run_batches(days, self._folder, self.take)
 
     def take(self, days: DataFrame, batch: Batch) -> None:
-        writes = days.groupBy(*_WRITE).agg(
-            F.count("*").alias("n"),
-            F.avg(TEMPERATURE).alias("mean"),
-            F.var_pop(TEMPERATURE).alias("variance"),
-        )
-        # A location's stored past takes part as one more write, before all of this batch.
-        past = self._baselines.read(Touched(days, ["location_id"]))
-        writes = checkpoint(writes.unionByName(past))
-        sums = _as_sums(writes)
-        running = {name: Running(F.sum, F.col(name)) for name in ("n", "sum", "squares")}
-        before = with_running(sums, *_WRITE, earlier=running)
+        """Take in one batch of days that have a temperature."""
+        locations = Lookup(self._pasts(days), _LOCATION)
+        distance = F.col(TEMPERATURE) - F.col("origin")
+        sums = {"n": F.count("*"), "sum": F.sum(distance), "squares": F.sum(distance * distance)}
+        added = [value.alias(name) for name, value in sums.items()]
+        located = locations.attach(days, spread=["metric_id"])
+
+        extremes = F.array(F.min(TEMPERATURE), F.max(TEMPERATURE)).alias("extremes")
+        writes = located.groupBy(*locations.rows.columns, "created_at").agg(*added, extremes)
+        running = {name: Running(F.sum, F.col(name)) for name in sums}
+        before = _with_past(with_running(writes, *_WRITE, earlier=running))
         self._alerts.append(self._alerts_among(days, before), batch)
-
-        totals = sums.groupBy("location_id", "origin").agg(
-            F.max("created_at").alias("created_at"), *(F.sum(name).alias(name) for name in running)
-        )
-        self._baselines.upsert(totals.withColumns(_moments()), batch)
+        totals = located.groupBy(*locations.rows.columns).agg(*added)
+        self._baselines.upsert(_with_past(totals), batch)
 
     def read(self) -> DataFrame:
+        """All alerts so far."""
         return self._alerts.read()
 
+    def _pasts(self, days: DataFrame) -> DataFrame:
+        """Each location's stored past, and an ``origin`` around which sums stay accurate."""
+        firsts = days.groupBy(*_LOCATION).agg(F.min_by(TEMPERATURE, "created_at").alias("first"))
+        stored = self._baselines.read(Touched(days, _LOCATION))
+        return firsts.join(stored, _LOCATION, "left").select(
+            *_LOCATION,
+            F.coalesce("mean", "first").alias("origin"),
+            F.zeroifnull("n").alias("past_n"),
+            F.zeroifnull("scatter").alias("past_scatter"),
+        )
+
     def _alerts_among(self, days: DataFrame, before: DataFrame) -> DataFrame:
-        n, moments = F.col("n"), _moments()
-        baselines = before.where(n >= max(self._min_baseline, 2)).select(
+        def score(temperature: Column) -> Column:
+            return zscore(temperature, F.col("baseline_mean"), F.col("baseline_std"))
+
+        baselines = before.where(F.col("n") >= self._min_baseline).select(
             *_WRITE,
-            n.alias("n_baseline"),
-            moments["mean"].alias("baseline_mean"),
-            F.sqrt(F.try_divide(moments["variance"] * n, n - 1)).alias("baseline_std"),
+            "extremes",
+            F.col("n").alias("n_baseline"),
+            F.col("mean").alias("baseline_mean"),
+            F.sqrt(F.try_divide("scatter", F.col("n") - 1)).alias("baseline_std"),
         )
-        baselines = baselines.where(F.col("baseline_std") >= LEAST_DEVIATION)
-        score = zscore(F.col(TEMPERATURE), F.col("baseline_mean"), F.col("baseline_std"))
-        scored = lookup_join(days, baselines, _WRITE, spread=["metric_id"]).withColumn(SCORE, score)
+        # Only the few writes whose coldest or warmest day is anomalous need their rows again.
+        worst = F.greatest(*(F.abs(score(F.col("extremes")[end])) for end in (0, 1)))
+        is_alarming = (F.col("baseline_std") >= LEAST_DEVIATION) & (worst >= self._threshold)
+        suspects = lookup_join(days, baselines.where(is_alarming), _WRITE, spread=["metric_id"])
+        scored = suspects.withColumn(SCORE, score(F.col(TEMPERATURE)))
         return scored.where(F.abs(SCORE) >= self._threshold)
 
 
-def _as_sums(writes: DataFrame) -> DataFrame:
-    """Moments as sums that add up, taken around each location's first mean for accuracy."""
-    origins = writes.groupBy("location_id").agg(F.min_by("mean", "created_at").alias("origin"))
-    n, distance = F.col("n"), F.col("mean") - F.col("origin")
-    return lookup_join(writes, origins, ["location_id"], spread=["created_at"]).select(
-        *_WRITE,
-        "origin",
-        n,
-        (n * distance).alias("sum"),
-        (n * (F.col("variance") + distance * distance)).alias("squares"),
+def _with_past(sums: DataFrame) -> DataFrame:
+    """``n``, ``mean`` and ``scatter`` of the stored past pooled with sums taken around its mean."""
+    n, distance = F.col("past_n") + F.zeroifnull("n"), F.zeroifnull("sum")
+    shift = F.try_divide(distance, n)
+    scatter = F.col("past_scatter") + F.zeroifnull("squares") - distance * shift
+    return sums.withColumns(
+        {"n": n, "mean": F.col("origin") + shift, "scatter": F.greatest(scatter, F.lit(0.0))}
     )
-
-
-def _moments() -> dict[str, Column]:
-    distance = F.col("sum") / F.col("n")
-    variance = F.greatest(F.col("squares") / F.col("n") - distance * distance, F.lit(0.0))
-    return {"mean": F.col("origin") + distance, "variance": variance}

@@ -37,21 +37,19 @@ from gaugehouse.warehouse.table import Batch
 
 _STATION_DAY = ("period_start", STATION)
 _READING = f"{STATION} string, observed_at timestamp_ntz, temperature double, precipitation double"
+_DELIVERY = "received_at timestamp_ntz, source_file string, line_no long"
 
 
 class DailyMetrics:
     """Daily metrics over final readings, so that a later delivery corrects an earlier one.
 
-    A batch recomputes only the station days that it touches.
+    A batch is added to the stored readings, and only the station days in it are computed afresh.
     """
 
     def __init__(self, folder: StoragePath, stations: StationIndex) -> None:
         self._folder, self._stations = folder, stations
-        self._times = appended_table(
-            folder / "times",
-            f"period_start date, {STATION} string, observed_at timestamp_ntz, n_delivered long, "
-            "final struct<received_at timestamp_ntz, source_file string, line_no long, "
-            "temperature double, precipitation double>",
+        self._readings = appended_table(
+            folder / "readings", f"batch_no long, period_start date, {_READING}, {_DELIVERY}"
         )
         self._metrics = KeyedTable(
             folder / "metrics",
@@ -66,15 +64,14 @@ class DailyMetrics:
 
     def take(self, observation_rows: DataFrame, batch: Batch) -> None:
         readings = self._stations.readings(type_observations(observation_rows))
-        arrived = checkpoint(
-            readings.groupBy(day_of_reading(), STATION, "observed_at").agg(
-                F.count("*").alias("n_delivered"),
-                F.max(F.struct(*DELIVERY_ORDER, "temperature", "precipitation")).alias("final"),
-            )
-        )
-        known = Touched(arrived, _STATION_DAY).of(self._times).unionByName(arrived)
-        times = known.groupBy(*_STATION_DAY, "observed_at").agg(
-            F.sum("n_delivered").alias("n_delivered"), F.max("final").alias("final")
+        dated = readings.select("*", day_of_reading(), F.lit(batch.number).alias("batch_no"))
+        self._readings.append(dated.sortWithinPartitions("period_start"), batch)
+
+        arrived = self._readings.read().where(F.col("batch_no") == batch.number)
+        known = Touched(arrived, _STATION_DAY).of(self._readings)
+        times = known.groupBy("observed_at", *_STATION_DAY).agg(
+            F.count("*").alias("n_delivered"),
+            F.max(F.struct(*DELIVERY_ORDER, "temperature", "precipitation")).alias("final"),
         )
         days = times.groupBy(*_STATION_DAY).agg(
             F.count("*").alias("n_readings"),
@@ -85,7 +82,6 @@ class DailyMetrics:
             total("final.precipitation").alias("total_precipitation"),
         )
         self._metrics.upsert(days, batch)
-        self._times.append(arrived, batch)
 
     def read(self) -> DataFrame:
         return self._metrics.read()
@@ -203,9 +199,7 @@ class LateArrivals:
     def __init__(self, folder: StoragePath, stations: StationIndex, allowed: int = DAY) -> None:
         self._folder, self._stations, self._allowed = folder, stations, allowed
         self.late_readings = appended_table(
-            folder / "late_readings",
-            f"source_file string, line_no long, {_READING}, received_at timestamp_ntz, "
-            "late_seconds long",
+            folder / "late_readings", f"{_READING}, {_DELIVERY}, late_seconds long"
         )
         self._counts = appended_table(
             folder / "counts",

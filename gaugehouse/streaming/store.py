@@ -1,8 +1,8 @@
 """What the streaming jobs share: running until caught up, and tables that take batches once.
 
-No job here has a watermark, because no observation is too late to count. A job that writes several
-tables writes the ones it derives first and the ones it derives them from last. A batch that is
-replayed after a crash then either finds its inputs as they were, or has nothing left to write.
+No job here has a watermark, because no observation is too late to count. A job that needs a table
+as it was before the batch writes that table last. A batch that is replayed after a crash then
+either finds its inputs as they were, or has nothing left to write.
 """
 
 from __future__ import annotations
