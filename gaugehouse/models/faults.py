@@ -1,20 +1,18 @@
 """Sensor faults, as readings that do not fit the learned joint behaviour of the four measures.
 
 Temperature, humidity and wind are first reduced to residuals: what is left after the station's
-level on that day and its usual course over the day, in units of its usual scatter. One Gaussian is
-then fitted for each regime (which sensors reported, and whether it rained), so that rain, with its
-drop in temperature and rise in humidity, is not taken for a fault. The fit is repeated without the
-readings that it flags, and a reading's score comes from its Mahalanobis distance.
+level on that day and its usual course over the day, in units of its usual scatter. The day's
+temperature range is treated likewise, which exposes a frozen sensor. One Gaussian is then fitted
+for each regime (which sensors reported, and whether it rained), so that rain, with its drop in
+temperature and rise in humidity, is not taken for a fault. The fit is repeated without the readings
+that it flags, and a reading's score comes from its Mahalanobis distance.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.weather import POSSIBLE_RANGES, if_possible, is_possible
@@ -24,13 +22,15 @@ from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.readings import FILE_ORDER, STATION, with_humidity_and_wind
 from gaugehouse.scratch import checkpoint
 
-MEASURES = tuple(POSSIBLE_RANGES)
-# No sensor's scatter is taken to be below its usual resolution.
-LEAST_SCATTER = {"temperature": 0.3, "relative_humidity": 2.0, "wind_speed": 1.0}
 FAULT_THRESHOLD = 5.0
 IMPOSSIBLE_SCORE = 99.0
 
-_RESIDUALS = [f"{measure}_residual" for measure in MEASURES]
+_LEVELLED = ("temperature", "relative_humidity", "wind_speed")
+# No scatter is taken to be below the sensor's usual resolution. That of the range is logarithmic.
+_LEAST_SCATTER = {"temperature": 0.3, "relative_humidity": 2.0, "wind_speed": 1.0, "range": 0.4}
+# Each residual, and the measure that is suspect if it stands out.
+_RESIDUALS = {f"{name}_residual": name for name in POSSIBLE_RANGES}
+_RESIDUALS["range_residual"] = "temperature"
 # Each covariance is blended with this many imaginary unit readings, which steadies rare regimes.
 _PRIOR_READINGS = 10
 
@@ -41,22 +41,18 @@ def score_faults(readings: DataFrame, threshold: float = FAULT_THRESHOLD) -> Dat
     The score reads like a number of standard deviations. It is 0 without any measure.
     """
     measured = with_humidity_and_wind(readings)
-    measured = measured.select(*FILE_ORDER, STATION, "observed_at", *MEASURES)
+    measured = measured.select(*FILE_ORDER, STATION, "observed_at", *POSSIBLE_RANGES)
     residuals = checkpoint(_with_residuals(checkpoint(measured)))
     typical = _with_score(residuals, residuals).where(F.col("fault_score") < threshold)
-    scored = _with_score(residuals, typical)
 
-    impossible = {measure: ~is_possible(measure) for measure in MEASURES}
-    score = F.coalesce(F.when(reduce(or_, impossible.values()), IMPOSSIBLE_SCORE), "fault_score")
+    impossible = F.coalesce(*(F.when(~is_possible(name), name) for name in POSSIBLE_RANGES))
+    score = F.when(impossible.isNull(), F.col("fault_score")).otherwise(IMPOSSIBLE_SCORE)
     surprises = (
         F.struct(F.abs(residual).alias("size"), F.lit(measure).alias("measure"))
-        for measure, residual in zip(MEASURES, _RESIDUALS)
-    )
-    suspect = F.coalesce(
-        *(F.when(is_impossible, measure) for measure, is_impossible in impossible.items()),
-        F.greatest(*surprises)["measure"],
+        for residual, measure in _RESIDUALS.items()
     )
-    return scored.select(
+    suspect = F.coalesce(impossible, F.greatest(*surprises)["measure"])
+    return _with_score(residuals, typical).select(
         *measured.columns,
         score.alias("fault_score"),
         (score >= threshold).alias("is_fault"),
@@ -66,32 +62,64 @@ def score_faults(readings: DataFrame, threshold: float = FAULT_THRESHOLD) -> Dat
 
 def _with_residuals(measured: DataFrame) -> DataFrame:
     rows = measured.select("*", day_of_reading(), F.hour("observed_at").alias("hour_no"))
-    day, hour = [STATION, "period_start"], [STATION, "hour_no"]
-    levels = (F.avg(if_possible(measure)).alias(f"{measure}_level") for measure in LEAST_SCATTER)
-    rows = lookup_join(rows, rows.groupBy(*day).agg(*levels), day, spread=FILE_ORDER)
-    swings = {m: if_possible(m) - F.col(f"{m}_level") for m in LEAST_SCATTER}
-    courses = rows.groupBy(*hour).agg(
-        *(F.avg(swing).alias(f"{measure}_usual") for measure, swing in swings.items()),
-        *(F.stddev_pop(swing).alias(f"{measure}_scatter") for measure, swing in swings.items()),
-    )
-    residuals = [
-        (swings[m] - F.col(f"{m}_usual")) / F.greatest(f"{m}_scatter", F.lit(least))
-        for m, least in LEAST_SCATTER.items()
-    ]
+    rows = lookup_join(rows, _day_levels(rows), [STATION, "period_start"], spread=FILE_ORDER)
+    swings = {name: if_possible(name) - F.col(f"{name}_level") for name in _LEVELLED}
+    swings["range"] = F.when(is_possible("temperature"), F.col("log_range"))
+    rows = lookup_join(rows, _courses(rows, swings), [STATION, "hour_no"], spread=FILE_ORDER)
+
+    residuals = {
+        f"{name}_residual": (swing - F.col(f"{name}_usual")) / F.col(f"{name}_scatter")
+        for name, swing in swings.items()
+    }
+    # A wide range comes from one spike and says nothing against the day's other readings.
+    width = residuals["range_residual"]
+    residuals["range_residual"] = F.when(width > 0, 0.0).otherwise(width)
     rain = if_possible("precipitation")
-    residuals.append(F.when(rain > 0, F.log1p(rain)))
-    regime = sum(residual.isNotNull().cast("int") * 2**at for at, residual in enumerate(residuals))
-    return lookup_join(rows, courses, hour, spread=FILE_ORDER).select(
-        *measured.columns,
-        regime.alias("regime"),
-        *(F.zeroifnull(residual).alias(name) for residual, name in zip(residuals, _RESIDUALS)),
+    residuals["precipitation_residual"] = F.when(rain > 0, F.log1p(rain))
+    regime = sum(F.isnotnull(name).cast("int") * 2**at for at, name in enumerate(_RESIDUALS))
+    described = rows.withColumns(residuals).withColumn("regime", regime)
+    return described.select(*measured.columns, "regime", *_RESIDUALS).fillna(0.0, list(_RESIDUALS))
+
+
+def _day_levels(rows: DataFrame) -> DataFrame:
+    """Each station day's means, without their extremes, and its range if it covers half the day."""
+
+    def level(name: str) -> Column:
+        value = if_possible(name)
+        inner = F.sum(value) - F.min(value) - F.max(value)
+        return F.when(F.count(value) > 2, inner / (F.count(value) - 2)).otherwise(F.avg(value))
+
+    temperature = if_possible("temperature")
+    hour = F.when(is_possible("temperature"), F.col("hour_no"))
+    log_range = F.log(F.max(temperature) - F.min(temperature) + 0.1)
+    return rows.groupBy(STATION, "period_start").agg(
+        *(level(name).alias(f"{name}_level") for name in _LEVELLED),
+        F.when(F.max(hour) - F.min(hour) >= 12, log_range).alias("log_range"),
+    )
+
+
+def _courses(rows: DataFrame, swings: dict[str, Column]) -> DataFrame:
+    """Each station's usual swings per hour of the day, and their scatter.
+
+    A fault inflates the scatter of its own hour, so the median over the station's hours is used.
+    """
+    hours = rows.groupBy(STATION, "hour_no").agg(
+        *(F.avg(swing).alias(f"{name}_usual") for name, swing in swings.items()),
+        *(F.stddev_samp(swing).alias(f"{name}_scatter") for name, swing in swings.items()),
+    )
+    station = Window.partitionBy(STATION)
+    return hours.withColumns(
+        {
+            f"{name}_scatter": F.greatest(F.median(f"{name}_scatter").over(station), F.lit(least))
+            for name, least in _LEAST_SCATTER.items()
+        }
     )
 
 
 def _with_score(residuals: DataFrame, training: DataFrame) -> DataFrame:
-    """Score ``residuals`` by the Gaussians of ``training``: one for each of at most 16 regimes."""
+    """Score ``residuals`` by the Gaussians of ``training``: one for each of at most 32 regimes."""
     invert = F.arrow_udf(_precisions, "array<double>")
-    models = training.groupBy("regime").agg(F.count("*").alias("n"), *moments(_RESIDUALS))
+    models = training.groupBy("regime").agg(F.count("*").alias("n"), *moments(list(_RESIDUALS)))
     models = models.select("regime", "means", invert("n", "covariances").alias("precision"))
     centred = [f"({name} - means[{at}])" for at, name in enumerate(_RESIDUALS)]
     products = (f"{a} * {b}" for a in centred for b in centred)

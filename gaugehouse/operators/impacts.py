@@ -1,4 +1,4 @@
-"""What the readings mean for people, drains and crops."""
+"""What the weather means for people, drains and crops."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from gaugehouse.functions.clock import HOUR, add_seconds, hour_start, slot_of
 from gaugehouse.functions.sphere import is_placed
 from gaugehouse.functions.statistics import total
 from gaugehouse.operators.daily import day_of_reading
-from gaugehouse.operators.history import TEMPERATURE, by_date
+from gaugehouse.operators.history import PRECIPITATION, TEMPERATURE, by_date
 from gaugehouse.operators.readings import STATION, final_readings, with_humidity_and_wind
 
 
@@ -125,3 +125,31 @@ def growing_seasons(
         F.min(F.when(may_end, F.col("cold"))).alias("season_end"),
         F.sum(F.greatest(temperature - base, F.lit(0.0))).alias("growing_degree_days"),
     )
+
+
+def droughts(
+    days: DataFrame, span: int = 30, min_values: int = 25, share: float = 0.25, min_days: int = 7
+) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive dates that each end an unusually dry ``span``.
+
+    A span needs ``min_values`` precipitation values, the last date's among them. It is dry if their
+    mean is below ``share`` of the location's mean over all its days.
+    """
+    recent, whole = by_date().rangeBetween(1 - span, 0), Window.partitionBy("location_id")
+    ratio = F.try_divide(F.avg(PRECIPITATION).over(recent), F.avg(PRECIPITATION).over(whole))
+    is_known = F.count("*").over(recent) >= min_values
+    return (
+        days.where(F.col(PRECIPITATION) >= 0)
+        .withColumn("ratio", F.when(is_known, ratio))
+        .where(F.round("ratio", 9) < share)
+        .withColumn("run", F.date_sub("period_start", F.row_number().over(by_date())))
+        .groupBy("location_id", "run")
+        .agg(
+            F.min("period_start").alias("first_day"),
+            F.max("period_start").alias("last_day"),
+            F.count("*").alias("n_days"),
+            F.min("ratio").alias("lowest_share"),
+        )
+        .where(F.col("n_days") >= min_days)
+        .drop("run")
+    )

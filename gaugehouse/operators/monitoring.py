@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.clock import HOUR, add_seconds, hour_start, slot_of
 from gaugehouse.functions.parsing import finite
 from gaugehouse.functions.statistics import WET_DAY_MM, total
-from gaugehouse.operators.history import DAY_KEY, PRECIPITATION, TEMPERATURE, by_date, is_plain_day
+from gaugehouse.functions.weather import if_possible
+from gaugehouse.operators.history import (
+    DAY_KEY,
+    PRECIPITATION,
+    TEMPERATURE,
+    by_date,
+    departures,
+    is_plain_day,
+)
+from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.ordering import Running, last_per_key, with_running
-from gaugehouse.operators.readings import STATION
-from gaugehouse.operators.regions import with_area_mean
+from gaugehouse.operators.proximity import nearest_neighbours
+from gaugehouse.operators.quality import reporting_gaps
+from gaugehouse.operators.readings import STATION, final_readings
+from gaugehouse.operators.regions import CELL, degree_cells, with_area_mean
 from gaugehouse.scratch import checkpoint
 
 
@@ -119,3 +130,68 @@ def dry_gauge_spells(days: DataFrame, locations: DataFrame, min_wet_days: int =
         .where(F.col("n_wet_days_around") >= min_wet_days)
         .drop("run")
     )
+
+
+def missed_precipitation(readings: DataFrame, first_rows: DataFrame) -> DataFrame:
+    """Per outage, what fell around the station in the whole clock hours that it missed.
+
+    An hour's amount is the mean over the stations of the one-degree cell that measured any, by the
+    coordinates in ``first_rows``. An outage's total is the difference of the cell's running total
+    at its two ends, so outages are never joined to the hours within them.
+    """
+    final = final_readings(readings, "precipitation")
+    hours = final.groupBy(STATION, hour_start(F.col("observed_at")).alias("hour")).agg(
+        F.array(F.min("observed_at"), F.max("observed_at")).alias("ends"),
+        F.sum(if_possible("precipitation")).alias("amount"),
+    )
+    cells = degree_cells(first_rows, STATION).select(STATION, F.struct(*CELL).alias("cell"))
+    hours = checkpoint(hours.join(cells, STATION))
+    figures = {"n_hours": F.isnotnull("amount").cast("long"), "total": F.zeroifnull("amount")}
+    totals = with_running(
+        hours.groupBy("cell", "hour").agg(F.avg("amount").alias("amount")),
+        "cell",
+        "hour",
+        earlier={name: Running(F.sum, value) for name, value in figures.items()},
+    )
+
+    def difference(name: str) -> Column:
+        before = F.zeroifnull(name)
+        return F.sum(F.when(F.col("end") == 1, before).otherwise(-before - figures[name]))
+
+    gaps = reporting_gaps(hours.select(STATION, F.explode("ends").alias("observed_at")))
+    edges = F.array(hour_start(F.col("gap_start")), hour_start(F.col("gap_end")))
+    ends = gaps.join(cells, STATION).select("*", F.posexplode(edges).alias("end", "hour"))
+    return (
+        lookup_join(ends, totals, ["cell", "hour"], spread=[STATION])
+        .groupBy(STATION, "gap_start", "gap_end")
+        .agg(
+            difference("n_hours").alias("n_hours_covered"),
+            F.greatest(difference("total"), F.lit(0.0)).alias("precipitation_around"),
+        )
+    )
+
+
+def redundancy(days: DataFrame, locations: DataFrame, k: int = 3) -> DataFrame:
+    """How well each location's ``k`` nearest could stand in for it, were it closed.
+
+    Their departures from their monthly means are averaged by inverse squared distance, 1 km at
+    least. ``rmse`` is that estimate's error, and ``rmse_without`` that of the monthly mean alone.
+    """
+    known = checkpoint(departures(days))
+    weight, theirs = F.greatest("distance_km", F.lit(1.0)) ** -2, F.col("theirs")
+    estimates = (
+        nearest_neighbours(locations, k)
+        .join(known.toDF("neighbour_id", "period_start", "theirs"), "neighbour_id")
+        .groupBy(*DAY_KEY)
+        .agg((F.sum(weight * theirs) / F.sum(weight)).alias("estimate"))
+    )
+    own = F.col("departure")
+    return (
+        known.join(estimates, list(DAY_KEY))
+        .groupBy("location_id")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.sqrt(F.avg((own - F.col("estimate")) ** 2)).alias("rmse"),
+            F.sqrt(F.avg(own**2)).alias("rmse_without"),
+        )
+    )

@@ -15,7 +15,7 @@ from gaugehouse.operators import (
     sketches,
 )
 from gaugehouse.operators.profile import as_cells
-from gaugehouse.operators.readings import FILE_ORDER, StationIndex
+from gaugehouse.operators.readings import FILE_ORDER, StationIndex, first_station_rows
 from gaugehouse.plans.snapshot import Snapshot
 
 _CORE_FIELDS = ("location_id", "time_text", "temperature_2m", "precipitation")
@@ -156,3 +156,9 @@ def precipitation_intensity_maxima(spark: SparkSession, table_dir: str) -> DataF
 def soil_moisture_deficit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each station's daily evapotranspiration and the water deficit that it builds up."""
     return impacts.soil_moisture_deficit(Snapshot(spark, table_dir).readings("latitude"))
+
+
+def outage_missed_precipitation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much precipitation each outage is likely to have left out of the daily totals."""
+    tables = Snapshot(spark, table_dir)
+    return monitoring.missed_precipitation(tables.readings(), first_station_rows(tables.stations()))

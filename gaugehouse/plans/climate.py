@@ -79,3 +79,8 @@ def growing_seasons(spark: SparkSession, table_dir: str) -> DataFrame:
     """The start, end and degree days of each location's growing seasons."""
     tables = Snapshot(spark, table_dir)
     return impacts.growing_seasons(tables.days(), tables["locations"])
+
+
+def drought_episodes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The periods in which thirty days brought under a quarter of the usual precipitation."""
+    return impacts.droughts(Snapshot(spark, table_dir).days())

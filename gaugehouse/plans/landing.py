@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.operators import export_views
+from gaugehouse.operators import export_views, overlaps
 from gaugehouse.plans.snapshot import Snapshot
 from gaugehouse.sources.landing import list_folder
 
@@ -44,3 +44,15 @@ def duplicate_exports(spark: SparkSession, table_dir: str) -> DataFrame:
 def export_layout_census(spark: SparkSession, table_dir: str) -> DataFrame:
     """The distinct observation headers, how much data uses each, and the roles it lacks."""
     return export_views.layout_census(Snapshot(spark, table_dir).exports())
+
+
+def redelivered_readings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much of each export an earlier one already held, which reveals partial copies."""
+    tables = Snapshot(spark, table_dir)
+    return overlaps.redeliveries(tables["export_files"], tables.exports())
+
+
+def load_preview(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What loading each export would add to, repeat in or change in the raw table."""
+    tables = Snapshot(spark, table_dir)
+    return overlaps.preview_load(tables.exports(), tables["locations"], tables["raw_climate"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.models.regional import regional_series
-from gaugehouse.operators import monitoring, neighbours, proximity, regions
+from gaugehouse.operators import clusters, monitoring, neighbours, proximity, regions
 from gaugehouse.plans.snapshot import Snapshot
 
 
@@ -16,7 +16,13 @@ def nearest_stations(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def station_site_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Locations grouped into physical sites."""
-    return regions.site_groups(Snapshot(spark, table_dir)["locations"])
+    return clusters.site_groups(Snapshot(spark, table_dir)["locations"])
+
+
+def site_merged_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One daily series per physical site, merged from the locations that make it up."""
+    tables = Snapshot(spark, table_dir)
+    return clusters.site_history(tables.days(), clusters.site_groups(tables["locations"]))
 
 
 def grid_cell_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -46,7 +52,7 @@ def regional_temperature_series(spark: SparkSession, table_dir: str) -> DataFram
 def regional_anomaly_events(spark: SparkSession, table_dir: str) -> DataFrame:
     """Warm and cold events that span nearby stations."""
     tables = Snapshot(spark, table_dir)
-    return regions.regional_events(tables.days(), tables["locations"])
+    return clusters.regional_events(tables.days(), tables["locations"])
 
 
 def neighbour_temperature_check(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -71,3 +77,9 @@ def dry_gauge_spells(spark: SparkSession, table_dir: str) -> DataFrame:
     """The spells in which a gauge caught nothing while it rained around it."""
     tables = Snapshot(spark, table_dir)
     return monitoring.dry_gauge_spells(tables.days(), tables["locations"])
+
+
+def station_redundancy(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How well its nearest stations could stand in for each location, were it closed."""
+    tables = Snapshot(spark, table_dir)
+    return monitoring.redundancy(tables.days(), tables["locations"])

@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing costs far more than opening a file, so small inputs are worth spreading too.
     "spark.sql.files.openCostInBytes": "256k",
-    # Recurring jobs run the same few hundred pieces of generated code in every batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No row is ever too late, so streaming state is never evicted and belongs on disk.

@@ -237,6 +237,7 @@ def _curated_rows(chance: random.Random) -> list[tuple]:
             temperature = round(season + weather[at] + chance.gauss(0, 0.5), 1)
             temperature += 2 * (location == 4 and at > 700)
             rain = chance.choice([0.0, 0.0, 0.0, 0.9, 1.0, round(chance.expovariate(0.2), 1)])
+            rain *= not (location % 2 and 820 < at < 900)
             day = date(2021, 1, 1) + timedelta(at)
             measures = (0.1, 0.0) if location == 5 else (temperature, rain)
             rows.append((location, day, "day", *measures, None))

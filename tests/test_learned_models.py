@@ -118,6 +118,8 @@ def test_planted_sensor_faults_score_high_and_showers_do_not(spark):
     planted = {100: ("temperature", 15), 900: ("wind_speed", 60), 2000: ("precipitation", -9)}
     for line, (measure, error) in planted.items():
         measures[measure][line] += error
+    frozen_day = range(480, 504)
+    measures["temperature"][frozen_day] = 11.0
     rows = [
         ("a.csv", n, "station", datetime(2024, 1, 1) + timedelta(hours=n), t, str(h), str(w), p)
         for n, (t, h, w, p) in enumerate(zip(*measures.values()))
@@ -132,5 +134,6 @@ def test_planted_sensor_faults_score_high_and_showers_do_not(spark):
 
     scored = faults.score_faults(readings)
     flagged = dict(tuples(scored.where("is_fault"), "line_no", "suspect_measure"))
-    assert flagged == {line: measure for line, (measure, _) in planted.items()}
+    expected = {line: measure for line, (measure, _) in planted.items()}
+    assert flagged == expected | dict.fromkeys(frozen_day, "temperature")
     assert scored.count() == len(rows) + 1
