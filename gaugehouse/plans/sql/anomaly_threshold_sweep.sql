@@ -2,8 +2,8 @@
 WITH scored AS (
     SELECT location_id,
            CASE WHEN stddev_samp(temperature) OVER history >= 1e-9 THEN round(
-               (temperature - avg(temperature) OVER history) / stddev_samp(temperature)
-                   OVER history, 9)
+               (temperature - avg(temperature) OVER history)
+                   / stddev_samp(temperature) OVER history, 9)
            END AS score
     FROM current_days WINDOW history AS (PARTITION BY location_id)
 )

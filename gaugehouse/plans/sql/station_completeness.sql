@@ -8,7 +8,7 @@ WITH steps AS (
     FROM (SELECT station, step, count(step) AS n FROM steps GROUP BY ALL) GROUP BY station
 ), slotted AS (
     SELECT *, coalesce(date_diff('second', min(observed_at) OVER (PARTITION BY station),
-               observed_at)
+                                 observed_at)
                        // step_seconds, 0) AS slot
     FROM readings JOIN usual USING (station)
 )

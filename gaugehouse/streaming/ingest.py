@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -66,10 +67,7 @@ class Ingest:
         """Take in what has landed since the last run, and refresh the staging table if need be."""
         self._warehouse.create()
         run_batches(stream_lines(self._landing, max_files_per_batch), self._folder, self.take)
-        for file in hidden_exports(self._landing):
-            alone = Batch(f"file {file.name}", 0)
-            if not self._days.holds(alone):
-                self.take(read_hidden_lines(self._landing, [file]), alone)
+        self._take_hidden()
         self._publish()
 
     def take(self, lines: DataFrame, batch: Batch) -> None:
@@ -91,6 +89,19 @@ class Ingest:
         """The daily statistics per station over all exports taken in so far."""
         return with_mean(self._days.read())
 
+    def _take_hidden(self) -> None:
+        """Spark's file stream cannot see these exports, so their batches are noted down here."""
+        notes, files = self._folder / "hidden", {f.name: f for f in hidden_exports(self._landing)}
+        texts = ((notes / f"{n}.json").read_text() for n in range(notes.count("*.json")))
+        batches = list(map(json.loads, texts))
+        if new := sorted(set(files).difference(*batches)):
+            notes.publish(f"{len(batches)}.json", json.dumps(new))
+            batches.append(new)
+        for number in range(notes.count("*.done"), len(batches)):
+            lines = read_hidden_lines(self._landing, [files[name] for name in batches[number]])
+            self.take(lines, Batch(notes.qualified, number))
+            notes.publish(f"{number}.done", "")
+
     def _days_with(self, totals: DataFrame) -> DataFrame:
         per_file = totals.groupBy(*_STATION_DAY, "source_file").agg(*combined_totals())
         added = checkpoint(per_file.drop("source_file").withColumn("n_files", F.lit(1)))

@@ -1,5 +1,8 @@
 """What the streaming jobs share: running until caught up, and tables that take batches once.
 
+Every job has ``run``, which takes in what its stream has delivered so far and then ends, and
+``read``, which gives its table as it stands. ``take`` handles a single batch.
+
 No job here has a watermark, because no observation is too late to count. A job that needs a table
 as it was before the batch writes that table last. A batch that is replayed after a crash then
 either finds its inputs as they were, or has nothing left to write.
@@ -89,9 +92,6 @@ class KeyedTable:
     def version(self) -> int:
         return self._log.manifest().version
 
-    def holds(self, batch: Batch) -> bool:
-        return self._log.manifest().holds(batch)
-
     def read(self, touched: Touched | None = None) -> DataFrame:
         """The current rows, or only those of the ``touched`` keys."""
         changes = self._log.read() if touched is None else touched.of(self._log)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -61,23 +61,23 @@ class Known:
 
 @dataclass(frozen=True)
 class TableCheck:
-    """A table's stored and pending rows, its rules, and the columns that tell its rows apart."""
+    """A table's stored and pending rows, its rules, and the columns that tell its rows apart.
+
+    ``convert`` turns each pending row into one row in the table's columns.
+    """
 
     table_name: str
     stored: DataFrame
     pending: DataFrame
     rules: Sequence[Filled | Unique | Known]
     spread: Sequence[str]
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.stored.withColumn("is_pending", F.lit(False)).unionByName(
-            self.pending.withColumn("is_pending", F.lit(True)), allowMissingColumns=True
-        )
+    convert: Callable[[DataFrame], DataFrame] = lambda pending: pending
 
     def violations(self) -> DataFrame:
         """One row per row and broken rule, with the row itself as JSON."""
-        flagged = rows = self.rows
+        stored = self.stored.withColumn("is_pending", F.lit(False))
+        pending = self.convert(self.pending).withColumn("is_pending", F.lit(True))
+        flagged = rows = stored.unionByName(pending, allowMissingColumns=True)
         for rule in self.rules:
             flagged = rule.flag(flagged, self.spread)
         broken = F.array(*(F.when(F.col(rule.name), rule.name) for rule in self.rules))
@@ -90,7 +90,8 @@ class TableCheck:
 
     def coverage(self) -> DataFrame:
         """One row per rule, with the number of rows that it is checked on."""
-        return self.rows.agg(F.count("*").alias("n_rows")).select(
+        rows = self.stored.select().union(self.pending.select())
+        return rows.agg(F.count("*").alias("n_rows")).select(
             F.lit(self.table_name).alias("table_name"),
             F.explode(F.lit([rule.name for rule in self.rules])).alias("rule_name"),
             "n_rows",
@@ -109,12 +110,22 @@ def warehouse_checks(
     known_ids = locations.select("location_id", F.lit(True).alias("is_known")).distinct()
     location_known = Known("location_known", Lookup(known_ids, ["location_id"]))
     coordinates = ["latitude", "longitude"]
-    observations = enrich(observation_rows, location_rows, locations)
+
+    def as_locations(pending: DataFrame) -> DataFrame:
+        return type_locations(pending).select(*FILE_ORDER, *locations.columns[1:])
+
+    def as_raw(pending: DataFrame) -> DataFrame:
+        located = enrich(pending, location_rows, locations)
+        return located.select(*FILE_ORDER, "location_id", "observed_at")
+
+    def as_metrics(pending: DataFrame) -> DataFrame:
+        return locate_staged(pending, locations).select(*METRIC_KEY[:-1], *MEASURES, *coordinates)
+
     return [
         TableCheck(
             "locations",
             locations,
-            type_locations(location_rows).select(*FILE_ORDER, *locations.columns[1:]),
+            location_rows,
             [
                 Unique("id_unique", ["location_id"]),
                 Filled("coordinates_filled", coordinates),
@@ -122,24 +133,27 @@ def warehouse_checks(
                 Unique("hash_unique", [STATION]),
             ],
             spread=["location_id", *FILE_ORDER],
+            convert=as_locations,
         ),
         TableCheck(
             "raw_climate",
             raw_climate,
-            observations.select(*FILE_ORDER, "location_id", "observed_at"),
+            observation_rows,
             [Unique("id_unique", ["id"]), Filled("time_filled", ["observed_at"]), location_known],
             spread=["id", *FILE_ORDER],
+            convert=as_raw,
         ),
         TableCheck(
             "climate_metrics",
             climate_metrics,
-            locate_staged(staging, locations).select(*METRIC_KEY[:-1], *MEASURES, *coordinates),
+            staging,
             [
                 Unique("id_unique", ["metric_id"]),
                 Unique("key_unique", METRIC_KEY, nulls_equal=["aggregation_window"]),
                 location_known,
             ],
             spread=["metric_id", "period_start", *MEASURES],
+            convert=as_metrics,
         ),
     ]
 

@@ -60,10 +60,10 @@ class ParquetTable:
     def manifest(self) -> Manifest:
         """The current version; version 0 is that of a table that does not exist yet."""
         with storage_errors(f"read {self}"):
-            newest = max((file.name for file in self._manifests.files("*.json")), default=None)
-            if newest is None:
+            version = self._manifests.count("*.json")
+            if version == 0:
                 return Manifest()
-            return Manifest(**json.loads((self._manifests / newest).read_text()))
+            return Manifest(**json.loads((self._manifests / f"{version}.json").read_text()))
 
     def create(self) -> None:
         if self.manifest().version == 0:
@@ -76,7 +76,7 @@ class ParquetTable:
     def commit(self, manifest: Manifest) -> None:
         """Make a version visible. Fails if another writer has taken its number."""
         with storage_errors(f"write {self}"):
-            self._manifests.publish(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+            self._manifests.publish(f"{manifest.version}.json", json.dumps(asdict(manifest)))
 
     def read(self) -> DataFrame:
         with storage_errors(f"read {self}"):

@@ -143,3 +143,20 @@ def test_a_replayed_batch_adds_nothing(folder, warehouse):
         ingest.take(read_lines(landing), Batch("stream", 0))
     assert warehouse.raw_climate.read().count() == 3
     assert tuples(ingest.read(), "n_readings", "n_files") == [(1, 1), (2, 1)]
+
+
+def test_a_stopped_load_shows_nothing_and_its_restart_keeps_the_ids(folder, warehouse, monkeypatch):
+    def stop(manifest):
+        raise KeyboardInterrupt
+
+    landing = land(folder, {"a.csv": TWO_STATIONS})
+    warehouse.create()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(warehouse.raw_climate, "commit", stop)
+        run_etl(landing, warehouse, replace_files=True)
+    locations = tuples(warehouse.locations.read())
+    assert len(locations) == 2 and warehouse.raw_climate.read().isEmpty()
+
+    run_etl(landing, warehouse, replace_files=True)
+    assert tuples(warehouse.locations.read()) == locations
+    assert warehouse.raw_climate.read().count() == 3
