@@ -46,6 +46,7 @@ OPTIONS = {
     "--fallback": {"help": "folder for batches that the warehouse refuses"},
     "--skip-raw": {"action": "store_true", "help": "do not load the raw observations"},
     "--replace-files": {"action": "store_true", "help": "replace a file's earlier raw rows"},
+    "--whole-history": {"action": "store_true", "help": "drop superseded rows of all dates"},
     "--time-format": {"action": "append", "default": [], "help": "pattern for non-ISO times"},
     "--max-files": {"type": int, "help": "most files in one batch"},
     "--z-threshold": {"type": float, "default": Z_THRESHOLD, "help": "score that flags a day"},
@@ -120,7 +121,8 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def curate(spark: SparkSession, args: Namespace) -> None:
     """Merge the staging metrics into the curated history."""
-    merge_staging(Warehouse.open(spark, args.warehouse), StoragePath(spark, args.output))
+    warehouse, output = Warehouse.open(spark, args.warehouse), StoragePath(spark, args.output)
+    merge_staging(warehouse, output, whole_history=args.whole_history)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -172,7 +174,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     anomalies: "--landing --output --z-threshold --by-local-id",
     profile: "--landing --output --fraction --seed",
     audit: "--landing --save --rows",
-    curate: "--warehouse --output",
+    curate: "--warehouse --output --whole-history",
     compact: "--warehouse",
     rebuild: "--warehouse --into",
     publish: "--warehouse --database --table --fallback",

@@ -40,7 +40,7 @@ def curated_metrics_merge(spark: SparkSession, table_dir: str) -> DataFrame:
     """Merge the staging metrics into the curated history, and tell what became of each row."""
     tables = Snapshot(spark, table_dir)
     warehouse = tables.warehouse("locations", STAGING_TABLE, "climate_metrics")
-    merge = curated.merge_staging(warehouse, tables.workspace)
+    merge = curated.merge_staging(warehouse, tables.workspace, whole_history=True)
     merged = warehouse.climate_metrics.read().join(merge.actions, "metric_id", "left")
     return merged.fillna({"action": "untouched"}).select(
         "metric_id",

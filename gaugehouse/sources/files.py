@@ -12,6 +12,9 @@ import pyarrow.fs
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A file stream would otherwise ignore a file that arrives with a modification time a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def escape_glob(path: str) -> str:
     """Quote the characters that Spark's readers would take for a pattern."""

@@ -11,7 +11,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.sources.files import ListedFile, StoragePath, arrow_file_system
+from gaugehouse.sources.files import ANY_FILE_AGE, ListedFile, StoragePath, arrow_file_system
 
 EXPORT_SUFFIX = ".csv"
 EXPORT_PATTERN = f"*{EXPORT_SUFFIX}"
@@ -74,7 +74,7 @@ def read_lines(folder: StoragePath) -> DataFrame:
 
 def stream_lines(folder: StoragePath, max_files_per_batch: int | None = None) -> DataFrame:
     """The lines of `read_lines` as a stream whose batches hold whole files."""
-    reader = folder.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+    reader = folder.spark.readStream.options(**_TEXT_OPTIONS, **ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _export_lines(reader.text(folder.pattern), folder)

@@ -11,6 +11,7 @@ from gaugehouse.streaming import observations
 from gaugehouse.streaming.alerts import AnomalyAlerts
 from gaugehouse.streaming.locations import LocationFeed
 from gaugehouse.streaming.rain import RainEvents
+from gaugehouse.streaming.store import inbox_stream
 from gaugehouse.warehouse.catalog import Warehouse
 
 _OBSERVATION_JOBS = {
@@ -46,5 +47,5 @@ def follow_inbox(
         job, schema = RainEvents(state), schemas.RAW_CLIMATE
     else:
         raise ValueError(f"The job {name} is unknown, or lacks its station rows or warehouse")
-    job.run(inbox.spark.readStream.schema(schema).parquet(inbox.pattern))
+    job.run(inbox_stream(inbox, schema))
     return job.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import epoch_seconds
 from gaugehouse.sources.files import StoragePath
+from gaugehouse.streaming.store import inbox_stream
 
 DELIVERIES = 3
 
@@ -33,4 +34,4 @@ def replay(
     """Add each delivery to ``inbox`` and ``run`` the job on its stream, as a schedule would."""
     for delivery in deliveries(rows, arrival, n):
         delivery.write.mode("append").parquet(str(inbox))
-        run(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox.pattern))
+        run(inbox_stream(inbox, rows.schema))

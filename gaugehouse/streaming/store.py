@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from gaugehouse.operators.joins import Lookup
 from gaugehouse.operators.ordering import last_per_key
 from gaugehouse.scratch import checkpoint
-from gaugehouse.sources.files import StoragePath
+from gaugehouse.sources.files import ANY_FILE_AGE, StoragePath
 from gaugehouse.warehouse.parquet import ParquetTable
 from gaugehouse.warehouse.table import Batch
 
@@ -28,6 +28,11 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 COMPACT_EVERY = 32
 
 
+def inbox_stream(inbox: StoragePath, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder."""
+    return inbox.spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(inbox.pattern)
+
+
 def run_batches(stream: DataFrame, folder: StoragePath, handle: BatchHandler) -> None:
     """Hand all rows that have arrived to ``handle``, then stop. Progress is kept in ``folder``."""
     _run(stream, folder, handle, "append")

@@ -26,6 +26,9 @@ METRIC_KEY = ("location_id", "period_start", "period_level", "aggregation_window
 MEASURES = ("avg_temperature", "total_precipitation")
 REJECTS_OUTPUT = "rejected_metrics.parquet"
 
+# In this order a later merge can skip the data of other dates.
+_STORAGE_ORDER = ("period_start", "location_id")
+
 log = logging.getLogger(__name__)
 
 
@@ -50,18 +53,29 @@ def locate_staged(staging: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def merge_staging(
-    warehouse: Warehouse, output: StoragePath, loaded_at: datetime | None = None
+    warehouse: Warehouse,
+    output: StoragePath,
+    *,
+    whole_history: bool = False,
+    loaded_at: datetime | None = None,
 ) -> Merge:
     """Merge the staging table into the curated one, leaving one row per key.
 
     A staged row overwrites both measures of its key, or is inserted. Staged rows that belong to no
     stored location are written, with a reason, to ``rejected_metrics.parquet`` in ``output``.
+    Only the staged span of dates is rewritten, unless the ``whole_history`` is to be cleared of
+    rows that later ones with the same key have superseded.
     """
-    table = warehouse.climate_metrics
-    staged = locate_staged(warehouse.staging.read(), warehouse.locations.read())
+    table, staging = warehouse.climate_metrics, warehouse.staging.read()
+    table.create()
+    staged = locate_staged(staging, warehouse.locations.read())
     _rejects(staged).write.mode("overwrite").parquet(str(output / REJECTS_OUTPUT))
 
-    merged = _merge(table.read(), staged.dropna(subset="location_id")).withColumns(
+    stored = table.read()
+    if not whole_history:
+        span = staging.agg(F.min("period_start"), F.max("period_start")).first()
+        stored = stored.where(F.col("period_start").between(*span))
+    merged = _merge(stored, staged.dropna(subset="location_id")).withColumns(
         {
             "metric_id": F.coalesce("metric_id", fresh_ids(table, "metric_id")),
             "created_at": F.coalesce("created_at", load_time(loaded_at)),
@@ -74,7 +88,10 @@ def merge_staging(
         n_superseded=F.coalesce(F.sum(F.col("n_stored") - 1), F.lit(0)),
     )
     if any(counts.values()):
-        table.replace(merged.sortWithinPartitions(*METRIC_KEY))
+        if whole_history:
+            table.replace(merged.sortWithinPartitions(*_STORAGE_ORDER))
+        else:
+            table.replace_matching(merged.orderBy(*_STORAGE_ORDER), "period_start")
     log.info("Inserted %(n_inserted)d metrics and updated %(n_updated)d.", counts)
     return Merge(merged.dropna(subset="action").select("metric_id", "action"), **counts)
 

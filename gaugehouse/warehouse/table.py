@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple, Protocol
@@ -71,5 +72,6 @@ def storage_errors(action: str) -> Iterator[None]:
         yield
     except (Py4JJavaError, PySparkException, OSError) as error:
         cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        reason = cause.partition("\n")[0]
+        # A JDBC error may quote the whole URL.
+        reason = re.sub(r"(?i)(password=)[^&;\s]*", r"\1***", cause.partition("\n")[0])
         raise WarehouseError(f"Could not {action}: {reason}") from error

@@ -13,9 +13,10 @@ from gaugehouse.operators.readings import StationIndex, first_station_rows
 from gaugehouse.plans.snapshot import Snapshot
 from gaugehouse.warehouse import curated, integrity
 from gaugehouse.warehouse.catalog import STAGING_TABLE, Warehouse
+from gaugehouse.warehouse.jdbc import Database
 from gaugehouse.warehouse.locations import upsert_locations
 from gaugehouse.warehouse.raw import STORAGE_ORDER, compact_raw
-from tests.support import frame, locations_frame, tuples
+from tests.support import assert_same_rows, frame, locations_frame, tuples
 
 
 @pytest.fixture
@@ -34,12 +35,14 @@ def test_upserting_again_or_upserting_nothing_leaves_the_table_alone(tables):
     assert nothing.n_stations == nothing.ids.count() == 0
 
 
-def test_staged_rows_are_merged_or_rejected_with_a_reason(spark, folder):
-    days, written, now = [date(2024, 1, n) for n in (1, 2)], datetime(2024, 1, 3), datetime.max
+@pytest.mark.parametrize("kind", ["parquet", "database"])
+def test_staged_rows_are_merged_or_rejected_with_a_reason(spark, folder, kind):
+    days = [date(2024, 1, 1), date(2024, 1, 2)]
+    written, now = datetime(2024, 1, 3), datetime(2024, 1, 4)
     stored = [(id_, 5, days[0], "day", 1.0, 1.0, None, written) for id_ in (7, 9)]
     places = [(days[0], 10.0), (days[1], 10.0), (days[1], 11.0), (days[1], None)]
     staged = [(day, 0, north, 20.0, None, None, None, 2.0, None, "day") for day, north in places]
-    warehouse = Warehouse.at(folder / "warehouse")
+    warehouse = Warehouse.at(folder if kind == "parquet" else Database.embedded(spark))
     warehouse.locations.append(locations_frame(spark, {5: (10.0, 20.0)}))
     warehouse.climate_metrics.append(frame(spark, stored, schemas.CLIMATE_METRICS))
     warehouse.staging.append(frame(spark, staged, schemas.STAGING))
@@ -63,6 +66,19 @@ def test_merging_again_leaves_the_history_alone_and_its_ids_unique(tables, folde
     assert warehouse.climate_metrics.manifest() == version and len(ids) == len(set(ids))
 
 
+def test_a_merge_changes_only_the_staged_dates_unless_told_otherwise(spark, odd_dir, folder):
+    def history_after(**options):
+        tables = Snapshot(spark, odd_dir)
+        warehouse = tables.warehouse("locations", STAGING_TABLE, "climate_metrics")
+        curated.merge_staging(warehouse, folder, **options)
+        return warehouse.climate_metrics.read().drop("metric_id", "created_at")
+
+    is_staged, merged = "period_start >= '2023-12-29'", history_after()
+    before = Snapshot(spark, odd_dir)["climate_metrics"].select(merged.columns)
+    assert_same_rows(merged.where(is_staged), history_after(whole_history=True).where(is_staged))
+    assert_same_rows(merged.where(f"NOT {is_staged}"), before.where(f"NOT {is_staged}"))
+
+
 def test_compaction_sorts_the_raw_table_and_then_has_nothing_to_remove(tables):
     table = tables.warehouse("raw_climate").raw_climate
     first = compact_raw(table)

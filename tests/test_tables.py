@@ -115,3 +115,10 @@ def test_values_return_from_the_database_unchanged_in_any_zone(strained_spark):
 def test_a_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="plain table name"):
         JdbcTable(Database.embedded(spark), "a; DROP TABLE b", StructType.fromDDL(COLUMNS))
+
+
+def test_errors_do_not_reveal_a_password(spark):
+    # The address and its password are made up for the test.
+    database = Database(spark, "jdbc:nothing:here?password=sesame&user=u")
+    with pytest.raises(WarehouseError, match=r"password=\*\*\*&user=u"):
+        JdbcTable(database, "things", StructType.fromDDL(COLUMNS)).read()
