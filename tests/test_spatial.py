@@ -10,9 +10,9 @@ import pytest
 
 from gaugehouse.models.regional import regional_series
 from gaugehouse.operators import neighbours
+from gaugehouse.operators.clusters import site_groups
 from gaugehouse.operators.components import connected_components
 from gaugehouse.operators.proximity import CROWDED, nearest_neighbours
-from gaugehouse.operators.regions import site_groups
 from gaugehouse.plans.definitions import definition
 from gaugehouse.plans.snapshot import Snapshot
 from tests.support import (
