@@ -22,7 +22,7 @@ from gaugehouse.operators.history import DAY_KEY, TEMPERATURE
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.neighbours import best_splits
 from gaugehouse.operators.proximity import placed_points
-from gaugehouse.operators.series import list_slices, pack_series
+from gaugehouse.operators.series import join_series, list_slices, pack_series
 from gaugehouse.scratch import checkpoint, checkpoint_and_measure
 
 # A step leaves a weaker echo in its neighbours' differences. Large steps are therefore removed
@@ -48,7 +48,7 @@ def find_steps(
     A station's area is its grid cell together with all stations within ``radius_km`` of that cell.
     """
     mean = F.aggregate("values", F.lit(0.0), lambda a, b: a + b) / F.size("values")
-    located = pack_series(days, TEMPERATURE).join(_areas(locations, radius_km), "location_id")
+    located = join_series(_areas(locations, radius_km), pack_series(days, TEMPERATURE))
     first_guess = {"offsets": F.array_repeat(mean, F.size("values")), "is_working": F.lit(True)}
     series = checkpoint(located.withColumns(first_guess))
     for caution in _CAUTION:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugehouse.operators.history import TEMPERATURE
 from gaugehouse.operators.joins import Lookup, lookup_join
 from gaugehouse.operators.regions import CELL, region_cells
-from gaugehouse.operators.series import as_matrix, pack_series
+from gaugehouse.operators.series import as_matrix, join_series, pack_series
 from gaugehouse.scratch import checkpoint
 
 
@@ -53,7 +53,7 @@ def _within_tasks(days: DataFrame, cells: DataFrame, passes: int) -> DataFrame:
             }
         )
 
-    regions = pack_series(days, TEMPERATURE).join(cells, "location_id").groupBy(*CELL)
+    regions = join_series(cells, pack_series(days, TEMPERATURE)).groupBy(*CELL)
     return regions.applyInArrow(
         solve,
         "cell_latitude int, cell_longitude int, period_start date, n_locations long, "
@@ -63,7 +63,7 @@ def _within_tasks(days: DataFrame, cells: DataFrame, passes: int) -> DataFrame:
 
 def _across_tasks(days: DataFrame, cells: DataFrame, passes: int) -> DataFrame:
     keys, temperature = [*CELL, "period_start"], F.col(TEMPERATURE)
-    placed = days.dropna(subset=TEMPERATURE).join(cells, "location_id")
+    placed = days.dropna(subset=TEMPERATURE).join(cells.hint("merge"), "location_id")
     rows = checkpoint(placed.select(*keys, "location_id", temperature))
 
     def levels(with_offsets: DataFrame) -> DataFrame:

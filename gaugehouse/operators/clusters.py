@@ -45,7 +45,7 @@ def site_history(days: DataFrame, sites: DataFrame) -> DataFrame:
         return F.when(F.isnotnull(measure), F.col("location_id"))
 
     return (
-        days.join(sites, "location_id")
+        lookup_join(days, sites, ["location_id"], spread=["period_start"])
         .groupBy("site_id", "period_start")
         .agg(
             F.count("*").alias("n_locations"),

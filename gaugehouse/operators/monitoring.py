@@ -177,7 +177,7 @@ def redundancy(days: DataFrame, locations: DataFrame, k: int = 3) -> DataFrame:
     Their departures from their monthly means are averaged by inverse squared distance, 1 km at
     least. ``rmse`` is that estimate's error, and ``rmse_without`` that of the monthly mean alone.
     """
-    known = checkpoint(departures(days))
+    known = checkpoint(departures(days)).hint("merge")
     weight, theirs = F.greatest("distance_km", F.lit(1.0)) ** -2, F.col("theirs")
     estimates = (
         nearest_neighbours(locations, k)

@@ -27,6 +27,11 @@ def pack_series(days: DataFrame, value: str) -> DataFrame:
     return packed.select("location_id", "series.days", "series.values")
 
 
+def join_series(locations: DataFrame, series: DataFrame) -> DataFrame:
+    """Rows with their location's series, which Spark would underestimate and might broadcast."""
+    return locations.join(series.hint("merge"), "location_id")
+
+
 def list_slices(lists: pa.ListArray) -> Iterator[np.ndarray]:
     """Each row of an Arrow list column as a NumPy view, with NaN for null elements."""
     values = lists.values.to_numpy(zero_copy_only=False)

@@ -20,7 +20,7 @@ from gaugehouse.functions import sphere
 from gaugehouse.functions.parsing import evaluated_once
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.proximity import MARGIN_KM, placed_points
-from gaugehouse.operators.series import as_matrix
+from gaugehouse.operators.series import as_matrix, join_series
 from gaugehouse.session import shuffle_partitions
 
 TILE_LOCATIONS = 256
@@ -59,7 +59,7 @@ def compare_pairs(
 
     seats = _seats(locations, radius_km, tile_size)
     seats = seats.withColumn("part", _dealt(~F.col("is_host"), F.col("n_parts")))
-    tiles = seats.join(series.hint("merge"), "location_id")
+    tiles = join_series(seats, series)
     schema = f"neighbour_id long, distance_km double, {columns}"
     return _per_host(tiles, radius_km, np.greater, rows, schema, least_neighbours=1)
 
@@ -80,8 +80,7 @@ def compare_with_all(
     n_parts, dated = F.col("n_parts"), F.arrays_zip("days", "values")
     share = F.filter(dated, lambda entry: F.pmod(entry["days"], n_parts) == F.col("part"))
     tiles = (
-        _seats(locations, radius_km, tile_size)
-        .join(series.hint("merge"), "location_id")
+        join_series(_seats(locations, radius_km, tile_size), series)
         .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
         .withColumn("share", evaluated_once(F.when(n_parts > 1, share).otherwise(dated)))
         .where(F.size("share") > 0)
