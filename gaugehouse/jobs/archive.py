@@ -6,15 +6,17 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from gaugehouse import schemas
 from gaugehouse.operators.observations import accepted_readings, check_rows, faulty_rows
 from gaugehouse.operators.raw_payloads import metrics_from_raw
 from gaugehouse.operators.readings import StationIndex
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.warehouse.catalog import Warehouse, open_table
+from gaugehouse.warehouse.side_tables import set_aside
 from gaugehouse.warehouse.table import Table
 
 QUARANTINE_OUTPUT = "quarantine.parquet"
-CLEAN_OUTPUT = "clean_readings.parquet"
+CLEAN_TABLE = "clean_readings"
 REBUILT_METRICS_TABLE = "daily_metrics"
 
 log = logging.getLogger(__name__)
@@ -25,11 +27,11 @@ def run_quarantine(
 ) -> DataFrame:
     """Write the faulty rows and the typed readings below ``output``, and return the former."""
     checked = check_rows(observation_rows, stations)
-    faulty, quarantine = faulty_rows(checked), output / QUARANTINE_OUTPUT
-    faulty.write.mode("overwrite").parquet(str(quarantine))
-    accepted_readings(checked).write.mode("overwrite").parquet(str(output / CLEAN_OUTPUT))
-    log.info("Wrote the quarantined rows and the clean readings to %s.", output)
-    return output.spark.read.schema(faulty.schema).parquet(quarantine.pattern)
+    quarantined = set_aside(faulty_rows(checked), output / QUARANTINE_OUTPUT)
+    clean = open_table(output, CLEAN_TABLE, schemas.CLEAN_READINGS)
+    n_clean = clean.replace(accepted_readings(checked))
+    log.info("Quarantined %d rows and wrote %d to %s.", quarantined.count(), n_clean, clean)
+    return quarantined
 
 
 def rebuild_metrics(warehouse: Warehouse, table_name: str = REBUILT_METRICS_TABLE) -> Table:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.parsing import evaluated_once
 from gaugehouse.functions.weather import POSSIBLE_RANGES, if_possible, is_possible
 from gaugehouse.models.least_squares import moments
 from gaugehouse.operators.daily import day_of_reading
@@ -121,15 +122,20 @@ def _with_score(residuals: DataFrame, training: DataFrame) -> DataFrame:
     invert = F.arrow_udf(_precisions, "array<double>")
     models = training.groupBy("regime").agg(F.count("*").alias("n"), *moments(list(_RESIDUALS)))
     models = models.select("regime", "means", invert("n", "covariances").alias("precision"))
-    centred = [f"({name} - means[{at}])" for at, name in enumerate(_RESIDUALS)]
+    centred = {f"x{at}": F.col(name) - F.col("means")[at] for at, name in enumerate(_RESIDUALS)}
     products = (f"{a} * {b}" for a in centred for b in centred)
     distance = F.expr(" + ".join(f"precision[{at}] * {term}" for at, term in enumerate(products)))
     # Wilson and Hilferty's cube root turns a chi-squared value into a nearly normal one.
     freedom = F.nullif(F.bit_count("regime"), F.lit(0))
     variance = 2 / (9 * freedom)
-    score = F.greatest((F.cbrt(distance / freedom) - 1 + variance) / F.sqrt(variance), F.lit(0.0))
-    modelled = residuals.join(F.broadcast(checkpoint(models)), "regime", "left")
-    return modelled.select(*residuals.columns, score.alias("fault_score"))
+    score = (F.cbrt(F.col("distance") / freedom) - 1 + variance) / F.sqrt(variance)
+    return (
+        residuals.join(F.broadcast(checkpoint(models)), "regime", "left")
+        .withColumns(centred)
+        .withColumn("distance", distance)
+        .withColumn("fault_score", evaluated_once(F.greatest(score, F.lit(0.0))))
+        .select(*residuals.columns, "fault_score")
+    )
 
 
 def _precisions(counts: pa.Array, covariances: pa.Array) -> pa.Array:

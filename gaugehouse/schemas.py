@@ -96,6 +96,16 @@ OBSERVATION_ROWS = (
     .add("received_at", TimestampNTZType())
 )
 
+CLEAN_READINGS = (
+    StructType()
+    .add("source_file", StringType())
+    .add("line_no", LongType())
+    .add("raw_location_hash", StringType(), nullable=False)
+    .add("observed_at", TimestampNTZType(), nullable=False)
+    .add("temperature", DoubleType())
+    .add("precipitation", DoubleType())
+)
+
 TABLES = {
     "locations": LOCATIONS,
     "raw_climate": RAW_CLIMATE,

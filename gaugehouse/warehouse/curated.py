@@ -21,6 +21,7 @@ from gaugehouse.scratch import checkpoint_and_measure
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.warehouse.catalog import Warehouse
 from gaugehouse.warehouse.raw import fresh_ids
+from gaugehouse.warehouse.side_tables import set_aside
 
 METRIC_KEY = ("location_id", "period_start", "period_level", "aggregation_window")
 MEASURES = ("avg_temperature", "total_precipitation")
@@ -69,7 +70,7 @@ def merge_staging(
     table, staging = warehouse.climate_metrics, warehouse.staging.read()
     table.create()
     staged = locate_staged(staging, warehouse.locations.read())
-    _rejects(staged).write.mode("overwrite").parquet(str(output / REJECTS_OUTPUT))
+    set_aside(_rejects(staged), output / REJECTS_OUTPUT)
 
     stored = table.read()
     if not whole_history:

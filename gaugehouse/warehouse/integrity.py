@@ -15,6 +15,7 @@ from gaugehouse.operators.observations import enrich
 from gaugehouse.operators.readings import FILE_ORDER, STATION, type_locations
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.warehouse.curated import MEASURES, METRIC_KEY, locate_staged
+from gaugehouse.warehouse.side_tables import set_aside
 
 VIOLATIONS_OUTPUT = "integrity_violations.parquet"
 
@@ -160,10 +161,8 @@ def warehouse_checks(
 
 def check_integrity(checks: Sequence[TableCheck], output: StoragePath) -> DataFrame:
     """Write every violating row below ``output``, and return the counts per table and rule."""
-    target = output / VIOLATIONS_OUTPUT
     violations = reduce(DataFrame.unionByName, (check.violations() for check in checks))
-    violations.write.mode("overwrite").parquet(str(target))
-    written = output.spark.read.schema(violations.schema).parquet(target.pattern)
+    written = set_aside(violations, output / VIOLATIONS_OUTPUT)
     coverage = reduce(DataFrame.unionByName, (check.coverage() for check in checks))
     return (
         coverage.unionByName(written, allowMissingColumns=True)

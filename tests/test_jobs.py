@@ -108,3 +108,7 @@ def test_metrics_that_the_database_refuses_go_to_the_fallback(spark, folder):
     metrics = frame(spark, [(date(2024, 1, 1),)] * 2, schemas.STAGING)
     delivery = run_publish(metrics, Database(spark, "jdbc:nothing:here"), "daily", folder)
     assert delivery.error and delivery.n_rows == spark.read.parquet(delivery.target).count() == 2
+
+    run_publish(metrics.limit(1), Database(spark, "jdbc:nothing:here"), "daily", folder)
+    runs = spark.read.parquet(delivery.target).groupBy("run").count()
+    assert tuples(runs, "count") == [(1,), (2,)]

@@ -8,11 +8,11 @@ from datetime import date, datetime
 import pytest
 
 from gaugehouse import schemas
-from gaugehouse.jobs.archive import CLEAN_OUTPUT, run_quarantine
+from gaugehouse.jobs.archive import CLEAN_TABLE, run_quarantine
 from gaugehouse.operators.readings import StationIndex, first_station_rows
 from gaugehouse.plans.snapshot import Snapshot
 from gaugehouse.warehouse import curated, integrity
-from gaugehouse.warehouse.catalog import STAGING_TABLE, Warehouse
+from gaugehouse.warehouse.catalog import STAGING_TABLE, Warehouse, open_table
 from gaugehouse.warehouse.jdbc import Database
 from gaugehouse.warehouse.locations import upsert_locations
 from gaugehouse.warehouse.raw import STORAGE_ORDER, compact_raw
@@ -101,10 +101,10 @@ def test_violating_rows_are_written_with_their_rule(spark, folder):
     assert (rule, json.loads(row)) == ("unique", {"id": 1, "name": "a"})
 
 
-def test_every_row_is_either_rejected_or_a_clean_reading(spark, tables, folder):
+def test_every_row_is_either_rejected_or_a_clean_reading(tables, folder):
     rows = tables["observation_rows"]
     quarantined = run_quarantine(rows, StationIndex(tables.stations()), folder)
-    clean = spark.read.parquet(str(folder / CLEAN_OUTPUT))
+    clean = open_table(folder, CLEAN_TABLE, schemas.CLEAN_READINGS).read()
     both = tuples(quarantined.where("is_rejected"), "line_no") + tuples(clean, "line_no")
     assert sorted(both) == tuples(rows, "line_no")
     assert quarantined.select(rows.columns).exceptAll(rows).isEmpty()
