@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.joins import lookup_join
-from gaugehouse.scratch import checkpoint
+from gaugehouse.scratch import checkpoint, checkpoint_and_measure
 
-# How many Arrow batches of edges a task collapses at once.
+# How many Arrow batches of edges a task collapses at once, and how many edges they usually hold.
 _BATCHES_AT_ONCE = 100
+_EDGES_AT_ONCE = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,12 +30,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
+    # Links that were found together tend to belong together, so the first pass needs no shuffle.
+    edges, measured = checkpoint_and_measure(edges, n_edges=F.count("*"))
+    edges = edges.coalesce(measured["n_edges"] // _EDGES_AT_ONCE + 1)
     while True:
-        grouped = edges.hint("rebalance", "high")
-        edges = checkpoint(grouped.mapInArrow(_collapse, "high long, low long"))
+        edges = checkpoint(edges.mapInArrow(_collapse, "high long, low long"))
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
-        edges = _small_star(checkpoint(_large_star(edges)))
+        edges = _small_star(checkpoint(_large_star(edges))).hint("rebalance", "high")
+
+
+def as_stars(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges from each node to its lowest connected one: the fewest that connect the same nodes."""
+    nodes, ends = np.unique(np.concatenate([one_end, other_end]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    is_leaf = nodes != nodes[root]
+    return nodes[is_leaf], nodes[root][is_leaf]
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -65,12 +80,5 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded group of edges by stars that connect the same nodes, to save passes."""
     while group := list(islice(batches, _BATCHES_AT_ONCE)):
-        edges = pa.Table.from_batches(group)
-        nodes, ends = np.unique(np.concatenate(edges.columns), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        is_leaf = nodes != nodes[root]
-        yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[root][is_leaf]})
+        high, low = as_stars(*pa.Table.from_batches(group).columns)
+        yield pa.record_batch({"high": high, "low": low})

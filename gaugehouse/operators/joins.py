@@ -59,14 +59,22 @@ def salted_join(
     how: str = "inner",
     *,
     spread: Sequence[str],
+    counted: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti shuffle join in which hot keys are split over many tasks.
 
     A hot key's facts are divided by a hash of the ``spread`` columns, which should vary within a
     key, and of their partition, which tells exact copies apart. Only that key's table rows are
-    copied to each part.
+    copied to each part. If the table already holds each key's number of facts, naming that column
+    as ``counted`` saves a pass over the facts.
     """
-    with_salt_count = _even_salts if facts.isStreaming else _salts_by_frequency(facts, keys)
+    if facts.isStreaming:
+        with_salt_count = _even_salts
+    elif counted:
+        table, with_salt_count = _salts_by_frequency(table, keys, counted)
+    else:
+        counts = facts.groupBy(*keys).agg(F.count("*").alias("n_facts"))
+        _, with_salt_count = _salts_by_frequency(counts, keys, "n_facts")
     salt = F.pmod(F.xxhash64(*spread, F.spark_partition_id()), "n_salts")
     salted = with_salt_count(facts).withColumn("salt", salt)
     copied = with_salt_count(table).withColumn(
@@ -81,17 +89,18 @@ def _even_salts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_salts", F.lit(STREAM_SALTS).cast("long"))
 
 
-def _salts_by_frequency(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _salts_by_frequency(
+    counts: DataFrame, keys: Sequence[str], count: str
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """Split the keys that fill more than half an average partition into parts of that size.
 
     There can be at most twice as many such keys as partitions, so their list can be broadcast.
+    Returns the checkpointed ``counts`` and a function that adds ``n_salts`` to rows.
     """
-    counts, measured = checkpoint_and_measure(
-        facts.groupBy(*keys).agg(F.count("*").alias("n_facts")), n_facts=count_total("n_facts")
-    )
-    part_size = max(1, measured["n_facts"] / (2 * shuffle_partitions(facts.sparkSession)))
-    hot = counts.where(F.col("n_facts") > part_size).select(
-        F.struct(*keys).alias("hot_key"), F.ceil(F.col("n_facts") / part_size).alias("n_salts")
+    counts, measured = checkpoint_and_measure(counts, n_facts=count_total(count))
+    part_size = max(1, measured["n_facts"] / (2 * shuffle_partitions(counts.sparkSession)))
+    hot = counts.where(F.col(count) > part_size).select(
+        F.struct(*keys).alias("hot_key"), F.ceil(F.col(count) / part_size).alias("n_salts")
     )
     hot = F.broadcast(checkpoint(hot))
 
@@ -100,4 +109,4 @@ def _salts_by_frequency(facts: DataFrame, keys: Sequence[str]) -> Callable[[Data
         marked = rows.join(hot, F.struct(*keys) == F.col("hot_key"), "left")
         return marked.drop("hot_key").fillna({"n_salts": 1})
 
-    return with_salt_count
+    return counts, with_salt_count
