@@ -3,12 +3,16 @@
 After Wang and Manning, "Baselines and Bigrams" (2012). The hinge loss is minimised as in Hsieh et
 al., "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008), and margins become
 probabilities by Platt's sigmoid, fitted on cross-validated margins.
+
+Indicators are taken per passage and averaged. Over a whole text, a short and varied opening would
+outweigh any amount of repetitive junk after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +21,20 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm import arrays
 from gaugehouse.llm.arrays import Ragged
-from gaugehouse.llm.texts import ALPHANUMERICS, Words, slices, text_udf
+from gaugehouse.llm.texts import ALPHANUMERICS, SPACE, Words, slices, text_udf
 from gaugehouse.llm.training import SampleBound, collect_sample, labelled_texts
 
 _FEATURE_BITS = 20
+_PASSAGE_WORDS = 128
 _N_FOLDS = 3
 _MAX_EPOCHS = 100
 _TOLERANCE = 0.1
 # The bytes at which digits give way to capitals, those to small letters, and those to non-ASCII.
 _KIND_OF_BYTE = np.searchsorted([ord("A"), ord("a"), 128], np.arange(256), "right")
 
+# A text's distinct features and their values.
+Row = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class NBSVM:
@@ -42,7 +50,7 @@ class NBSVM:
         examples: DataFrame,
         classes: Sequence,
         *,
-        cost: float = 10.0,
+        cost: float = 1.0,
         bound: SampleBound = SampleBound(),
     ) -> NBSVM:
         """Learn ``classes`` from the ``text`` and ``label`` of a sample within ``bound``.
@@ -52,7 +60,7 @@ class NBSVM:
         """
         sample = collect_sample(examples.where(F.col("label").isin(*classes)), bound)
         texts, labels = sample["text"].combine_chunks(), sample["label"].to_pylist()
-        rows = [row for [part] in slices(texts) for row in indicators(part).lists()]
+        rows = [row for [part] in slices(texts) for row in feature_rows(part)]
         scored = classes[1:] if len(classes) == 2 else classes
         targets = (np.array([label == wanted for label in labels], bool) for wanted in scored)
         weights, intercepts = zip(*(_fit_calibrated(rows, target, cost) for target in targets))
@@ -63,10 +71,10 @@ class NBSVM:
         return text_udf(self._posteriors, "array<double>")(text.cast("string"))
 
     def _posteriors(self, texts: pa.Array) -> pa.Array:
-        rows = indicators(texts)
-        features, scales = rows.values.astype(np.intp), _scales(rows.sizes)
-        sums = [Ragged(weights.take(features), rows.offsets).sums() for weights in self.weights]
-        chances = _sigmoid(np.column_stack(sums) * scales[:, None] + self.intercepts)
+        passages, offsets, values = _indicators(texts)
+        sums = (Ragged(own.take(passages.values), passages.offsets).sums() for own in self.weights)
+        margins = np.column_stack([Ragged(own * values, offsets).sums() for own in sums])
+        chances = _sigmoid(margins + self.intercepts)
         if len(self.classes) == 2:
             chances = np.column_stack([1 - chances, chances])
         return arrays.arrow_rows(chances / chances.sum(axis=1, keepdims=True))
@@ -87,76 +95,96 @@ def score_quality(
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def indicators(texts: pa.Array) -> Ragged:
-    """The hashed n-grams that each text holds: one and two words, and one and two word shapes.
+def feature_rows(texts: pa.Array) -> list[Row]:
+    """Each text as the mean of its passages' indicator vectors."""
+    passages, offsets, values = _indicators(texts)
+    values, rows = np.repeat(values, passages.sizes), []
+    for start, end in pairwise(passages.offsets[offsets]):
+        features, place = np.unique(passages.values[start:end], return_inverse=True)
+        totals = np.bincount(place, values[start:end])
+        rows.append((features.astype(np.int32), totals.astype(np.float32)))
+    return rows
+
 
-    A shape is a word's capitalisation, the punctuation after it, and whether it repeats the word
-    before, so that a style is recognised in words that were never labelled.
+def _indicators(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The hashed n-grams in each passage, where each text's passages start, and their values.
+
+    The n-grams are one and two words, and one and two word shapes. A passage's value makes its
+    vector as long as its share of the text.
     """
     words = Words.of(texts, ALPHANUMERICS)
-    hashes, data = words.hashes(), words.original
-    shapes = ~arrays.changes(hashes.values) * 1
-    shapes[words.offsets[:-1][hashes.sizes > 0]] = 0
-    for letter in (data.take(words.starts), data.take(words.ends - 1)):
-        shapes = shapes << 2 | _KIND_OF_BYTE.take(letter)
-    is_wide_gap = np.append(words.starts[1:], len(data))[: len(words.ends)] - words.ends > 1
-    shapes = (shapes << 8 | data.take(words.ends)) << 8 | data.take(words.ends + 1) * is_wide_gap
-    shapes = Ragged(arrays.mix(shapes.view(np.uint64)), words.offsets)
+    n_words = np.diff(words.offsets)
+    n_passages = -(-n_words // _PASSAGE_WORDS)
+    text = np.repeat(np.arange(len(texts)), n_passages)
+    starts = words.offsets[text] + arrays.ranges(0, n_passages) * n_words[text] // n_passages[text]
+    hashes = Ragged(words.hashes().values, np.append(starts, words.offsets[-1]))
+    shapes = Ragged(_shapes(words, hashes.values), hashes.offsets)
 
     grams = [hashes, shapes, arrays.ngrams(hashes, 2), arrays.ngrams(shapes, 2)]
     keys = [
         gram.owners() << _FEATURE_BITS | (gram.values >> 64 - _FEATURE_BITS).view(np.int64)
         for gram in grams
     ]
+    bounds = np.arange(len(starts) + 1) << _FEATURE_BITS
     # Narrower numbers sort much faster.
-    keys = np.concatenate(keys).astype(np.min_scalar_type((len(texts) + 1) << _FEATURE_BITS))
-    keys = arrays.distinct(keys)
-    offsets = np.searchsorted(keys, (np.arange(len(texts) + 1) << _FEATURE_BITS).astype(keys.dtype))
-    return Ragged((keys & 2**_FEATURE_BITS - 1).astype(np.int32), offsets)
+    keys = arrays.distinct(np.concatenate(keys).astype(np.min_scalar_type(bounds[-1])))
+    keys = keys.astype(np.int64)
+    passages = Ragged(keys & 2**_FEATURE_BITS - 1, np.searchsorted(keys, bounds))
+    return passages, arrays.offsets_of(n_passages), passages.sizes**-0.5 / n_passages[text]
+
 
+def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A hash of each word's capitalisation, the punctuation after it, and whether it is a repeat.
 
-def _scales(sizes: np.ndarray) -> np.ndarray:
-    return 1 / np.sqrt(np.maximum(sizes, 1))
+    By these, a style is recognised in words that were never labelled.
+    """
+    data = words.original
+    shapes = (~arrays.changes(hashes)).astype(np.int64)
+    shapes[words.offsets[words.offsets < len(shapes)]] = 0
+    for letter in (data.take(words.starts), data.take(words.ends - 1)):
+        shapes = shapes << 2 | _KIND_OF_BYTE.take(letter)
+    for gap in (words.ends, words.ends + 1):
+        shapes = shapes << 8 | data.take(gap) * (words.translated.take(gap) == SPACE)
+    return arrays.mix(shapes.view(np.uint64))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
 
 
-def log_count_ratios(rows: Sequence[np.ndarray], is_positive: np.ndarray) -> np.ndarray:
+def log_count_ratios(rows: Sequence[Row], is_positive: np.ndarray) -> np.ndarray:
     """How much more often each feature is in positive rows than in the others, as a logarithm.
 
     Counts are smoothed towards a ratio of 1, so a feature that was hardly seen weighs little.
     """
     counts = np.zeros((2, 2**_FEATURE_BITS), np.float32)
-    for row, side in zip(rows, is_positive.tolist()):
-        np.add.at(counts[int(side)], row, np.float32(1))
+    for (features, _), side in zip(rows, is_positive.tolist()):
+        np.add.at(counts[int(side)], features, np.float32(1))
     totals = counts.sum(axis=1, keepdims=True) + 1
     negative, positive = np.log1p(counts * (totals.min() / totals))
     return positive - negative
 
 
 def fit_hinge(
-    rows: Sequence[np.ndarray], is_positive: np.ndarray, ratios: np.ndarray, cost: float
+    rows: Sequence[Row], is_positive: np.ndarray, ratios: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
     """The weights and intercept of least hinge loss, with the ``ratios`` folded into the weights.
 
     Rows that are safely beyond the margin are set aside until the others have settled.
     """
-    signs, scales = np.where(is_positive, 1.0, -1.0), _scales(np.array([len(row) for row in rows]))
-    squares = np.square(ratios)
-    curvatures = [squares.take(row).sum() * scale**2 + 1 for row, scale in zip(rows, scales)]
-    weights, intercept, duals = np.zeros_like(ratios), 0.0, np.zeros(len(rows))
+    signs, squares = np.where(is_positive, 1.0, -1.0).tolist(), np.square(ratios)
+    curvatures = [float(squares.take(features) @ values**2) + 1 for features, values in rows]
+    weights, intercept, duals = np.zeros_like(ratios), 0.0, [0.0] * len(rows)
     random, active = np.random.default_rng(0), range(len(rows))
     for _ in range(_MAX_EPOCHS):
         violation, undecided = 0.0, []
         for at in random.permutation(active).tolist():
-            row = rows[at]
-            slope = signs[at] * (weights.take(row).sum() * scales[at] + intercept) - 1
+            features, values = rows[at]
+            slope = signs[at] * (float(weights.take(features) @ values) + intercept) - 1
             step = min(max(duals[at] - slope / curvatures[at], 0), cost) - duals[at]
             if step:
                 duals[at] += step
-                np.add.at(weights, row, float(step * signs[at] * scales[at]) * squares.take(row))
+                np.add.at(weights, features, step * signs[at] * values * squares.take(features))
                 intercept += step * signs[at]
                 violation = max(violation, abs(slope))
             if duals[at] > 0 or slope < _TOLERANCE:
@@ -168,15 +196,16 @@ def fit_hinge(
 
 
 def _fit_calibrated(
-    rows: Sequence[np.ndarray], is_positive: np.ndarray, cost: float
+    rows: Sequence[Row], is_positive: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
     def fit(chosen: np.ndarray) -> tuple[np.ndarray, float]:
         own = [rows[at] for at in chosen], is_positive[chosen]
         return fit_hinge(*own, log_count_ratios(*own), cost)
 
     n_positive, n_negative = is_positive.sum(), (~is_positive).sum()
+    uninformed = np.zeros(2**_FEATURE_BITS), np.log((n_positive + 1) / (n_negative + 1))
     if not n_positive or not n_negative:
-        return np.zeros(2**_FEATURE_BITS), np.log((n_positive + 1) / (n_negative + 1))
+        return uninformed
     weights, intercept = fit(np.arange(len(rows)))
     if min(n_positive, n_negative) < _N_FOLDS:
         return weights, intercept
@@ -185,9 +214,10 @@ def _fit_calibrated(
         left_out = by_class[fold::_N_FOLDS]
         fold_weights, fold_intercept = fit(np.setdiff1d(by_class, left_out))
         for at in left_out:
-            margins[at] = fold_weights.take(rows[at]).sum() * _scales(len(rows[at])) + fold_intercept
+            features, values = rows[at]
+            margins[at] = fold_weights.take(features) @ values + fold_intercept
     slope, offset = _platt(margins, is_positive)
-    return weights * slope, intercept * slope + offset
+    return (weights * slope, intercept * slope + offset) if slope > 0 else uninformed
 
 
 def _platt(margins: np.ndarray, is_positive: np.ndarray) -> np.ndarray:

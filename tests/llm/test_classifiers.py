@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gaugehouse.llm.language import LanguageModel
 from gaugehouse.llm.nbsvm import fit_hinge, log_count_ratios, score_quality
@@ -46,12 +45,13 @@ def test_held_out_quality(spark, sample_dir):
 
 
 def test_coordinate_descent_reaches_the_margin():
-    rows = [np.array(features) for features in ([0, 2], [0, 3], [0], [1, 2], [1, 3], [1])]
+    sets = [0, 2], [0, 3], [0], [1, 2], [1, 3], [1]
+    rows = [(np.array(own), np.full(len(own), len(own) ** -0.5, np.float32)) for own in sets]
     is_positive = np.arange(6) < 3
     ratios = log_count_ratios(rows, is_positive)
     assert ratios[:5] == pytest.approx([np.log(4), -np.log(4), 0, 0, 0])
     weights, intercept = fit_hinge(rows, is_positive, ratios, cost=100)
-    scores = np.array([weights[row].sum() / len(row) ** 0.5 + intercept for row in rows])
+    scores = np.array([weights[features] @ values + intercept for features, values in rows])
     assert np.where(is_positive, scores, -scores).min() == pytest.approx(1, abs=0.1)
 
 
@@ -60,7 +60,7 @@ def test_quality_of_odd_rows(spark):
     labels = [(n, n % 2) for n in range(60)] + [(0, 0), (None, 1), (100, None), (999, 0)]
     fine = prose(30, "new")
     odd = [(100, None), (101, ""), (None, fine), (102, fine), (102, fine)]
-    odd.append((103, f"{fine} {' '.join(text for _, text in known[::2]) * 300}"))
+    odd.append((103, prose(1000, "opening") + f" {junk(30, 'rest')}!!" * 10_000))
     docs = with_clashing_columns(frame(spark, known + odd, TEXTS), "score", "key")
     labels = frame(spark, labels, LABELS)
     rows = score_quality(docs, labels).collect()
