@@ -49,9 +49,10 @@ def assign_shards(
     of a shard, or half the largest row. Slots count from 0 in a random but repeatable order.
 
     Numbers and times keep their order and are scaled to their range; other ``dimensions`` are
-    categories. Null and non-finite values come first, and a null text has no bytes. Equal texts with
-    equal dimensions share a shard unless the balance forbids it. Every row is returned; those that
-    repeat an id as well always stay together. With fewer rows than shards, some shards are empty.
+    categories. Of equally wide ones the first is split. Null and non-finite values come first, and
+    a null text has no bytes. Equal texts with equal dimensions share a shard unless the balance
+    forbids it. Every row is returned; those that repeat an id as well always stay together. With
+    fewer rows than shards, some shards are empty, and no rows give no rows.
     """
     if not dimensions:
         raise ValueError("At least one dimension is needed")
@@ -157,14 +158,15 @@ def _split_level(points: DataFrame, tree: _Tree, depth: int, slack: float, large
 
     def extent(axis: int) -> Column:
         low, high = F.min(F.col("keys")[axis]), F.max(F.col("keys")[axis])
-        return F.struct((high - low).alias("width"), F.lit(axis).alias("axis"), low.alias("low"))
+        low_place, high_place = (F.shiftright(key, _TEXT_BITS + _ROW_BITS) for key in (low, high))
+        ends = F.lit(axis).alias("axis"), low.alias("low"), high.alias("high")
+        return F.struct(low_place - high_place, *ends)
 
     widest = placed.groupBy("node").agg(
-        F.array_max(F.array(*map(extent, range(len(tree.lows))))).alias("extent"),
+        F.array_min(F.array(*map(extent, range(len(tree.lows))))).alias("extent"),
         (F.sum("size") * F.max("share")).alias("wanted"),
     )
-    high = (F.col("extent.low") + F.col("extent.width")).alias("high")
-    brackets = widest.select("node", "extent.axis", "extent.low", high, "wanted")
+    brackets = widest.select("node", "extent.axis", "extent.low", "extent.high", "wanted")
     while True:
         found = _narrowed(placed, brackets).toArrow()
         node, axis, low, high, wanted, size = (column.to_numpy() for column in found.columns)

@@ -41,7 +41,7 @@ def test_a_grid_is_cut_along_its_widest_dimension_at_the_weighted_median(spark):
     # The column at x = 0 weighs as much as the three others together.
     cells = [(4 * x + y, f"{x}{y}".ljust(44 if x == 0 else 4), x, y) for x in range(4) for y in range(4)]
     docs = frame(spark, cells, "doc_id long, text string, x int, y int")
-    rows = assign_shards(docs, ["y", "x"], target_bytes=120).collect()
+    rows = assign_shards(docs, ["x", "y"], target_bytes=120).collect()
     assert all(row.shard == 2 * (row.x > 0) + (row.y > 1) for row in rows)
 
 
