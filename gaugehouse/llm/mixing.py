@@ -11,6 +11,7 @@ their documents' rates, so an iteration is one scan that stores and shuffles not
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,6 +28,10 @@ from gaugehouse.scratch import checkpoint_and_measure, new_folder
 
 # Keeps the weighting finite where domains overlap wholly or have no documents.
 _RIDGE = 1e-3
+# The descent gives up after so many steps in a row that each cut the loss by less than this share.
+_PATIENCE, _LEAST_GAIN = 5, 0.005
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -90,8 +95,9 @@ def fit_mixture(
 
     Adds ``n_tokens`` (the words of ``text``, unless a column is given), ``posterior``, ``rate`` and
     ``n_copies``, the rate rounded at random by ``doc_id``, text and ``seed``, in place of any
-    columns of those names. The descent ends once every total is within ``tolerance`` of its target
-    or has stopped moving. Targets that cannot be met are approached as far as the rates allow.
+    columns of those names. The descent ends once every total is within ``tolerance`` of its target.
+    One that cannot be met, such as a share below every document's posterior, is approached as far
+    as the rates allow, with a warning.
 
     Every row is returned. One without tokens, such as a null text, has the rate 0. Repeated rows
     each count and are drawn alike, and a null id or source is a value like any other. An empty
@@ -104,11 +110,12 @@ def fit_mixture(
     scored = docs.withColumns(figures).withColumn("n_tokens", F.greatest("n_tokens", F.lit(0)))
     scored = stored(scored, new_folder(docs.sparkSession, "mixture") / "scored")
 
-    source_weights = targets.sources or {None: 1.0}
-    sources = [None, *sorted(name for name in source_weights if name is not None)]
-    shares = np.append(_shares(targets.domains, classifier.classes), _shares(source_weights, sources))
-    source = F.col("source").cast("string") if targets.sources else F.lit(None).cast("string")
-    source = F.zeroifnull(F.array_position(F.lit(sources[1:]).cast("array<string>"), source))
+    sources, source, shares = [], F.lit(0), _shares(targets.domains, classifier.classes)
+    if targets.sources:
+        sources = [None, *sorted(name for name in targets.sources if name is not None)]
+        named = F.lit(sources[1:]).cast("array<string>")
+        source = F.zeroifnull(F.array_position(named, F.col("source").cast("string")))
+        shares = np.append(shares, _shares(targets.sources, sources))
     inputs = F.col("n_tokens"), F.col("posterior"), source.alias("source")
     points, measured = checkpoint_and_measure(
         scored.select(*inputs), n_rows=F.count("*"), n_tokens=F.sum("n_tokens")
@@ -171,17 +178,19 @@ def _descend(
     available = overlap[:, : rates.n_domains].sum(axis=1)
     weighting = np.linalg.inv(overlap + np.diag(_RIDGE * np.maximum(available, wanted) + 1e-9))
     totals = previous = available * min(rates.start, rates.max_rate)
-    allowed, n_since_restart = tolerance * np.maximum(wanted, wanted.mean() / 100), 0
-    for _ in range(max_iterations):
-        if (np.abs(totals - wanted) <= allowed).all():
+    allowed = tolerance * np.maximum(wanted, wanted.mean() / 100)
+    n_since_restart = n_stalled = 0
+    while (np.abs(totals - wanted) > allowed).any():
+        if len(rates.steps) == max_iterations or n_stalled == _PATIENCE:
+            miss = np.abs(totals - wanted).max()
+            log.warning("The mix cannot meet all its targets; one is missed by %d tokens.", miss)
             break
         momentum = n_since_restart / (n_since_restart + 3)
         direction = weighting @ (totals + momentum * (totals - previous) - wanted)
         rates = replace(rates, steps=(*rates.steps, (momentum, direction)))
         previous, totals = totals, _token_sums(points, rates, rates.of)
         before, after = ((t - wanted) @ weighting @ (t - wanted) for t in (previous, totals))
-        if not momentum and (np.abs(totals - previous) <= allowed / 100).all():
-            break
+        n_stalled = n_stalled + 1 if after > (1 - _LEAST_GAIN) * before else 0
         n_since_restart = n_since_restart + 1 if after < before else 0
     return rates, totals
 

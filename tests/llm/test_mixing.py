@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -34,8 +35,15 @@ def corpus(spark):
     return frame(spark, docs, DOCS)
 
 
-def test_the_sample_meets_its_domain_weights(spark, sample_dir):
+def test_few_labels_leave_the_toxic_share_above_its_weight(spark, sample_dir, caplog):
     rates = mixing_rates(spark, sample_dir).toPandas()
+    before, after = (np.average(rates.p_toxic, weights=rates.n_tokens * r) for r in (1, rates.rate))
+    assert DOMAIN_WEIGHTS["toxic"] < after < 0.6 * before
+    assert "cannot meet all its targets" in caplog.text
+
+
+def test_the_larger_sample_meets_its_domain_weights(spark, sample_dir):
+    rates = mixing_rates(spark, str(Path(sample_dir).with_name("sf0.1"))).toPandas()
     drawn = rates.rate * rates.n_tokens / rates.n_tokens.sum()
     shares = {name: (drawn * rates[f"p_{name}"]).sum() for name in DOMAIN_WEIGHTS}
     assert shares == pytest.approx(DOMAIN_WEIGHTS, rel=0.002)
