@@ -13,70 +13,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.history import TEMPERATURE
-from gaugehouse.operators.joins import Lookup, lookup_join
+from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.regions import CELL, region_cells
 from gaugehouse.operators.series import as_matrix, join_series, pack_series
 from gaugehouse.scratch import checkpoint
 
+_REGION = (*CELL, "n_blocks")
+_BLOCK = (*_REGION, "block")
+_SUMS = (
+    "cell_latitude int, cell_longitude int, n_blocks long, day int, n_locations long, "
+    "plain double, adjusted double"
+)
+
 
 def regional_series(
-    days: DataFrame, locations: DataFrame, passes: int = 10, task_locations: int = 500
+    days: DataFrame, locations: DataFrame, passes: int = 10, block_locations: int = 256
 ) -> DataFrame:
     """Per five-degree cell and date, the plain mean temperature and the level after ``passes``.
 
-    A region of at most ``task_locations`` runs all its passes inside one task. For larger regions
-    every pass is a pair of Spark aggregations, so no task ever holds one of them.
+    A region's series are shuffled once, into blocks of about ``block_locations``. In every pass a
+    block gets the region's levels, works out its own offsets, and returns one sum per date.
     """
-    cells, is_large = region_cells(locations), F.col("count") > task_locations
-    sizes = Lookup(cells.groupBy(*CELL).count(), CELL, n_large=F.count_if(is_large))
-    sized = sizes.attach(cells, spread=["location_id"])
-    levels = _within_tasks(days, sized.where(~is_large), passes)
-    if sizes.figures["n_large"]:
-        levels = levels.unionByName(_across_tasks(days, sized.where(is_large), passes))
-    return levels
-
+    cells = region_cells(locations)
+    sizes = cells.groupBy(*CELL).agg(F.ceil(F.count("*") / block_locations).alias("n_blocks"))
+    dealt = lookup_join(cells, sizes, CELL, spread=["location_id"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("location_id"), "n_blocks"))
+    blocks = checkpoint(join_series(dealt, pack_series(days, TEMPERATURE))).groupBy(*_BLOCK)
 
-def _within_tasks(days: DataFrame, cells: DataFrame, passes: int) -> DataFrame:
-    def solve(cell: tuple[pa.Scalar, ...], region: pa.Table) -> pa.Table:
-        calendar, temperatures = as_matrix(region)
-        levels = plain = np.nanmean(temperatures, axis=0)
-        for _ in range(passes - 1):
-            offsets = np.nanmean(temperatures - levels, axis=1, keepdims=True)
-            levels = np.nanmean(temperatures - offsets, axis=0)
-        return pa.table(
-            {
-                **{name: pa.repeat(corner, len(calendar)) for name, corner in zip(CELL, cell)},
-                "period_start": pa.array(calendar, pa.date32()),
-                "n_locations": (~np.isnan(temperatures)).sum(axis=0),
-                "plain_temperature": plain,
-                "adjusted_temperature": levels,
-            }
-        )
-
-    regions = join_series(cells, pack_series(days, TEMPERATURE)).groupBy(*CELL)
-    return regions.applyInArrow(
-        solve,
-        "cell_latitude int, cell_longitude int, period_start date, n_locations long, "
-        "plain_temperature double, adjusted_temperature double",
+    levels = _means(blocks.applyInArrow(lambda block: _block_sums(block, None), _SUMS))
+    for _ in range(passes - 1):
+        copied = levels.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        levels = _means(blocks.cogroup(copied.groupBy(*_BLOCK)).applyInArrow(_block_sums, _SUMS))
+    return levels.select(
+        *CELL,
+        F.date_from_unix_date("day").alias("period_start"),
+        "n_locations",
+        F.col("plain").alias("plain_temperature"),
+        F.col("adjusted").alias("adjusted_temperature"),
     )
 
 
-def _across_tasks(days: DataFrame, cells: DataFrame, passes: int) -> DataFrame:
-    keys, temperature = [*CELL, "period_start"], F.col(TEMPERATURE)
-    placed = days.dropna(subset=TEMPERATURE).join(cells.hint("merge"), "location_id")
-    rows = checkpoint(placed.select(*keys, "location_id", temperature))
+def _means(sums: DataFrame) -> DataFrame:
+    n_locations = F.sum("n_locations")
+    return sums.groupBy(*_REGION, "day").agg(
+        n_locations.alias("n_locations"),
+        *((F.sum(name) / n_locations).alias(name) for name in ("plain", "adjusted")),
+    )
 
-    def levels(with_offsets: DataFrame) -> DataFrame:
-        return with_offsets.groupBy(*keys).agg(
-            F.count("*").alias("n_locations"),
-            F.avg(temperature).alias("plain_temperature"),
-            F.avg(temperature - F.col("offset")).alias("adjusted_temperature"),
-        )
 
-    with_offsets = rows.withColumn("offset", F.lit(0.0))
-    for _ in range(passes - 1):
-        levelled = lookup_join(rows, levels(with_offsets), keys, spread=["location_id"])
-        offset = F.avg(temperature - F.col("adjusted_temperature")).alias("offset")
-        offsets = levelled.groupBy("location_id").agg(offset)
-        with_offsets = lookup_join(rows, offsets, ["location_id"], spread=["period_start"])
-    return levels(with_offsets)
+def _block_sums(block: pa.Table, levels: pa.Table) -> pa.Table:
+    """A block's sums per date, with the offsets that ``levels`` give; without levels they are 0."""
+    calendar, temperatures = as_matrix(block)
+    offsets = 0.0
+    if levels:
+        levels = levels.sort_by("day")
+        own = levels["adjusted"].to_numpy()[np.searchsorted(levels["day"].to_numpy(), calendar)]
+        offsets = np.nanmean(temperatures - own, axis=1, keepdims=True)
+    region = block.select(_REGION).take(np.zeros(len(calendar), int))
+    return pa.table(
+        {
+            **dict(zip(_REGION, region.columns)),
+            "day": calendar,
+            "n_locations": (~np.isnan(temperatures)).sum(axis=0),
+            "plain": np.nansum(temperatures, axis=0),
+            "adjusted": np.nansum(temperatures - offsets, axis=0),
+        }
+    )

@@ -103,11 +103,13 @@ def test_cutting_a_cluster_into_tiles_changes_nothing(spark, cluster_dir, operat
     assert_same_rows(operator(tables.days(), tables["locations"], tile_size=4), expected)
 
 
-@pytest.mark.parametrize("task_locations", [2, 500])
-def test_regional_levels_are_the_same_within_and_across_tasks(spark, task_locations):
-    regions = {(85, -180): [1, 2, 3], (-5, 0): [4]}
+@pytest.mark.parametrize("block_locations", [2, 256])
+def test_regional_levels_match_a_dense_solution_for_any_block_size(spark, block_locations):
+    regions = {(85, -180): [1, 2, 3], (-5, 0): [4], (10, 10): range(10, 620)}
     places = {1: (90, 180), 2: (86, -179), 3: (85, -176), 4: (-0.2, 0), 5: (95, 0)}
     series = {1: [1.0, 2.0], 2: [None, 12.0, 13.0, 9.0], 3: [None, None, 4.0], 4: [7.0], 5: [1.0]}
+    for n in regions[10, 10]:
+        places[n], series[n] = (11, 12), [None] * (n % 3) + [n % 17 * 1.0, n % 17 + n % 5 * 1.0]
     expected = []
     for cell, ids in regions.items():
         matrix = np.array([(series[n] + [None] * 4)[:4] for n in ids], float)
@@ -120,5 +122,5 @@ def test_regional_levels_are_the_same_within_and_across_tasks(spark, task_locati
         expected += [(*cell, FIRST_DAY + timedelta(day), *row) for day, row in figures if row[0]]
 
     days, locations = days_frame(spark, series), locations_frame(spark, places)
-    found = regional_series(days, locations, task_locations=task_locations)
+    found = regional_series(days, locations, block_locations=block_locations)
     assert_same_rows(found, frame(spark, expected, found.schema))
