@@ -8,10 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.fields import OBSERVATION_ROLES
-from gaugehouse.functions.parsing import parse_number
+from gaugehouse.functions.parsing import let, parse_number
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NEEDS_NO_ESCAPE = r'\A[^"\\\x00-\x1f]*+\z'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # The JSON type of each variant type name; all the others are kinds of number.
 _JSON_TYPES = {
@@ -57,20 +58,57 @@ def json_object(*parts: Column) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
-def as_variant(payload: Column | str) -> Column:
-    """The payload as a semi-structured value for path queries; null if it is not JSON."""
-    return F.try_parse_json(payload)
-
-
 def members(payload: Column) -> Column:
     """A payload's top-level members as a map to variants; null unless it is one JSON object.
 
-    Spark's parser ignores whatever follows the first value. Nested in an outer document that has
-    to be read to its end, anything that trails the payload is an error.
+    Of members with equal names the last counts.
+    """
+    return F.coalesce(_whole_object(payload, "variant"), _members_by_text(payload))
+
+
+def _whole_object(text: Column, value_type: str) -> Column:
+    """The map that ``text`` spells, if that is all that it holds.
+
+    Spark's parser ignores whatever follows the first value. So the text is put in an array before
+    an end mark, which it cannot forge because the mark is its own hash.
+    """
+    mark = F.xxhash64(text).cast("string")
+    document = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
+    parsed = F.from_json(document, f"array<map<string,{value_type}>>", _STRICT_JSON)
+
+    def only_object(objects: Column) -> Column:
+        is_whole = (F.size(objects) == 2) & F.get(objects, 1)[mark].isNotNull()
+        return F.when(is_whole, _last_of_each_name(objects[0]))
+
+    return let(parsed, only_object)
+
+
+def _last_of_each_name(found: Column) -> Column:
+    names, size = F.map_keys(found), F.size(found)
+    last = F.filter(
+        F.map_entries(found), lambda e, at: F.array_position(F.reverse(names), e.key) == size - at
+    )
+    return F.when(F.size(F.array_distinct(names)) == size, found).otherwise(F.map_from_entries(last))
+
+
+def _members_by_text(payload: Column) -> Column:
+    """The members of an object that no variant can hold, as one that repeats a nested name.
+
+    Values are read as text, with a letter before every string to tell it from the other types.
+    Arrays and objects keep only their type.
     """
-    nested = F.concat(F.lit('[{"payload":'), payload, F.lit("},{}]"))
-    parsed = F.from_json(nested, "array<map<string,map<string,variant>>>", _STRICT_JSON)
-    return F.try_element_at(parsed, F.lit(-2))["payload"]
+    texts = _whole_object(F.regexp_replace(payload, _JSON_STRING, '"s$1"'), "string")
+
+    def as_variant(_: Column, text: Column) -> Column:
+        return F.try_parse_json(
+            F.when(text.startswith("s"), json_string(F.substr(text, F.lit(2))))
+            .when(text.startswith("{"), "{}")
+            .when(text.startswith("["), "[]")
+            .otherwise(F.coalesce(text, F.lit("null")))
+        )
+
+    typed = F.transform_values(texts, as_variant)
+    return F.transform_keys(typed, lambda name, _: F.substr(name, F.lit(2)))
 
 
 def json_type(member: Column) -> Column:

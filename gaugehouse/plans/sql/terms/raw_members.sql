@@ -9,6 +9,7 @@ WITH objects AS (
                        WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array'
                        WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type
     FROM objects o, json_each(o.document) m
+    QUALIFY m.id = max(m.id) OVER (PARTITION BY o.id, m.key)
 )
 SELECT *, CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 AND isfinite(try_cast(text AS DOUBLE)) THEN try_cast(text AS DOUBLE) END AS number

@@ -107,11 +107,11 @@ def test_a_station_is_known_by_its_printed_coordinates(spark):
     assert hashes == [*(hashlib.sha1(text).hexdigest() for text in texts), None]
 
 
-def test_payloads_can_be_queried_as_variants(spark):
+def test_payload_members_can_be_queried_as_variants(spark):
     def offset(payload):
-        return F.try_variant_get(payloads.as_variant(payload), "$.utc_offset_seconds", "long")
+        return F.try_variant_get(payloads.members(payload)["zone"], "$.offset", "long")
 
-    assert_maps(spark, offset, {'{"utc_offset_seconds": 3600}': 3600, "{broken": None})
+    assert_maps(spark, offset, {'{"zone": {"offset": 3600}}': 3600, "{broken": None})
 
 
 def test_distances_hold_from_metres_to_antipodes(spark):
