@@ -28,6 +28,7 @@ from gaugehouse.warehouse.catalog import STAGING_TABLE, Warehouse
 from gaugehouse.warehouse.curated import merge_staging
 from gaugehouse.warehouse.jdbc import Database
 from gaugehouse.warehouse.raw import compact_raw
+from gaugehouse.warehouse.side_tables import set_aside
 from gaugehouse.warehouse.table import WarehouseError
 
 log = logging.getLogger("gaugehouse")
@@ -44,6 +45,8 @@ OPTIONS = {
     "--station-rows": {"help": "Parquet location rows, for the jobs on observations"},
     "--update": {"help": "warehouse whose locations the job of that name keeps current"},
     "--fallback": {"help": "folder for batches that the warehouse refuses"},
+    "--skipped": {"help": "Parquet folder that lists the skipped exports, instead of the log"},
+    "--plain": {"action": "store_true", "help": "profile the single-header CSV files"},
     "--skip-raw": {"action": "store_true", "help": "do not load the raw observations"},
     "--replace-files": {"action": "store_true", "help": "replace a file's earlier raw rows"},
     "--whole-history": {"action": "store_true", "help": "drop superseded rows of all dates"},
@@ -70,25 +73,27 @@ def create(spark: SparkSession, args: Namespace) -> None:
 
 def etl(spark: SparkSession, args: Namespace) -> None:
     """Load all exports: locations, daily metrics and raw rows."""
-    run_etl(
-        StoragePath(spark, args.landing),
-        Warehouse.open(spark, args.warehouse),
-        fallback_folder=args.fallback and StoragePath(spark, args.fallback),
-        **_load_options(args),
-    )
+    landing, warehouse = StoragePath(spark, args.landing), Warehouse.open(spark, args.warehouse)
+    result = run_etl(landing, warehouse, **_load_options(spark, args))
+    if result.n_skipped and args.skipped:
+        set_aside(result.skipped, StoragePath(spark, args.skipped))
+    elif result.n_skipped:
+        for row in result.skipped.orderBy("source_file").toLocalIterator():
+            log.warning("Skipped %s: %s.", row.source_file, row.reason)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the exports that are new since the last run."""
     landing, state = StoragePath(spark, args.landing), StoragePath(spark, args.state)
     warehouse = Warehouse.open(spark, args.warehouse)
-    Ingest(landing, warehouse, state, **_load_options(args)).run(args.max_files)
+    Ingest(landing, warehouse, state, **_load_options(spark, args)).run(args.max_files)
 
 
-def _load_options(args: Namespace) -> dict[str, object]:
+def _load_options(spark: SparkSession, args: Namespace) -> dict[str, object]:
     return {
         "skip_raw": args.skip_raw,
         "replace_files": args.replace_files,
+        "fallback_folder": args.fallback and StoragePath(spark, args.fallback),
         "time_formats": args.time_format,
     }
 
@@ -104,13 +109,13 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 def anomalies(spark: SparkSession, args: Namespace) -> None:
     """Flag unusually warm or cold days in the exports."""
     landing, output = StoragePath(spark, args.landing), StoragePath(spark, args.output)
-    run_anomalies(landing, output, args.z_threshold, args.by_local_id)
+    run_anomalies(landing, output, args.z_threshold, args.by_local_id, args.time_format)
 
 
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Profile the exports' observation columns."""
     landing, output = StoragePath(spark, args.landing), StoragePath(spark, args.output)
-    run_profile(landing, output, args.fraction, args.seed)
+    run_profile(landing, output, args.fraction, args.seed, plain=args.plain)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -166,13 +171,15 @@ def _present(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+_LOAD_OPTIONS = "--landing --warehouse --skip-raw --replace-files --fallback --time-format"
+
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     create: "--warehouse",
-    etl: "--landing --warehouse --skip-raw --replace-files --fallback --time-format",
-    ingest: "--landing --warehouse --state --skip-raw --replace-files --time-format --max-files",
+    etl: f"{_LOAD_OPTIONS} --skipped",
+    ingest: f"{_LOAD_OPTIONS} --state --max-files",
     follow: "job --inbox --state --station-rows --update --save --rows",
-    anomalies: "--landing --output --z-threshold --by-local-id",
-    profile: "--landing --output --fraction --seed",
+    anomalies: "--landing --output --z-threshold --by-local-id --time-format",
+    profile: "--landing --output --fraction --seed --plain",
     audit: "--landing --save --rows",
     curate: "--warehouse --output --whole-history",
     compact: "--warehouse",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +24,20 @@ log = logging.getLogger(__name__)
 
 
 def daily_anomalies(
-    exports: Exports, threshold: float = Z_THRESHOLD, by_local_id: bool = False
+    exports: Exports,
+    threshold: float = Z_THRESHOLD,
+    by_local_id: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Daily statistics with each day's score against its station's whole series.
 
     ``by_local_id`` groups by the files' own ids instead. That needs no coordinates, but pools
-    different stations to which different files gave the same id.
+    different stations to which different files gave the same id. ``time_formats`` are Spark
+    patterns for non-ISO times.
     """
     if lacking := REQUIRED_ROLES - exports.roles:
         raise ValueError(f"No export has a column for: {', '.join(sorted(lacking))}")
-    observations = type_observations(exports.observation_rows())
+    observations = type_observations(exports.observation_rows(), time_formats)
     if by_local_id:
         key = "location_id"
         keyed = observations.withColumn(key, evaluated_once(F.col("local_id"))).dropna(subset=key)
@@ -48,11 +53,13 @@ def run_anomalies(
     output: StoragePath,
     threshold: float = Z_THRESHOLD,
     by_local_id: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> StoragePath:
     """Write `daily_anomalies` over the job's previous result in ``output``, and return its path."""
     target = output / ANOMALIES_OUTPUT
     with temporary_folder(landing.spark, "anomalies") as scratch:
-        scored = daily_anomalies(Exports.require(landing, scratch), threshold, by_local_id)
+        exports = Exports.require(landing, scratch)
+        scored = daily_anomalies(exports, threshold, by_local_id, time_formats)
         scored.write.mode("overwrite").parquet(str(target))
     log.info("Wrote the anomaly scores to %s.", target)
     return target

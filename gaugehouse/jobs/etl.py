@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gaugehouse.jobs.transform import Transform, is_loadable
 from gaugehouse.scratch import temporary_folder
-from gaugehouse.sources.exports import Exports, has_sections
+from gaugehouse.sources.exports import Exports, why_no_sections
 from gaugehouse.sources.files import StoragePath
-from gaugehouse.sources.landing import EXPORT_PATTERN, has_exports
+from gaugehouse.sources.landing import Listing
 from gaugehouse.warehouse.catalog import Warehouse
 from gaugehouse.warehouse.fallback import RAW_FALLBACK, Delivery, deliver, publish_metrics
 from gaugehouse.warehouse.locations import Upsert, upsert_locations
@@ -23,15 +23,18 @@ from gaugehouse.warehouse.table import WarehouseError
 
 log = logging.getLogger(__name__)
 
-_NAMES_IN_WARNING = 10
-
 
 @dataclass
 class EtlReport:
-    """What a run found and wrote. A step that did not take place is None."""
+    """What a run found and wrote. A step that did not take place is None.
+
+    ``skipped`` has the ``source_file`` of every export without sections, and the ``reason``:
+    ``empty``, ``no_separator`` or ``no_locations``.
+    """
 
     n_exports: int
     n_skipped: int = 0
+    skipped: DataFrame | None = None
     locations: Upsert | None = None
     metrics: Delivery | None = None
     raw: Delivery | None = None
@@ -54,14 +57,15 @@ def run_etl(
     ``fallback_folder``, batches that the warehouse refuses are kept there and the run ends
     normally; without one, a refusal raises `WarehouseError`.
     """
-    if not has_exports(landing):
+    listing = Listing.of(landing)
+    if not listing.n_files:
         log.warning("There is no export in %s; nothing was changed.", landing)
         return EtlReport(n_exports=0)
 
     with temporary_folder(landing.spark, "etl") as scratch:
-        exports = Exports.read(landing, scratch)
-        report = _report_on(landing, exports)
-        if not is_loadable(exports):
+        exports = Exports(listing.lines(), scratch)
+        report = _report_on(listing, exports)
+        if not is_loadable(exports.roles):
             log.warning("The exports have no time or no measure column; nothing was changed.")
             return report
         batch = Transform(exports, time_formats)
@@ -74,26 +78,25 @@ def run_etl(
                 raise
             log.warning("%s. Without location ids the raw load is skipped.", error)
 
+        raw_rows = None
+        if report.locations and not skip_raw:
+            raw_rows = batch.keep_raw_rows(report.locations.ids, scratch / "readings")
+
         report.metrics = publish_metrics(batch.metrics(), warehouse.staging, fallback_folder)
 
-        if report.locations and not skip_raw:
+        if raw_rows is not None:
             table = warehouse.raw_climate
             load = partial(load_raw, table, replace_files=replace_files, loaded_at=loaded_at)
             fallback = fallback_folder and fallback_folder / RAW_FALLBACK
-            report.raw = deliver(batch.raw_rows(report.locations.ids), table, load, fallback)
+            report.raw = deliver(raw_rows, table, load, fallback)
     return report
 
 
-def _report_on(landing: StoragePath, exports: Exports) -> EtlReport:
-    n_exports = landing.count(EXPORT_PATTERN)
-    n_skipped = n_exports - exports.n_sectioned
-    log.info("Found %d exports.", n_exports)
+def _report_on(listing: Listing, exports: Exports) -> EtlReport:
+    n_skipped = listing.n_files - exports.n_sectioned
+    log.info("Found %d exports.", listing.n_files)
     if n_skipped:
-        skipped = exports.files.where(~has_sections(F.zeroifnull("separator_no")))
-        first = skipped.orderBy("source_file").take(_NAMES_IN_WARNING)
-        log.warning(
-            "Skipped %d exports without sections, such as %s. The audit lists them all.",
-            n_skipped,
-            ", ".join(row.source_file for row in first) or "empty files",
-        )
-    return EtlReport(n_exports, n_skipped)
+        log.warning("Skipped %d exports without sections.", n_skipped)
+    described = listing.files.join(exports.files, "source_file", "left")
+    skipped = described.select("source_file", why_no_sections().alias("reason")).dropna()
+    return EtlReport(listing.n_files, n_skipped, skipped)

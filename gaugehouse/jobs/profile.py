@@ -7,6 +7,7 @@ import io
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugehouse.operators.export_views import observation_cells
 from gaugehouse.operators.profile import profile_cells
@@ -30,16 +31,29 @@ log = logging.getLogger(__name__)
 
 
 def run_profile(
-    landing: StoragePath, output: StoragePath, fraction: float = FRACTION, seed: int = SEED
+    landing: StoragePath,
+    output: StoragePath,
+    fraction: float = FRACTION,
+    seed: int = SEED,
+    *,
+    plain: bool = False,
 ) -> DataFrame:
     """Profile a seeded sample of the observation rows; a ``fraction`` of 1 or more takes them all.
 
-    Returns one row per column name, and overwrites ``column_profile.csv`` in ``output``.
+    With ``plain``, the rows of the ordinary single-header CSV files are profiled instead. Returns
+    one row per column name, and overwrites ``column_profile.csv`` in ``output``.
     """
     with temporary_folder(landing.spark, "profile") as scratch:
         exports = Exports.require(landing, scratch)
-        rows = seeded_sample(exports.observation_rows(), fraction, seed)
-        profile = checkpoint(profile_cells(observation_cells(exports, rows)))
+        if plain:
+            cells = plain_cells(exports).withColumn("line_no", F.col("row_position") + 1)
+            cells = seeded_sample(cells, fraction, seed).select("column_name", "field_text")
+        else:
+            if not exports.n_sectioned:
+                log.warning("No export has sections. Single-header files need the plain option.")
+            rows = seeded_sample(exports.observation_rows(), fraction, seed)
+            cells = observation_cells(exports, rows)
+        profile = checkpoint(profile_cells(cells))
     write_summary(profile, output / PROFILE_OUTPUT)
     return profile
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.fields import LOCATION_ROLES, UTC_OFFSET, columns_except
 from gaugehouse.functions.parsing import MISSING_TEXTS, non_empty, parse_whole_number
 from gaugehouse.functions.payloads import json_object, number_member, string_members, with_json_keys
-from gaugehouse.operators.daily import daily_totals, staging_metrics, station_days
+from gaugehouse.operators.daily import combined_totals, daily_totals, staging_metrics, with_mean
 from gaugehouse.operators.observations import READING_COLUMNS
 from gaugehouse.operators.readings import (
     FILE_ORDER,
@@ -21,23 +21,28 @@ from gaugehouse.operators.readings import (
     station_rows,
     type_observations,
 )
-from gaugehouse.scratch import checkpoint
+from gaugehouse.scratch import checkpoint, stored
 from gaugehouse.sources.exports import Exports
 
 _MEASURES = ("temperature", "precipitation")
 
 
-def is_loadable(exports: Exports) -> bool:
-    """Whether the exports have a time column and at least one measure between them."""
-    return "time" in exports.roles and not exports.roles.isdisjoint(_MEASURES)
+def is_loadable(roles: Set[str]) -> bool:
+    """Whether exports with these observation roles have a time and at least one measure."""
+    return "time" in roles and not roles.isdisjoint(_MEASURES)
 
 
 class Transform:
-    """What a load takes from exports. ``time_formats`` are Spark patterns for non-ISO times."""
+    """What a load takes from exports. ``time_formats`` are Spark patterns for non-ISO times.
+
+    It needs no warehouse, and `Exports.of_files` confines it to chosen files.
+    """
 
     def __init__(self, exports: Exports, time_formats: Sequence[str] = ()) -> None:
+        self._exports = exports
         self._station_rows = checkpoint(station_rows(exports.location_rows()))
         self._observations = type_observations(exports.observation_rows(), time_formats)
+        self._kept_rows: DataFrame | None = None
 
     def stations(self) -> DataFrame:
         """One row per station: its first by file name, then line."""
@@ -45,43 +50,63 @@ class Transform:
 
     def metrics(self) -> DataFrame:
         """One staging row per station and day, pooled over all files."""
-        days = station_days(self._observations, StationIndex(self._station_rows))
-        return staging_metrics(days, self.stations())
+        return staging_metrics(with_mean(self.totals()), self.stations())
 
-    def totals(self) -> DataFrame:
-        """The daily totals of each station row, for adding to those of earlier exports."""
-        return StationIndex(self._station_rows).assign(daily_totals(self._observations, *LOCAL_KEY))
+    def totals(self, *keys: str) -> DataFrame:
+        """The daily totals per station, and per ``source_file`` if that is among the ``keys``."""
+        if self._kept_rows is not None:
+            return daily_totals(self._kept_rows, STATION, *keys)
+        parts = StationIndex(self._station_rows).assign(daily_totals(self._observations, *LOCAL_KEY))
+        return parts.groupBy(STATION, *keys, "period_start").agg(*combined_totals())
 
-    def raw_rows(self, location_ids: DataFrame) -> DataFrame:
-        """Every reading with its JSON ``payload`` and its station's id from ``location_ids``.
+    def raw_rows(self, location_ids: DataFrame | None = None) -> DataFrame:
+        """Every reading with its JSON ``payload``, and its ``location_id`` if ids are given.
 
         All that a station row's readings have in common is worked out once for that row.
         """
-        common = {"station_members": _station_members(), "text_columns": _text_columns()}
-        common |= {f"{role}_name": _name_in_header(role) for role in _MEASURES}
-        described = self._station_rows.join(location_ids, STATION).withColumns(common)
-        readings = StationIndex(described, ["location_id", *common]).readings(self._observations)
-        payload = _payload().alias("payload")
-        return readings.select(*FILE_ORDER, "location_id", *READING_COLUMNS, payload)
-
-
-def _name_in_header(role: str) -> Column:
-    return F.get("observation.names", f"observation.index.{role}")
-
-
-def _text_columns() -> Column:
-    typed = [F.col(f"observation.index.{role}") for role in ("id", *_MEASURES, UTC_OFFSET)]
-    return with_json_keys(columns_except(F.col("observation.names"), typed))
-
-
-def _station_members() -> Column:
-    """A station row's part of its readings' payloads. Observation columns win a name clash."""
+        described = self._station_rows.withColumn("station_members", _station_members())
+        if location_ids is None:
+            described = described.withColumn("location_id", F.lit(None).cast("long"))
+        else:
+            described = described.join(location_ids, STATION)
+        index = StationIndex(described, ["location_id", "station_members"])
+        return index.readings(self._observations).select(
+            *FILE_ORDER, "location_id", *READING_COLUMNS, _payload().alias("payload")
+        )
+
+    def keep_raw_rows(self, location_ids: DataFrame | None, folder: StoragePath) -> DataFrame:
+        """`raw_rows`, kept in a new folder. The totals then come from there: no row is typed twice."""
+        self._kept_rows = stored(self.raw_rows(location_ids), folder)
+        return self._kept_rows
+
+    def payload_names(self) -> DataFrame:
+        """Every ``member_name`` that the exports' headers can give a payload, in order."""
+        offsets = (_name_in_header(UTC_OFFSET, section) for section in ("location", "observation"))
+        names = F.concat(
+            F.transform("text_columns", lambda c: F.get("observation.names", c["index"])),
+            F.array(*map(_name_in_header, _MEASURES), *offsets),
+            _station_columns()["name"],
+        )
+        members = self._exports.layouts.select(F.explode(names).alias("member_name"))
+        return members.dropna().distinct().orderBy("member_name")
+
+
+def _name_in_header(role: str, section: str = "observation") -> Column:
+    return F.get(f"{section}.names", f"{section}.index.{role}")
+
+
+def _station_columns() -> Column:
+    """The location columns that go into payloads as text. Observation columns win a name clash."""
     typed = [F.col(f"location.index.{role}") for role in (*LOCATION_ROLES, UTC_OFFSET)]
-    columns = F.filter(
+    return F.filter(
         columns_except(F.col("location.names"), typed),
         lambda column: ~F.array_contains("observation.names", column["name"]),
     )
-    texts = string_members(F.col("fields"), with_json_keys(columns), missing=[""])
+
+
+def _station_members() -> Column:
+    """A station row's part of its readings' payloads."""
+    texts = string_members(F.col("fields"), with_json_keys(_station_columns()), missing=[""])
     offset = F.when(F.isnull(f"observation.index.{UTC_OFFSET}"), F.col(UTC_OFFSET))
     return non_empty(F.concat_ws(",", texts, number_member(F.lit(UTC_OFFSET), offset)))
 
@@ -91,7 +116,7 @@ def _payload() -> Column:
     offset = parse_whole_number(F.get("fields", f"observation.index.{UTC_OFFSET}"))
     return json_object(
         string_members(F.col("fields"), F.col("text_columns"), MISSING_TEXTS),
-        *(number_member(F.col(f"{role}_name"), F.col(role)) for role in _MEASURES),
+        *(number_member(_name_in_header(role), F.col(role)) for role in _MEASURES),
         number_member(F.lit(UTC_OFFSET), offset),
         F.col("station_members"),
     )

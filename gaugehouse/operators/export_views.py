@@ -17,7 +17,7 @@ from gaugehouse.functions.parsing import observed_text
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.ordering import first_per_key
 from gaugehouse.operators.readings import FILE_ORDER, STATION, type_locations, type_observations
-from gaugehouse.sources.exports import Exports, has_sections
+from gaugehouse.sources.exports import Exports, has_sections, why_no_sections
 from gaugehouse.sources.landing import is_export
 
 
@@ -29,9 +29,7 @@ def audit_files(listing: DataFrame, exports: Exports) -> DataFrame:
     n_rows = F.when(F.isnotnull("header_no"), _n_observation_rows())
     status = (
         F.when(~is_export(F.col("file_path")), "ignored")
-        .when(F.isnull("n_lines"), "empty")
-        .when(separator.isNull(), "no_separator")
-        .when(~has_sections(separator), "no_locations")
+        .when(why_no_sections().isNotNull(), why_no_sections())
         .when(F.isnull("header_no"), "no_observation_header")
         .when(index["time"].isNull(), "no_time")
         .when(index["temperature"].isNull() & index["precipitation"].isNull(), "no_measure")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from gaugehouse.functions.statistics import count_total
 from gaugehouse.scratch import checkpoint, checkpoint_and_measure
@@ -20,24 +21,43 @@ class Lookup:
     """A table that is computed and measured once, and then joined to facts on ``keys``.
 
     It is broadcast only if its measured size is within ``spark.gaugehouse.maxBroadcastBytes``.
-    A larger one is joined by `salted_join`. Any further aggregates in ``figures`` are evaluated
-    in the same pass.
+    A larger one is joined by `salted_join`. ``unjoined`` columns are kept in `rows`, but neither
+    measured nor joined. Any further aggregates in ``figures`` are evaluated in the same pass.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], **figures: Column) -> None:
-        row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], unjoined: Sequence[str] = (), **figures: Column
+    ) -> None:
+        n_bytes = count_total(_row_bytes([f for f in rows.schema if f.name not in unjoined]))
         self.keys = list(keys)
-        self.rows, self.figures = checkpoint_and_measure(
-            rows, n_bytes=count_total(row_bytes), **figures
-        )
+        self.rows, self.figures = checkpoint_and_measure(rows, n_bytes=n_bytes, **figures)
+        self._joined = self.rows.drop(*unjoined) if unjoined else self.rows
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small: bool = self.figures["n_bytes"] <= int(limit)
 
-    def attach(self, facts: DataFrame, how: str = "inner", *, spread: Sequence[str]) -> DataFrame:
-        """Join ``facts`` (the left side) to the table. ``spread`` is as in `salted_join`."""
+    def attach(
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        *,
+        spread: Sequence[str],
+        counted: str | None = None,
+    ) -> DataFrame:
+        """Join ``facts`` (the left side) to the table. The options are those of `salted_join`."""
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how, spread=spread)
+            return facts.join(F.broadcast(self._joined), self.keys, how)
+        return salted_join(facts, self._joined, self.keys, how, spread=spread, counted=counted)
+
+
+def _row_bytes(fields: Sequence[StructField]) -> Column:
+    """About what a row takes in memory: a word per field, and its texts and nested values."""
+    lengths = [str(8 * (len(fields) + 1))]
+    for field in fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            lengths.append(f"zeroifnull(octet_length(`{field.name}`))")
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            lengths.append(f"zeroifnull(octet_length(to_json(`{field.name}`)))")
+    return F.expr(" + ".join(lengths))
 
 
 def lookup_join(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,13 +18,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a new folder that lasts until the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gaugehouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -51,6 +57,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, folder: StoragePath) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back.
+
+    Unlike a checkpoint, the copy is compressed and can be read column by column.
+    """
+    rows.write.parquet(str(folder), compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
+
+
 def checkpoint_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the aggregates ``figures`` in the same pass."""
     observation = Observation()

@@ -67,6 +67,8 @@ def _chunks(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _write_in_place(address: str, chunks: Iterator[dict[str, Any]]) -> None:
     _, root = arrow_file_system(address)
+    if not os.path.isdir(root):
+        raise FileNotFoundError(f"{root} is not on a mount that all executors share")
     for chunk in chunks:
         path = _path_below(root, chunk["file_path"])
         os.makedirs(posixpath.dirname(path), exist_ok=True)

@@ -2,15 +2,18 @@
 
 An export holds a location header and location rows, an empty line, and then an observation header
 and observation rows. The length of the first section and both headers differ from file to file, so
-Spark's CSV reader cannot read it. Here the lines are numbered once, each file's layout is worked
-out from the lines around its separator, and the layout is joined back to the lines. No step holds
-a whole file, and the plan is the same for any number of files and headers.
+Spark's CSV reader cannot read it. Here the lines are numbered once, each file's headers are found
+around its separator, and two small tables are joined back to the lines: five numbers per block, and
+one layout per distinct pair of headers. No step holds a whole file, and the plan is the same for
+any number of files and headers.
 """
 
 from __future__ import annotations
 
+import posixpath
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +27,11 @@ from gaugehouse.functions.fields import (
     index_of_first,
     split_fields,
 )
+from gaugehouse.functions.payloads import with_json_keys
 from gaugehouse.operators.joins import Lookup
 from gaugehouse.scratch import checkpoint, new_folder
-from gaugehouse.session import shuffle_partitions
 from gaugehouse.sources.files import StoragePath
-from gaugehouse.sources.landing import has_exports, read_lines
+from gaugehouse.sources.landing import Listing
 
 # The column of the archive tables that holds each role's text.
 _LOCATION_COLUMNS = {role: role for role in (*LOCATION_ROLES, UTC_OFFSET)} | {"id": "location_id"}
@@ -39,49 +42,74 @@ _OBSERVATION_COLUMNS = {
     "precipitation": "precipitation",
 }
 
-_USUAL_LINE_BYTES = 32
-_PIECES_PER_TASK = 32
-_LEAST_PIECE_LINES = 16_000
+# Within the task that copied it, a block is known by a hash of its file and offset.
+_BLOCK_KEY = ("task", "block_hash")
+_BLOCK_NAME = ("source_file", "block")
+_HEADERS = ("location_header", "observation_header")
+# The copy can be split, and skipped, in pieces of this many lines.
+_PIECE_LINES = 16_000
 
 
 class Exports:
     """A fixed set of exports, copied as numbered lines to the folder ``scratch``.
 
     Text files have no row numbers, and generated ones depend on how a scan is split. The copy
-    pins them, and makes the landing folder's many small files a matter of one pass. It is cut into
-    pieces by the input's rough size, ``n_bytes``, so that all cores share a large file's parsing.
+    pins them, and makes the landing folder's many small files a matter of one pass.
     """
 
-    def __init__(self, lines: DataFrame, scratch: StoragePath, n_bytes: int) -> None:
-        spark, copy = lines.sparkSession, scratch / "lines"
+    def __init__(self, lines: DataFrame, scratch: StoragePath | None = None) -> None:
+        spark = lines.sparkSession
+        copy = (scratch or new_folder(spark, "exports")) / "lines"
         counted = lines.withColumns(
-            {"serial": F.monotonically_increasing_id(), "is_empty": F.col("text") == ""}
+            {
+                "serial": F.monotonically_increasing_id(),
+                "task": F.spark_partition_id(),
+                "block_hash": F.xxhash64(*_BLOCK_NAME),
+                "is_empty": F.col("text") == "",
+            }
         )
-        share = n_bytes // (_USUAL_LINE_BYTES * _PIECES_PER_TASK * shuffle_partitions(spark))
-        counted.write.option("maxRecordsPerFile", max(share, _LEAST_PIECE_LINES)).parquet(str(copy))
+        counted.write.option("parquet.block.row.count.limit", _PIECE_LINES).parquet(str(copy))
         self._copy = spark.read.schema(counted.schema).parquet(copy.pattern)
 
     @classmethod
     def read(cls, folder: StoragePath, scratch: StoragePath | None = None) -> Exports:
         """All exports of a landing folder."""
-        scratch = scratch or new_folder(folder.spark, "exports")
-        return cls(read_lines(folder), scratch, folder.size())
+        return cls(Listing.of(folder).lines(), scratch)
 
     @classmethod
     def require(cls, folder: StoragePath, scratch: StoragePath | None = None) -> Exports:
         """As `read`, but a folder without exports raises ``FileNotFoundError``."""
-        if not has_exports(folder):
+        listing = Listing.of(folder)
+        if not listing.n_files:
             raise FileNotFoundError(f"There is no export in {folder}")
-        return cls.read(folder, scratch)
+        return cls(listing.lines(), scratch)
+
+    @classmethod
+    def of_files(cls, files: Sequence[StoragePath], scratch: StoragePath | None = None) -> Exports:
+        """The given exports only, from any folders. They must exist and differ in their names."""
+        names, parts = defaultdict(list), []
+        for file in files:
+            folder, name = posixpath.split(str(file))
+            names[folder or "."].append(name)
+        if not files or len(set().union(*names.values())) < len(files):
+            raise ValueError("Expected one or more exports with different names")
+        for folder, chosen in names.items():
+            listing = Listing.of(StoragePath(files[0].spark, folder))
+            is_chosen = F.col("source_file").isin(chosen)
+            if listing.files.where(is_chosen).count() < len(chosen):
+                raise FileNotFoundError(f"Not all chosen files are exports in {folder}")
+            parts.append(listing.lines().where(is_chosen))
+        return cls(reduce(DataFrame.union, parts), scratch)
 
     @property
     def files(self) -> DataFrame:
         """Per export with any line: ``n_lines``, ``n_empty`` and the first empty line's number."""
-        return self._blocks.rows.where(_is_first_block()).drop("block", "shift")
+        firsts = self._blocks.rows.where(_is_first_block())
+        return firsts.select("source_file", "n_lines", "n_empty", "separator_no")
 
     @property
     def lines(self) -> DataFrame:
-        """Every line's ``text`` and ``line_no`` (from 1), with the columns of `files`."""
+        """Every line's ``text`` and ``line_no`` (from 1), with its file's ``separator_no``."""
         return _numbered(self._copy, self._blocks)
 
     @property
@@ -89,14 +117,17 @@ class Exports:
         """Per export with sections: the observation header's line number and both layouts.
 
         The structs ``location`` and ``observation`` hold the ``header`` line, its normalised
-        ``names`` and the ``index`` of each role. ``columns`` lists the observation columns.
+        ``names`` and the ``index`` of each role. ``columns`` lists the observation columns, and
+        ``text_columns`` those of them that stay text in a payload.
         """
-        return self._layouts.rows.where(_is_first_block()).drop("block", "shift")
+        files = self._sections.rows.where(_is_first_block())
+        files = files.select("source_file", "header_no", "layout_id")
+        return self._layouts.attach(files, spread=["source_file"]).drop("layout_id")
 
     @property
     def n_sectioned(self) -> int:
         """The number of exports that have sections."""
-        return self._layouts.figures["n_files"]
+        return self._sections.figures["n_files"]
 
     @property
     def roles(self) -> frozenset[str]:
@@ -105,49 +136,63 @@ class Exports:
 
     def location_rows(self) -> DataFrame:
         """The location rows as text in the archive's columns, with ``fields`` and layouts."""
-        rows = self._heads.where(F.col("line_no").between(2, F.col("separator_no") - 1))
-        rows = self._layouts.attach(_with_fields(rows), spread=["line_no"])
-        return _with_role_text(rows, "location", _LOCATION_COLUMNS)
+        lines = self._heads.where(F.col("line_no").between(2, F.col("separator_no") - 1))
+        lines = self._sections.attach(lines, spread=["line_no"])
+        return self._as_rows(lines, "location", _LOCATION_COLUMNS)
 
     def observation_rows(self) -> DataFrame:
-        """The observation rows as text in the archive's columns, with ``fields`` and layouts."""
-        lines = _numbered(_with_fields(self._copy.where(~F.col("is_empty"))), self._layouts)
-        rows = lines.where(F.col("line_no") > F.col("header_no"))
-        return _with_role_text(rows, "observation", _OBSERVATION_COLUMNS)
+        """The observation rows as text in the archive's columns, with ``fields`` and layouts.
+
+        A filter on their file and line, such as a sample, is applied before any line is split.
+        """
+        lines = _numbered(self._copy.where(~F.col("is_empty")), self._sections)
+        lines = lines.where(F.col("line_no") > F.col("header_no"))
+        return self._as_rows(lines, "observation", _OBSERVATION_COLUMNS)
+
+    def _as_rows(self, lines: DataFrame, section: str, columns: Mapping[str, str]) -> DataFrame:
+        rows = self._layouts.attach(lines, spread=["block_hash", "line_no"])
+        texts = (F.get("fields", f"{section}.index.{r}").alias(columns[r]) for r in columns)
+        layout = ["location", "observation", "columns", "text_columns"]
+        split = rows.withColumn("fields", split_fields(F.col("text")))
+        return split.select("source_file", "line_no", "fields", *layout, *texts)
 
     @cached_property
     def _blocks(self) -> Lookup:
         """Per block, what turns its serials into line numbers, and its file's line counts."""
-        blocks = self._copy.groupBy("source_file", "block").agg(
+        blocks = self._copy.groupBy(*_BLOCK_KEY, *_BLOCK_NAME).agg(
             F.min("serial").alias("first_serial"),
             F.min(F.when(F.col("is_empty"), F.col("serial"))).alias("first_empty"),
             F.count("*").alias("n_lines"),
             F.count_if("is_empty").alias("n_empty"),
         )
         file = Window.partitionBy("source_file")
-        lines_before = F.sum("n_lines").over(file.orderBy("block")) - F.col("n_lines")
-        shifted = blocks.withColumn("shift", lines_before + 1 - F.col("first_serial"))
-        described = shifted.select(
-            "source_file",
-            "block",
-            "shift",
+        first_no = F.sum("n_lines").over(file.orderBy("block")) - F.col("n_lines") + 1
+        shift = F.col("first_no") - F.col("first_serial")
+        described = blocks.withColumn("first_no", first_no).select(
+            *_BLOCK_KEY,
+            *_BLOCK_NAME,
+            "first_no",
+            shift.alias("shift"),
             F.sum("n_lines").over(file).alias("n_lines"),
             F.sum("n_empty").over(file).alias("n_empty"),
-            F.min(F.col("first_empty") + F.col("shift")).over(file).alias("separator_no"),
+            F.min(F.col("first_empty") + shift).over(file).alias("separator_no"),
         )
-        return Lookup(described, ["source_file", "block"])
+        last_head = F.zeroifnull(F.max(F.when(_is_in_head(F.col("first_no")), F.col("block"))))
+        unjoined = (*_BLOCK_NAME, "first_no", "n_lines")
+        return Lookup(described, _BLOCK_KEY, unjoined, last_head_block=last_head)
 
     @cached_property
     def _heads(self) -> DataFrame:
-        """The non-empty lines of exports with sections, as far as their second header can lie."""
-        separator = F.col("separator_no")
-        in_reach = F.col("line_no") <= separator + F.col("n_empty")
-        heads = self.lines.where(has_sections(separator) & in_reach & ~F.col("is_empty"))
-        return checkpoint(heads.select("source_file", "block", "line_no", "separator_no", "text"))
+        """The non-empty lines up to each second header. The scan skips all later blocks."""
+        early = self._copy.where(F.col("block") <= self._blocks.figures["last_head_block"])
+        heads = _numbered(early, self._blocks).where(
+            _is_in_head(F.col("line_no")) & ~F.col("is_empty")
+        )
+        return checkpoint(heads.drop("block", "is_empty", "n_empty"))
 
     @cached_property
-    def _layouts(self) -> Lookup:
-        """Each file's layout beside each of its blocks' shifts, so that lines need one join."""
+    def _sections(self) -> Lookup:
+        """Per block of an export with sections: its shift, second header's line and layout."""
         line_no = F.col("line_no")
         past_separator = F.when(line_no > F.col("separator_no"), line_no)
         headers = self._heads.groupBy("source_file").agg(
@@ -155,23 +200,34 @@ class Exports:
             F.min_by("text", past_separator).alias("observation_header"),
             F.min(past_separator).alias("header_no"),
         )
+        layout_id = F.xxhash64(*_HEADERS).alias("layout_id")
+        blocks = headers.join(self._blocks.rows.hint("merge"), "source_file").select(
+            *_BLOCK_KEY, *_BLOCK_NAME, *_HEADERS, "shift", "header_no", layout_id
+        )
+        unjoined = (*_BLOCK_NAME, *_HEADERS)
+        return Lookup(blocks, _BLOCK_KEY, unjoined, n_files=F.count_if(_is_first_block()))
+
+    @cached_property
+    def _layouts(self) -> Lookup:
+        """What each distinct pair of headers means."""
+        headers = self._sections.rows.select("layout_id", *_HEADERS).distinct()
         named = headers.withColumns(
             {
                 "location_names": header_names(F.col("location_header")),
                 "observation_names": header_names(F.col("observation_header")),
             }
         )
-        layouts = named.join(self._blocks.rows.hint("merge"), "source_file").select(
-            "source_file",
-            "block",
-            "shift",
-            "header_no",
+        layouts = named.select(
+            "layout_id",
             _layout("location", LOCATION_ROLES).alias("location"),
             _layout("observation", OBSERVATION_ROLES).alias("observation"),
             columns_except(F.col("observation_names")).alias("columns"),
         )
+        typed = ("id", "temperature", "precipitation", UTC_OFFSET)
+        indexes = [F.col(f"observation.index.{role}") for role in typed]
+        untyped = with_json_keys(columns_except(F.col("observation.names"), indexes))
         roles = {role: F.count(f"observation.index.{role}") for role in OBSERVATION_ROLES}
-        return Lookup(layouts, self._blocks.keys, n_files=F.count_if(_is_first_block()), **roles)
+        return Lookup(layouts.withColumn("text_columns", untyped), ["layout_id"], **roles)
 
 
 def has_sections(separator_no: Column) -> Column:
@@ -179,6 +235,21 @@ def has_sections(separator_no: Column) -> Column:
     return separator_no > 2
 
 
+def why_no_sections() -> Column:
+    """The reason for a listed export, outer-joined to `Exports.files`; null if it has sections."""
+    return (
+        F.when(F.isnull("n_lines"), "empty")
+        .when(F.isnull("separator_no"), "no_separator")
+        .when(~has_sections(F.col("separator_no")), "no_locations")
+    )
+
+
+def _is_in_head(line_no: Column) -> Column:
+    """Whether a line of an export with sections is no further down than its second header can be."""
+    separator = F.col("separator_no")
+    return has_sections(separator) & (line_no <= separator + F.col("n_empty"))
+
+
 def _is_first_block() -> Column:
     return F.col("block") == 0
 
@@ -197,13 +268,3 @@ def _layout(section: str, roles: Mapping[str, Sequence[str]]) -> Column:
         names.alias("names"),
         F.struct(*indexes).alias("index"),
     )
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("text")))
-
-
-def _with_role_text(rows: DataFrame, section: str, columns: Mapping[str, str]) -> DataFrame:
-    texts = (F.get("fields", f"{section}.index.{role}").alias(columns[role]) for role in columns)
-    layout = ["location", "observation", "columns"]
-    return rows.select("source_file", "line_no", "fields", *layout, *texts)

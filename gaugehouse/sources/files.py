@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 import pyarrow.fs
 from py4j.java_gateway import JavaObject
@@ -29,13 +27,6 @@ def arrow_file_system(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
 
 
-class ListedFile(NamedTuple):
-    """A file found in a folder, with its size in bytes."""
-
-    name: str
-    size: int
-
-
 class StoragePath:
     """A path for listings and small control files. Data always goes through Spark's readers."""
 
@@ -72,28 +63,16 @@ class StoragePath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def size(self) -> int:
-        """The bytes in all files at or below the path."""
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
-
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def files(self, name_pattern: str = "*") -> Iterator[ListedFile]:
-        """The matching files directly in this folder, empty and hidden ones included."""
-        for status in self._entries(name_pattern):
-            if status.isFile():
-                yield ListedFile(status.getPath().getName(), status.getLen())
-
-    def count(self, name_pattern: str) -> int:
-        """The number of matching entries in this folder, without fetching any of them."""
-        return len(self._entries(name_pattern))
-
-    def _entries(self, name_pattern: str) -> Sequence[JavaObject]:
+    def names(self, name_pattern: str = "*") -> list[str]:
+        """The matching names in a folder of control files."""
         if not self.exists():
-            return ()
+            return []
         matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(name_pattern)
-        return self.file_system.listStatus(self.hadoop_path, matching)
+        entries = self.file_system.listStatus(self.hadoop_path, matching)
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)

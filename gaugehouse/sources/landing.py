@@ -4,24 +4,30 @@ from __future__ import annotations
 
 import codecs
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.sources.files import ANY_FILE_AGE, ListedFile, StoragePath, arrow_file_system
+from gaugehouse.scratch import checkpoint_and_measure
+from gaugehouse.session import shuffle_partitions
+from gaugehouse.sources.files import ANY_FILE_AGE, StoragePath, arrow_file_system
 
 EXPORT_SUFFIX = ".csv"
-EXPORT_PATTERN = f"*{EXPORT_SUFFIX}"
-
-# Spark's file sources skip names that start with "_" or ".", and fail on a colon.
-_HIDDEN_PATTERN = "{,_*,.*,*:*}" + EXPORT_SUFFIX
 
 # Looking into subfolders turns off partition discovery, which one named ``a=b`` would set off.
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": EXPORT_PATTERN, "recursiveFileLookup": "true"}
+_TEXT_OPTIONS = {
+    "lineSep": "\n",
+    "pathGlobFilter": f"*{EXPORT_SUFFIX}",
+    "recursiveFileLookup": "true",
+}
 _BLOCK_BYTES = 32 * 2**20
+_ENTRIES = "file_path string, landed_at timestamp_ntz, size long, is_folder boolean"
 
 
 def is_export(file_path: Column) -> Column:
@@ -29,51 +35,95 @@ def is_export(file_path: Column) -> Column:
     return file_path.endswith(EXPORT_SUFFIX) & ~file_path.contains("/")
 
 
-def has_exports(folder: StoragePath) -> bool:
-    """Whether a folder holds any export."""
-    return any(folder.files(EXPORT_PATTERN))
+def is_hidden(name: Column) -> Column:
+    """Whether an export is left to `read_listed_lines`. All others, and only they, go to Spark.
+
+    Spark's file sources skip most names that start with ``_`` or ``.``, and fail on a colon.
+    """
+    return name.startswith("_") | name.startswith(".") | name.contains(":")
+
+
+@dataclass(frozen=True)
+class Listing:
+    """``source_file`` and ``size`` of a folder's exports, empty and hidden ones included."""
+
+    folder: StoragePath
+    files: DataFrame
+    n_files: int
+    n_hidden: int
+
+    @classmethod
+    def of(cls, folder: StoragePath) -> Listing:
+        entries = _list_level(folder, _top_of(folder))
+        files = entries.where(is_export(F.col("file_path")) & ~F.col("is_folder"))
+        files, counts = checkpoint_and_measure(
+            files.select(F.col("file_path").alias("source_file"), "size"),
+            n_files=F.count("*"),
+            n_hidden=F.count_if(is_hidden(F.col("source_file"))),
+        )
+        return cls(folder, files, **counts)
 
+    @property
+    def hidden(self) -> DataFrame:
+        """The rare exports that Spark's own reader does not take."""
+        return self.files.where(is_hidden(F.col("source_file")))
 
-def hidden_exports(folder: StoragePath) -> list[ListedFile]:
-    """The rare exports that Spark's own reader will not open, by name."""
-    return sorted(folder.files(_HIDDEN_PATTERN))
+    def lines(self) -> DataFrame:
+        """``source_file``, ``block`` and ``text`` of every line of the exports.
+
+        A large file is read in many blocks, each known by its byte offset. A block's lines are
+        adjacent and in order within one partition.
+        """
+        text = self.folder.spark.read.options(**_TEXT_OPTIONS).text(self.folder.pattern)
+        lines = _export_lines(text, self.folder)
+        return lines.union(read_listed_lines(self.folder, self.hidden)) if self.n_hidden else lines
 
 
 def list_folder(folder: StoragePath) -> DataFrame:
     """``file_path`` and ``landed_at`` (last change, in UTC) of every file below a folder.
 
-    Spark's own listing would leave out the empty and the hidden files.
+    The tree is listed level by level, with each level's folders shared among tasks. Spark's own
+    listing would leave out the empty and the hidden files.
     """
-    address = folder.qualified
+    folders, levels = _top_of(folder), []
+    while True:
+        entries, counts = checkpoint_and_measure(
+            _list_level(folder, folders), n_folders=F.count_if("is_folder")
+        )
+        levels.append(entries.where(~F.col("is_folder")).select("file_path", "landed_at"))
+        if not counts["n_folders"]:
+            return reduce(DataFrame.union, levels)
+        n_tasks = min(counts["n_folders"], shuffle_partitions(folder.spark))
+        folders = entries.where("is_folder").select("file_path").repartition(n_tasks)
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = arrow_file_system(address)
-        folders = [root]
-        while folders:
-            entries = file_system.get_file_info(pyarrow.fs.FileSelector(folders.pop()))
-            folders += [e.path for e in entries if e.type == pyarrow.fs.FileType.Directory]
-            files = [entry for entry in entries if entry.is_file]
-            paths = pa.array([file.path.removeprefix(f"{root}/") for file in files], pa.string())
-            times = pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us"))
-            yield pa.record_batch({"file_path": paths, "landed_at": times})
 
-    once = folder.spark.range(1, numPartitions=1)
-    return once.mapInArrow(list_files, "file_path string, landed_at timestamp_ntz")
+def _top_of(folder: StoragePath) -> DataFrame:
+    return folder.spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
 
 
-def read_lines(folder: StoragePath) -> DataFrame:
-    """``source_file``, ``block`` and ``text`` of every line of a folder's exports.
+def _list_level(top: StoragePath, folders: DataFrame) -> DataFrame:
+    """The files and folders directly in ``folders``, all by their ``file_path`` below ``top``."""
+    address = top.qualified
 
-    A large file is read in many blocks, each known by its byte offset. A block's lines are
-    adjacent and in order within one partition.
-    """
-    lines = _export_lines(folder.spark.read.options(**_TEXT_OPTIONS).text(folder.pattern), folder)
-    hidden = hidden_exports(folder)
-    return lines.unionByName(read_hidden_lines(folder, hidden)) if hidden else lines
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = arrow_file_system(address)
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            selector = pyarrow.fs.FileSelector(f"{root}/{path}", allow_not_found=True)
+            entries = file_system.get_file_info(selector)
+            entries = [e for e in entries if e.is_file or e.type == pyarrow.fs.FileType.Directory]
+            columns = {
+                "file_path": ([e.path.removeprefix(f"{root}/") for e in entries], pa.string()),
+                "landed_at": ([(e.mtime_ns or 0) // 1000 for e in entries], pa.timestamp("us")),
+                "size": ([e.size for e in entries], pa.int64()),
+                "is_folder": ([not e.is_file for e in entries], pa.bool_()),
+            }
+            yield pa.record_batch({name: pa.array(*typed) for name, typed in columns.items()})
+
+    return folders.mapInArrow(list_entries, _ENTRIES)
 
 
 def stream_lines(folder: StoragePath, max_files_per_batch: int | None = None) -> DataFrame:
-    """The lines of `read_lines` as a stream whose batches hold whole files."""
+    """The lines of all but the hidden exports, as a stream whose batches hold whole files."""
     reader = folder.spark.readStream.options(**_TEXT_OPTIONS, **ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -86,7 +136,7 @@ def _export_lines(text: DataFrame, folder: StoragePath) -> DataFrame:
     is_directly_inside = F.substring_index(path, "/", depth + 1) == path
     # The name is percent-encoded, but a plus sign in it stands for itself.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return text.where(is_directly_inside & ~name.contains(":")).select(
+    return text.where(is_directly_inside & ~is_hidden(name)).select(
         F.when(name.contains("%"), decoded).otherwise(name).alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         _without_carriage_return(F.col("value")).alias("text"),
@@ -97,34 +147,34 @@ def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def read_hidden_lines(
-    folder: StoragePath, files: Sequence[ListedFile], block_bytes: int = _BLOCK_BYTES
+def read_listed_lines(
+    folder: StoragePath, files: DataFrame, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
-    """The lines of `read_lines` for `hidden_exports`, read by tasks block by block."""
+    """The lines of some rows of a `Listing`, whatever their names, read by Arrow block by block."""
     address = folder.qualified
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_file_system(address)
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            with file_system.open_input_file(f"{root}/{block['source_file']}") as file:
-                lines = list(_lines_starting_in(file, block["block"], block_bytes))
-            if lines:
-                yield pa.RecordBatch.from_pylist([{**block, "value": line} for line in lines])
-
-    blocks = [(file.name, start) for file in files for start in range(0, file.size, block_bytes)]
+        for name, block in (row for batch in batches for row in zip(*batch.columns)):
+            with file_system.open_input_file(f"{root}/{name}") as file:
+                lines = _lines_starting_in(file, block.as_py(), block_bytes)
+            columns = [pa.repeat(name, len(lines)), pa.repeat(block, len(lines)), lines]
+            yield pa.record_batch(columns, names=["source_file", "block", "value"])
+
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))
+    blocks = files.where("size > 0").select("source_file", F.explode(starts).alias("block"))
+    text = _without_carriage_return(F.col("value").cast("string"))
     return (
-        folder.spark.createDataFrame(blocks, "source_file string, block long")
-        .mapInArrow(read_blocks, "source_file string, block long, value string")
-        .select("source_file", "block", _without_carriage_return(F.col("value")).alias("text"))
+        blocks.repartition(shuffle_partitions(folder.spark))
+        .mapInArrow(read_blocks, "source_file string, block long, value binary")
+        .select("source_file", "block", text.alias("text"))
     )
 
 
-def _lines_starting_in(file: pa.NativeFile, start: int, n_bytes: int) -> Iterator[str]:
-    reader = io.BufferedReader(file, 2**20)
-    if start:
-        reader.seek(start - 1)
-        reader.readline()
-    elif reader.peek().startswith(codecs.BOM_UTF8):
-        reader.read(len(codecs.BOM_UTF8))
-    while reader.tell() < start + n_bytes and (line := reader.readline()):
-        yield line.removesuffix(b"\n").decode(errors="replace")
+def _lines_starting_in(file: pa.NativeFile, start: int, n_bytes: int) -> pa.Array:
+    reader = io.BufferedReader(file)
+    reader.seek(max(start - 1, 0))
+    data = reader.read(start + n_bytes - 1 - reader.tell()) + reader.readline()
+    # What comes before the first line feed belongs to the block before.
+    data = data if start else b"\n" + data.removeprefix(codecs.BOM_UTF8)
+    return pc.split_pattern(pa.array([data.removesuffix(b"\n")]), "\n").flatten()[1:]

@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.jobs.transform import Transform
+from gaugehouse.jobs.transform import Transform, is_loadable
 from gaugehouse.operators.daily import combined_totals, staging_metrics, with_mean
 from gaugehouse.operators.readings import STATION, first_station_rows
 from gaugehouse.scratch import checkpoint, temporary_folder
 from gaugehouse.sources.exports import Exports
 from gaugehouse.sources.files import StoragePath
-from gaugehouse.sources.landing import hidden_exports, read_hidden_lines, stream_lines
-from gaugehouse.streaming.store import KeyedTable, Touched, run_batches
+from gaugehouse.sources.landing import Listing, read_listed_lines, stream_lines
+from gaugehouse.streaming.store import KeyedTable, Touched, appended_table, run_batches
 from gaugehouse.warehouse.catalog import Warehouse
-from gaugehouse.warehouse.fallback import publish_metrics
+from gaugehouse.warehouse.fallback import RAW_FALLBACK, deliver, publish_metrics
 from gaugehouse.warehouse.locations import upsert_locations
 from gaugehouse.warehouse.raw import load_raw
-from gaugehouse.warehouse.table import Batch
+from gaugehouse.warehouse.side_tables import was_set_aside
+from gaugehouse.warehouse.table import Batch, WarehouseError
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,11 @@ class Ingest:
 
     Progress and running totals are kept in ``folder``. Daily figures are stored as sums and counts,
     so a late file only adds to the days it covers, and no run reads the raw table. Exports must
-    arrive whole and never change. The options are those of `gaugehouse.jobs.etl.run_etl`.
+    arrive whole and never change. Until some export has a time column and some a measure, they
+    all wait and the warehouse is left alone.
+
+    The options are those of `gaugehouse.jobs.etl.run_etl`. With a ``fallback_folder``, refused raw
+    rows are kept there, and refused locations and metrics are offered again by the next run.
     """
 
     def __init__(
@@ -44,11 +48,15 @@ class Ingest:
         *,
         skip_raw: bool = False,
         replace_files: bool = False,
+        fallback_folder: StoragePath | None = None,
         time_formats: Sequence[str] = (),
     ) -> None:
         self._landing, self._warehouse, self._folder = landing, warehouse, folder
         self._skip_raw, self._replace_files = skip_raw, replace_files
-        self._time_formats = time_formats
+        self._fallback_folder, self._time_formats = fallback_folder, time_formats
+        self._roles, self._done = folder / "roles", folder / "done"
+        self._hidden = appended_table(folder / "hidden", "source_file string, size long, batch_no long")
+        self._waiting = appended_table(folder / "waiting", "source_file string")
         self._stations = KeyedTable(
             folder / "stations",
             f"{STATION} string, source_file string, line_no long, local_id long, latitude double, "
@@ -65,45 +73,92 @@ class Ingest:
 
     def run(self, max_files_per_batch: int | None = None) -> None:
         """Take in what has landed since the last run, and refresh the staging table if need be."""
-        self._warehouse.create()
         run_batches(stream_lines(self._landing, max_files_per_batch), self._folder, self.take)
-        self._take_hidden()
-        self._publish()
+        listing = Listing.of(self._landing)
+        self._take_hidden(listing)
+        self._take_waiting(listing)
+        if self._stations.version:
+            self._catch_up_locations()
+            self._publish()
 
     def take(self, lines: DataFrame, batch: Batch) -> None:
         """Load the lines of some whole exports. Every step is safe to repeat."""
         with temporary_folder(lines.sparkSession, "ingest") as scratch:
-            arrived = Transform(Exports(lines, scratch, self._landing.size()), self._time_formats)
+            exports = Exports(lines, scratch)
+            for role in exports.roles.difference(self._roles.names()):
+                self._roles.publish(role, "")
+            if not self._may_load() or self._waiting.manifest().holds(batch):
+                log.warning("The exports have no time or no measure column yet; they will wait.")
+                self._waiting.append(exports.layouts, batch)
+                return
+            arrived = Transform(exports, self._time_formats)
             stations = arrived.stations()
             known = self._stations.read(Touched(stations, [STATION]))
             stations = checkpoint(first_station_rows(stations.unionByName(known)))
-            upsert = upsert_locations(self._warehouse.locations, stations)
+            ids = self._upsert(stations)
             if not self._skip_raw:
-                raw, rows = self._warehouse.raw_climate, arrived.raw_rows(upsert.ids)
-                n_rows = load_raw(raw, rows, replace_files=self._replace_files, batch=batch)
-                log.info("Loaded %d raw rows into %s.", n_rows, raw)
+                self._load(arrived.keep_raw_rows(ids, scratch / "readings"), ids, batch)
             self._stations.upsert(stations, batch)
-            self._days.upsert(self._days_with(arrived.totals()), batch)
+            self._days.upsert(self._days_with(arrived.totals("source_file")), batch)
 
     def read(self) -> DataFrame:
         """The daily statistics per station over all exports taken in so far."""
         return with_mean(self._days.read())
 
-    def _take_hidden(self) -> None:
-        """Spark's file stream cannot see these exports, so their batches are noted down here."""
-        notes, files = self._folder / "hidden", {f.name: f for f in hidden_exports(self._landing)}
-        texts = ((notes / f"{n}.json").read_text() for n in range(notes.count("*.json")))
-        batches = list(map(json.loads, texts))
-        if new := sorted(set(files).difference(*batches)):
-            notes.publish(f"{len(batches)}.json", json.dumps(new))
-            batches.append(new)
-        for number in range(notes.count("*.done"), len(batches)):
-            lines = read_hidden_lines(self._landing, [files[name] for name in batches[number]])
-            self.take(lines, Batch(notes.qualified, number))
-            notes.publish(f"{number}.done", "")
-
-    def _days_with(self, totals: DataFrame) -> DataFrame:
-        per_file = totals.groupBy(*_STATION_DAY, "source_file").agg(*combined_totals())
+    def _may_load(self) -> bool:
+        return is_loadable(set(self._roles.names()))
+
+    def _take_hidden(self, listing: Listing) -> None:
+        """Spark's file stream does not take these exports, so their batches are noted down here."""
+        if listing.n_hidden:
+            new = listing.hidden.join(self._hidden.read(), "source_file", "anti")
+            self._hidden.append(new.withColumn("batch_no", F.lit(self._hidden.manifest().version)))
+        for number in range(len(self._done.names("hidden-*")), self._hidden.manifest().version):
+            files = self._hidden.read().where(F.col("batch_no") == number)
+            self._take_files(files, "hidden", number)
+
+    def _take_waiting(self, listing: Listing) -> None:
+        if self._waiting.manifest().paths and self._may_load() and not self._done.names("waiting-0"):
+            files = listing.files.join(self._waiting.read(), "source_file", "semi")
+            self._take_files(files, "waiting", 0)
+
+    def _take_files(self, files: DataFrame, kind: str, number: int) -> None:
+        batch = Batch((self._folder / kind).qualified, number)
+        self.take(read_listed_lines(self._landing, files), batch)
+        self._done.publish(f"{kind}-{number}", "")
+
+    def _upsert(self, stations: DataFrame) -> DataFrame | None:
+        """The stations' location ids, or None if a refusal was noted for a later run."""
+        try:
+            self._warehouse.create()
+            return upsert_locations(self._warehouse.locations, stations).ids
+        except WarehouseError as error:
+            if self._fallback_folder is None:
+                raise
+            log.warning("%s. The locations will be offered again.", error)
+            self._done.publish(f"refusal-{len(self._done.names('refusal-*')) + 1}", "")
+            return None
+
+    def _catch_up_locations(self) -> None:
+        n_refusals = len(self._done.names("refusal-*"))
+        mark = f"locations-{n_refusals}"
+        if n_refusals and not (self._done / mark).exists():
+            if self._upsert(self._stations.read()) is not None:
+                self._done.publish(mark, "")
+
+    def _load(self, rows: DataFrame, ids: DataFrame | None, batch: Batch) -> None:
+        table = self._warehouse.raw_climate
+
+        def load(readings: DataFrame) -> int:
+            if ids is None:
+                raise WarehouseError("The raw rows have no location ids")
+            return load_raw(table, readings, replace_files=self._replace_files, batch=batch)
+
+        fallback = self._fallback_folder and self._fallback_folder / RAW_FALLBACK
+        if not (fallback and was_set_aside(fallback, batch)):
+            deliver(rows, table, load, fallback, batch)
+
+    def _days_with(self, per_file: DataFrame) -> DataFrame:
         added = checkpoint(per_file.drop("source_file").withColumn("n_files", F.lit(1)))
         both = added.unionByName(self._days.read(Touched(added, _STATION_DAY)))
         n_files = F.sum("n_files").alias("n_files")
@@ -111,9 +166,8 @@ class Ingest:
 
     def _publish(self) -> None:
         """Replace the staging table, unless it was already built from the present totals."""
-        marks = self._folder / "published"
-        name = f"{self._stations.version}-{self._days.version}"
-        if not (marks / name).exists():
+        mark = f"staging-{self._stations.version}-{self._days.version}"
+        if not (self._done / mark).exists():
             metrics = staging_metrics(self.read(), self._stations.read())
-            publish_metrics(metrics, self._warehouse.staging)
-            marks.publish(name, "")
+            if not publish_metrics(metrics, self._warehouse.staging, self._fallback_folder).error:
+                self._done.publish(mark, "")

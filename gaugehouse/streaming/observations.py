@@ -27,6 +27,7 @@ from gaugehouse.operators.readings import (
 from gaugehouse.scratch import checkpoint
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.streaming.store import (
+    DatedLog,
     KeyedTable,
     Touched,
     appended_table,
@@ -48,8 +49,8 @@ class DailyMetrics:
 
     def __init__(self, folder: StoragePath, stations: StationIndex) -> None:
         self._folder, self._stations = folder, stations
-        self._readings = appended_table(
-            folder / "readings", f"batch_no long, period_start date, {_READING}, {_DELIVERY}"
+        self._readings = DatedLog(
+            folder / "readings", f"period_start date, {_READING}, {_DELIVERY}", STATION
         )
         self._metrics = KeyedTable(
             folder / "metrics",
@@ -64,10 +65,10 @@ class DailyMetrics:
 
     def take(self, observation_rows: DataFrame, batch: Batch) -> None:
         readings = self._stations.readings(type_observations(observation_rows))
-        dated = readings.select("*", day_of_reading(), F.lit(batch.number).alias("batch_no"))
-        self._readings.append(dated.sortWithinPartitions("period_start"), batch)
+        arrived = readings.select("*", day_of_reading()).select(self._readings.schema.names)
+        arrived = checkpoint(arrived)
+        self._readings.append(arrived, batch)
 
-        arrived = self._readings.read().where(F.col("batch_no") == batch.number)
         known = Touched(arrived, _STATION_DAY).of(self._readings)
         times = known.groupBy("observed_at", *_STATION_DAY).agg(
             F.count("*").alias("n_delivered"),
@@ -95,7 +96,7 @@ class DistinctReadings:
 
     def __init__(self, folder: StoragePath, stations: StationIndex) -> None:
         self._folder, self._stations = folder, stations
-        self._readings = appended_table(folder / "readings", f"{_READING}, period_start date")
+        self._readings = DatedLog(folder / "readings", f"{_READING}, period_start date", STATION)
         self.quarantine = appended_table(
             folder / "quarantine", f"{schemas.OBSERVATION_ROWS.toDDL()}, reason string"
         )
@@ -113,7 +114,7 @@ class DistinctReadings:
         seen = Touched(arrived, _STATION_DAY).of(self._readings)
         is_same = [arrived[name].eqNullSafe(seen[name]) for name in READING_COLUMNS]
         unseen = arrived.join(seen, is_same, "anti")
-        self._readings.append(unseen.sortWithinPartitions(*_STATION_DAY), batch)
+        self._readings.append(unseen, batch)
 
     def read(self) -> DataFrame:
         return self._readings.read().select(*READING_COLUMNS)

@@ -10,7 +10,7 @@ from gaugehouse.operators.daily import day_of_reading
 from gaugehouse.operators.raw_payloads import with_measures
 from gaugehouse.scratch import checkpoint
 from gaugehouse.sources.files import StoragePath
-from gaugehouse.streaming.store import KeyedTable, Touched, appended_table, run_batches
+from gaugehouse.streaming.store import DatedLog, KeyedTable, Touched, run_batches
 from gaugehouse.warehouse.table import Batch
 
 _WET_TIME = ("period_start", "location_id", "observed_at")
@@ -34,9 +34,10 @@ class RainEvents:
 
     def __init__(self, folder: StoragePath, max_pause: int = 6 * HOUR) -> None:
         self._folder, self._max_pause = folder, max_pause
-        self._wet_times = appended_table(
+        self._wet_times = DatedLog(
             folder / "wet_times",
             "period_start date, location_id long, observed_at timestamp_ntz, amount double",
+            "location_id",
         )
         self._events = KeyedTable(
             folder / "events",
@@ -61,7 +62,7 @@ class RainEvents:
         raised = checkpoint(raised.where(F.col("amount") > F.col("known")))
         stored = self._events.read(Touched(raised, ["location_id"]))
         self._events.upsert(self._changed_events(raised, stored), batch)
-        self._wet_times.append(raised.sortWithinPartitions(*_WET_TIME), batch)
+        self._wet_times.append(raised, batch)
 
     def read(self) -> DataFrame:
         return self._events.read()

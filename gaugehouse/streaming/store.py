@@ -20,7 +20,7 @@ from gaugehouse.operators.joins import Lookup
 from gaugehouse.operators.ordering import last_per_key
 from gaugehouse.scratch import checkpoint
 from gaugehouse.sources.files import ANY_FILE_AGE, StoragePath
-from gaugehouse.warehouse.parquet import ParquetTable
+from gaugehouse.warehouse.parquet import ParquetTable, Partitioning
 from gaugehouse.warehouse.table import Batch
 
 BatchHandler = Callable[[DataFrame, Batch], None]
@@ -59,10 +59,23 @@ def appended_table(folder: StoragePath, columns: str) -> ParquetTable:
     return ParquetTable(folder, StructType.fromDDL(columns))
 
 
+class DatedLog(ParquetTable):
+    """An appended table with a ``period_start``, stored by month and compacted as it grows."""
+
+    def __init__(self, folder: StoragePath, columns: str, *order: str) -> None:
+        super().__init__(folder, StructType.fromDDL(columns), None, Partitioning.by_month(*order))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        n_rows = super().append(rows, batch)
+        self.merge_writes(COMPACT_EVERY)
+        return n_rows
+
+
 class Touched:
     """The keys that a batch touches, for reading only their part of a stored table.
 
-    If ``period_start`` is among the keys, its dates also reach the scan and skip other days' data.
+    If ``period_start`` is among the keys, only its months' files are opened, and its dates reach
+    the scan.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -70,16 +83,22 @@ class Touched:
 
     def of(self, table: ParquetTable) -> DataFrame:
         """The table's rows that have one of the keys."""
-        stored, keys = table.read(), self._keys.columns
+        keys = self._keys.columns
         if not table.manifest().paths:
-            return stored.where(F.lit(False))
+            return table.read().where(F.lit(False))
         if "period_start" in keys:
-            # The calendar bounds this set.
-            touched = Lookup(self._keys, keys, days=F.collect_set(F.unix_date("period_start")))
+            # The calendar bounds both sets.
+            touched = Lookup(
+                self._keys,
+                keys,
+                days=F.collect_set(F.unix_date("period_start")),
+                months=F.collect_set(F.expr(Partitioning.by_month().number)),
+            )
             dates = ["null", *(f"date_from_unix_date({day})" for day in touched.figures["days"])]
+            stored = table.read_parts(touched.figures["months"])
             stored = stored.where(f"period_start IN ({', '.join(dates)})")
         else:
-            touched = Lookup(self._keys, keys)
+            touched, stored = Lookup(self._keys, keys), table.read()
         return touched.attach(stored, "semi", spread=stored.columns)
 
 
@@ -90,7 +109,9 @@ class KeyedTable:
     """
 
     def __init__(self, folder: StoragePath, columns: str, keys: Sequence[str]) -> None:
-        self._log = appended_table(folder, f"{columns}, is_removed boolean, version long")
+        schema = StructType.fromDDL(f"{columns}, is_removed boolean, version long")
+        partitioning = Partitioning.by_month(*keys) if "period_start" in keys else None
+        self._log = ParquetTable(folder, schema, None, partitioning)
         self._keys = keys
 
     @property

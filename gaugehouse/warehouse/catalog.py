@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from gaugehouse import schemas
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.warehouse.jdbc import Database, JdbcTable
-from gaugehouse.warehouse.parquet import ParquetTable
+from gaugehouse.warehouse.parquet import ParquetTable, Partitioning
+from gaugehouse.warehouse.raw import STORAGE_ORDER
 from gaugehouse.warehouse.table import Table
 
 DATABASE_SCHEMA = "climate"
@@ -21,6 +22,12 @@ STAGING_TABLE = "climate_metrics_staging"
 # The declared tables with their surrogate keys. The staging table is created by its first load.
 DECLARED_TABLES = {"locations": "location_id", "raw_climate": "id", "climate_metrics": "metric_id"}
 
+# How the large Parquet tables are laid out. Changing an entry needs its table to be rewritten.
+_PARTITIONINGS = {
+    "raw_climate": Partitioning.by_hash("source_file", 16, *STORAGE_ORDER),
+    "climate_metrics": Partitioning.by_month("location_id"),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -65,7 +72,7 @@ def open_table(
     if isinstance(home, Database):
         qualified = name if "." in name else f"{DATABASE_SCHEMA}.{name}"
         return JdbcTable(home, qualified, schema, id_column)
-    return ParquetTable(home / name, schema, id_column)
+    return ParquetTable(home / name, schema, id_column, _PARTITIONINGS.get(name))
 
 
 def _describe(name: str, table: Table) -> DataFrame:

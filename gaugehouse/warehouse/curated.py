@@ -18,6 +18,7 @@ from gaugehouse.operators.ordering import first_per_key
 from gaugehouse.operators.readings import STATION, stored_location_ids
 from gaugehouse.operators.report import with_coordinates
 from gaugehouse.scratch import checkpoint_and_measure
+from gaugehouse.session import shuffle_partitions
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.warehouse.catalog import Warehouse
 from gaugehouse.warehouse.raw import fresh_ids
@@ -64,7 +65,7 @@ def merge_staging(
 
     A staged row overwrites both measures of its key, or is inserted. Staged rows that belong to no
     stored location are written, with a reason, to ``rejected_metrics.parquet`` in ``output``.
-    Only the staged span of dates is rewritten, unless the ``whole_history`` is to be cleared of
+    Only the staged months are read and rewritten, unless the ``whole_history`` is to be cleared of
     rows that later ones with the same key have superseded.
     """
     table, staging = warehouse.climate_metrics, warehouse.staging.read()
@@ -72,7 +73,7 @@ def merge_staging(
     staged = locate_staged(staging, warehouse.locations.read())
     set_aside(_rejects(staged), output / REJECTS_OUTPUT)
 
-    stored = table.read()
+    stored = table.read(like=None if whole_history else staging)
     if not whole_history:
         span = staging.agg(F.min("period_start"), F.max("period_start")).first()
         stored = stored.where(F.col("period_start").between(*span))
@@ -89,10 +90,11 @@ def merge_staging(
         n_superseded=F.coalesce(F.sum(F.col("n_stored") - 1), F.lit(0)),
     )
     if any(counts.values()):
+        ranges = merged.repartitionByRange(shuffle_partitions(output.spark), *_STORAGE_ORDER)
         if whole_history:
-            table.replace(merged.sortWithinPartitions(*_STORAGE_ORDER))
+            table.replace(ranges)
         else:
-            table.replace_matching(merged.orderBy(*_STORAGE_ORDER), "period_start")
+            table.replace_matching(ranges, "period_start")
     log.info("Inserted %(n_inserted)d metrics and updated %(n_updated)d.", counts)
     return Merge(merged.dropna(subset="action").select("metric_id", "action"), **counts)
 

@@ -10,7 +10,7 @@ from operator import and_, or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.joins import Lookup, lookup_join
+from gaugehouse.operators.joins import Lookup
 from gaugehouse.operators.observations import enrich
 from gaugehouse.operators.readings import FILE_ORDER, STATION, type_locations
 from gaugehouse.sources.files import StoragePath
@@ -41,11 +41,13 @@ class Unique:
 
     def flag(self, rows: DataFrame, spread: Sequence[str]) -> DataFrame:
         required = (name for name in self.columns if name not in self.nulls_equal)
-        counts = rows.where(reduce(and_, map(F.isnotnull, required))).groupBy(*self.columns).count()
-        key = F.struct(*self.columns).alias("key")
-        shared = counts.where(F.col("count") > 1).select(key, F.lit(True).alias(self.name))
-        keyed = rows.select("*", key)
-        return lookup_join(keyed, shared, ["key"], "left", spread=spread).drop("key")
+        is_checked = reduce(and_, map(F.isnotnull, required))
+        # Exempt rows get keys that match nothing and differ, so that they are not one hot key.
+        scatter = F.when(~is_checked, F.xxhash64(*spread)).alias("scatter")
+        keyed = rows.withColumn("key", F.struct(*self.columns, scatter))
+        shared = keyed.where(is_checked).groupBy("key").count().where(F.col("count") > 1)
+        lookup = Lookup(shared.withColumn(self.name, F.lit(True)), ["key"])
+        return lookup.attach(keyed, "left", spread=spread, counted="count").drop("key", "count")
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from gaugehouse.functions.parsing import finite
 from gaugehouse.scratch import checkpoint_and_measure
@@ -55,9 +55,12 @@ class Database:
         )
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
-    @property
-    def text_type(self) -> str:
-        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+    def column_type(self, column: StructField) -> str:
+        """A column's SQL type. Derby cannot compare a CLOB, and takes Spark's nulls in no other."""
+        text = "TEXT"
+        if self.url.startswith("jdbc:derby:"):
+            text = "CLOB" if column.nullable else "VARCHAR(32672)"
+        return _SQL_TYPES.get(column.dataType.simpleString(), text)
 
     @property
     def options(self) -> dict[str, str]:
@@ -138,15 +141,14 @@ class JdbcTable:
                 # Refused if the schema exists; Derby has no IF NOT EXISTS.
                 self.database.accepts(f"CREATE SCHEMA {namespace}")
             columns = [
-                f'"{column.name}" '
-                + _SQL_TYPES.get(column.dataType.simpleString(), self.database.text_type)
+                f'"{column.name}" {self.database.column_type(column)}'
                 + ("" if column.nullable else " NOT NULL")
                 + (" PRIMARY KEY" if column.name == self._id_column else "")
                 for column in self.schema
             ]
             self.database.execute(f"CREATE TABLE {self.name} ({', '.join(columns)})")
 
-    def read(self) -> DataFrame:
+    def read(self, like: DataFrame | None = None) -> DataFrame:
         split_by = self.schema.names[0]
         with storage_errors(f"read {self}"):
             reader = self.database.reader().option("dbtable", self.name)
@@ -179,7 +181,7 @@ class JdbcTable:
         return self._load(rows, self._merge)
 
     def replace_matching(self, rows: DataFrame, column: str) -> int:
-        key = f'CAST("{column}" AS VARCHAR(4096))'
+        key = f'"{column}"'
         delete = f"DELETE FROM {self.name} WHERE {key} IN (SELECT DISTINCT {key} FROM {{}})"
         return self._load(rows, lambda work: [delete.format(work), self._insert(work)])
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -23,6 +25,8 @@ from gaugehouse.operators.joins import Lookup
 from gaugehouse.sources.files import StoragePath, escape_glob
 from gaugehouse.warehouse.table import Batch, conform, storage_errors
 
+_PART = "stored_part"
+
 
 @dataclass
 class Manifest:
@@ -37,6 +41,23 @@ class Manifest:
         return batch is not None and batch.number <= self.batches.get(batch.stream, -1)
 
 
+class Partitioning(NamedTuple):
+    """A table's partitions: an SQL whole number derived from ``column``, and the order within."""
+
+    column: str
+    number: str
+    order: Sequence[str]
+
+    @classmethod
+    def by_month(cls, *order: str) -> Partitioning:
+        month = "zeroifnull(100 * year(period_start) + month(period_start))"
+        return cls("period_start", month, ("period_start", *order))
+
+    @classmethod
+    def by_hash(cls, column: str, n_buckets: int, *order: str) -> Partitioning:
+        return cls(column, f"pmod(xxhash64({column}), {n_buckets})", order)
+
+
 class _Written(NamedTuple):
     paths: list[str]
     n_rows: int
@@ -44,15 +65,25 @@ class _Written(NamedTuple):
 
 
 class ParquetTable:
-    """A `Table` in a folder. The highest ``id_column`` value is remembered to spare a scan."""
+    """A `Table` in a folder. The highest ``id_column`` value is remembered to spare a scan.
+
+    With a ``partitioning``, every write is partitioned by Spark and the manifest names each
+    partition's folder, so that work on some keys neither lists nor opens the files of others.
+    """
 
     def __init__(
-        self, folder: StoragePath, schema: StructType, id_column: str | None = None
+        self,
+        folder: StoragePath,
+        schema: StructType,
+        id_column: str | None = None,
+        partitioning: Partitioning | None = None,
     ) -> None:
         self.folder = folder
         self.schema = schema
+        self.partitioning = partitioning
         self._id_columns = [id_column] if id_column else []
         self._manifests = folder / "manifests"
+        self._version = 0
 
     def __str__(self) -> str:
         return str(self.folder)
@@ -60,10 +91,17 @@ class ParquetTable:
     def manifest(self) -> Manifest:
         """The current version; version 0 is that of a table that does not exist yet."""
         with storage_errors(f"read {self}"):
-            version = self._manifests.count("*.json")
-            if version == 0:
+            if not self._file_of(self._version).exists():
+                names = self._manifests.names("*.json")
+                self._version = max((int(name.removesuffix(".json")) for name in names), default=0)
+            while self._file_of(self._version + 1).exists():
+                self._version += 1
+            if self._version == 0:
                 return Manifest()
-            return Manifest(**json.loads((self._manifests / f"{version}.json").read_text()))
+            return Manifest(**json.loads(self._file_of(self._version).read_text()))
+
+    def _file_of(self, version: int) -> StoragePath:
+        return self._manifests / f"{version}.json"
 
     def create(self) -> None:
         if self.manifest().version == 0:
@@ -78,10 +116,17 @@ class ParquetTable:
         with storage_errors(f"write {self}"):
             self._manifests.publish(f"{manifest.version}.json", json.dumps(asdict(manifest)))
 
-    def read(self) -> DataFrame:
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        if like is not None and self.partitioning:
+            return self.read_parts(like.agg(F.collect_set(F.expr(self.partitioning.number))).first()[0])
         with storage_errors(f"read {self}"):
             return self._read(self.manifest().paths)
 
+    def read_parts(self, parts: Iterable[int]) -> DataFrame:
+        """The rows of some partitions, and those of any files that were adopted unpartitioned."""
+        with storage_errors(f"read {self}"):
+            return self._read(_within(self.manifest().paths, parts))
+
     def highest(self, column: str) -> int:
         current = self.manifest()
         if column in current.highest or not current.paths:
@@ -96,14 +141,27 @@ class ParquetTable:
         return self._change(rows, None, keep_stored=False)
 
     def replace_matching(self, rows: DataFrame, column: str) -> int:
-        """Only the stored files that hold a replaced row are rewritten."""
+        """Only the partitions of the rows are searched, and only files with a match rewritten."""
         current = self.manifest()
         with storage_errors(f"write {self}"):
-            written = self._write(rows)
+            written, searched = self._write(rows), current.paths
+            if self.partitioning and self.partitioning.column == column:
+                searched = _within(current.paths, map(_part_of, written.paths))
             if written.n_rows:
-                self._advance(current, self._without(current.paths, written.paths, column), written)
+                kept = sorted(set(current.paths).difference(searched))
+                self._advance(current, kept + self._without(searched, written.paths, column), written)
         return written.n_rows
 
+    def merge_writes(self, max_paths: int) -> None:
+        """Rewrite each partition that has come to lie in more than ``max_paths`` folders."""
+        current = self.manifest()
+        n_paths = Counter(map(_part_of, current.paths))
+        scattered = {path for path in current.paths if n_paths[_part_of(path)] > max_paths}
+        if scattered:
+            with storage_errors(f"write {self}"):
+                written = self._write(self._read(scattered))
+            self._advance(current, sorted(set(current.paths) - scattered), written)
+
     def _change(self, rows: DataFrame, batch: Batch | None, keep_stored: bool) -> int:
         current = self.manifest()
         if current.holds(batch):
@@ -145,15 +203,31 @@ class ParquetTable:
         target = self.folder / "data" / uuid.uuid4().hex
         observation = Observation()
         figures = [F.count("*").alias("n_rows"), *(F.max(c).alias(c) for c in self._id_columns)]
-        conform(rows, self.schema).observe(observation, *figures).write.parquet(str(target))
-        highest = observation.get
+        rows, by = conform(rows, self.schema), []
+        if self.partitioning:
+            rows, by = rows.withColumn(_PART, F.expr(self.partitioning.number)), [_PART]
+            rows = rows.sortWithinPartitions(_PART, *self.partitioning.order)
+            figures.append(F.collect_set(_PART).alias(_PART))
+        rows.observe(observation, *figures).write.parquet(str(target), partitionBy=by)
+        highest, root = observation.get, target.qualified
         n_rows = highest.pop("n_rows")
-        return _Written([target.qualified] if n_rows else [], n_rows, highest)
+        paths = [f"{root}/{_PART}={part}" for part in sorted(highest.pop(_PART))] if by else [root]
+        return _Written(paths if n_rows else [], n_rows, highest)
 
     def _read(self, paths: Iterable[str]) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(*map(escape_glob, paths))
 
 
+def _part_of(path: str) -> int | None:
+    found = re.search(rf"/{_PART}=(-?\d+)(/[^/]+)?$", path)
+    return int(found[1]) if found else None
+
+
+def _within(paths: Iterable[str], parts: Iterable[int | None]) -> list[str]:
+    wanted = {None, *parts}
+    return [path for path in paths if _part_of(path) in wanted]
+
+
 def _path_of(file_url: str) -> str:
     """A URL that Spark gives for a file, spelled as `StoragePath.qualified` would."""
     return unquote(file_url).replace("file:///", "file:/", 1)

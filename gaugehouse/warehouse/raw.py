@@ -39,9 +39,7 @@ def load_raw(
     ``replace_files`` the readings take the place of the stored rows of their files.
     """
     table.create()
-    rows = readings.sortWithinPartitions(*STORAGE_ORDER).withColumns(
-        {"id": fresh_ids(table, "id"), "created_at": load_time(loaded_at)}
-    )
+    rows = readings.withColumns({"id": fresh_ids(table, "id"), "created_at": load_time(loaded_at)})
     if replace_files:
         return table.replace_matching(rows, "source_file")
     return table.append(rows, batch)

@@ -33,8 +33,8 @@ class Table(Protocol):
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The table's rows. Partitions in which no row of ``like`` would lie may be left out."""
 
     def highest(self, column: str) -> int:
         """The greatest value of an id column, or 0 in an empty table."""

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugehouse import schemas
 from gaugehouse.sources.files import StoragePath
+from gaugehouse.warehouse.table import Table
 
 LOCATION_HEADER = (
     "location_id,latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation"
@@ -75,11 +78,26 @@ def land(folder: StoragePath, files: Mapping[str, str]) -> StoragePath:
     landing = Path(str(folder)) / "landing"
     landing.mkdir(exist_ok=True)
     for name, text in files.items():
-        (landing / name).parent.mkdir(exist_ok=True)
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
         (landing / name).write_bytes(text.encode())
     return folder / "landing"
 
 
+@contextmanager
+def only_readable(table: Table, needed: DataFrame) -> Iterator[None]:
+    """For a while, spoil a table's files outside the partitions of some rows: opening one fails."""
+    kept = {Path(url).parent for (url,) in needed.select(F.input_file_name()).collect()}
+    urls = (url for url in table.read().inputFiles() if Path(url).parent not in kept)
+    others = [Path(unquote(urlparse(url).path)) for url in urls]
+    contents = {path: path.read_bytes() for path in others}
+    assert kept and contents
+    for path in contents:
+        path.write_bytes(b"spoiled for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")

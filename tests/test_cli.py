@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from gaugehouse.cli import main
@@ -53,3 +55,21 @@ def test_a_streaming_job_follows_an_inbox(spark, odd_dir, folder, run):
 def test_a_failed_job_reports_why_and_exits_with_an_error(spark, folder, caplog):
     assert main(["profile", f"--landing={folder}", f"--output={folder}"]) == 1
     assert "no export" in caplog.text
+
+
+def test_single_header_files_are_profiled_on_request(spark, folder, run, caplog):
+    landing = land(folder, {"a.csv": "Name,Size\nx,1\nx,2", "b.csv": "size\n2"})
+    run("profile", landing=landing, output=folder, fraction=1)
+    assert "need the plain option" in caplog.text
+    run("profile", "--plain", landing=landing, output=folder, fraction=1)
+    summary = (folder / "column_profile.csv").read_text().split()
+    assert summary == ["stat,name,size", "count,2,3", "unique,1,2", "top,x,2", "freq,2,2"]
+    run("etl", landing=landing, warehouse=folder / "warehouse")
+    assert all(f"Skipped {name}.csv: no_separator" in caplog.text for name in "ab")
+
+
+def test_days_with_other_time_formats_are_scored(spark, folder, run):
+    landing = land(folder, {"a.csv": export_text(["0,10,20"], ["0,01.02.2024 03:00,4,1"])})
+    run("anomalies", landing=landing, output=folder, time_format="dd.MM.yyyy HH:mm")
+    scored = spark.read.parquet(str(folder / "daily_temperature_anomalies.parquet"))
+    assert tuples(scored, "period_start", "avg_temperature") == [(date(2024, 2, 1), 4.0)]

@@ -8,7 +8,10 @@ from datetime import date, datetime
 import pytest
 
 from gaugehouse.jobs.etl import run_etl
-from gaugehouse.sources.landing import read_lines
+from gaugehouse.jobs.transform import Transform
+from gaugehouse.operators.export_views import audit_files
+from gaugehouse.sources.exports import Exports
+from gaugehouse.sources.landing import Listing, list_folder
 from gaugehouse.streaming.ingest import Ingest
 from gaugehouse.warehouse.catalog import Warehouse
 from gaugehouse.warehouse.fallback import METRICS_FALLBACK, RAW_FALLBACK
@@ -86,7 +89,7 @@ def test_the_payload_holds_every_field_that_has_no_location_role(folder, warehou
     ("files", "warning"),
     [
         ({}, "no export"),
-        ({"plain.csv": "a,b\n1,2"}, "such as plain.csv"),
+        ({"plain.csv": "a,b\n1,2"}, "Skipped 1 exports"),
         ({"a.csv": TWO_STATIONS.replace(",time,", ",when,")}, "no time or no measure"),
         ({"a.csv": export_text(["0,1,2"], ["x"], observation_header="time")}, "no measure"),
     ],
@@ -140,7 +143,7 @@ def test_a_replayed_batch_adds_nothing(folder, warehouse):
     landing = land(folder, {"a.csv": TWO_STATIONS})
     ingest = Ingest(landing, warehouse, folder / "state")
     for _ in range(2):
-        ingest.take(read_lines(landing), Batch("stream", 0))
+        ingest.take(Listing.of(landing).lines(), Batch("stream", 0))
     assert warehouse.raw_climate.read().count() == 3
     assert tuples(ingest.read(), "n_readings", "n_files") == [(1, 1), (2, 1)]
 
@@ -160,3 +163,76 @@ def test_a_stopped_load_shows_nothing_and_its_restart_keeps_the_ids(folder, ware
     run_etl(landing, warehouse, replace_files=True)
     assert tuples(warehouse.locations.read()) == locations
     assert warehouse.raw_climate.read().count() == 3
+
+
+def test_every_skipped_export_is_reported(folder, warehouse):
+    texts = {"empty": "", "no_separator": "a,b\n1,2", "no_locations": "a,b\n\ntime\nx"}
+    skipped = sorted((f"{reason} {n}.csv", reason) for reason in texts for n in range(5))
+    files = {name: texts[reason] for name, reason in skipped} | {"a.csv": TWO_STATIONS}
+    report = run_etl(land(folder, files), warehouse, skip_raw=True)
+    assert (report.n_exports, report.n_skipped, tuples(report.skipped)) == (16, 15, skipped)
+
+
+def test_each_export_is_read_once_whatever_its_name(folder, warehouse):
+    names = [".a.csv", "12:30.csv", "_a.csv", "_metadata.csv", "_site=1.csv", "a.csv"]
+    text = export_text(["0,10,20"], ["0,2024-01-01T00:00,1,1", "0,2024-01-01T01:00,1,2"])
+    landing = land(folder, dict.fromkeys([*names, "x.csv/inside.csv"], text))
+
+    report = run_etl(landing, warehouse)
+    assert (report.n_exports, report.n_skipped, report.raw.n_rows) == (6, 0, 12)
+    assert tuples(warehouse.staging.read(), "total_precipitation") == [(18.0,)]
+    audit = tuples(audit_files(list_folder(landing), Exports.read(landing)))
+    assert audit == [*((n, "ok", 1, 2, 3) for n in names), ("x.csv/inside.csv", "ignored", 0, 0, None)]
+    ingest = Ingest(landing, Warehouse.at(folder / "other"), folder / "state")
+    ingest.run()
+    assert tuples(ingest.read(), "n_readings", "n_files", "total_precipitation") == [(12, 6, 18.0)]
+
+
+def test_refused_raw_rows_are_kept_whole(spark, folder, warehouse):
+    # A file where the data folder belongs makes every write to the table fail.
+    (warehouse.raw_climate.folder / "data").write_text("")
+    report = run_etl(land(folder, {"a.csv": TWO_STATIONS}), warehouse, fallback_folder=folder)
+    assert report.raw.error and not report.metrics.error
+    kept = spark.read.parquet(str(folder / RAW_FALLBACK))
+    assert tuples(kept, "location_id", "temperature") == [(1, 10.0), (1, 12.0), (2, 5.0)]
+    assert warehouse.raw_climate.read().isEmpty()
+
+
+def test_exports_without_a_measure_wait_for_one_that_has_it(folder, warehouse):
+    (folder / "earlier").make_folder()
+    run_etl(land(folder / "earlier", {"a.csv": TWO_STATIONS}), warehouse)
+    tables = warehouse.locations, warehouse.raw_climate, warehouse.staging
+    versions = [table.manifest() for table in tables]
+    bare = export_text(["0,70,80"], ["0,2024-01-01T00:00"], observation_header="location_id,time")
+
+    def ingest(files):
+        Ingest(land(folder, files), warehouse, folder / "state").run()
+
+    ingest({"bare.csv": bare, "_bare.csv": bare})
+    assert [table.manifest() for table in tables] == versions
+    for files in ({"b.csv": OVERLAPPING}, {}):
+        ingest(files)
+        assert tuples(warehouse.staging.read(), "avg_temperature") == [(None,), (14.0,), (30.0,)]
+        assert warehouse.raw_climate.read().count() == 3 + 4
+
+
+def test_ingest_keeps_what_is_refused_and_catches_up_later(spark, folder, warehouse):
+    landing, state = land(folder, {"a.csv": TWO_STATIONS}), folder / "state"
+    unreachable = Warehouse.open(spark, "jdbc:nothing:here")
+    Ingest(landing, unreachable, state, fallback_folder=folder).run()
+    assert spark.read.parquet(str(folder / METRICS_FALLBACK)).count() == 2
+
+    Ingest(landing, warehouse, state, fallback_folder=folder).run()
+    assert (warehouse.locations.read().count(), warehouse.staging.read().count()) == (2, 2)
+    assert spark.read.parquet(str(folder / RAW_FALLBACK)).count() == 3
+
+
+def test_chosen_files_are_transformed_without_a_warehouse(folder):
+    landing = land(folder, {"a.csv": TWO_STATIONS, "b.csv": OVERLAPPING})
+    batch = Transform(Exports.of_files([landing / "a.csv"]))
+    assert tuples(batch.metrics(), "avg_temperature", "total_precipitation") == [(5, 0.5), (11, 1)]
+    names = ["precipitation", "temperature_2m", "time", "utc_offset_seconds"]
+    assert [row.member_name for row in batch.payload_names().collect()] == names
+    assert [sorted(json.loads(row.payload)) for row in batch.raw_rows().collect()] == [names] * 3
+    with pytest.raises(FileNotFoundError):
+        Exports.of_files([landing / "a.csv", landing / "absent.csv"])

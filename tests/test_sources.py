@@ -9,11 +9,12 @@ from pyspark.errors import PythonException
 
 from gaugehouse import schemas
 from gaugehouse.operators.export_views import audit_files
+from gaugehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from gaugehouse.sources.archive import CHUNK_LINES, restore_files
 from gaugehouse.sources.exports import Exports
 from gaugehouse.sources.files import StoragePath
-from gaugehouse.sources.landing import has_exports, hidden_exports, list_folder, read_hidden_lines
-from tests.support import export_text, frame, land, tuples
+from gaugehouse.sources.landing import Listing, list_folder, read_listed_lines
+from tests.support import export_text, frame, land, physical_plan, tuples
 
 
 def test_lines_keep_their_numbers_when_both_sections_span_many_blocks(strained_spark, tmp_path):
@@ -52,16 +53,34 @@ def test_the_landing_folder_may_have_any_name(folder):
 
 
 def test_only_csv_files_directly_in_the_folder_are_exports(folder):
-    assert not has_exports(folder / "absent")
-    assert not has_exports(land(folder, {"a.CSV": "x", "a.csv.tmp": "x", "b.csv/c.csv": "x"}))
-    assert has_exports(land(folder, {"empty.csv": ""}))
+    others = {"a.CSV": "x", "a.csv.tmp": "x", "b.csv/c.csv": "x"}
+    assert Listing.of(folder / "absent").n_files == Listing.of(land(folder, others)).n_files == 0
+    assert tuples(Listing.of(land(folder, {"empty.csv": ""})).files) == [("empty.csv", 0)]
+
+
+def test_a_tree_is_listed_to_any_depth(folder):
+    paths = sorted(f"{a}/{b}/_{c}" for a in "ab" for b in "cd" for c in ("e", "f/g"))
+    listed = list_folder(land(folder, dict.fromkeys(paths, "")))
+    assert tuples(listed, "file_path") == [(path,) for path in paths]
+
+
+def test_many_files_with_wide_headers_are_read_without_shuffling_a_line(spark, tmp_path):
+    n_files, session = 400, spark.newSession()
+    # Under the default limit, this much per block is enough for two million blocks.
+    session.conf.set(BROADCAST_LIMIT_SETTING, 64 * n_files)
+    header = "time,temperature," + ",".join(f"sensor number {n}" for n in range(20))
+    texts = (export_text(["0,1,2"], ["x"], observation_header=header + "x" * n) for n in range(2))
+    files = dict(zip((f"{n:080}.csv" for n in range(n_files)), [*texts] * n_files))
+    rows = Exports.read(land(StoragePath(session, tmp_path), files)).observation_rows()
+    assert "hashpartitioning" not in physical_plan(rows)
+    assert rows.count() == n_files
 
 
 @pytest.mark.parametrize("block_bytes", [1, 4, 1000])
 def test_hidden_exports_give_each_line_once_for_any_block_size(folder, block_bytes):
     hidden = [".csv", ".dot.csv", "_under.csv", "at 12:30.csv"]
     landing = land(folder, dict.fromkeys([*hidden, "plain.csv", "_SUCCESS"], "abc\r\n\né\nlast"))
-    lines = read_hidden_lines(landing, hidden_exports(landing), block_bytes)
+    lines = read_listed_lines(landing, Listing.of(landing).hidden, block_bytes)
     expected = [(name, text) for name in hidden for text in ("", "abc", "last", "é")]
     assert tuples(lines, "source_file", "text") == expected
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +18,7 @@ from gaugehouse.streaming.observations import DistinctReadings, LateArrivals
 from gaugehouse.streaming.replay import deliveries
 from gaugehouse.warehouse.parquet import ParquetTable
 from gaugehouse.warehouse.table import Batch
-from tests.support import assert_same_rows, frame, query, tuples
+from tests.support import assert_same_rows, frame, only_readable, query, tuples
 
 START = datetime(2024, 3, 10)
 
@@ -136,3 +136,16 @@ def test_compaction_keeps_the_newest_rows_and_the_memory_of_batches(spark, folde
         rows = frame(spark, changes[number], "key long, value string, is_removed boolean")
         table.upsert(rows, Batch("stream", number))
     assert table.version == 5 and tuples(table.read()) == [(1, "b"), (3, "c")]
+
+
+def test_a_late_batch_opens_only_its_month_and_logs_stay_compact(spark, folder, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
+    columns = "period_start date, value long"
+    log = store.DatedLog(folder, columns)
+    for number, month in enumerate((1, 2, 2, 2)):
+        log.append(frame(spark, [(date(2024, month, 1), number)], columns), Batch("stream", number))
+    assert len(log.manifest().paths) == 2 and log.manifest().holds(Batch("stream", 3))
+    late = store.Touched(frame(spark, [(date(2024, 1, 1), 9)], columns), ["period_start"])
+    with only_readable(log, log.read().where("value = 0")):
+        assert tuples(late.of(log), "value") == [(0,)]
+    assert tuples(log.read(), "value") == [(0,), (1,), (2,), (3,)]

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
-from gaugehouse.warehouse.catalog import open_table
+from gaugehouse.warehouse.catalog import Warehouse, open_table
+from gaugehouse.warehouse.curated import merge_staging
 from gaugehouse.warehouse.jdbc import Database, JdbcTable
-from gaugehouse.warehouse.parquet import ParquetTable
+from gaugehouse.warehouse.parquet import ParquetTable, Partitioning
 from gaugehouse.warehouse.table import Batch, WarehouseError
-from tests.support import frame, tuples
+from tests.support import frame, only_readable, tuples
 
 COLUMNS = "id long not null, source_file string not null"
 
@@ -122,3 +124,39 @@ def test_errors_do_not_reveal_a_password(spark):
     database = Database(spark, "jdbc:nothing:here?password=sesame&user=u")
     with pytest.raises(WarehouseError, match=r"password=\*\*\*&user=u"):
         JdbcTable(database, "things", StructType.fromDDL(COLUMNS)).read()
+
+
+def test_long_keys_are_compared_whole(table, rows):
+    first, second = ("x" * 5000 + end for end in "ab")
+    table.append(rows((1, first), (2, second)))
+    table.replace_matching(rows((3, first)), "source_file")
+    assert tuples(table.read(), "id") == [(2,), (3,)]
+
+
+def test_expiring_an_old_manifest_does_not_roll_the_table_back(folder, rows):
+    table = ParquetTable(folder, StructType.fromDDL(COLUMNS))
+    for number in range(3):
+        table.replace(rows((number, "a")))
+    Path(str(folder / "manifests/1.json")).unlink()
+    assert tuples(table.read()) == [(2, "a")]
+
+
+def test_replacing_a_file_opens_no_other_partition(folder, rows):
+    by_file = Partitioning.by_hash("source_file", 16, "id")
+    table = ParquetTable(folder, StructType.fromDDL(COLUMNS), "id", by_file)
+    table.append(rows(*((n, f"{n}.csv") for n in range(100))))
+    with only_readable(table, table.read().where("source_file = '7.csv'")):
+        table.replace_matching(rows((100, "7.csv")), "source_file")
+    assert tuples(table.read(), "id") == [(n,) for n in range(101) if n != 7]
+
+
+def test_a_merge_opens_only_the_staged_months(spark, folder):
+    warehouse, written = Warehouse.at(folder), datetime(2024, 1, 1)
+    days = [(month, 1, date(2023, month, 1), "day", 0.0, 0.0, None, written) for month in (1, 2, 3)]
+    history, staged = warehouse.climate_metrics, (date(2023, 2, 1), 0, 1.0, 2.0, *[None] * 3)
+    history.append(frame(spark, days, history.schema))
+    warehouse.locations.append(frame(spark, [(1, 1.0, 2.0)], warehouse.locations.schema))
+    warehouse.staging.append(frame(spark, [(*staged, 5.0, 0.0, "day")], warehouse.staging.schema))
+    with only_readable(history, history.read().where("metric_id = 2")):
+        merge_staging(warehouse, folder / "output")
+    assert tuples(history.read(), "metric_id", "avg_temperature") == [(1, 0), (2, 5), (3, 0)]
