@@ -16,7 +16,7 @@ from gaugehouse.operators.tiles import (
     TILE_LOCATIONS,
     Neighbourhood,
     compare_pairs,
-    compare_with_all,
+    neighbour_medians,
 )
 
 # Splits whose gain is this close to the best count as equally good, and the earliest is taken.
@@ -35,28 +35,13 @@ def neighbour_check(
 
     Real weather moves the neighbours too, so a large difference points to a sensor fault.
     """
-    columns = f"period_start date, {TEMPERATURE} double, n_neighbours long, neighbour_median double"
-    series = pack_series(days, TEMPERATURE)
-    compared = compare_with_all(series, locations, radius_km, _medians, columns, tile_size)
+    compared = neighbour_medians(days, TEMPERATURE, locations, radius_km, tile_size)
     difference = F.col(TEMPERATURE) - F.col("neighbour_median")
     is_far = F.round(F.abs(difference), 6) > max_difference
     is_suspect = (F.col("n_neighbours") >= min_neighbours) & is_far
     return compared.withColumns({"temperature_difference": difference, "is_suspect": is_suspect})
 
 
-def _medians(near: Neighbourhood) -> dict[str, np.ndarray]:
-    on_date = ~np.isnan(near.own)
-    # Missing values sort last, and the extra row of them is the median of no values.
-    ordered = np.sort(np.vstack([near.theirs, np.full_like(near.own, np.nan)]).T[on_date])
-    counts, dates = (~np.isnan(ordered)).sum(axis=1), np.arange(len(ordered))
-    return {
-        "period_start": near.calendar[on_date].astype("datetime64[D]"),
-        TEMPERATURE: near.own[on_date],
-        "n_neighbours": counts,
-        "neighbour_median": (ordered[dates, (counts - 1) // 2] + ordered[dates, counts // 2]) / 2,
-    }
-
-
 def neighbour_correlations(
     days: DataFrame,
     locations: DataFrame,

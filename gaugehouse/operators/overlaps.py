@@ -49,7 +49,7 @@ def redeliveries(listing: DataFrame, exports: Exports) -> DataFrame:
     is_copied, n = F.isnotnull("origin"), F.col("n")
     main_source = F.min(F.when(is_copied, F.struct(-n, "origin")))["origin"]
     return (
-        lookup_join(offers, shared, ["reading"], "left", spread=["source_file"])
+        offers.join(shared.hint("merge"), "reading", "left")
         .groupBy("source_file", F.nullif("origin", "source_file").alias("origin"))
         .agg(F.sum("count").alias("n"))
         .groupBy("source_file")
@@ -72,19 +72,17 @@ def preview_load(exports: Exports, locations: DataFrame, raw: DataFrame) -> Data
     stations = stations.join(stored_location_ids(locations), STATION, "left")
     observations = type_observations(exports.observation_rows())
     readings = StationIndex(stations, ["location_id"]).readings(observations)
-    readings = checkpoint(readings.select("source_file", "line_no", *keys, *measures))
+    readings = checkpoint(readings.groupBy("source_file", *keys, *measures).count())
 
     span = readings.agg(F.array(F.min("observed_at"), F.max("observed_at"))).scalar()
     in_span = raw.where(F.col("observed_at").between(span[0], span[1]))
     latest = with_measures(last_per_key(in_span, keys, ["created_at", "id"]))
     stored = latest.select(*keys, F.struct(*measures).alias("stored"))
     is_alike = F.struct(*measures) == F.col("stored")
-    return (
-        lookup_join(readings, stored, keys, "left", spread=["line_no"])
-        .groupBy("source_file")
-        .agg(
-            F.count_if(F.isnull("stored")).alias("n_new"),
-            F.count_if(is_alike).alias("n_stored_alike"),
-            F.count_if(~is_alike).alias("n_stored_otherwise"),
-        )
-    )
+    verdicts = {
+        "n_new": F.isnull("stored"),
+        "n_stored_alike": is_alike,
+        "n_stored_otherwise": ~is_alike,
+    }
+    counts = (count_total(F.when(holds, F.col("count"))).alias(n) for n, holds in verdicts.items())
+    return readings.join(stored.hint("merge"), keys, "left").groupBy("source_file").agg(*counts)

@@ -19,6 +19,12 @@ _REGISTER_BITS = 14
 _COUNTERS = 10_000
 # The sketches of all input partitions are merged in this many tasks before they meet in one.
 _MERGE_TASKS = 256
+# With this size a quantile's rank is off by less than 0.1 percent, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 4000
+
+
+def _merge_task() -> Column:
+    return (F.spark_partition_id() % _MERGE_TASKS).alias("merge_task")
 
 
 def _distinct_estimate(sketches: str, at_most: Column) -> Column:
@@ -29,7 +35,7 @@ def estimate_profile(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The profile of the named ``columns`` with estimated ``n_unique`` and most frequent value."""
     parts = (
         cells.dropna(subset="field_text")
-        .groupBy("column_name", F.spark_partition_id() % _MERGE_TASKS)
+        .groupBy("column_name", _merge_task())
         .agg(
             F.count("*").alias("n_values"),
             F.min("field_text").alias("lowest"),
@@ -50,16 +56,21 @@ def estimate_profile(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def temperature_quantiles(
-    readings: DataFrame, levels: Sequence[float] = QUANTILE_LEVELS, rank_error: float = 0.001
+    readings: DataFrame, levels: Sequence[float] = QUANTILE_LEVELS
 ) -> DataFrame:
     """Temperature quantiles of each station, and of the whole network under the name ``all``."""
     scopes = readings.dropna(subset="temperature").select(
         F.explode(F.array(STATION, F.lit("all"))).alias("scope_name"), "temperature"
     )
-    summaries = scopes.groupBy("scope_name").agg(
+    parts = scopes.groupBy("scope_name", _merge_task()).agg(
         F.count("*").alias("n_temperatures"),
+        F.kll_sketch_agg_double("temperature", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    summaries = parts.groupBy("scope_name").agg(
+        F.sum("n_temperatures").alias("n_temperatures"),
         F.lit(list(levels)).alias("quantile_level"),
-        F.percentile_approx("temperature", list(levels), int(1 / rank_error)).alias("temperature"),
+        F.kll_sketch_get_quantile_double(merged, F.lit(list(levels))).alias("temperature"),
     )
     quantiles = F.inline(F.arrays_zip("quantile_level", "temperature"))
     return summaries.select("scope_name", "n_temperatures", quantiles).select(
@@ -70,9 +81,9 @@ def temperature_quantiles(
 def reporting_coverage(raw: DataFrame) -> DataFrame:
     """Raw rows, locations and distinct observations per day, week and month.
 
-    The table is read once into daily sketches, from which the longer periods are merged.
+    The table is read once into a bounded number of sketches per day, from which all are merged.
     """
-    days = raw.groupBy(day_of_reading()).agg(
+    days = raw.groupBy(day_of_reading(), _merge_task()).agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg("location_id", _REGISTER_BITS).alias("locations"),
         F.hll_sketch_agg(F.xxhash64("location_id", "observed_at"), _REGISTER_BITS).alias("times"),

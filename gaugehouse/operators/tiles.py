@@ -8,7 +8,7 @@ instead of once per neighbour.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import sphere
-from gaugehouse.functions.parsing import evaluated_once
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.proximity import MARGIN_KM, placed_points
 from gaugehouse.operators.series import as_matrix, join_series
@@ -27,16 +26,21 @@ TILE_LOCATIONS = 256
 
 
 class Neighbourhood(NamedTuple):
-    """A location and its neighbours in one tile, with their values on a common ``calendar``."""
+    """The values of a location and of its neighbours in one tile, on a common ``calendar``."""
 
-    location_id: int
-    neighbour_ids: np.ndarray
-    distances_km: np.ndarray
     calendar: np.ndarray
     own: np.ndarray
     theirs: np.ndarray
 
 
+class _Tile(NamedTuple):
+    ids: np.ndarray
+    is_host: np.ndarray
+    points: np.ndarray
+    calendar: np.ndarray
+    values: np.ndarray
+
+
 Comparison = Callable[[Neighbourhood], Mapping[str, np.ndarray]]
 
 
@@ -53,41 +57,82 @@ def compare_pairs(
     ``compare`` gives one value per neighbour for each of the DDL ``columns``; NaN becomes null.
     """
 
-    def rows(near: Neighbourhood) -> Mapping[str, np.ndarray]:
-        pairs = {"neighbour_id": near.neighbour_ids, "distance_km": near.distances_km}
-        return {**pairs, **compare(near)}
+    def rows(tile: _Tile) -> Iterator[pa.RecordBatch]:
+        for host in np.flatnonzero(tile.is_host):
+            distances = sphere.distances_km(tile.points[host], tile.points)
+            near = ~tile.is_host & (distances <= radius_km) & (tile.ids > tile.ids[host])
+            if near.any():
+                pairs = {"neighbour_id": tile.ids[near], "distance_km": distances[near]}
+                figures = compare(Neighbourhood(tile.calendar, tile.values[host], tile.values[near]))
+                yield _as_rows(tile.ids[host], {**pairs, **figures})
 
     seats = _seats(locations, radius_km, tile_size)
     seats = seats.withColumn("part", _dealt(~F.col("is_host"), F.col("n_parts")))
-    tiles = join_series(seats, series)
     schema = f"neighbour_id long, distance_km double, {columns}"
-    return _per_host(tiles, radius_km, np.greater, rows, schema, least_neighbours=1)
+    return _per_tile(join_series(seats, series), rows, schema)
 
 
-def compare_with_all(
-    series: DataFrame,
+def neighbour_medians(
+    days: DataFrame,
+    value: str,
     locations: DataFrame,
     radius_km: float,
-    compare: Comparison,
-    columns: str,
     tile_size: int = TILE_LOCATIONS,
 ) -> DataFrame:
-    """The rows that ``compare`` gives for each location when it sees all its neighbours at once.
+    """Each day's ``value`` with the ``n_neighbours`` that have one too, and their exact median.
 
-    A crowded cell's tiles then divide the dates, not the visitors, so ``compare`` must treat every
-    date on its own.
+    A median needs all neighbours at once, so a crowded cell's tiles divide the dates, not the
+    visitors. A tile sorts each date's values once. A host then only skips the visitors that are not
+    its neighbours, which in a tight cluster is just itself.
     """
-    n_parts, dated = F.col("n_parts"), F.arrays_zip("days", "values")
-    share = F.filter(dated, lambda entry: F.pmod(entry["days"], n_parts) == F.col("part"))
-    tiles = (
-        join_series(_seats(locations, radius_km, tile_size), series)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .withColumn("share", evaluated_once(F.when(n_parts > 1, share).otherwise(dated)))
-        .where(F.size("share") > 0)
-        .withColumns({name: F.col("share")[name] for name in ("days", "values")})
-        .drop("share")
+
+    def rows(tile: _Tile) -> Iterator[pa.RecordBatch]:
+        visitors, doubtful = _in_reach(tile, radius_km)
+        # Missing values sort last, and the extra row of them is the median of no values.
+        values = np.vstack([tile.values[visitors], np.full(len(tile.calendar), np.nan)])
+        order, dates = np.argsort(values, axis=0), np.arange(len(tile.calendar))
+        ranks, n_values = np.argsort(order, axis=0), (~np.isnan(values)).sum(axis=0)
+        place_of = {location: at for at, location in enumerate(tile.ids[visitors].tolist())}
+        doubtful_points = tile.points[visitors[doubtful]]
+        for host in np.flatnonzero(tile.is_host):
+            is_far = sphere.distances_km(tile.points[host], doubtful_points) > radius_km
+            skipped = np.sort(ranks[np.append(doubtful[is_far], place_of[tile.ids[host]])], axis=0)
+            counts = n_values - (skipped < n_values).sum(axis=0)
+            kept_before = skipped - np.arange(len(skipped))[:, None]
+            low, high = (
+                values[order[rank + (kept_before <= rank).sum(axis=0), dates], dates]
+                for rank in ((counts - 1) // 2, counts // 2)
+            )
+            figures = {
+                "period_start": tile.calendar.astype("datetime64[D]"),
+                value: tile.values[host],
+                "n_neighbours": counts,
+                "neighbour_median": (low + high) / 2,
+            }
+            on_date = ~np.isnan(tile.values[host])
+            yield _as_rows(tile.ids[host], {name: own[on_date] for name, own in figures.items()})
+
+    seats = _seats(locations, radius_km, tile_size)
+    day = F.unix_date("period_start").alias("days")
+    entries = F.collect_list(F.struct(day, F.col(value).alias("values"))).alias("series")
+    shares = (
+        join_series(seats, days.dropna(subset=value))
+        .groupBy(*seats.columns, F.pmod(day, "n_parts").alias("part"))
+        .agg(entries)
+        .select(*seats.columns, "part", "series.days", "series.values")
     )
-    return _per_host(tiles, radius_km, np.not_equal, compare, columns, least_neighbours=0)
+    schema = f"period_start date, {value} double, n_neighbours long, neighbour_median double"
+    return _per_tile(shares, rows, schema)
+
+
+def _in_reach(tile: _Tile, radius_km: float) -> tuple[np.ndarray, np.ndarray]:
+    """The visitors that may be near some host, and the places among them of those not near all."""
+    hosts, reach = tile.points[tile.is_host], sphere.chord_of_arc(radius_km)
+    centre = hosts.mean(axis=0)
+    spread = np.linalg.norm(hosts - centre, axis=1).max() + MARGIN_KM
+    chords = np.linalg.norm(tile.points - centre, axis=1)
+    visitors = np.flatnonzero(~tile.is_host & (chords <= reach + spread))
+    return visitors, np.flatnonzero(chords[visitors] >= reach - spread)
 
 
 def _seats(locations: DataFrame, radius_km: float, tile_size: int) -> DataFrame:
@@ -111,21 +156,14 @@ def _dealt(takes_one: Column, n_shares: Column) -> Column:
     return F.explode(F.when(takes_one, picked).otherwise(F.sequence(F.lit(0), n_shares - 1)))
 
 
-def _per_host(
-    tiles: DataFrame,
-    radius_km: float,
-    admits: np.ufunc,
-    compare: Comparison,
-    columns: str,
-    least_neighbours: int,
+def _per_tile(
+    tiles: DataFrame, rows: Callable[[_Tile], Iterator[pa.RecordBatch]], columns: str
 ) -> DataFrame:
     def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [
-            _as_rows(near.location_id, compare(near))
-            for near in _neighbourhoods(pa.Table.from_batches(batches), radius_km, admits)
-            if len(near.neighbour_ids) >= least_neighbours
-        ]
-        if found:
+        seats = pa.Table.from_batches(batches)
+        points = np.column_stack([seats[axis].to_numpy() for axis in sphere.AXES])
+        ids, is_host = seats["location_id"].to_numpy(), seats["is_host"].to_numpy()
+        if is_host.any() and (found := list(rows(_Tile(ids, is_host, points, *as_matrix(seats))))):
             yield pa.concat_batches(found)
 
     keys = ["cell", "slice", "part"]
@@ -134,17 +172,6 @@ def _per_host(
     return spread.groupBy(*keys).applyInArrow(compare_tile, f"location_id long, {columns}")
 
 
-def _neighbourhoods(tile: pa.Table, radius_km: float, admits: np.ufunc) -> Iterable[Neighbourhood]:
-    calendar, values = as_matrix(tile)
-    ids, is_host = tile["location_id"].to_numpy(), tile["is_host"].to_numpy()
-    points = np.column_stack([tile[axis].to_numpy() for axis in sphere.AXES])
-    for host in np.flatnonzero(is_host):
-        distances = sphere.distances_km(points[host], points)
-        near = ~is_host & (distances <= radius_km) & admits(ids, ids[host])
-        own, theirs = values[host], values[near]
-        yield Neighbourhood(ids[host], ids[near], distances[near], calendar, own, theirs)
-
-
 def _as_rows(location_id: int, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
     arrays = [pa.array(values, from_pandas=True) for values in columns.values()]
     ids = pa.array(np.full(len(arrays[0]), location_id))
