@@ -7,16 +7,19 @@ extra ones included. Texts of any length are read whole, and an empty table stay
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.decontamination import find_contamination
-from gaugehouse.llm.frames import packed, read_table, stored, unpacked
+from gaugehouse.llm.frames import packed, read_table, unpacked
 from gaugehouse.llm.language import LanguageModel
 from gaugehouse.llm.near_duplicates import drop_near_duplicates
 from gaugehouse.llm.plans import training_mixture
-from gaugehouse.llm.sharding import assign_shards
-from gaugehouse.scratch import new_folder
+from gaugehouse.llm.sharding import assign_shards, write_shards
+from gaugehouse.scratch import new_folder, stored
+from gaugehouse.session import build_session
 
 # The mix has this share of the tokens, which leaves room to meet its weights without repeats.
 MIX_SIZE = 0.6
@@ -85,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), folder / name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="folder with documents, benchmark and labels as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.tables), arguments.output)
