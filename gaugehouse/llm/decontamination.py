@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.parsing import let
 from gaugehouse.llm import arrays
-from gaugehouse.llm.frames import between_spans, let, packed, stored, unpacked
+from gaugehouse.llm.frames import between_spans, packed, unpacked
 from gaugehouse.llm.suffixes import FMIndex
 from gaugehouse.llm.texts import ALPHANUMERICS, Words, text_udf
-from gaugehouse.scratch import new_folder
+from gaugehouse.scratch import new_folder, stored
 
 _SPANS = "array<struct<start_word: int, end_word: int, start_byte: int, end_byte: int>>"
 _FINDINGS = f"n_words long, spans {_SPANS}, item_ids array<string>"

@@ -15,15 +15,6 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet((StoragePath(spark, table_dir) / f"{name}.parquet").pattern)
 
 
-def stored(rows: DataFrame, folder: StoragePath) -> DataFrame:
-    """Write ``rows`` to a new folder and read them back.
-
-    Unlike a checkpoint, the copy is compressed and can be read column by column.
-    """
-    rows.write.parquet(str(folder), compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
-
-
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns in one struct ``row``, where no ``working`` column can clash."""
     named = (value.alias(name) for name, value in working.items())
@@ -37,11 +28,6 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, even where lambdas use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def between_spans(starts: Column, ends: Column, length: Column, piece: Callable) -> Column:
     """``piece(position, size)`` for each stretch outside the sorted spans, counting from 1."""
     return F.zip_with(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.frames import between_spans, let, packed, unpacked
+from gaugehouse.functions.parsing import let
+from gaugehouse.llm.frames import between_spans, packed, unpacked
 from gaugehouse.operators.joins import salted_join
 
 _BLANKS = " \t\r\x0b\x0c"

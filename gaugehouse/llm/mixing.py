@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm import arrays
-from gaugehouse.llm.frames import compacted, stored, uniform
+from gaugehouse.llm.frames import compacted, uniform
 from gaugehouse.llm.nbsvm import NBSVM
 from gaugehouse.llm.texts import NON_BLANKS, Words, text_udf
-from gaugehouse.scratch import checkpoint_and_measure, new_folder
+from gaugehouse.scratch import checkpoint_and_measure, new_folder, stored
 
 # Keeps the weighting finite where domains overlap wholly or have no documents.
 _RIDGE = 1e-3

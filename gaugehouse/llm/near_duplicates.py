@@ -25,13 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm import arrays, shingles
-from gaugehouse.llm.frames import packed, stored, unpacked
+from gaugehouse.llm.frames import packed, unpacked
 from gaugehouse.llm.shingles import TAIL_DEPTH, shingle_sets
 from gaugehouse.llm.texts import text_udf
 from gaugehouse.operators.components import as_stars, connected_components
 from gaugehouse.operators.joins import Lookup, lookup_join, salted_join
 from gaugehouse.operators.ordering import first_per_key
-from gaugehouse.scratch import checkpoint, temporary_folder
+from gaugehouse.scratch import checkpoint, stored, temporary_folder
 
 _SKETCH = "n_shingles long, high long, low long, roots array<long>, tails array<long>"
 # A larger region is sorted in several slices, each by its own task.
