@@ -76,6 +76,12 @@ def cells_near(point: Column, reach: Column | float, edge: Column | float) -> Co
     return F.array_distinct(F.array(*map(_vector, product(*ends))))
 
 
+def cells_around(cell: Column) -> Column:
+    """A cell and the 26 that touch it."""
+    steps = product((-1, 0, 1), repeat=len(AXES))
+    return F.array(*(_vector(cell[a] + step for a, step in zip(AXES, own)) for own in steps))
+
+
 def halves_of(cell: Column) -> Column:
     """The eight cells of half the edge that make up a cell."""
     return F.array(*map(_vector, product(*([2 * cell[a], 2 * cell[a] + 1] for a in AXES))))

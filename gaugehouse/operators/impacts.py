@@ -102,6 +102,8 @@ def growing_seasons(
     The year starts in January, or in July south of the equator. The season starts with the year's
     first ``spell_days`` consecutive dates above ``base``, and ends with the first such spell below
     it that begins later and in the year's second half. Either date is null if that never happens.
+    ``growing_degree_days`` runs from the start up to the day before the end, or through the year if
+    there is no end, and is null without a season. ``yearly_degree_days`` covers the whole year.
     """
     day, temperature = F.col("period_start"), F.col(TEMPERATURE)
     lag = F.when(F.col("latitude") < 0, 6).otherwise(0)
@@ -119,11 +121,16 @@ def growing_seasons(
         .withColumn("start", F.min("warm").over(by_date("year_start")))
     )
     may_end = F.isnotnull("start") & (day >= F.add_months("year_start", 6))
-    return marked.groupBy("location_id", "year_start").agg(
+    whole_year = Window.partitionBy("location_id", "year_start")
+    dated = marked.withColumn("end", F.min(F.when(may_end, F.col("cold"))).over(whole_year))
+    in_season = F.isnotnull("start") & F.coalesce(day < F.col("end"), F.lit(True))
+    degrees = F.greatest(temperature - base, F.lit(0.0))
+    return dated.groupBy("location_id", "year_start").agg(
         F.count("*").alias("n_temperatures"),
         F.min("start").alias("season_start"),
-        F.min(F.when(may_end, F.col("cold"))).alias("season_end"),
-        F.sum(F.greatest(temperature - base, F.lit(0.0))).alias("growing_degree_days"),
+        F.min("end").alias("season_end"),
+        F.sum(F.when(in_season, degrees)).alias("growing_degree_days"),
+        F.sum(degrees).alias("yearly_degree_days"),
     )
 
 

@@ -22,7 +22,7 @@ from gaugehouse.operators.ordering import Running, last_per_key, with_running
 from gaugehouse.operators.proximity import nearest_neighbours
 from gaugehouse.operators.quality import reporting_gaps
 from gaugehouse.operators.readings import STATION, final_readings
-from gaugehouse.operators.regions import CELL, degree_cells, with_area_mean
+from gaugehouse.operators.regions import local_cells, surrounding_totals
 from gaugehouse.scratch import checkpoint
 
 
@@ -111,12 +111,15 @@ def revised_days(climate_metrics: DataFrame) -> DataFrame:
 def dry_gauge_spells(days: DataFrame, locations: DataFrame, min_wet_days: int = 3) -> DataFrame:
     """Likely blocked gauges: runs of zero precipitation through wet days at the stations around.
 
-    Only a value other than zero ends a run. The stations around are those of the one-degree cell.
+    Only a value other than zero ends a run. The stations around are those of `surrounding_totals`.
     """
     reported = days.dropna(subset=PRECIPITATION).select(*DAY_KEY, PRECIPITATION)
-    is_dry = F.col(PRECIPITATION) == 0
+    cells, is_dry = local_cells(locations, "location_id"), F.col(PRECIPITATION) == 0
+    placed = checkpoint(reported.join(cells, "location_id"))
+    around = surrounding_totals(placed, cells, "period_start", PRECIPITATION)
     return (
-        with_area_mean(reported, locations, PRECIPITATION)
+        lookup_join(placed, around, ["cell", "period_start"], spread=["location_id"])
+        .withColumn("area_mean", F.try_divide("sum", F.col("n") - 1))
         .withColumn("run", F.count_if(~is_dry).over(by_date()))
         .where(is_dry)
         .groupBy("location_id", "run")
@@ -135,20 +138,21 @@ def dry_gauge_spells(days: DataFrame, locations: DataFrame, min_wet_days: int =
 def missed_precipitation(readings: DataFrame, first_rows: DataFrame) -> DataFrame:
     """Per outage, what fell around the station in the whole clock hours that it missed.
 
-    An hour's amount is the mean over the stations of the one-degree cell that measured any, by the
-    coordinates in ``first_rows``. An outage's total is the difference of the cell's running total
-    at its two ends, so outages are never joined to the hours within them.
+    An hour's amount is the mean over the stations of `surrounding_totals` that measured any, by the
+    coordinates in ``first_rows``. An outage's total, null if no hour was measured, is the difference
+    of a running total at its two ends, so outages are never joined to the hours within them.
     """
     final = final_readings(readings, "precipitation")
     hours = final.groupBy(STATION, hour_start(F.col("observed_at")).alias("hour")).agg(
         F.array(F.min("observed_at"), F.max("observed_at")).alias("ends"),
         F.sum(if_possible("precipitation")).alias("amount"),
     )
-    cells = degree_cells(first_rows, STATION).select(STATION, F.struct(*CELL).alias("cell"))
+    cells = local_cells(first_rows, STATION)
     hours = checkpoint(hours.join(cells, STATION))
     figures = {"n_hours": F.isnotnull("amount").cast("long"), "total": F.zeroifnull("amount")}
+    around = surrounding_totals(hours, cells, "hour", "amount")
     totals = with_running(
-        hours.groupBy("cell", "hour").agg(F.avg("amount").alias("amount")),
+        around.select("cell", "hour", F.try_divide("sum", "n").alias("amount")),
         "cell",
         "hour",
         earlier={name: Running(F.sum, value) for name, value in figures.items()},
@@ -161,12 +165,13 @@ def missed_precipitation(readings: DataFrame, first_rows: DataFrame) -> DataFram
     gaps = reporting_gaps(hours.select(STATION, F.explode("ends").alias("observed_at")))
     edges = F.array(hour_start(F.col("gap_start")), hour_start(F.col("gap_end")))
     ends = gaps.join(cells, STATION).select("*", F.posexplode(edges).alias("end", "hour"))
+    missed = F.when(difference("n_hours") > 0, F.greatest(difference("total"), F.lit(0.0)))
     return (
         lookup_join(ends, totals, ["cell", "hour"], spread=[STATION])
         .groupBy(STATION, "gap_start", "gap_end")
         .agg(
             difference("n_hours").alias("n_hours_covered"),
-            F.greatest(difference("total"), F.lit(0.0)).alias("precipitation_around"),
+            missed.alias("precipitation_around"),
         )
     )
 
@@ -176,6 +181,7 @@ def redundancy(days: DataFrame, locations: DataFrame, k: int = 3) -> DataFrame:
 
     Their departures from their monthly means are averaged by inverse squared distance, 1 km at
     least. ``rmse`` is that estimate's error, and ``rmse_without`` that of the monthly mean alone.
+    A location with temperatures but no stand-in is listed with no days and null errors.
     """
     known = checkpoint(departures(days)).hint("merge")
     weight, theirs = F.greatest("distance_km", F.lit(1.0)) ** -2, F.col("theirs")
@@ -185,12 +191,12 @@ def redundancy(days: DataFrame, locations: DataFrame, k: int = 3) -> DataFrame:
         .groupBy(*DAY_KEY)
         .agg((F.sum(weight * theirs) / F.sum(weight)).alias("estimate"))
     )
-    own = F.col("departure")
+    own = F.when(F.isnotnull("estimate"), F.col("departure"))
     return (
-        known.join(estimates, list(DAY_KEY))
+        known.join(estimates, list(DAY_KEY), "left")
         .groupBy("location_id")
         .agg(
-            F.count("*").alias("n_days"),
+            F.count("estimate").alias("n_days"),
             F.sqrt(F.avg((own - F.col("estimate")) ** 2)).alias("rmse"),
             F.sqrt(F.avg(own**2)).alias("rmse_without"),
         )

@@ -16,12 +16,13 @@ from gaugehouse.scratch import checkpoint
 CELL = ("cell_latitude", "cell_longitude")
 REGION_DEGREES = 5
 GRID_STEPS_PER_DEGREE = 4
+SURROUNDINGS_KM = 40.0
 
 
-def degree_cells(locations: DataFrame, key: str = "location_id") -> DataFrame:
-    """Each placed location's ``key`` and coordinates, rounded down to whole degrees."""
+def degree_cells(locations: DataFrame) -> DataFrame:
+    """Each placed location's id and coordinates, rounded down to whole degrees."""
     corners = (F.floor(name.removeprefix("cell_")).cast("int").alias(name) for name in CELL)
-    return locations.where(sphere.is_placed()).select(key, *corners)
+    return locations.where(sphere.is_placed()).select("location_id", *corners)
 
 
 def region_cells(locations: DataFrame) -> DataFrame:
@@ -75,6 +76,27 @@ def with_area_mean(days: DataFrame, locations: DataFrame, value: str) -> DataFra
     return joined.select(*days.columns, others.alias("area_mean"))
 
 
+def local_cells(locations: DataFrame, key: str) -> DataFrame:
+    """Each placed location's ``key`` and its ``cell``, a cube with an edge of 40 km."""
+    cell = sphere.cell_of(sphere.point_at(), SURROUNDINGS_KM).alias("cell")
+    return locations.where(sphere.is_placed()).select(key, cell)
+
+
+def surrounding_totals(rows: DataFrame, cells: DataFrame, time: str, value: str) -> DataFrame:
+    """Per ``cell`` and ``time``, the ``sum`` and number ``n`` of values in it and all around it.
+
+    ``rows`` lie in `local_cells`. Pooling each cell with those that touch it takes in every station
+    within 40 km, on either side of any border, and none beyond 140 km, without pairing stations.
+    """
+    own = rows.groupBy("cell", time).agg(F.sum(value).alias("sum"), F.count(value).alias("n"))
+    occupied = cells.select("cell").distinct()
+    touching = occupied.withColumn("centre", F.explode(sphere.cells_around(F.col("cell"))))
+    pooled = own.join(touching.join(occupied.toDF("centre"), "centre"), "cell")
+    return pooled.groupBy(F.col("centre").alias("cell"), time).agg(
+        F.sum("sum").alias("sum"), F.sum("n").alias("n")
+    )
+
+
 def anomaly_index(days: DataFrame, locations: DataFrame) -> DataFrame:
     """The network's daily temperature anomaly, with regions weighted by area, not by stations."""
     cells = (

@@ -14,9 +14,15 @@ WITH days AS (
     SELECT *, min(period_start) FILTER (is_warm) OVER (PARTITION BY location_id, year_start)
                   AS season_start
     FROM spells
+), ended AS (
+    SELECT *, min(period_start) FILTER (is_cold AND period_start > season_start
+                                        AND period_start >= year_start + INTERVAL 6 MONTH)
+                  OVER (PARTITION BY location_id, year_start) AS season_end
+    FROM started
 )
-SELECT location_id, year_start, count(*) AS n_temperatures, season_start,
-       min(period_start) FILTER (is_cold AND period_start > season_start
-                                 AND period_start >= year_start + INTERVAL 6 MONTH) AS season_end,
-       sum(greatest(temperature - 5, 0)) AS growing_degree_days
-FROM started GROUP BY location_id, year_start, season_start
+SELECT location_id, year_start, count(*) AS n_temperatures, season_start, season_end,
+       sum(greatest(temperature - 5, 0)) FILTER (
+           period_start >= season_start AND period_start < coalesce(season_end, 'infinity')
+       ) AS growing_degree_days,
+       sum(greatest(temperature - 5, 0)) AS yearly_degree_days
+FROM ended GROUP BY location_id, year_start, season_start, season_end

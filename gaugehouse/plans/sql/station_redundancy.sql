@@ -11,6 +11,7 @@ WITH nearest AS (
     JOIN seasonal_days b ON p.neighbour_id = b.location_id AND a.period_start = b.period_start
     WHERE a.departure + b.departure IS NOT NULL GROUP BY ALL
 )
-SELECT location_id, count(*) AS n_days, sqrt(avg(pow(departure - estimate, 2))) AS rmse,
+SELECT location_id, count(estimate) AS n_days, sqrt(avg(pow(departure - estimate, 2))) AS rmse,
        sqrt(avg(pow(departure, 2))) AS rmse_without
-FROM estimates GROUP BY location_id
+FROM (SELECT DISTINCT location_id FROM seasonal_days WHERE departure IS NOT NULL)
+LEFT JOIN estimates USING (location_id) GROUP BY location_id
