@@ -88,7 +88,8 @@ def _last_of_each_name(found: Column) -> Column:
     last = F.filter(
         F.map_entries(found), lambda e, at: F.array_position(F.reverse(names), e.key) == size - at
     )
-    return F.when(F.size(F.array_distinct(names)) == size, found).otherwise(F.map_from_entries(last))
+    are_distinct = F.size(F.array_distinct(names)) == size
+    return F.when(are_distinct, found).otherwise(F.map_from_entries(last))
 
 
 def _members_by_text(payload: Column) -> Column:

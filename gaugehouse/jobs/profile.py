@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.export_views import observation_cells
+from gaugehouse.operators.export_views import observation_cells, plain_cells
 from gaugehouse.operators.profile import profile_cells
 from gaugehouse.operators.sampling import FRACTION, SEED, seeded_sample
 from gaugehouse.scratch import checkpoint, temporary_folder

@@ -23,6 +23,7 @@ from gaugehouse.operators.readings import (
 )
 from gaugehouse.scratch import checkpoint, stored
 from gaugehouse.sources.exports import Exports
+from gaugehouse.sources.files import StoragePath
 
 _MEASURES = ("temperature", "precipitation")
 
@@ -56,7 +57,8 @@ class Transform:
         """The daily totals per station, and per ``source_file`` if that is among the ``keys``."""
         if self._kept_rows is not None:
             return daily_totals(self._kept_rows, STATION, *keys)
-        parts = StationIndex(self._station_rows).assign(daily_totals(self._observations, *LOCAL_KEY))
+        parts = daily_totals(self._observations, *LOCAL_KEY)
+        parts = StationIndex(self._station_rows).assign(parts)
         return parts.groupBy(STATION, *keys, "period_start").agg(*combined_totals())
 
     def raw_rows(self, location_ids: DataFrame | None = None) -> DataFrame:
@@ -75,7 +77,7 @@ class Transform:
         )
 
     def keep_raw_rows(self, location_ids: DataFrame | None, folder: StoragePath) -> DataFrame:
-        """`raw_rows`, kept in a new folder. The totals then come from there: no row is typed twice."""
+        """`raw_rows`, kept in a new folder. Totals then come from there, typed only once."""
         self._kept_rows = stored(self.raw_rows(location_ids), folder)
         return self._kept_rows
 

@@ -139,8 +139,8 @@ def missed_precipitation(readings: DataFrame, first_rows: DataFrame) -> DataFram
     """Per outage, what fell around the station in the whole clock hours that it missed.
 
     An hour's amount is the mean over the stations of `surrounding_totals` that measured any, by the
-    coordinates in ``first_rows``. An outage's total, null if no hour was measured, is the difference
-    of a running total at its two ends, so outages are never joined to the hours within them.
+    coordinates in ``first_rows``. An outage's total, null if no hour was measured, is the
+    difference of a running total at its two ends, so no outage is joined to the hours within it.
     """
     final = final_readings(readings, "precipitation")
     hours = final.groupBy(STATION, hour_start(F.col("observed_at")).alias("hour")).agg(

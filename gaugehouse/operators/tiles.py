@@ -63,8 +63,8 @@ def compare_pairs(
             near = ~tile.is_host & (distances <= radius_km) & (tile.ids > tile.ids[host])
             if near.any():
                 pairs = {"neighbour_id": tile.ids[near], "distance_km": distances[near]}
-                figures = compare(Neighbourhood(tile.calendar, tile.values[host], tile.values[near]))
-                yield _as_rows(tile.ids[host], {**pairs, **figures})
+                values = Neighbourhood(tile.calendar, tile.values[host], tile.values[near])
+                yield _as_rows(tile.ids[host], {**pairs, **compare(values)})
 
     seats = _seats(locations, radius_km, tile_size)
     seats = seats.withColumn("part", _dealt(~F.col("is_host"), F.col("n_parts")))

@@ -245,7 +245,7 @@ def why_no_sections() -> Column:
 
 
 def _is_in_head(line_no: Column) -> Column:
-    """Whether a line of an export with sections is no further down than its second header can be."""
+    """Whether a line of an export with sections may be its second header or come before it."""
     separator = F.col("separator_no")
     return has_sections(separator) & (line_no <= separator + F.col("n_empty"))
 

@@ -55,7 +55,9 @@ class Ingest:
         self._skip_raw, self._replace_files = skip_raw, replace_files
         self._fallback_folder, self._time_formats = fallback_folder, time_formats
         self._roles, self._done = folder / "roles", folder / "done"
-        self._hidden = appended_table(folder / "hidden", "source_file string, size long, batch_no long")
+        self._hidden = appended_table(
+            folder / "hidden", "source_file string, size long, batch_no long"
+        )
         self._waiting = appended_table(folder / "waiting", "source_file string")
         self._stations = KeyedTable(
             folder / "stations",
@@ -118,7 +120,8 @@ class Ingest:
             self._take_files(files, "hidden", number)
 
     def _take_waiting(self, listing: Listing) -> None:
-        if self._waiting.manifest().paths and self._may_load() and not self._done.names("waiting-0"):
+        is_due = self._may_load() and not (self._done / "waiting-0").exists()
+        if is_due and self._waiting.manifest().paths:
             files = listing.files.join(self._waiting.read(), "source_file", "semi")
             self._take_files(files, "waiting", 0)
 

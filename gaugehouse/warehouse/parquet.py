@@ -118,7 +118,8 @@ class ParquetTable:
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         if like is not None and self.partitioning:
-            return self.read_parts(like.agg(F.collect_set(F.expr(self.partitioning.number))).first()[0])
+            parts = like.agg(F.collect_set(F.expr(self.partitioning.number)))
+            return self.read_parts(parts.first()[0])
         with storage_errors(f"read {self}"):
             return self._read(self.manifest().paths)
 
@@ -149,7 +150,8 @@ class ParquetTable:
                 searched = _within(current.paths, map(_part_of, written.paths))
             if written.n_rows:
                 kept = sorted(set(current.paths).difference(searched))
-                self._advance(current, kept + self._without(searched, written.paths, column), written)
+                kept += self._without(searched, written.paths, column)
+                self._advance(current, kept, written)
         return written.n_rows
 
     def merge_writes(self, max_paths: int) -> None:

@@ -182,7 +182,8 @@ def test_each_export_is_read_once_whatever_its_name(folder, warehouse):
     assert (report.n_exports, report.n_skipped, report.raw.n_rows) == (6, 0, 12)
     assert tuples(warehouse.staging.read(), "total_precipitation") == [(18.0,)]
     audit = tuples(audit_files(list_folder(landing), Exports.read(landing)))
-    assert audit == [*((n, "ok", 1, 2, 3) for n in names), ("x.csv/inside.csv", "ignored", 0, 0, None)]
+    assert audit.pop() == ("x.csv/inside.csv", "ignored", 0, 0, None)
+    assert audit == [(name, "ok", 1, 2, 3) for name in names]
     ingest = Ingest(landing, Warehouse.at(folder / "other"), folder / "state")
     ingest.run()
     assert tuples(ingest.read(), "n_readings", "n_files", "total_precipitation") == [(12, 6, 18.0)]

@@ -49,7 +49,7 @@ def history(*series: tuple, measure: str = "temperature") -> dict[str, list]:
 
 
 def landing(**texts: str) -> dict[str, list]:
-    lines = ((f"{name}.csv", *line) for name in texts for line in enumerate(texts[name].split("\n")))
+    lines = ((f"{n}.csv", *line) for n in texts for line in enumerate(texts[n].split("\n")))
     files = [(f"{name}.csv", hour(order)) for order, name in enumerate(texts)]
     return {"export_files": files, "export_lines": list(lines)}
 
@@ -65,7 +65,8 @@ def run(spark, tmp_path):
 
 def test_degree_days_count_only_within_the_growing_season(run):
     year = [9.0] * 3 + [0.0] * 97 + [15.0] * 100 + [0.0] * 10 + [7.0] * 5
-    assert run("growing_seasons", history((HERE, year), (NEXT_DOOR, year[:50]), (FAR, [6.0] * 7))) == [
+    tables = history((HERE, year), (NEXT_DOOR, year[:50]), (FAR, [6.0] * 7))
+    assert run("growing_seasons", tables) == [
         (1, day(0), 215, day(100), day(200), 1000.0, 1022.0),
         (2, day(0), 50, None, None, None, 12.0),
         (3, date(2021, 7, 1), 7, day(0), None, 7.0, 7.0),
@@ -76,7 +77,7 @@ def test_degree_days_count_only_within_the_growing_season(run):
     "places", [(HERE, NEXT_DOOR), ((0.0, 179.999), (0.35, -179.999)), ((89.9, 0.0), (89.9, 180.0))]
 )
 def test_a_blocked_gauge_is_found_across_any_border(run, places):
-    gauges = (places[0], [1.0, 0, 0, 0, 0, 2]), (places[1], [1.0, 3, 0.5, 4, 5, 2]), (FAR, [0.0] * 6)
+    gauges = zip([*places, FAR], [[1.0, 0, 0, 0, 0, 2], [1.0, 3, 0.5, 4, 5, 2], [0.0] * 6])
     found = run("dry_gauge_spells", history(*gauges, measure="precipitation"))
     assert found == [(1, day(1), day(4), 4, 3, 12.5)]
 
@@ -175,7 +176,8 @@ def test_a_preview_tells_new_from_equal_and_changed_readings(run):
     payloads = '{"temperature":5,"precipitation":0}', '{"temperature":6,"precipitation":0}'
     raw = [(at, 1, hour(at), payload, "old.csv", START) for at, payload in enumerate(payloads)]
     stored = {"locations": [(1, 1.0, 2.0)], "raw_climate": raw}
-    assert run("load_preview", landing(a=export_text(["0,1,2"], rows)) | stored) == [("a.csv", 3, 2, 1)]
+    tables = landing(a=export_text(["0,1,2"], rows)) | stored
+    assert run("load_preview", tables) == [("a.csv", 3, 2, 1)]
 
 
 def test_only_one_whole_object_has_members(run):
