@@ -149,8 +149,8 @@ def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     bags = []
     for [part] in slices(texts):
         for by_length in zip(*(grams.lists() for grams in subwords(part))):
-            buckets, counts = np.unique(np.concatenate(by_length, dtype=np.int32), return_counts=True)
-            bags.append((buckets, (counts / counts.sum()).astype(np.float32)))
+            buckets, counts = np.unique(np.concatenate(by_length), return_counts=True)
+            bags.append((buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)))
     return bags
 
 

@@ -36,8 +36,8 @@ def near_duplicate_components(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def texts_without_repeated_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document without the runs of three lines that occurred before."""
-    cleaned = remove_repeated_lines(read_table(spark, table_dir, "documents").select("doc_id", "text"))
-    return cleaned.select(
+    docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).select(
         "doc_id", "text", "n_removed_lines", F.size("removed_spans").alias("n_removed_spans")
     )
 
@@ -104,7 +104,9 @@ def mixing_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     return mixture.docs.select("doc_id", "source", "n_tokens", *chances, "rate", "n_copies")
 
 
-def training_mixture(docs: DataFrame, labels: DataFrame, *, size: float, max_rate: float) -> Mixture:
+def training_mixture(
+    docs: DataFrame, labels: DataFrame, *, size: float, max_rate: float
+) -> Mixture:
     """Mix ``docs`` to `DOMAIN_WEIGHTS`, as ``labels`` teaches them, and to tempered sources."""
     domain = (
         F.when(F.col("toxic") == 1, "toxic")

@@ -45,8 +45,8 @@ def assign_shards(
     """``docs`` with ``size``, ``shard`` and ``slot``, in place of any columns of those names.
 
     A row's size is the UTF-8 bytes of its ``text`` plus 16. There are as many shards as are needed
-    to reach ``target_bytes``, unless ``n_shards`` is given. Each cut is off by at most ``tolerance``
-    of a shard, or half the largest row. Slots count from 0 in a random but repeatable order.
+    to reach ``target_bytes``, unless ``n_shards`` is given. Each cut is off by at most
+    ``tolerance`` of a shard, or half the largest row. Slots count from 0 in the order of a hash.
 
     Numbers and times keep their order and are scaled to their range; other ``dimensions`` are
     categories. Of equally wide ones the first is split. Null and non-finite values come first, and
@@ -192,7 +192,8 @@ def _narrowed(placed: DataFrame, brackets: DataFrame) -> DataFrame:
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size"))
     )
     before = F.sum("size").over(Window.partitionBy("node").orderBy("bin")) - F.col("size")
-    reached = bins.withColumn("wanted", F.col("wanted") - before).where("0 < wanted AND wanted <= size")
+    reached = bins.withColumn("wanted", F.col("wanted") - before)
+    reached = reached.where("0 < wanted AND wanted <= size")
     return reached.select("node", "axis", "low", "high", "wanted", "size")
 
 
@@ -203,6 +204,7 @@ def _with_slots(rows: DataFrame, points: DataFrame) -> DataFrame:
     ranges = points.groupBy("shard", hash_range).count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
     ranges = ranges.select("shard", "range", before.alias("before"))
-    rows = lookup_join(rows.select("*", hash_range), ranges, ["shard", "range"], spread=["row_hash"])
+    rows = rows.select("*", hash_range)
+    rows = lookup_join(rows, ranges, ["shard", "range"], spread=["row_hash"])
     place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("row_hash", "values"))
     return rows.withColumn("slot", F.col("before") + place - 1)

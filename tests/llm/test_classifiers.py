@@ -88,7 +88,8 @@ def test_languages_of_odd_rows(spark, language_model):
     docs = with_clashing_columns(frame(spark, [*enumerate(texts), (3, texts[3])], TEXTS), "score")
     found = language_model.identify(docs)
     *known, foreign = tuples(found, "doc_id", "lang_pred", "rejected")
-    assert known == [*((n, "und", True) for n in range(3)), *[(3, "rare", False)] * 2, (4, "bb", False)]
+    assert known[:3] == [(n, "und", True) for n in range(3)]
+    assert known[3:] == [(3, "rare", False), (3, "rare", False), (4, "bb", False)]
     assert foreign[1] in ALPHABETS and foreign[2]
     assert language_model.languages == ("aa", "bb", "rare")
     assert_clashing_columns_survive(found.collect())

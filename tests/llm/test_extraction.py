@@ -66,7 +66,8 @@ def test_copied_articles_are_kept(spark):
 
 
 def test_furniture_that_never_repeats_goes_by_its_markup(spark):
-    page = """<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">Ok?</div>
+    page = """<body class="has-sidebar"><header><h1>Site</h1></header>
+        <div id="cookieNotice">Ok?</div>
         <div><a href="/a">One</a> | <a href="/b">Two more</a></div><div class="page has-sidebar">
         <article><header><h1>Title</h1><span>By someone</span></header><p>Body <a href=x>link</a>
         <div class="ad-slot">Buy</div><p hidden>Secret<p>End<button>Like</button></article></div>

@@ -53,7 +53,8 @@ def test_overlaps_are_those_of_the_sets(left, right):
         parts = re.findall(r"[^ \n]+", (text or "").lower())
         return {tuple(parts[at : at + 2]) for at in range(max(len(parts) - 1, bool(parts)))}
 
-    found = overlap_matrix(*(shingle_sets(pa.array(side, pa.string()), 2) for side in (left, right)))
+    sides = (shingle_sets(pa.array(side, pa.string()), 2) for side in (left, right))
+    found = overlap_matrix(*sides)
     assert found.tolist() == [[len(as_set(a) & as_set(b)) for b in right] for a in left]
 
 

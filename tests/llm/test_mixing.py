@@ -81,7 +81,8 @@ def test_odd_rows(spark, classifier):
     targets = Targets({"law": 1}, weights)
     rows = fit_mixture(docs, classifier, targets, max_iterations=3).docs.collect()
     found = {(row.doc_id, row.n_tokens, row.rate > 0) for row in rows}
-    assert found == {(1, 0, False), (2, 0, False), (3, 11, True), (None, 11, True), (4, 220_000, True)}
+    drawn = {(3, 11, True), (None, 11, True), (4, 220_000, True)}
+    assert found == {(1, 0, False), (2, 0, False), *drawn}
     assert len(rows) == 6 and len({row.n_copies for row in rows if row.doc_id == 3}) == 1
     assert_clashing_columns_survive(rows)
     assert fit_mixture(docs.limit(0), classifier, targets).draw().isEmpty()

@@ -52,7 +52,8 @@ def test_recall_with_unequal_norms_many_copies_and_several_shards(strained_spark
 def test_the_stopping_test_spares_most_of_a_clustered_shard(spark):
     vectors = clustered(4000)
     leaves = ProjectionIndex.build(frame(spark, enumerate(vectors.tolist()), VECTORS)).leaves
-    block = pa.table({"id": np.arange(200), "vector": arrow_rows(vectors[:200]), "length": [32] * 200})
+    queries = arrow_rows(vectors[:200])
+    block = pa.table({"id": np.arange(200), "vector": queries, "length": [32] * 200})
     search = _ShardSearch(leaves.toArrow(), block, 10, 8)
     search.run(chi_square_quantile(0.95, 8))
     assert search.n_verified < 0.2 * 200 * 4000

@@ -39,7 +39,7 @@ def test_the_sample_fills_forty_shards_evenly(spark, sample_dir):
 
 def test_a_grid_is_cut_along_its_widest_dimension_at_the_weighted_median(spark):
     # The column at x = 0 weighs as much as the three others together.
-    cells = [(4 * x + y, f"{x}{y}".ljust(44 if x == 0 else 4), x, y) for x in range(4) for y in range(4)]
+    cells = [(n, str(n).ljust(44 if n < 4 else 4), *divmod(n, 4)) for n in range(16)]
     docs = frame(spark, cells, "doc_id long, text string, x int, y int")
     rows = assign_shards(docs, ["x", "y"], target_bytes=120).collect()
     assert all(row.shard == 2 * (row.x > 0) + (row.y > 1) for row in rows)
@@ -47,7 +47,8 @@ def test_a_grid_is_cut_along_its_widest_dimension_at_the_weighted_median(spark):
 
 def test_a_hot_source_and_a_hot_text_are_split_in_any_partitioning(spark, strained_spark):
     docs = [
-        (n, prose(8, n if n % 3 else 0), "aa", f"s{n % 20}" if n % 3 else "hot") for n in range(3000)
+        (n, prose(8, n if n % 3 else 0), "aa", f"s{n % 20}" if n % 3 else "hot")
+        for n in range(3000)
     ]
     rows, again = (
         sorted(assign_shards(frame(s, docs, DOCUMENTS), ["lang", "source"], n_shards=7).collect())
