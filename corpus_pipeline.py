@@ -1,8 +1,8 @@
 """From raw documents to training shards, in five stages of `gaugehouse.llm` operators.
 
-``sf_dir`` is a folder with the tables ``documents``, ``benchmark`` and ``labels``. Every stage works
-on all that the one before it kept, and all but the last return their input's columns unchanged,
-extra ones included. Texts of any length are read whole, and an empty table stays empty.
+``sf_dir`` is a folder with the tables ``documents``, ``benchmark`` and ``labels``. Every stage
+works on all that the one before it kept, and all but the last return their input's columns as they
+are, extra ones included. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot`` for shards of equal bytes, by language, source and length.
+    """Add ``size``, ``shard`` and ``slot``: equal bytes per shard, by language, source and length.
 
     They replace columns of those names. Every row stays, with nulls and repeats.
     """
