@@ -12,7 +12,7 @@ from gaugehouse.functions.parsing import let, parse_number
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NEEDS_NO_ESCAPE = r'\A[^"\\\x00-\x1f]*+\z'
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_IN_QUOTES = r'((?:[^"\\]++|\\.)*+)'
 
 # The JSON type of each variant type name; all the others are kinds of number.
 _JSON_TYPES = {
@@ -63,53 +63,52 @@ def members(payload: Column) -> Column:
 
     Of members with equal names the last counts.
     """
-    return F.coalesce(_whole_object(payload, "variant"), _members_by_text(payload))
+    return F.coalesce(_usual_members(payload), _any_members(payload))
 
 
-def _whole_object(text: Column, value_type: str) -> Column:
-    """The map that ``text`` spells, if that is all that it holds.
+def _usual_members(payload: Column) -> Column:
+    """The members of an object without a closing bracket or a repeated name; else null.
 
-    Spark's parser ignores whatever follows the first value. So the text is put in an array before
-    an end mark, which it cannot forge because the mark is its own hash.
+    Spark's parser ignores whatever follows the first value. Inside an array that it cannot close
+    itself, the payload is read to its end.
     """
-    mark = F.xxhash64(text).cast("string")
-    document = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
-    parsed = F.from_json(document, f"array<map<string,{value_type}>>", _STRICT_JSON)
 
     def only_object(objects: Column) -> Column:
-        is_whole = (F.size(objects) == 2) & F.get(objects, 1)[mark].isNotNull()
-        return F.when(is_whole, _last_of_each_name(objects[0]))
+        names = F.map_keys(F.get(objects, 0))
+        is_usual = (F.size(objects) == 1) & (F.size(F.array_distinct(names)) == F.size(names))
+        return F.when(is_usual, F.get(objects, 0))
 
-    return let(parsed, only_object)
+    document = F.when(~payload.contains("]"), F.concat(F.lit("["), payload, F.lit("]")))
+    return let(F.from_json(document, "array<map<string,variant>>", _STRICT_JSON), only_object)
 
 
-def _last_of_each_name(found: Column) -> Column:
-    names, size = F.map_keys(found), F.size(found)
-    last = F.filter(
-        F.map_entries(found), lambda e, at: F.array_position(F.reverse(names), e.key) == size - at
-    )
-    are_distinct = F.size(F.array_distinct(names)) == size
-    return F.when(are_distinct, found).otherwise(F.map_from_entries(last))
-
-
-def _members_by_text(payload: Column) -> Column:
-    """The members of an object that no variant can hold, as one that repeats a nested name.
+def _any_members(payload: Column) -> Column:
+    """The members of any whole object, at a higher price.
 
+    The payload must be followed by an end mark, which it cannot forge because that is its own hash.
     Values are read as text, with a letter before every string to tell it from the other types.
-    Arrays and objects keep only their type.
     """
-    texts = _whole_object(F.regexp_replace(payload, _JSON_STRING, '"s$1"'), "string")
-
-    def as_variant(_: Column, text: Column) -> Column:
-        return F.try_parse_json(
-            F.when(text.startswith("s"), json_string(F.substr(text, F.lit(2))))
-            .when(text.startswith("{"), "{}")
-            .when(text.startswith("["), "[]")
-            .otherwise(F.coalesce(text, F.lit("null")))
+    mark, lettered = F.xxhash64(payload), F.regexp_replace(payload, f'"{_IN_QUOTES}"', '"s$1"')
+    document = F.format_string('[%s,{"%d":0}]', lettered, mark)
+
+    def only_object(objects: Column) -> Column:
+        entries, names = F.map_entries(F.get(objects, 0)), F.map_keys(F.get(objects, 0))
+        last = F.filter(
+            entries, lambda e, at: F.array_position(F.reverse(names), e.key) == F.size(names) - at
         )
+        typed = F.transform(last, lambda e: F.struct(F.substr(e.key, F.lit(2)), _variant(e.value)))
+        is_whole = (F.size(objects) == 2) & F.get(objects, 1)[mark.cast("string")].isNotNull()
+        return F.when(is_whole, F.map_from_entries(typed))
+
+    return let(F.from_json(document, "array<map<string,string>>", _STRICT_JSON), only_object)
+
 
-    typed = F.transform_values(texts, as_variant)
-    return F.transform_keys(typed, lambda name, _: F.substr(name, F.lit(2)))
+def _variant(lettered: Column) -> Column:
+    """A value of `_any_members`. No variant can repeat a name, so such a value is left empty."""
+    nested = F.regexp_replace(lettered, f'"s{_IN_QUOTES}"', '"$1"')
+    text = F.when(lettered.startswith("s"), json_string(F.substr(lettered, F.lit(2))))
+    empty = F.when(lettered.startswith("{"), "{}").when(lettered.startswith("["), "[]")
+    return F.coalesce(*map(F.try_parse_json, (text, nested, empty, F.lit("null"))))
 
 
 def json_type(member: Column) -> Column:

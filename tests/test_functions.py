@@ -112,6 +112,7 @@ def test_payload_members_can_be_queried_as_variants(spark):
         return F.try_variant_get(payloads.members(payload)["zone"], "$.offset", "long")
 
     assert_maps(spark, offset, {'{"zone": {"offset": 3600}}': 3600, "{broken": None})
+    assert_maps(spark, offset, {'{"a": [], "zone": {"offset": 7}}': 7, '{"zone": {}},{}': None})
 
 
 def test_distances_hold_from_metres_to_antipodes(spark):
