@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ def printed(number: Column, decimals: int) -> Column:
     return F.concat(F.when(number < 0, "-").otherwise(""), digits)
 
 
+@cache
 def coordinate_hash(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """A station's identity across files: the SHA-1 of its coordinates at six decimals."""
     return F.sha1(F.concat(printed(F.col(latitude), 6), F.lit(":"), printed(F.col(longitude), 6)))

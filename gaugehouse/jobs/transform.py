@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence, Set
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,6 +107,7 @@ def _station_columns() -> Column:
     )
 
 
+@cache
 def _station_members() -> Column:
     """A station row's part of its readings' payloads."""
     texts = string_members(F.col("fields"), with_json_keys(_station_columns()), missing=[""])
@@ -113,6 +115,7 @@ def _station_members() -> Column:
     return non_empty(F.concat_ws(",", texts, number_member(F.lit(UTC_OFFSET), offset)))
 
 
+@cache
 def _payload() -> Column:
     """The measures and the UTC offset as numbers, and all other fields as unchanged text."""
     offset = parse_whole_number(F.get("fields", f"observation.index.{UTC_OFFSET}"))

@@ -8,9 +8,9 @@ row. The same steps serve freshly parsed exports, the archive tables and streams
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.formatting import coordinate_hash
@@ -38,20 +38,24 @@ _MATCH_KEYS = ["source_file", "match_id"]
 
 def type_locations(location_rows: DataFrame) -> DataFrame:
     """Type text location rows and add their hash. The file's own id becomes ``local_id``."""
-    typed = location_rows.withColumnRenamed("location_id", "local_id").withColumns(
-        {
-            "local_id": parse_whole_number(F.col("local_id")),
-            "latitude": parse_number(F.col("latitude")),
-            "longitude": parse_number(F.col("longitude")),
-            "elevation": parse_number(F.col("elevation")),
-            "utc_offset_seconds": parse_whole_number(F.col("utc_offset_seconds")),
-            "timezone": non_empty("timezone"),
-            "timezone_abbreviation": non_empty("timezone_abbreviation"),
-        }
-    )
+    renamed = location_rows.withColumnRenamed("location_id", "local_id")
+    typed = renamed.withColumns(_location_types())
     return typed.withColumn(STATION, evaluated_once(coordinate_hash()))
 
 
+@cache
+def _location_types() -> dict[str, Column]:
+    return {
+        "local_id": parse_whole_number(F.col("local_id")),
+        "latitude": parse_number(F.col("latitude")),
+        "longitude": parse_number(F.col("longitude")),
+        "elevation": parse_number(F.col("elevation")),
+        "utc_offset_seconds": parse_whole_number(F.col("utc_offset_seconds")),
+        "timezone": non_empty("timezone"),
+        "timezone_abbreviation": non_empty("timezone_abbreviation"),
+    }
+
+
 def station_rows(location_rows: DataFrame) -> DataFrame:
     """The typed location rows that have both coordinates."""
     return type_locations(location_rows).where(F.col(STATION).isNotNull())

@@ -16,6 +16,12 @@ SETTINGS = {
     # Parsing costs far more than opening a file, so small inputs are worth spreading too.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loads and streaming batches repeat hundreds of small plans, so their compiled code is kept,
+    # and little is spent on describing them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No row is ever too late, so streaming state is never evicted and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -13,7 +13,7 @@ from __future__ import annotations
 import posixpath
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,7 @@ _OBSERVATION_COLUMNS = {
 _BLOCK_KEY = ("task", "block_hash")
 _BLOCK_NAME = ("source_file", "block")
 _HEADERS = ("location_header", "observation_header")
+_LAYOUT = ("location", "observation", "columns", "text_columns")
 # The copy can be split, and skipped, in pieces of this many lines.
 _PIECE_LINES = 16_000
 
@@ -152,9 +153,8 @@ class Exports:
     def _as_rows(self, lines: DataFrame, section: str, columns: Mapping[str, str]) -> DataFrame:
         rows = self._layouts.attach(lines, spread=["block_hash", "line_no"])
         texts = (F.get("fields", f"{section}.index.{r}").alias(columns[r]) for r in columns)
-        layout = ["location", "observation", "columns", "text_columns"]
         split = rows.withColumn("fields", split_fields(F.col("text")))
-        return split.select("source_file", "line_no", "fields", *layout, *texts)
+        return split.select("source_file", "line_no", "fields", *_LAYOUT, *texts)
 
     @cached_property
     def _blocks(self) -> Lookup:
@@ -211,23 +211,9 @@ class Exports:
     def _layouts(self) -> Lookup:
         """What each distinct pair of headers means."""
         headers = self._sections.rows.select("layout_id", *_HEADERS).distinct()
-        named = headers.withColumns(
-            {
-                "location_names": header_names(F.col("location_header")),
-                "observation_names": header_names(F.col("observation_header")),
-            }
-        )
-        layouts = named.select(
-            "layout_id",
-            _layout("location", LOCATION_ROLES).alias("location"),
-            _layout("observation", OBSERVATION_ROLES).alias("observation"),
-            columns_except(F.col("observation_names")).alias("columns"),
-        )
-        typed = ("id", "temperature", "precipitation", UTC_OFFSET)
-        indexes = [F.col(f"observation.index.{role}") for role in typed]
-        untyped = with_json_keys(columns_except(F.col("observation.names"), indexes))
+        layouts = reduce(DataFrame.withColumns, _layout_steps(), headers)
         roles = {role: F.count(f"observation.index.{role}") for role in OBSERVATION_ROLES}
-        return Lookup(layouts.withColumn("text_columns", untyped), ["layout_id"], **roles)
+        return Lookup(layouts.select("layout_id", *_LAYOUT), ["layout_id"], **roles)
 
 
 def has_sections(separator_no: Column) -> Column:
@@ -259,6 +245,20 @@ def _numbered(lines: DataFrame, blocks: Lookup) -> DataFrame:
     return shifted.withColumn("line_no", F.col("serial") + F.col("shift")).drop("serial", "shift")
 
 
+@cache
+def _layout_steps() -> list[dict[str, Column]]:
+    """The columns that lead from two headers to their layout. They are slow to build."""
+    sections = {"location": LOCATION_ROLES, "observation": OBSERVATION_ROLES}
+    typed = ("id", "temperature", "precipitation", UTC_OFFSET)
+    names, indexes = F.col("observation_names"), [F.col(f"observation.index.{r}") for r in typed]
+    untyped = with_json_keys(columns_except(names, indexes))
+    return [
+        {f"{section}_names": header_names(F.col(f"{section}_header")) for section in sections},
+        {section: _layout(section, roles) for section, roles in sections.items()},
+        {"columns": columns_except(names), "text_columns": untyped},
+    ]
+
+
 def _layout(section: str, roles: Mapping[str, Sequence[str]]) -> Column:
     names = F.col(f"{section}_names")
     candidates = {**roles, UTC_OFFSET: [UTC_OFFSET]}
