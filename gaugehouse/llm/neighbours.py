@@ -125,6 +125,8 @@ def _project(vectors: np.ndarray, n_projections: int) -> np.ndarray:
     """The projections of vectors no longer than 1, once they are lifted onto the unit sphere."""
     lift = np.sqrt(np.maximum(1 - np.square(vectors).sum(axis=1), 0))
     directions = np.random.default_rng(0).standard_normal((vectors.shape[1] + 1, n_projections))
+    # All short vectors lie along the lift, so an unlucky length of it would mislead every query.
+    directions[-1] *= n_projections**0.5 / np.linalg.norm(directions[-1])
     return np.column_stack([vectors, lift]) @ directions
 
 

@@ -49,6 +49,14 @@ def test_recall_with_unequal_norms_many_copies_and_several_shards(strained_spark
     assert recall(tuples(found), dict(enumerate(vectors)), 10) >= 0.95
 
 
+def test_one_giant_vector_does_not_spoil_the_recall(spark):
+    vectors = np.random.default_rng(3).standard_normal((2000, 64))
+    vectors[7] *= 1e6
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    found = ProjectionIndex.build(rows).search(rows.where("vec_id % 20 = 0"), 10)
+    assert recall(tuples(found), dict(enumerate(vectors)), 10) >= 0.9
+
+
 def test_the_stopping_test_spares_most_of_a_clustered_shard(spark):
     vectors = clustered(4000)
     leaves = ProjectionIndex.build(frame(spark, enumerate(vectors.tolist()), VECTORS)).leaves
