@@ -22,6 +22,8 @@ from gaugehouse.llm.texts import LETTERS, SPACE, joined, slices, text_udf
 from gaugehouse.llm.training import SampleBound, collect_sample
 
 UNDETERMINED = "und"
+# The model is sent to every task, and takes half a megabyte per language.
+MAX_LANGUAGES = 512
 _LETTER = r"\p{L}"
 _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
@@ -66,6 +68,8 @@ class LanguageModel:
         examples = docs.select("text", F.col("lang").cast("string").alias("label"))
         sample = collect_sample(examples.where(F.col("text").rlike(_LETTER)), bound, balanced=True)
         languages, labels = np.unique(np.array(sample["label"], object), return_inverse=True)
+        if len(languages) > MAX_LANGUAGES:
+            raise ValueError(f"Cannot learn more than {MAX_LANGUAGES} languages")
         by_language = np.argsort(labels, kind="stable")
         is_kept_out = np.empty(len(labels), bool)
         is_kept_out[by_language] = arrays.ranges(1, np.bincount(labels)) % _CALIBRATE_EVERY == 0
