@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
@@ -79,12 +80,16 @@ def test_a_merge_changes_only_the_staged_dates_unless_told_otherwise(spark, odd_
     assert_same_rows(merged.where(f"NOT {is_staged}"), before.where(f"NOT {is_staged}"))
 
 
-def test_compaction_sorts_the_raw_table_and_then_has_nothing_to_remove(tables):
+def test_compaction_sorts_each_raw_partition_and_then_has_nothing_to_remove(tables):
     table = tables.warehouse("raw_climate").raw_climate
     first = compact_raw(table)
     assert first.n_removed and first.n_kept + first.n_removed == tables["raw_climate"].count()
-    keys = table.read().select(*STORAGE_ORDER).collect()
-    assert keys == sorted(keys)
+    partitions = defaultdict(list)
+    for url in sorted(table.read().inputFiles()):
+        rows = table.folder.spark.read.parquet(url).select(*STORAGE_ORDER).collect()
+        partitions[url.rpartition("/")[0]] += rows
+    assert sum(map(len, partitions.values())) == first.n_kept
+    assert all(keys == sorted(keys) for keys in partitions.values())
     assert compact_raw(table).n_removed == 0
 
 
