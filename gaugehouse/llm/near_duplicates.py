@@ -7,8 +7,9 @@ After Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity
    label's root form a *region*. A region is descended until its leaves are small, so the depth
    adapts to its density, and the neighbours within a leaf are the candidates.
 3. Candidates are confirmed on their full sets, and links are closed into components.
-4. A region that had to be descended is a *crowd*, and descending can part a similar pair. Whatever
-   is not yet in its crowd's largest component is therefore compared with the whole crowd, in tiles.
+4. A region that had to be descended is a *crowd*, and descending can part a similar pair. Its
+   documents are therefore also confirmed against its most central one, and whatever is then not
+   in the crowd's largest component is compared with the whole crowd, in tiles.
 
 Any two documents that share a region are thus decided exactly, yet the pairs within a large group
 of copies are never formed. A link of similarity ``s`` is missed with the probability
@@ -78,9 +79,11 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
         texts = lookup_join(texts, involved, ["doc_id"], "semi", spread=["doc_id"])
         texts = stored(texts.distinct(), folder / "texts")
 
-        groups = connected_components(_confirmed(_candidates(regions, forest), texts, forest))
-        crowds = regions.where(F.col("region_size") > forest.leaf_size)
-        crowd_links = _settle_crowds(crowds, texts, groups, forest)
+        members = checkpoint(_crowd_members(regions, texts, forest))
+        pairs = _with_texts(_candidates(regions, forest), texts)
+        pairs = pairs.unionByName(_with_centres(members, texts, forest))
+        groups = connected_components(_confirmed(pairs, forest))
+        crowd_links = _settle_crowds(_with_component(members, groups, "group"), texts, forest)
         groups = connected_components(crowd_links.union(groups).union(copy_links))
         result = _with_component(sketches.select("doc_id", "n_shingles"), groups, "component_id")
         kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -95,7 +98,8 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     groups = near_duplicate_groups(docs, forest).dropna(subset="doc_id")
     surplus = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count")
     fates = Lookup(surplus, ["doc_id"], n_repeated=F.count_if("kept"))
-    rows = fates.attach(packed(docs, doc_id=F.col("doc_id").cast("long")), "left", spread=["doc_id"])
+    rows = packed(docs, doc_id=F.col("doc_id").cast("long"))
+    rows = fates.attach(rows, "left", spread=["doc_id"])
     kept = rows.where(F.col("kept").isNull())
     if fates.figures["n_repeated"]:
         longest_first = [-F.zeroifnull(F.length("row.text")), F.to_json("row")]
@@ -115,7 +119,9 @@ def _sketches(texts: DataFrame, forest: Forest) -> DataFrame:
 def _without_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lowest document of each shingle set, and the links to it from the others."""
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = usable.groupBy("high", "low").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"))
+    sets = usable.groupBy("high", "low").agg(
+        F.min("doc_id").alias("lowest"), F.count("*").alias("n")
+    )
     repeated = sets.where("n > 1").drop("n")
     marked = lookup_join(usable, repeated, ["high", "low"], "left", spread=["doc_id"])
     is_copy = F.coalesce(F.col("doc_id") != F.col("lowest"), F.lit(False))
@@ -170,34 +176,56 @@ def _candidates(regions: DataFrame, forest: Forest) -> DataFrame:
     return chosen.select(*ends).where("doc_id != other").distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    half = pairs.join(texts.hint("merge"), "doc_id")
+    return half.join(texts.toDF("other", "other_text").hint("merge"), "other")
+
+
+def _confirmed(pairs: DataFrame, forest: Forest) -> DataFrame:
     def is_link(batch: pa.Array, others: pa.Array) -> pa.Array:
         left, right = (shingle_sets(side, forest.shingle_words) for side in (batch, others))
         overlaps = shingles.paired_overlaps(left, right)
         return pa.array(forest.links(overlaps, left.sizes + right.sizes))
 
-    both = pairs.join(texts.hint("merge"), "doc_id")
-    both = both.join(texts.toDF("other", "other_text").hint("merge"), "other")
-    return both.where(text_udf(is_link, "boolean")("text", "other_text")).select(
-        F.col("doc_id").alias("node"), "other"
-    )
+    links = pairs.where(text_udf(is_link, "boolean")("text", "other_text"))
+    return links.select(F.col("doc_id").alias("node"), "other")
 
 
-def _settle_crowds(
-    crowds: DataFrame, texts: DataFrame, groups: DataFrame, forest: Forest
-) -> DataFrame:
-    """Links that complete ``groups`` within every crowd.
+def _crowd_members(regions: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """The documents in crowds that may have a link, with their ``centrality`` and ``family``.
 
-    Crowds that share documents are settled together as one *family*, so that no pair is compared
-    once per tree. A *stray* is a member outside the family's largest group.
+    Crowds that share documents form one family, so that no pair is compared once per tree.
     """
-    members = texts.join(crowds.select("doc_id").hint("merge"), "doc_id", "semi")
-    hopeful = checkpoint(_sharing_enough(members, forest))
+    crowds = regions.where(F.col("region_size") > forest.leaf_size)
+    crowded = crowds.groupBy("doc_id").agg(F.sum("region_size").alias("centrality")).hint("merge")
+    hopeful = _sharing_enough(texts.join(crowded, "doc_id", "semi"), forest)
+    hopeful = checkpoint(hopeful.join(crowded, "doc_id"))
     memberships = crowds.join(hopeful.hint("merge"), "doc_id", "semi")
     families = connected_components(memberships.select("doc_id", "root").toDF("node", "other"))
-    members = _with_component(_with_component(hopeful, families, "family"), groups, "group")
-    members = checkpoint(members)
+    return _with_component(hopeful, families, "family")
+
+
+def _with_centres(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each member paired with its family's centre, as in `_with_texts`.
+
+    Copies of one original are often near it but not near each other.
+    """
+    centre = F.max(F.struct("centrality", "doc_id", "n_shingles"))
+    centres = members.groupBy("family").agg(
+        centre["doc_id"].alias("other"),
+        centre["n_shingles"].alias("other_shingles"),
+        F.count("*").alias("n_members"),
+    )
+    centres = centres.join(texts.toDF("other", "other_text").hint("merge"), "other")
+    members = members.join(texts.hint("merge"), "doc_id")
+    pairs = salted_join(members, centres, ["family"], spread=["doc_id"], counted="n_members")
+    sizes = F.col("n_shingles"), F.col("other_shingles")
+    possible = pairs.where(forest.links(F.least(*sizes), sum(sizes)))
+    return possible.select("doc_id", "other", "text", "other_text")
+
 
+def _settle_crowds(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Links between the groups of each family. A *stray* is a member outside its largest group."""
     by_group = members.groupBy("family", "group").agg(
         F.sum(F.col("n_shingles") + _DOC_WEIGHT).alias("weight"), F.count("*").alias("n_members")
     )

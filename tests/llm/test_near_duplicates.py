@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from gaugehouse.llm import near_duplicates
 from gaugehouse.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicate_groups
 from gaugehouse.llm.plans import near_duplicate_components
 from tests.llm.support import (
@@ -70,6 +71,17 @@ def test_crowds_chains_and_the_threshold_match_brute_force(strained_spark):
     assert tuples(found) == brute_force(docs, 5)
 
 
+def test_copies_that_are_near_only_their_original_need_no_tiles(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tile", refuse)
+    chance = random.Random(0)
+    texts = [*(edited(words(200), 4, chance, 10**9) for _ in range(5000)), prose(200)]
+    found = near_duplicate_groups(frame(spark, enumerate(texts), TEXTS))
+    assert set(tuples(found, "component_id")) == {(0,)}
+
+
 def test_odd_rows(spark):
     found = near_duplicate_groups(with_clashing_columns(frame(spark, ODD, TEXTS), "n_shingles"))
     assert tuples(found, "doc_id", "component_id", "kept") == [
