@@ -5,9 +5,10 @@ of every long run of tokens. Runs that enough distinct pages share are removed,
 between them are kept. Adverts, comments and other furniture can differ on every page, so what the
 markup calls furniture goes as well.
 
-A large host is cut into groups of bounded size, each with its own suffix array. A run that is
-frequent in the host is frequent in at least one group, and all such runs are then counted over the
-whole host, so the result does not depend on the cut. Pages are parsed and shuffled only once.
+A large host is cut into groups of bounded size, each with its own suffix array. A group reports by
+how many pages a run exceeds half the required share, and only a run whose excesses make up the
+other half can be frequent in the host. These few candidates are counted in all the host's groups,
+so the result does not depend on the cut. Pages are parsed and shuffled only once.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ from gaugehouse.operators.joins import lookup_join
 
 _BLOCKS = "array<struct<text: string, zone: tinyint, kind: int, is_title: boolean>>"
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-# What a page adds to its group besides its markup, so that groups of empty pages are bounded too.
-_PAGE_BYTES = 512
+_HOST_COLUMNS = "host", "n_groups", "host_pages"
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,11 @@ class Boilerplate:
 
 
 def extract_main_text(
-    pages: DataFrame, rule: Boilerplate = Boilerplate(), *, group_bytes: int = 2**21
+    pages: DataFrame,
+    rule: Boilerplate = Boilerplate(),
+    *,
+    group_pages: int = 128,
+    group_bytes: int = 2**23,
 ) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of the whole ``html`` of every row of ``pages``.
 
@@ -63,16 +67,18 @@ def extract_main_text(
     columns are ignored, and no rows give no rows.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    hosted = pages.select("page_id", F.col("url").cast("string"), "html", host.alias("host"))
-    n_bytes = F.sum(F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES)
-    large = hosted.groupBy("host").agg(F.ceil(n_bytes / group_bytes).alias("n_groups"))
-    sized = lookup_join(hosted, large.where("n_groups > 1"), ["host"], "left", spread=["url"])
-    page, n_groups = F.xxhash64("page_id", "url", "html"), F.coalesce("n_groups", F.lit(1))
-    parsed = sized.select(
-        "host",
-        F.pmod(page, n_groups).alias("group"),
-        n_groups.alias("n_groups"),
-        page.alias("page"),
+    page = F.xxhash64("page_id", "url", "html").alias("page")
+    hosted = pages.select("page_id", F.col("url").cast("string"), "html", host.alias("host"), page)
+    hosts = hosted.groupBy("host").agg(
+        F.count_distinct("page").alias("host_pages"), F.sum(F.octet_length("html")).alias("n_bytes")
+    )
+    n_groups = F.ceil(F.greatest(F.col("host_pages") / group_pages, F.col("n_bytes") / group_bytes))
+    large = hosts.select("host", "host_pages", n_groups.alias("n_groups")).where("n_groups > 1")
+    sized = lookup_join(hosted, large, ["host"], "left", spread=["page"])
+    parsed = sized.fillna({"n_groups": 1, "host_pages": 0}).select(
+        *_HOST_COLUMNS,
+        F.pmod("page", "n_groups").alias("group"),
+        "page",
         "page_id",
         "url",
         text_udf(_parse, _BLOCKS, is_reused=True)(F.col("html").cast("string")).alias("blocks"),
@@ -83,15 +89,14 @@ def extract_main_text(
         copied = runs.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)))
         return groups.cogroup(copied.groupBy("host", "group"))
 
-    runs = "host string, n_groups long, run long"
-    candidates = groups.applyInArrow(lambda group: _frequent_runs(group, rule), runs).distinct()
-    counts = with_groups(candidates).applyInArrow(
-        lambda group, sought: _count_runs(group, sought, rule),
-        f"{runs}, n_pages long, host_pages long",
-    )
-    repeats = counts.groupBy("host", "n_groups", "run").agg(
-        *(F.sum(name).alias(name) for name in ("n_pages", "host_pages"))
+    runs, keys = "host string, n_groups long, host_pages long, run long", [*_HOST_COLUMNS, "run"]
+    found = groups.applyInArrow(lambda group: _frequent_runs(group, rule), f"{runs}, excess double")
+    totals = found.groupBy(*keys).agg(F.sum("excess").alias("excess"))
+    candidates = totals.where(F.col("excess") + 1e-6 >= F.col("host_pages") * rule.min_share / 2)
+    counts = with_groups(candidates.drop("excess")).applyInArrow(
+        lambda group, sought: _count_runs(group, sought, rule), f"{runs}, n_pages long"
     )
+    repeats = counts.groupBy(*keys).agg(F.sum("n_pages").alias("n_pages"))
     least_pages = F.greatest(F.lit(2), F.col("host_pages") * rule.min_share)
     return with_groups(repeats.where(F.col("n_pages") >= least_pages)).applyInArrow(
         lambda group, repeated: _main_texts(group, repeated, rule),
@@ -165,19 +170,22 @@ def _frequent_runs(group: pa.Table, rule: Boilerplate) -> pa.Table:
     runs = run_at.take(suffixes)
     n_pages = stream.count_pages(runs, np.cumsum(is_first) - 1, is_first.sum())
 
-    host, n_groups = group["host"][0].as_py(), group["n_groups"][0].as_py()
-    least = max(rule.min_share * stream.n_pages, 2 if n_groups == 1 else 1) if host else np.inf
-    hashes = stream.runs.values[runs[is_first][n_pages >= least - 1e-9]].view(np.int64)
-    keys = group.select(["host", "n_groups"]).take(np.zeros(len(hashes), np.int64))
-    return keys.append_column("run", pa.array(hashes))
+    # Only the hosts of several groups were counted beforehand.
+    host_pages = group["host_pages"][0].as_py() or stream.n_pages
+    excess = n_pages - rule.min_share / 2 * stream.n_pages
+    may_repeat = (n_pages > 1) | (stream.n_pages < host_pages)
+    is_reported = (excess > 0) & may_repeat & (group["host"][0].as_py() != "")
+    hashes = stream.runs.values[runs[is_first][is_reported]].view(np.int64)
+    host = {name: pa.repeat(group[name][0], len(hashes)) for name in ("host", "n_groups")}
+    host["host_pages"] = np.full(len(hashes), host_pages)
+    return pa.table({**host, "run": hashes, "excess": excess[is_reported]})
 
 
 def _count_runs(group: pa.Table, sought: pa.Table, rule: Boilerplate) -> pa.Table:
     """How many of a group's pages hold each of its host's candidate runs."""
     stream = _Stream(group if len(sought) else group[:0], rule.min_tokens)
     n_pages = stream.count_pages(*stream.find(sought["run"]), len(sought))
-    counted = sought.select(["host", "n_groups", "run"]).append_column("n_pages", pa.array(n_pages))
-    return counted.append_column("host_pages", pa.array(np.full(len(sought), stream.n_pages)))
+    return sought.drop_columns("group").append_column("n_pages", pa.array(n_pages))
 
 
 def _main_texts(group: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Table:
