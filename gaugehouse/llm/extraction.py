@@ -3,7 +3,8 @@
 A host's pages are concatenated into one token stream, whose suffix array lines up the occurrences
 of every long run of tokens. Runs that enough distinct pages share are removed, and the unique runs
 between them are kept. Adverts, comments and other furniture can differ on every page, so what the
-markup calls furniture goes as well.
+markup calls furniture goes as well. Where no element marks the article, it runs from its title to
+the first repeated block after its body.
 
 A large host is cut into groups of bounded size, each with its own suffix array. A group reports by
 how many pages a run exceeds half the required share, and only a run whose excesses make up the
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm import arrays
 from gaugehouse.llm.arrays import Ragged
-from gaugehouse.llm.html_blocks import FURNITURE, UNMARKED, blocks_of
+from gaugehouse.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, blocks_of
 from gaugehouse.llm.suffixes import suffix_array
 from gaugehouse.llm.texts import NON_BLANKS, Words, text_udf
 from gaugehouse.operators.joins import lookup_join
 
-_BLOCKS = "array<struct<text: string, zone: tinyint, kind: int, is_title: boolean>>"
+_BLOCKS = "array<struct<text: string, zone: tinyint, path: int, kind: int, is_title: boolean>>"
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _HOST_COLUMNS = "host", "n_groups", "host_pages"
 
@@ -59,7 +60,7 @@ def extract_main_text(
     """``page_id``, ``url`` and the main ``text`` of the whole ``html`` of every row of ``pages``.
 
     Blocks are joined by an empty line. Of the page's ``n_tokens``, ``n_repeated_tokens`` were
-    removed as repeats, and another ``n_furniture_tokens`` for their markup.
+    removed as repeats, and another ``n_furniture_tokens`` for their markup or place.
 
     Null, empty or textless markup gives an empty text, and broken markup is read as far as it goes.
     A page without a host, or alone on its host, is judged by its markup only. Repeated rows count
@@ -106,7 +107,7 @@ def extract_main_text(
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    fields = {"text": pa.string(), "zone": pa.int8(), "kind": pa.int32(), "is_title": pa.bool_()}
+    fields = zip(Block._fields, (pa.string(), pa.int8(), pa.int32(), pa.int32(), pa.bool_()))
     markup = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
     blocks = [blocks_of(page.decode(errors="replace")) for page in markup]
     return pa.array(blocks, pa.list_(pa.struct(fields)))
@@ -143,6 +144,15 @@ class _Stream:
         ends = np.minimum(starts + min_tokens, self.tokens.offsets[block + 1])
         return arrays.covered(starts, ends, len(self.tokens.values))
 
+    def field(self, name: str) -> np.ndarray:
+        """One field of every `Block`."""
+        return self.blocks.field(name).to_numpy(zero_copy_only=False)
+
+    def row_maximum(self, per_block: np.ndarray) -> np.ndarray:
+        """For each block, the greatest value among the blocks of its row."""
+        is_first = arrays.changes(self.row_of_block)
+        return np.maximum.reduceat(per_block, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
+
     def per_row(self, per_block: np.ndarray) -> np.ndarray:
         """The total of each row's blocks."""
         return np.bincount(self.row_of_block, per_block, self.n_rows).astype(np.int64)
@@ -191,65 +201,83 @@ def _count_runs(group: pa.Table, sought: pa.Table, rule: Boilerplate) -> pa.Tabl
 def _main_texts(group: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Table:
     """A group's pages without the runs that their host repeats, and without their furniture."""
     stream = _Stream(group, rule.min_tokens)
-    tokens, row = stream.tokens, stream.row_of_block
+    sizes, zone = stream.tokens.sizes, stream.field("zone")
+    best_zone = stream.row_maximum(np.maximum(zone, UNMARKED))
+    is_wanted = (zone == best_zone) | (stream.field("is_title") & (zone != FURNITURE))
+    is_marked = is_wanted & (best_zone > UNMARKED)
+
     runs, repeat = stream.find(repeats["run"])
-    n_pages, host_pages = repeats["n_pages"].to_numpy()[repeat], pc.max(repeats["host_pages"])
-    host_pages = host_pages.as_py() or 1
-    is_wanted, is_marked = _wanted_blocks(stream)
+    n_pages = repeats["n_pages"].to_numpy()[repeat]
+    host_pages = pc.max(repeats["host_pages"]).as_py() or 1
     rarity = np.full(len(stream.runs.values), np.log(host_pages + 1))
     rarity[runs] -= np.log(n_pages + 0.9)
-    in_article = is_wanted & (is_marked | _rarest_kind(stream, rarity, is_wanted))
-
+    is_body = _body_blocks(stream, rarity, is_wanted)
     is_template = n_pages >= max(rule.template_pages, rule.template_share * host_pages)
     is_repeated = np.where(
-        np.repeat(in_article, tokens.sizes),
+        np.repeat(is_marked | is_body, sizes),
         stream.cover(runs[is_template], rule.min_tokens),
         stream.cover(runs, rule.min_tokens),
     )
-    # What a repeat leaves of a block, such as the date in a fixed line, must be a run to stay.
-    starts, ends = arrays.runs(~is_repeated, tokens.offsets)
-    block = np.searchsorted(tokens.offsets, starts, "right") - 1
-    stays = ends - starts >= np.minimum(tokens.sizes[block], rule.min_tokens)
-    is_unique = arrays.covered(starts[stays], ends[stays], len(is_repeated))
-    n_unique = np.bincount(block[stays], (ends - starts)[stays], len(row)).astype(np.int64)
-    is_copy = is_wanted & is_marked & (stream.per_row(n_unique * is_wanted)[row] == 0)
-    n_unique[is_copy] = tokens.sizes[is_copy]
-
-    is_kept, texts = is_wanted & (n_unique > 0), stream.blocks.field("text")
-    is_cut = is_kept & (n_unique < tokens.sizes)
-    rests = [
-        " ".join(compress(texts[at].as_py().split(" "), is_unique[tokens.offsets[at] :]))
-        for at in np.flatnonzero(is_cut)
-    ]
-    texts = pc.replace_with_mask(texts, is_cut, pa.array(rests, texts.type)).filter(is_kept)
-    by_row = arrays.arrow_lists(arrays.offsets_of(stream.per_row(is_kept)), texts)
+    is_unique, n_unique = _unique_runs(stream.tokens, is_repeated, rule.min_tokens)
+    is_copy = is_marked & (stream.row_maximum(n_unique * is_wanted) == 0)
+    n_unique[is_copy] = sizes[is_copy]
+    is_wanted &= (best_zone == ARTICLE) | _from_title_to_repeat(stream, is_body, n_unique == 0)
     return pa.table(
         {
             "page_id": group["page_id"],
             "url": group["url"],
-            "text": pc.binary_join(by_row, pa.scalar("\n\n", texts.type)),
-            "n_tokens": stream.per_row(tokens.sizes),
-            "n_repeated_tokens": stream.per_row(tokens.sizes - n_unique),
+            "text": _joined_blocks(stream, is_unique, n_unique * is_wanted),
+            "n_tokens": stream.per_row(sizes),
+            "n_repeated_tokens": stream.per_row(sizes - n_unique),
             "n_furniture_tokens": stream.per_row(n_unique * ~is_wanted),
         }
     )
 
 
-def _wanted_blocks(stream: _Stream) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each block is a title or in its page's best zone, and whether that zone is marked."""
-    zone = stream.blocks.field("zone").to_numpy()
-    is_title = stream.blocks.field("is_title").to_numpy(zero_copy_only=False)
-    best = np.full(stream.n_rows, UNMARKED, zone.dtype)
-    np.maximum.at(best, stream.row_of_block, zone)
-    best = best[stream.row_of_block]
-    return (zone == best) | (is_title & (zone != FURNITURE)), best > UNMARKED
-
-
-def _rarest_kind(stream: _Stream, rarity: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
-    """Whether each block is of the kind that holds most of its page's own text."""
-    row, kind = stream.row_of_block, stream.blocks.field("kind").to_numpy()
-    kind = np.searchsorted(row, row) + kind
-    weights = Ragged(rarity, stream.runs.offsets).sums() * is_wanted
-    totals, best = np.bincount(kind, weights)[kind], np.zeros(stream.n_rows)
-    np.maximum.at(best, row, totals)
-    return totals == best[row]
+def _body_blocks(stream: _Stream, rarity: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+    """Whether each block is nested like the siblings that hold most of its page's own text."""
+    kind = np.searchsorted(stream.row_of_block, stream.row_of_block) + stream.field("kind")
+    totals = np.bincount(kind, Ragged(rarity, stream.runs.offsets).sums() * is_wanted)[kind]
+    path = stream.field("path")
+    return is_wanted & (path == stream.row_maximum(path * (totals == stream.row_maximum(totals))))
+
+
+def _unique_runs(
+    tokens: Ragged, is_repeated: np.ndarray, min_tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token stays, and how many do in each block.
+
+    What a repeat leaves of a block, such as the date in a fixed line, must be a run to stay.
+    """
+    starts, ends = arrays.runs(~is_repeated, tokens.offsets)
+    block = np.searchsorted(tokens.offsets, starts, "right") - 1
+    stays = ends - starts >= np.minimum(tokens.sizes[block], min_tokens)
+    counts = np.bincount(block[stays], (ends - starts)[stays], len(tokens.sizes))
+    return arrays.covered(starts[stays], ends[stays], len(is_repeated)), counts.astype(np.int64)
+
+
+def _from_title_to_repeat(stream: _Stream, is_body: np.ndarray, is_gone: np.ndarray) -> np.ndarray:
+    """Whether each block lies between the title before the body and the first repeat after it."""
+    place, is_content = np.arange(len(is_body)), stream.field("zone") != FURNITURE
+
+    def last(holds: np.ndarray) -> np.ndarray:
+        return stream.row_maximum(np.where(holds, place, -1))
+
+    def first(holds: np.ndarray) -> np.ndarray:
+        return -stream.row_maximum(np.where(holds, -place, -len(place)))
+
+    start = last(is_content & stream.field("is_title") & (place <= first(is_body)))
+    return (start <= place) & (place < first(is_content & is_gone & (place > last(is_body))))
+
+
+def _joined_blocks(stream: _Stream, is_kept: np.ndarray, n_kept: np.ndarray) -> pa.Array:
+    """Each row's text, from the kept tokens of the blocks that keep any."""
+    texts, tokens = stream.blocks.field("text"), stream.tokens
+    is_cut = (n_kept > 0) & (n_kept < tokens.sizes)
+    rests = [
+        " ".join(compress(texts[at].as_py().split(" "), is_kept[tokens.offsets[at] :]))
+        for at in np.flatnonzero(is_cut)
+    ]
+    texts = pc.replace_with_mask(texts, is_cut, pa.array(rests, texts.type)).filter(n_kept > 0)
+    by_row = arrays.arrow_lists(arrays.offsets_of(stream.per_row(n_kept > 0)), texts)
+    return pc.binary_join(by_row, pa.scalar("\n\n", texts.type))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -50,10 +51,15 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """A block's text and zone. Blocks of one ``kind`` are like elements with the same parent."""
+    """A block's text and zone.
+
+    Blocks with one ``path`` are nested in like elements, and those of one ``kind`` also have the
+    same parent. Both are numbered from 0 within the page.
+    """
 
     text: str
     zone: int
+    path: int
     kind: int
     is_title: bool
 
@@ -65,12 +71,13 @@ class _Element(NamedTuple):
     is_link: bool = False
     block_tag: str = ""
     block_number: int = 0
-    kind: tuple = ()
+    parent_number: int = 0
+    path: int = 0
 
 
 def blocks_of(page: str | None) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
-    blocks, kinds = [], {}
+    blocks, paths, kinds = [], {}, {}
     for pieces in _block_pieces(_HUGE_REFERENCE.sub("�", page or "")):
         content = [piece for piece in pieces if piece[1].zone != FURNITURE]
         if any(not text.isspace() for text, _ in content):
@@ -83,7 +90,9 @@ def blocks_of(page: str | None) -> list[Block]:
         is_title = element.block_tag == "h1"
         is_prose = is_title or (element.zone > UNMARKED and element.block_tag in _PROSE)
         zone = element.zone if is_prose or 3 * n_linked < 2 * len(text) else FURNITURE
-        blocks.append(Block(text, zone, kinds.setdefault(element.kind, len(kinds)), is_title))
+        path = paths.setdefault(element.path, len(paths))
+        kind = kinds.setdefault((path, element.parent_number), len(kinds))
+        blocks.append(Block(text, zone, path, kind, is_title))
     return blocks
 
 
@@ -143,8 +152,8 @@ def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element
         zone = title_zone = MAIN
     is_link = parent.is_link or (tag == "a" and "href" in attributes.lower())
     if tag in _BLOCKS:
-        kind = parent.block_number, tag, attributes
-        return _Element(tag, zone, title_zone, is_link, tag, number, kind)
+        path = zlib.crc32(" ".join([f"/{tag}", *sorted(names)]).encode(), parent.path)
+        return _Element(tag, zone, title_zone, is_link, tag, number, parent.block_number, path)
     return _Element(tag, zone, title_zone, is_link, *parent[4:])
 
 

@@ -58,6 +58,17 @@ def test_a_template_run_is_cut_out_of_a_paragraph_but_a_quotation_stays(spark):
     assert texts_of(spark, pages) == [" ".join(part) for part in parts]
 
 
+def test_an_unmarked_article_runs_from_its_title_to_the_repeat_after_it(spark):
+    articles = [[prose(4, n), prose(60, (n, 1)), prose(30, (n, 2)), prose(9, -n)] for n in range(3)]
+    pages = [
+        f"<div class=a>{prose(9, (title, 'ad'))}</div><h1>{title}</h1><div class=b><p>{one}</div>"
+        f"<div class=c>Keep reading</div><div class=b><p>{two}<ul><li>{item}</ul></div>"
+        f"<h3>Your views</h3><div class=d><p>{prose(40, (title, 'comment'))}</div>"
+        for title, one, two, item in articles
+    ]
+    assert texts_of(spark, pages) == ["\n\n".join(article) for article in articles]
+
+
 def test_copied_articles_are_kept(spark):
     bodies = [prose(50, n // 2) for n in range(6)]
     pages = [f"<div>{prose(80, 'top')}</div><div>{paragraphs(body)}</div>" for body in bodies]
