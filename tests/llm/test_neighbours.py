@@ -19,12 +19,12 @@ def recall(found: list[tuple], vectors: dict[int, np.ndarray], k: int) -> float:
     """The share of the true neighbours that were found, once all scores and ranks are checked."""
     expected = set()
     for query in (n for n in vectors if n % 20 == 0):
-        scores = {n: sum((vectors[query] * v).tolist()) for n, v in vectors.items() if n != query}
+        scores = {n: np.cumsum(vectors[query] * v)[-1] for n, v in vectors.items() if n != query}
         expected |= {(query, n) for n in sorted(scores, key=lambda n: (-scores[n], n))[:k]}
         own = [row for row in found if row[0] == query]
         assert [row[1] for row in own] == list(range(1, k + 1))
         assert own == sorted(own, key=lambda row: (-row[3], row[2]))
-        assert [row[3] for row in own] == pytest.approx([scores[row[2]] for row in own], abs=1e-9)
+        assert [row[3] for row in own] == [scores[row[2]] for row in own]
     return len(expected & {(row[0], row[2]) for row in found}) / len(expected)
 
 
