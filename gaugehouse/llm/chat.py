@@ -18,6 +18,8 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 REPLY_ROLE = "assistant"
 
+_PART = ("conv_id", "part", "n_parts")
+
 
 def escape(text: Column) -> Column:
     """The text with nothing left in it that could start a marker."""
@@ -43,16 +45,15 @@ def prefix_examples(
     A null role or text is empty, null turn numbers come last, and ties go by role and text. A
     repeated row is a turn of its own. Rows without an id form one conversation, and no rows give no
     examples. Nothing is truncated, so a conversation must fit in one string, its last example.
-    Its examples grow with the square of its length and are shared out in parts of ``task_chars``.
+    Its examples grow with the square of its length, so they are made in ``n_parts`` tasks of about
+    ``task_chars`` each; ``part`` tells in which.
     """
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         "turn",
         *(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    order = Window.partitionBy("conversation", "part").orderBy(
-        F.asc_nulls_last("turn"), "role", "text"
-    )
+    order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_reply = F.col("role") == REPLY_ROLE
@@ -60,7 +61,7 @@ def prefix_examples(
     written = F.concat(header, "escaped", F.lit(TURN_END))
     placed = (
         _copy_to_parts(rows, task_chars)
-        .repartition("conversation", "part")
+        .repartition(*_PART)
         .withColumn("escaped", escape(F.col("text")))
         .withColumns(
             {
@@ -79,17 +80,19 @@ def prefix_examples(
     target = F.struct(
         "n_turns", loss_start.alias("loss_start"), "loss_end", is_longest.alias("is_longest")
     )
-    transcripts = placed.groupBy("conversation", "part").agg(
-        _concatenated(written, "n_turns").alias("transcript"),
+    transcripts = placed.groupBy(*_PART).agg(
+        _joined(F.collect_list(F.struct("n_turns", written.alias("piece")))).alias("transcript"),
         F.collect_list(F.when(is_target, target)).alias("targets"),
     )
-    return transcripts.select("conversation.conv_id", "transcript", F.inline("targets")).select(
+    return transcripts.select(*_PART, "transcript", F.inline("targets")).select(
         "conv_id",
         F.col("n_turns").cast("long"),
         F.left("transcript", (F.col("loss_end") + len(TURN_END)).cast("int")).alias("text"),
         "loss_start",
         "loss_end",
         "is_longest",
+        "part",
+        "n_parts",
     )
 
 
@@ -98,15 +101,16 @@ def _copy_to_parts(rows: DataFrame, task_chars: int) -> DataFrame:
     n_replies = F.count_if(F.col("role") == REPLY_ROLE)
     n_chars = F.sum(F.octet_length("text") + len(TURN_START + TURN_END))
     n_parts = F.least(n_replies, F.ceil(n_chars / (2 * task_chars) * n_replies))
+    # As a struct, a null id is a key like any other.
+    rows = rows.withColumn("conversation", F.struct("conv_id"))
     long = rows.groupBy("conversation").agg(n_parts.alias("n_parts")).where("n_parts > 1")
     sized = lookup_join(rows, long, ["conversation"], "left", spread=["turn"])
     parts = F.sequence(F.lit(0), F.col("n_parts") - 1)
     return sized.fillna({"n_parts": 1}).withColumn("part", F.explode(parts))
 
 
-def _concatenated(text: Column, order: str) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(order, text.alias("piece"))))
-    return F.array_join(pieces["piece"], "")
+def _joined(numbered_pieces: Column | str) -> Column:
+    return F.array_join(F.sort_array(numbered_pieces)["piece"], "")
 
 
 def parse_turns(text: Column) -> Column:
@@ -129,25 +133,31 @@ def read_back(examples: DataFrame) -> DataFrame:
     ``formatted_chars`` is the length of all its examples.
     """
     start, end = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
-    ends = examples.select(
-        "conv_id",
-        F.length("text").alias("n_chars"),
-        unescape(F.substr("text", start + 1, end - start)).alias("trained"),
+    parsed = examples.select(
+        *_PART,
+        F.length("text").alias("formatted_chars"),
+        unescape(F.substr("text", start + 1, end - start)).alias("piece"),
         F.when(F.col("is_longest"), parse_turns(F.col("text"))).alias("turns"),
     )
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
-    digests = ends.select(
-        "conv_id",
-        "n_chars",
-        "trained",
-        F.array_size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+    described = parsed.withColumns(
+        {
+            "n_turns": F.array_size("turns").cast("long"),
+            "turns_sha256": F.sha2(F.array_join(lines, ""), 256),
+            "loss_chars": F.length("piece"),
+            "n_examples": F.lit(1),
+        }
     )
-    return digests.groupBy("conv_id").agg(
-        F.max("n_turns").alias("n_turns"),
-        F.max("turns_sha256").alias("turns_sha256"),
-        F.sum(F.length("trained")).alias("loss_chars"),
-        F.sha2(_concatenated(F.col("trained"), "n_chars"), 256).alias("loss_sha256"),
-        F.sum("n_chars").alias("formatted_chars"),
-        F.count("*").alias("n_examples"),
+    figures = [
+        *(F.max(name).alias(name) for name in ("n_turns", "turns_sha256")),
+        *(F.sum(name).alias(name) for name in ("loss_chars", "formatted_chars", "n_examples")),
+    ]
+    pieces = F.collect_list(F.struct("formatted_chars", "piece"))
+    # A conversation of one part is digested where it was formatted; only others move their replies.
+    parts = described.groupBy(*_PART).agg(
+        *figures,
+        F.when(F.col("n_parts") == 1, F.sha2(_joined(pieces), 256)).alias("digest"),
+        F.when(F.col("n_parts") > 1, pieces).alias("pieces"),
     )
+    digest = F.coalesce(F.max("digest"), F.sha2(_joined(F.flatten(F.collect_list("pieces"))), 256))
+    return parts.groupBy("conv_id").agg(*figures[:3], digest.alias("loss_sha256"), *figures[3:])

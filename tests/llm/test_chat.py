@@ -47,7 +47,10 @@ def test_each_reply_is_one_example_with_all_that_came_before(spark):
     examples = prefix_examples(frame(spark, [(7, n, *turn) for n, turn in enumerate(said)], TURNS))
     first = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHé<|im_end|>\n"
     second = first + "<|im_start|>user\n?<|im_end|>\n<|im_start|>assistant\nNo<|im_end|>\n"
-    assert tuples(examples) == [(7, 2, first, 52, 54, False), (7, 4, second, 116, 118, True)]
+    assert tuples(examples) == [
+        (7, 2, first, 52, 54, False, 0, 1),
+        (7, 4, second, 116, 118, True, 0, 1),
+    ]
     assert (first[52:54], second[116:118]) == ("Hé", "No")
     assert_runs_no_python(read_back(examples))
 
@@ -61,7 +64,8 @@ def test_sample_and_odd_turns_read_back_unchanged(spark, sample_dir):
 
 
 def test_escaping_is_reversible_and_leaves_no_marker(spark):
-    texts = frame(spark, [("".join(chars),) for chars in product("<\\|$a", repeat=5)], "text string")
+    spellings = map("".join, product("<\\|$a", repeat=5))
+    texts = frame(spark, zip(spellings), "text string")
     escaped = escape(F.col("text"))
     assert texts.where(escaped.contains("<|") | (unescape(escaped) != F.col("text"))).isEmpty()
 
@@ -70,7 +74,9 @@ def test_a_long_conversation_is_shared_out_without_changing_its_examples(straine
     said = [(1, n, ("user", "assistant")[n % 2], prose(5, n)) for n in range(61)]
     turns = frame(strained_spark, said, TURNS)
     shared = prefix_examples(turns, keep_unanswered=True, task_chars=5000)
-    assert tuples(shared) == tuples(prefix_examples(turns, keep_unanswered=True))
+    whole = prefix_examples(turns, keep_unanswered=True)
+    assert tuples(shared.drop("part", "n_parts")) == tuples(whole.drop("part", "n_parts"))
+    assert read_back(shared).first()[1:5] == digests(said)[1]
     assert shared.select(F.spark_partition_id()).distinct().count() > 1
 
 
