@@ -61,8 +61,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Texts without words go, null sources form one source, and repeated rows share one fate.
     """
     inputs = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
+    # The mixture stores its input, so the packed row must not hold the text a second time.
+    inputs = inputs.withColumn("row", F.col("row").withField("text", F.lit("")))
     labels = read_table(spark, sf_dir, "labels")
-    return unpacked(training_mixture(inputs, labels, size=MIX_SIZE, max_rate=1.0).draw())
+    drawn = training_mixture(inputs, labels, size=MIX_SIZE, max_rate=1.0).draw()
+    return unpacked(drawn, text=F.col("text"))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
