@@ -26,13 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm import arrays, shingles
-from gaugehouse.llm.frames import packed, unpacked
+from gaugehouse.llm.frames import compacted, packed, unpacked
 from gaugehouse.llm.shingles import TAIL_DEPTH, shingle_sets
 from gaugehouse.llm.texts import text_udf
 from gaugehouse.operators.components import as_stars, connected_components
 from gaugehouse.operators.joins import Lookup, lookup_join, salted_join
 from gaugehouse.operators.ordering import first_per_key
-from gaugehouse.scratch import checkpoint, stored, temporary_folder
+from gaugehouse.scratch import checkpoint, checkpoint_and_measure, stored, temporary_folder
 
 _SKETCH = "n_shingles long, high long, low long, roots array<long>, tails array<long>"
 # A larger region is sorted in several slices, each by its own task.
@@ -74,7 +74,8 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     with temporary_folder(docs.sparkSession, "near-duplicates") as folder:
         sketches = stored(_sketches(texts, forest), folder / "sketches")
         originals, copy_links = _without_equal_sets(sketches)
-        regions = checkpoint(_shared_regions(originals))
+        regions, counts = checkpoint_and_measure(_shared_regions(originals), n_rows=F.count("*"))
+        regions = compacted(regions, **counts)
         involved = regions.select("doc_id").distinct()
         texts = lookup_join(texts, involved, ["doc_id"], "semi", spread=["doc_id"])
         texts = stored(texts.distinct(), folder / "texts")
@@ -197,12 +198,14 @@ def _crowd_members(regions: DataFrame, texts: DataFrame, forest: Forest) -> Data
     Crowds that share documents form one family, so that no pair is compared once per tree.
     """
     crowds = regions.where(F.col("region_size") > forest.leaf_size)
-    crowded = crowds.groupBy("doc_id").agg(F.sum("region_size").alias("centrality")).hint("merge")
-    hopeful = _sharing_enough(texts.join(crowded, "doc_id", "semi"), forest)
-    hopeful = checkpoint(hopeful.join(crowded, "doc_id"))
-    memberships = crowds.join(hopeful.hint("merge"), "doc_id", "semi")
+    centrality = F.sum("region_size").alias("centrality")
+    crowded = Lookup(crowds.groupBy("doc_id").agg(centrality), ["doc_id"])
+    texts = crowded.attach(texts, "semi", spread=["doc_id"])
+    hopeful = Lookup(_sharing_enough(texts, forest), ["doc_id"], n_rows=F.count("*"))
+    memberships = hopeful.attach(crowds, "semi", spread=["root"])
     families = connected_components(memberships.select("doc_id", "root").toDF("node", "other"))
-    return _with_component(hopeful, families, "family")
+    members = crowded.attach(compacted(hopeful.rows, hopeful.figures["n_rows"]), spread=["doc_id"])
+    return _with_component(members, families, "family")
 
 
 def _with_centres(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
@@ -301,5 +304,6 @@ def _links_in_tile(forest: Forest, tile: pa.Table) -> pa.Table:
 
 
 def _with_component(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
-    joined = rows.join(components.toDF("doc_id", name).hint("merge"), "doc_id", "left")
+    named = components.toDF("doc_id", name)
+    joined = lookup_join(rows, named, ["doc_id"], "left", spread=["doc_id"])
     return joined.withColumn(name, F.coalesce(name, "doc_id"))
