@@ -7,37 +7,48 @@ multiplied by a chi-square variable with ``m`` degrees of freedom. A query there
 projected neighbours from the nearest on, one kd-tree leaf at a time, and stops once all others are
 so far that a vector better than its k-th would, with the given confidence, have come up already.
 
-Vectors are dealt to shards by id and queries to blocks, so copies cannot crowd a task. How much the
-test saves depends on the data: most where near vectors are much nearer than the rest, and next to
-nothing where vectors are spread evenly in all directions.
+The top of the kd-tree cuts the projected directions into *cells*. A cell is one *shard*, or is
+dealt to several by id if it is crowded, as by copies. A query first searches one shard of its own
+cell. The k-th score found there lets the same test rule out whole cells, so the query is sent only
+to the others, which report only what beats that score. How much the test saves depends on the data:
+most where near vectors are much nearer than the rest, and next to nothing where vectors are spread
+evenly in all directions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm import arrays
 from gaugehouse.llm.arrays import Ragged
+from gaugehouse.llm.frames import uniform
+from gaugehouse.operators.joins import Lookup
 from gaugehouse.operators.ordering import top_per_key
+from gaugehouse.scratch import checkpoint
 
 # A matrix product may round otherwise than the final sum, by far less than this share of its scale.
 _ROUNDING = 1e-9
+# How many sampled vectors a cell is fitted on: at least, and at best.
+_LEAST_CELL_SAMPLE, _CELL_SAMPLE = 32, 256
+# How many pairs of a query and a shard are routed at once.
+_ROUTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class ProjectionIndex:
-    """The kd-tree leaves of all shards. ``leaves`` may be written as Parquet and read again."""
+    """A kd-tree: its ``top``, the ``bounds`` of its cells, and the ``leaves`` of all shards."""
 
+    top: _TreeTop
+    bounds: _CellBounds
     leaves: DataFrame
-    n_shards: int
-    n_projections: int
 
     @classmethod
     def build(
@@ -47,21 +58,27 @@ class ProjectionIndex:
         n_projections: int = 8,
         shard_rows: int = 8192,
         leaf_rows: int = 32,
+        sample_rows: int = 2**18,
     ) -> ProjectionIndex:
         """Index every usable ``embedding`` of ``vectors`` under its ``vec_id``.
 
+        The cuts between cells are fitted on the projections of at most ``sample_rows`` vectors,
+        which also bounds the number of cells.
+
         A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null
         or non-finite component. A repeated id stands for the least of its vectors. Other columns
         are ignored.
         """
-        n_shards = vectors.count() // shard_rows + 1
-        rows = _usable(vectors).withColumn("shard", F.pmod(F.xxhash64("id"), n_shards))
+        top = _TreeTop.fit(vectors, n_projections, shard_rows, sample_rows)
+        rows = _usable(vectors).withColumn("shard", top.shard())
         leaves = rows.groupBy("length", "shard").applyInArrow(
-            lambda shard: _leaves(shard, n_projections, leaf_rows),
-            "length int, shard long, radius double, ids array<long>, points array<double>, "
+            lambda shard: _leaves(shard, top, leaf_rows),
+            "length int, shard long, cell long, radius double, lows array<double>, "
+            "highs array<double>, ids array<long>, "
             f"vectors {rows.schema['vector'].dataType.simpleString()}",
         )
-        return cls(leaves, n_shards, n_projections)
+        leaves = checkpoint(leaves)
+        return cls(top, _CellBounds.of(leaves, n_projections), leaves)
 
     def search(
         self, queries: DataFrame, k: int, *, confidence: float = 0.95, block_rows: int = 4096
@@ -75,22 +92,132 @@ class ProjectionIndex:
         """
         if k < 1 or not 0 < confidence < 1:
             raise ValueError("k must be positive and the confidence between 0 and 1")
-        n_blocks, n_projections = queries.count() // block_rows + 1, self.n_projections
-        stretch = chi_square_quantile(confidence, n_projections)
-
-        def every(n: int):
-            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1)))
+        stretch = chi_square_quantile(confidence, self.top.n_projections)
+        asked = checkpoint(_usable(queries).withColumn("shard", self.top.shard()))
+        unbounded = asked.withColumn("floor", F.lit(-math.inf))
+        at_home = checkpoint(self._visit(unbounded, k, stretch, block_rows))
+        floors = at_home.groupBy(F.col("query_id").alias("id")).agg(
+            F.when(F.count("*") == k, F.min("score")).alias("floor")
+        )
+        bounded = asked.join(floors, "id", "left").fillna({"floor": -math.inf})
+        elsewhere = self._visit(self._onward(bounded, stretch), k, stretch, block_rows)
+        found = at_home.union(elsewhere)
+        best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        return best.select("query_id", "rank", "vec_id", "score")
 
-        asked = _usable(queries).withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
-        tile = "length", "shard", "block"
-        tiles = self.leaves.withColumn("block", every(n_blocks)).groupBy(*tile)
-        found = tiles.cogroup(asked.withColumn("shard", every(self.n_shards)).groupBy(*tile))
-        found = found.applyInArrow(
+    def _onward(self, asked: DataFrame, stretch: float) -> DataFrame:
+        """Each query once for every other ``shard`` that may hold a score above its ``floor``."""
+        top, bounds = self.top, self.bounds
+        step = max(1, _ROUTES_AT_ONCE // int(top.first_shards[-1]))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (b[at : at + step] for b in batches for at in range(0, len(b), step)):
+                points, norms = _directions(part["vector"], top.n_projections)
+                cells = bounds.in_reach(points, part["floor"].to_numpy() / norms, stretch)
+                yield part.append_column("shards", top.shards_of(cells))
+
+        routed = asked.mapInArrow(route, f"{asked.schema.toDDL()}, shards array<long>")
+        others = F.explode(F.array_remove("shards", F.col("shard")))
+        return routed.withColumn("shard", others).drop("shards")
+
+    def _visit(self, visits: DataFrame, k: int, stretch: float, block_rows: int) -> DataFrame:
+        """The best finds of each query in its ``shard``. A much visited one gets several tasks."""
+        n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
+        visited = Lookup(visits.groupBy("shard").agg(n_blocks), ["shard"])
+        own_block = F.pmod(F.xxhash64("id", "shard"), "n_blocks")
+        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        blocks = visited.attach(visits, spread=["id"]).withColumn("block", own_block)
+        copies = visited.attach(self.leaves, spread=["ids"]).withColumn("block", every_block)
+        tile, n_projections = ("length", "shard", "block"), self.top.n_projections
+        tiles = copies.groupBy(*tile).cogroup(blocks.groupBy(*tile))
+        return tiles.applyInArrow(
             lambda leaves, block: _search_shard(leaves, block, k, n_projections, stretch),
             "query_id long, vec_id long, score double",
         )
-        best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
+
+
+@dataclass(frozen=True)
+class _TreeTop:
+    """Each node's axis and cut, and each cell's first shard. Node n leads to 2n and 2n + 1."""
+
+    n_projections: int
+    axes: np.ndarray
+    cuts: np.ndarray
+    first_shards: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, vectors: DataFrame, n_projections: int, shard_rows: int, sample_rows: int
+    ) -> _TreeTop:
+        @F.arrow_udf("array<double>")
+        def point(vector: pa.Array) -> pa.Array:
+            return arrays.arrow_rows(_directions(vector, n_projections)[0])
+
+        rate = min(1, _CELL_SAMPLE / shard_rows, sample_rows / max(vectors.count(), 1))
+        drawn = _well_formed(vectors).where(uniform("id") < rate).groupBy("id")
+        drawn = drawn.agg(F.min("vector").alias("vector")).select(point("vector"))
+        sample = arrays.matrix_of(drawn.limit(sample_rows).toArrow().column(0), n_projections)
+        n_wanted = min(len(sample) / rate / shard_rows, len(sample) / _LEAST_CELL_SAMPLE / 2)
+        n_cells = 2 ** int(n_wanted).bit_length()
+        axes, cuts, members = np.zeros(n_cells, np.int64), np.zeros(n_cells), {1: sample}
+        for node in range(1, n_cells):
+            points = members.pop(node)
+            if len(points):
+                axes[node] = points.var(axis=0).argmax()
+                # Beside the median, so that rounding cannot change the side of its copies.
+                cuts[node] = np.median(points[:, axes[node]]) + _ROUNDING
+            is_right = points[:, axes[node]] > cuts[node]
+            members[2 * node], members[2 * node + 1] = points[~is_right], points[is_right]
+        n_rows = np.array([len(points) + 1 for points in members.values()]) / rate
+        n_shards = np.maximum(np.rint(n_rows / shard_rows), 1).astype(np.int64)
+        return cls(n_projections, axes, cuts, arrays.offsets_of(n_shards))
+
+    def shard(self) -> Column:
+        """The shard of a row's ``vector`` and ``id``."""
+
+        @F.arrow_udf("long")
+        def descend(vector: pa.Array, scatter: pa.Array) -> pa.Array:
+            points, _ = _directions(vector, self.n_projections)
+            node, row = np.ones(len(points), np.int64), np.arange(len(points))
+            for _ in range(len(self.cuts).bit_length() - 1):
+                node = 2 * node + (points[row, self.axes[node]] > self.cuts[node])
+            first, end = (self.first_shards[node - len(self.cuts) + n] for n in (0, 1))
+            return pa.array(first + scatter.to_numpy() % (end - first))
+
+        return descend("vector", F.xxhash64("id"))
+
+    def shards_of(self, cells: Ragged) -> pa.Array:
+        """All the shards of each list of cells."""
+        counts = np.diff(self.first_shards)[cells.values]
+        shards = arrays.ranges(self.first_shards[cells.values], counts)
+        return arrays.arrow_lists(arrays.offsets_of(counts)[cells.offsets], shards)
+
+
+@dataclass(frozen=True)
+class _CellBounds:
+    """For the filled ``cells``, a box around their leaves, and their least and greatest radius."""
+
+    cells: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def of(cls, leaves: DataFrame, n_projections: int) -> _CellBounds:
+        bounds = leaves.groupBy("cell").agg(
+            F.array(*(F.min(F.col("lows")[axis]) for axis in range(n_projections))),
+            F.array(*(F.max(F.col("highs")[axis]) for axis in range(n_projections))),
+            F.array(F.min("radius"), F.max("radius")),
+        )
+        cells, *lists = bounds.toArrow().columns
+        widths = n_projections, n_projections, 2
+        return cls(cells.to_numpy(), *map(arrays.matrix_of, lists, widths))
+
+    def in_reach(self, points: np.ndarray, floors: np.ndarray, stretch: float) -> Ragged:
+        """For each query of length 1, the cells in which the test might not stop it at once."""
+        cosines = np.minimum(*(floors[:, None] / radius for radius in self.radii.T))
+        is_near = _box_distances(points, self.lows, self.highs) <= _reach(cosines, stretch)
+        return Ragged(self.cells[np.nonzero(is_near)[1]], arrays.offsets_of(is_near.sum(axis=1)))
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -108,12 +235,34 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def _reach(cosines: np.ndarray, stretch: float) -> np.ndarray:
+    """The squared projected distance beyond which a greater cosine is no longer expected."""
+    return stretch * (2 - 2 * cosines + _ROUNDING)
+
+
+def _box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The squared distance of every point from every box."""
+    return sum(
+        np.square(np.clip(values[:, None], low, high) - values[:, None])
+        for values, low, high in zip(points.T, lows.T, highs.T)
+    )
+
+
+def _well_formed(vectors: DataFrame) -> DataFrame:
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").toDF("id", "vector")
+    is_finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), "embedding")
-    is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    rows = rows.where(F.col("id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
-    unique = rows.groupBy("id").agg(F.min("embedding").alias("vector"))
-    return unique.withColumn("length", F.size("vector"))
+    """One ``vector`` and its ``length`` per ``id``. Only those of repeated ids are shuffled."""
+    ids = vectors.groupBy(F.col("vec_id").cast("long").alias("id")).count()
+    repeated = Lookup(ids.where("count > 1").select("id"), ["id"], n_ids=F.count("id"))
+    rows = _well_formed(vectors)
+    if repeated.figures["n_ids"]:
+        once, often = (repeated.attach(rows, how, spread=["vector"]) for how in ("anti", "semi"))
+        rows = once.union(often.groupBy("id").agg(F.min("vector")))
+    return rows.withColumn("length", F.size("vector"))
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
@@ -121,38 +270,55 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
 
 
-def _project(vectors: np.ndarray, n_projections: int) -> np.ndarray:
+def _project(vectors: np.ndarray, n_projections: int, is_lifted: bool = True) -> np.ndarray:
     """The projections of vectors no longer than 1, once they are lifted onto the unit sphere."""
-    lift = np.sqrt(np.maximum(1 - np.square(vectors).sum(axis=1), 0))
+    lift = np.sqrt(np.maximum(1 - np.square(vectors).sum(axis=1), 0)) * is_lifted
     directions = np.random.default_rng(0).standard_normal((vectors.shape[1] + 1, n_projections))
     # All short vectors lie along the lift, so an unlucky length of it would mislead every query.
     directions[-1] *= n_projections**0.5 / np.linalg.norm(directions[-1])
     return np.column_stack([vectors, lift]) @ directions
 
 
+def _directions(vectors: pa.Array, n_projections: int) -> tuple[np.ndarray, np.ndarray]:
+    """The projections of vectors of any lengths, scaled to a norm of 1, and their norms."""
+    lengths = vectors.value_lengths().to_numpy()
+    points, norms = np.empty((len(lengths), n_projections)), np.empty(len(lengths))
+    for length in np.unique(lengths):
+        chosen = lengths == length
+        matrix = arrays.matrix_of(vectors.filter(chosen), length).astype(float)
+        norms[chosen] = _norms(matrix)
+        points[chosen] = _project(matrix / norms[chosen, None], n_projections, is_lifted=False)
+    return points, norms
+
+
 def _kd_leaves(points: np.ndarray, members: np.ndarray, leaf_rows: int) -> list[np.ndarray]:
-    """Halve ``members`` along their widest coordinate until every part fits a leaf."""
-    if len(members) <= leaf_rows:
+    """Halve ``members`` along their widest coordinate, in whole leaves, until all fit one."""
+    n_leaves = -(-len(members) // leaf_rows)
+    if n_leaves == 1:
         return [members]
     axis = np.ptp(points[members], axis=0).argmax()
-    halves = np.array_split(members[np.argsort(points[members, axis], kind="stable")], 2)
+    ordered = members[np.argsort(points[members, axis], kind="stable")]
+    halves = np.split(ordered, [n_leaves // 2 * leaf_rows])
     return [leaf for half in halves for leaf in _kd_leaves(points, half, leaf_rows)]
 
 
-def _leaves(shard: pa.Table, n_projections: int, leaf_rows: int) -> pa.Table:
+def _leaves(shard: pa.Table, top: _TreeTop, leaf_rows: int) -> pa.Table:
     shard, length = shard.sort_by("id"), shard["length"][0].as_py()
     vectors = arrays.matrix_of(shard["vector"], length)
     radius = _norms(vectors.astype(float)).max()
-    points = _project(vectors.astype(float) / radius, n_projections)
+    points = _project(vectors.astype(float) / radius, top.n_projections)
     leaves = _kd_leaves(points, np.arange(len(points)), leaf_rows)
     order, offsets = np.concatenate(leaves), arrays.offsets_of([len(leaf) for leaf in leaves])
+    numbers = shard["shard"][: len(leaves)]
     return pa.table(
         {
             "length": shard["length"][: len(leaves)],
-            "shard": shard["shard"][: len(leaves)],
+            "shard": numbers,
+            "cell": np.searchsorted(top.first_shards, numbers.to_numpy(), "right") - 1,
             "radius": np.full(len(leaves), radius),
+            "lows": arrays.arrow_rows(np.minimum.reduceat(points[order], offsets[:-1])),
+            "highs": arrays.arrow_rows(np.maximum.reduceat(points[order], offsets[:-1])),
             "ids": arrays.arrow_lists(offsets, shard["id"].to_numpy()[order]),
-            "points": arrays.arrow_lists(offsets * n_projections, points[order].ravel()),
             "vectors": arrays.arrow_lists(offsets * length, vectors[order].ravel()),
         }
     )
@@ -167,21 +333,22 @@ class _ShardSearch:
         ids = leaves["ids"].combine_chunks()
         self.ids, self.offsets = ids.flatten().to_numpy(), arrays.offsets_of(ids.value_lengths())
         self.vectors = arrays.matrix_of(leaves["vectors"], length).astype(float)
-        self.points = arrays.matrix_of(leaves["points"], n_projections)
+        radius = leaves["radius"][0].as_py()
+        self.points = _project(self.vectors / radius, n_projections)
+        self.boxes = [arrays.matrix_of(leaves[end], n_projections) for end in ("lows", "highs")]
         self.query_ids = block["id"].to_numpy()
         self.queries = arrays.matrix_of(block["vector"], length).astype(float)
-        norms = _norms(self.queries)
-        self.query_points = _project(self.queries / norms[:, None], n_projections)
-        self.scale = norms * leaves["radius"][0].as_py()
-        self.k, self.kth_score, self.n_verified = k, np.full(len(block), -np.inf), 0
+        self.query_points, norms = _directions(block["vector"].combine_chunks(), n_projections)
+        self.scale = norms * radius
+        self.k, self.kth_score, self.n_verified = k, block["floor"].to_numpy().copy(), 0
         self.best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
     def run(self, stretch: float) -> None:
         """Visit each query's leaves by their distance, twice as many each time, until all stop."""
-        distances = self._leaf_distances()
+        distances = _box_distances(self.query_points, *self.boxes)
         by_distance, n_visited = np.argsort(distances, axis=1, kind="stable"), 0
         while True:
-            reach = stretch * (2 - 2 * self.kth_score / self.scale + _ROUNDING)
+            reach = _reach(self.kth_score / self.scale, stretch)
             upcoming = by_distance[:, n_visited : 2 * n_visited + 1]
             query, place = np.nonzero(np.take_along_axis(distances, upcoming, 1) <= reach[:, None])
             if not len(query):
@@ -192,14 +359,6 @@ class _ShardSearch:
             self._keep_best(*np.concatenate(finds, axis=1))
             n_visited = 2 * n_visited + 1
 
-    def _leaf_distances(self) -> np.ndarray:
-        """The squared distance of every projected query from every leaf's bounding box."""
-        lows, highs = (f.reduceat(self.points, self.offsets[:-1]) for f in (np.minimum, np.maximum))
-        return sum(
-            np.square(np.clip(values[:, None], low, high) - values[:, None])
-            for values, low, high in zip(self.query_points.T, lows.T, highs.T)
-        )
-
     def _verify(self, leaf: int, visitors: np.ndarray, reach: np.ndarray) -> np.ndarray:
         """The pairs of a visitor and a row of the leaf that may enter the visitor's best."""
         rows = slice(*self.offsets[leaf : leaf + 2])

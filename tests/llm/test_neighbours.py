@@ -62,6 +62,7 @@ def test_the_stopping_test_spares_most_of_a_clustered_shard(spark):
     leaves = ProjectionIndex.build(frame(spark, enumerate(vectors.tolist()), VECTORS)).leaves
     queries = arrow_rows(vectors[:200])
     block = pa.table({"id": np.arange(200), "vector": queries, "length": [32] * 200})
+    block = block.append_column("floor", pa.repeat(-math.inf, 200))
     search = _ShardSearch(leaves.toArrow(), block, 10, 8)
     search.run(chi_square_quantile(0.95, 8))
     assert search.n_verified < 0.2 * 200 * 4000
@@ -69,6 +70,39 @@ def test_the_stopping_test_spares_most_of_a_clustered_shard(spark):
     assert np.isclose(search.kth_score, exact).mean() >= 0.95
 
 
+def test_queries_skip_most_shards_of_clustered_vectors(spark, monkeypatch):
+    vectors, n_visits, visit = clustered(4000), [], ProjectionIndex._visit
+
+    def counted(index, visits, *options):
+        n_visits.append(visits.count())
+        return visit(index, visits, *options)
+
+    monkeypatch.setattr(ProjectionIndex, "_visit", counted)
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    index = ProjectionIndex.build(rows, shard_rows=64)
+    found = index.search(rows.where("vec_id % 20 = 0"), 5)
+    assert recall(tuples(found), dict(enumerate(vectors)), 5) >= 0.95
+    assert sum(n_visits) < 0.4 * 200 * index.leaves.select("shard").distinct().count()
+
+
+@pytest.mark.parametrize("sample_rows", [300, 2**18])
+def test_copies_are_dealt_to_small_shards_whatever_the_sample(spark, sample_rows):
+    vectors = clustered(3000)
+    vectors[::3] = vectors[0]
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    leaves = ProjectionIndex.build(rows, shard_rows=100, sample_rows=sample_rows).leaves
+    placed = tuples(leaves.selectExpr("explode(ids)", "shard"))
+    assert [vec_id for vec_id, _ in placed] == list(range(3000))
+    assert np.bincount([shard for _, shard in placed]).max() <= 200
+
+
+def test_a_home_shard_with_too_few_rows_rules_nothing_out(spark):
+    vectors = clustered(300)
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    found = ProjectionIndex.build(rows, shard_rows=40).search(rows.where("vec_id % 20 = 0"), 299)
+    assert recall(tuples(found), dict(enumerate(vectors)), 299) == 1
+
+
 def test_chi_square_quantiles_match_the_tables():
     found = [chi_square_quantile(*case) for case in ((0.95, 8), (0.5, 1), (0.99, 30))]
     assert found == pytest.approx([15.507, 0.455, 50.892], abs=1e-3)
