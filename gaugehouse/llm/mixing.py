@@ -5,25 +5,28 @@ domain in proportion to its posterior. The rates minimise the squared misses of
 accelerated projected gradient descent (Beck and Teboulle, 2009). Misses are weighted by the inverse
 of the domains' overlap, which makes a step of 1 safe and large domains no more urgent than small.
 
-A step moves every rate by its memberships times one short vector. Tasks replay these vectors to get
-their documents' rates, so an iteration is one scan that stores and shuffles nothing per document.
+Sources do not overlap each other, so that inverse needs only a matrix over the domains (a Schur
+complement) and one number per source. The sources therefore stay in a table, however many they are.
+A step moves every rate by its posterior times one short vector, and by its own source's miss. Tasks
+replay the steps, so an iteration is one scan, joined to that table, that stores a row per source.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.llm import arrays
-from gaugehouse.llm.frames import compacted, uniform
+from gaugehouse.llm.frames import compacted, packed, uniform, unpacked
 from gaugehouse.llm.nbsvm import NBSVM
 from gaugehouse.llm.texts import NON_BLANKS, Words, text_udf
+from gaugehouse.operators.joins import Lookup
 from gaugehouse.scratch import checkpoint_and_measure, new_folder, stored
 
 # Keeps the weighting finite where domains overlap wholly or have no documents.
@@ -39,24 +42,29 @@ class Targets:
     """The wanted mix. Weights are relative, and the mix has ``size`` times the corpus's tokens.
 
     ``domains`` weighs the classifier's classes. ``sources``, if given, weighs the values of the
-    ``source`` column at the same time; its key None stands for null and all unlisted sources. What
-    has no weight has the weight 0. No document is drawn more than ``max_rate`` times on average.
+    ``source`` column at the same time. It is a table of ``source`` and ``weight``, or a mapping
+    whose key None stands for null and all unlisted sources. What has no weight has the weight 0. No
+    document is drawn more than ``max_rate`` times on average.
     """
 
     domains: Mapping[object, float]
-    sources: Mapping[str | None, float] | None = None
+    sources: DataFrame | Mapping[str | None, float] | None = None
     size: float = 1.0
     max_rate: float = 4.0
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The rated documents, and the wanted and expected tokens of each domain, then each source."""
+    """The rated documents, and the wanted and expected tokens of each domain.
+
+    ``sources``, if they were weighed, has ``wanted`` and ``expected`` for each ``source``.
+    """
 
     docs: DataFrame
     names: tuple
     wanted: np.ndarray
     expected: np.ndarray
+    sources: DataFrame | None
 
     def draw(self) -> DataFrame:
         """Each document ``n_copies`` times, numbered from 0 in the column ``copy``."""
@@ -64,21 +72,10 @@ class Mixture:
         return drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
 
 
-def tempered_source_weights(
-    docs: DataFrame, exponent: float = 0.5, n_named: int = 64
-) -> dict[str | None, float]:
-    """Each source's bytes of text to the power ``exponent``, which evens out their shares.
-
-    All but the ``n_named`` largest sources are weighed together, under the key None.
-    """
-    n_bytes = F.sum(F.zeroifnull(F.octet_length("text"))).alias("n_bytes")
-    sizes, measured = checkpoint_and_measure(
-        docs.groupBy(F.col("source").cast("string")).agg(n_bytes), total=F.sum("n_bytes")
-    )
-    largest = sizes.dropna().orderBy(F.desc("n_bytes"), "source").limit(n_named)
-    named = dict(largest.collect())
-    named[None] = (measured["total"] or 0) - sum(named.values())
-    return {source: size**exponent for source, size in named.items() if size} or {None: 1.0}
+def tempered_source_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Every ``source`` with a ``weight`` that evens out the shares: its bytes to a power."""
+    weight = F.pow(F.sum(F.zeroifnull(F.octet_length("text"))), exponent).alias("weight")
+    return docs.groupBy(F.col("source").cast("string").alias("source")).agg(weight)
 
 
 def fit_mixture(
@@ -110,30 +107,37 @@ def fit_mixture(
     scored = docs.withColumns(figures).withColumn("n_tokens", F.greatest("n_tokens", F.lit(0)))
     scored = stored(scored, new_folder(docs.sparkSession, "mixture") / "scored")
 
-    sources, source, shares = [], F.lit(0), _shares(targets.domains, classifier.classes)
-    if targets.sources:
-        sources = [None, *sorted(name for name in targets.sources if name is not None)]
-        named = F.lit(sources[1:]).cast("array<string>")
-        source = F.zeroifnull(F.array_position(named, F.col("source").cast("string")))
-        shares = np.append(shares, _shares(targets.sources, sources))
-    inputs = F.col("n_tokens"), F.col("posterior"), source.alias("source")
+    shares = _shares(targets.domains, classifier.classes)
+    source, weights = _source_weights(docs.sparkSession, targets.sources)
+    # Structs match on null fields too, so the null source is joined like any other.
+    inputs = {name: F.col(name) for name in figures} | {"source": F.struct(source.alias("name"))}
+    parts = _items("posterior", len(shares))
     points, measured = checkpoint_and_measure(
-        scored.select(*inputs), n_rows=F.count("*"), n_tokens=F.sum("n_tokens")
+        scored.withColumns(inputs).select(*inputs),
+        n_rows=F.count("*"),
+        overlap=_sums([F.col("n_tokens") * one * other for one in parts for other in parts]),
     )
-    rates = _Rates(len(classifier.classes), len(sources), targets.size, targets.max_rate)
-    expected = wanted = shares * targets.size * (measured["n_tokens"] or 0)
-    if measured["n_tokens"]:
-        points = compacted(points, measured["n_rows"])
-        rates, expected = _descend(points, rates, wanted, tolerance, max_iterations)
+    points = compacted(points, measured["n_rows"])
+    supply = _Supply.of(points, weights, np.reshape(measured["overlap"], (len(shares), -1)))
+    rates = _Rates(len(shares), targets.size, targets.max_rate)
+    wanted = shares * rates.start * supply.n_tokens
+    rates, sources = _descend(points, supply, rates, wanted, tolerance, max_iterations)
 
     @F.arrow_udf("double")
-    def rate(n_tokens: pa.Array, posterior: pa.Array, source: pa.Array) -> pa.Array:
-        return pa.array(rates.of(rates.memberships(posterior, source)) * (n_tokens.to_numpy() > 0))
+    def rate(tokens: pa.Array, posterior: pa.Array, centre: pa.Array, misses: pa.Array) -> pa.Array:
+        return pa.array(rates.of(posterior, centre, misses) * (tokens.to_numpy() > 0))
 
+    joined = sources.attach(packed(scored, **inputs), spread=list(figures))
+    rated = unpacked(joined, rate=rate.asNondeterministic()(*figures, "centre", "misses"))
     n_copies = F.floor(F.col("rate") + uniform("doc_id", "text", F.lit(seed)))
-    rated = scored.withColumn("rate", rate.asNondeterministic()(*inputs))
-    names = (*classifier.classes, *sources)
-    return Mixture(rated.withColumn("n_copies", n_copies), names, wanted, expected)
+    by_source = sources.rows.select(F.col("source.name").alias("source"), "wanted", "expected")
+    return Mixture(
+        rated.withColumn("n_copies", n_copies),
+        tuple(classifier.classes),
+        wanted,
+        np.array(sources.figures["totals"]),
+        None if weights is None else by_source,
+    )
 
 
 def _count_words(texts: pa.Array) -> pa.Array:
@@ -147,65 +151,170 @@ def _shares(weights: Mapping, names: Sequence) -> np.ndarray:
     return values / values.sum()
 
 
+def _source_weights(
+    spark: SparkSession, weights: DataFrame | Mapping | None
+) -> tuple[Column, DataFrame | None]:
+    """The source that a document counts for, and the weights as a table, if there are any."""
+    source = F.col("source").cast("string")
+    if isinstance(weights, DataFrame):
+        return source, weights
+    if not weights:
+        return F.lit(None).cast("string"), None
+    rows = list(zip(weights, _shares(weights, list(weights)).tolist()))
+    listed = F.when(source.isin([name for name in weights if name is not None]), source)
+    return listed, spark.createDataFrame(rows, "source string, weight double")
+
+
+def _items(array: str, length: int) -> list[Column]:
+    return [F.col(array)[at].cast("double") for at in range(length)]
+
+
+def _sums(values: Sequence[Column]) -> Column:
+    return F.array(*(F.zeroifnull(F.sum(value)) for value in values))
+
+
+@dataclass(frozen=True)
+class _Supply:
+    """What a corpus holds: its tokens, and how many of them each pair of domains has in common.
+
+    ``sources`` has each one's ``n_tokens``, their split into ``domains``, and its wanted ``share``,
+    which is null if sources are not weighed.
+    """
+
+    sources: DataFrame
+    n_sources: int
+    n_tokens: int
+    overlap: np.ndarray
+
+    @classmethod
+    def of(cls, points: DataFrame, weights: DataFrame | None, overlap: np.ndarray) -> _Supply:
+        tokens, weight = F.col("n_tokens"), F.col("weight").cast("double")
+        rows = points.withColumn("weight", F.lit(None).cast("double"))
+        if weights is not None:
+            source = F.struct(F.col("source").cast("string").alias("name")).alias("source")
+            rows = rows.unionByName(weights.select(source, weight), allowMissingColumns=True)
+        sources, measured = checkpoint_and_measure(
+            rows.groupBy("source").agg(
+                F.zeroifnull(F.sum(tokens)).alias("n_tokens"),
+                _sums([tokens * p for p in _items("posterior", len(overlap))]).alias("domains"),
+                F.zeroifnull(F.sum(weight)).alias("weight"),
+            ),
+            n_sources=F.count("*"),
+            n_tokens=F.zeroifnull(F.sum(tokens)),
+            weight=F.zeroifnull(F.sum(weight)),
+            n_negative=F.count_if(weight < 0),
+        )
+        is_valid = not measured["n_negative"] and 0 < measured["weight"] < np.inf
+        if weights is not None and measured["n_tokens"] and not is_valid:
+            raise ValueError("Expected weights for the sources, none negative and not all 0")
+        sources = sources.withColumn("share", F.try_divide(weight, F.lit(measured["weight"])))
+        n_sources = measured["n_sources"]
+        return cls(compacted(sources, n_sources), n_sources, measured["n_tokens"], overlap)
+
+
 @dataclass(frozen=True)
 class _Rates:
     """All documents' rates, as the start, momentum and direction of each step that led to them."""
 
     n_domains: int
-    n_sources: int
     start: float
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def memberships(self, posterior: pa.Array, source: pa.Array) -> np.ndarray:
-        """Each document's part in every domain, then in every source."""
-        in_source = source.to_numpy()[:, None] == np.arange(self.n_sources)
-        return np.column_stack([arrays.matrix_of(posterior, self.n_domains), in_source])
-
-    def of(self, memberships: np.ndarray) -> np.ndarray:
-        rates = previous = np.full(len(memberships), float(min(self.start, self.max_rate)))
-        for momentum, direction in self.steps:
-            moved = rates + momentum * (rates - previous) - memberships @ direction
+    def of(self, posterior: pa.Array, centre: pa.Array, misses: pa.Array) -> np.ndarray:
+        """Documents' rates, given their source's mean posterior and its miss before each step."""
+        own, mean = (arrays.matrix_of(parts, self.n_domains) for parts in (posterior, centre))
+        leaning, misses = own - mean, arrays.matrix_of(misses, len(misses[0])).T
+        rates = previous = np.full(len(leaning), float(min(self.start, self.max_rate)))
+        for at, (momentum, direction) in enumerate(self.steps):
+            miss = misses[at] + momentum * (misses[at] - misses[max(at - 1, 0)])
+            moved = rates + momentum * (rates - previous) - leaning @ direction - miss
             rates, previous = np.clip(moved, 0, self.max_rate), rates
         return rates
 
 
 def _descend(
-    points: DataFrame, rates: _Rates, wanted: np.ndarray, tolerance: float, max_iterations: int
-) -> tuple[_Rates, np.ndarray]:
-    """The fitted rates and the totals that they give."""
-    overlap = _token_sums(points, rates, lambda parts: parts).reshape(len(wanted), -1)
-    available = overlap[:, : rates.n_domains].sum(axis=1)
-    weighting = np.linalg.inv(overlap + np.diag(_RIDGE * np.maximum(available, wanted) + 1e-9))
-    totals = previous = available * min(rates.start, rates.max_rate)
-    allowed = tolerance * np.maximum(wanted, wanted.mean() / 100)
-    n_since_restart = n_stalled = 0
-    while (np.abs(totals - wanted) > allowed).any():
+    points: DataFrame,
+    supply: _Supply,
+    rates: _Rates,
+    wanted: np.ndarray,
+    tolerance: float,
+    max_iterations: int,
+) -> tuple[_Rates, Lookup]:
+    """The fitted rates, and the table of sources that they need, with the domains' ``totals``."""
+    tokens, target, scale = F.col("n_tokens"), F.col("wanted"), F.col("scale")
+    domains, centre, drawn = (_items(c, len(wanted)) for c in ("domains", "centre", "drawn"))
+    small_target = float(wanted.sum()) / (len(wanted) + supply.n_sources) / 100
+    miss = F.col("expected") - target
+    # What a source lacks even at the highest rate must not hide the progress on the others.
+    out_of_reach = F.greatest(target - tokens * rates.max_rate, F.lit(0))
+    figures = {
+        "totals": _sums(drawn),
+        "due_to_sources": _sums([part * miss for part in centre]),
+        "loss": F.zeroifnull(F.sum(scale * (miss**2 - out_of_reach**2))),
+        "worst": F.zeroifnull(F.max(F.abs(miss))),
+        "n_missed": F.count_if(F.abs(miss) > tolerance * F.greatest(target, F.lit(small_target))),
+    }
+    carried = "n_tokens", "wanted", "scale", "centre", "misses"
+    merged = [_sums(drawn).alias("drawn"), *(F.first(c, True).alias(c) for c in carried)]
+
+    def measured(rows: DataFrame, **more: Column) -> Lookup:
+        rows = compacted(rows, supply.n_sources).withColumn("expected", sum(drawn))
+        rows = rows.withColumn("misses", F.array_append("misses", F.zeroifnull(miss * scale)))
+        unjoined = [name for name in rows.columns if name not in ("source", "centre", "misses")]
+        return Lookup(rows, ["source"], unjoined, **figures, **more)
+
+    def domain_misses(sources: Lookup) -> np.ndarray:
+        return np.array(sources.figures["totals"]) - wanted
+
+    def residual_and_loss(sources: Lookup) -> tuple[np.ndarray, float]:
+        residual = domain_misses(sources) - sources.figures["due_to_sources"]
+        return residual, residual @ weighting @ residual + sources.figures["loss"]
+
+    inverse = 1 / (tokens + _RIDGE * F.greatest(tokens, target) + 1e-9)
+    sources = measured(
+        supply.sources.withColumn("wanted", F.col("share") * float(wanted.sum()))
+        .withColumn("scale", F.when(target.isNotNull(), inverse).otherwise(0))
+        .withColumn("centre", F.array(*(part * scale for part in domains)))
+        .withColumn("drawn", F.array(*(p * min(rates.start, rates.max_rate) for p in domains)))
+        .withColumn("misses", F.array().cast("array<double>")),
+        overlap=_sums([one * other for one in domains for other in centre]),
+    )
+    overlap = supply.overlap - np.reshape(sources.figures["overlap"], supply.overlap.shape)
+    ridge = _RIDGE * np.maximum(supply.overlap.sum(axis=1), wanted) + 1e-9
+    weighting = np.linalg.inv(overlap + np.diag(ridge))
+    allowed = tolerance * np.maximum(wanted, small_target)
+    residual, loss = residual_and_loss(sources)
+    previous, n_since_restart, n_stalled = residual, 0, 0
+    while sources.figures["n_missed"] or (np.abs(domain_misses(sources)) > allowed).any():
         if len(rates.steps) == max_iterations or n_stalled == _PATIENCE:
-            miss = np.abs(totals - wanted).max()
-            log.warning("The mix cannot meet all its targets; one is missed by %d tokens.", miss)
+            worst = max(np.abs(domain_misses(sources)).max(), sources.figures["worst"])
+            log.warning("The mix cannot meet all its targets; one is missed by %d tokens.", worst)
             break
         momentum = n_since_restart / (n_since_restart + 3)
-        direction = weighting @ (totals + momentum * (totals - previous) - wanted)
+        direction = weighting @ (residual + momentum * (residual - previous))
         rates = replace(rates, steps=(*rates.steps, (momentum, direction)))
-        previous, totals = totals, _token_sums(points, rates, rates.of)
-        before, after = ((t - wanted) @ weighting @ (t - wanted) for t in (previous, totals))
-        n_stalled = n_stalled + 1 if after > (1 - _LEAST_GAIN) * before else 0
-        n_since_restart = n_since_restart + 1 if after < before else 0
-    return rates, totals
+        rows = _drawn_tokens(sources.attach(points, spread=["n_tokens", "posterior"]), rates)
+        rows = rows.unionByName(sources.rows.select("source", *carried), allowMissingColumns=True)
+        sources = measured(rows.groupBy("source").agg(*merged))
+        previous, before = residual, loss
+        residual, loss = residual_and_loss(sources)
+        n_stalled = n_stalled + 1 if loss > (1 - _LEAST_GAIN) * before else 0
+        n_since_restart = n_since_restart + 1 if loss < before else 0
+    return rates, sources
 
 
-def _token_sums(
-    points: DataFrame, rates: _Rates, factor: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """The sum over all documents of tokens times memberships times ``factor(memberships)``."""
+def _drawn_tokens(points: DataFrame, rates: _Rates) -> DataFrame:
+    """The tokens ``drawn`` for each domain, summed by ``source`` within every batch of points."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
         for batch in batches:
-            parts = rates.memberships(batch["posterior"], batch["source"])
-            total += (factor(parts).T * batch["n_tokens"].to_numpy()) @ parts
-        yield pa.record_batch({"cell": np.arange(np.size(total)), "total": np.ravel(total)})
-
-    sums = points.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total")
-    return sums.toArrow().sort_by("cell").column(1).to_numpy()
+            rate = rates.of(batch["posterior"], batch["centre"], batch["misses"])
+            parts = arrays.matrix_of(batch["posterior"], rates.n_domains).T
+            drawn = parts * (rate * batch["n_tokens"].to_numpy())
+            names = batch["source"].field("name").dictionary_encode(null_encoding="encode")
+            sums = np.column_stack([np.bincount(names.indices.to_numpy(), part) for part in drawn])
+            source = arrays.arrow_struct(name=names.dictionary)
+            yield pa.record_batch({"source": source, "drawn": arrays.arrow_rows(sums)})
+
+    return points.mapInArrow(add_up, "source struct<name: string>, drawn array<double>")

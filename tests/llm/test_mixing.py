@@ -63,6 +63,22 @@ def test_domain_and_source_targets_are_met_together(corpus, classifier):
     assert copies.n_tokens.sum() == pytest.approx(0.6 * docs.n_tokens.sum(), rel=0.05)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_each_of_hundreds_of_sources_meets_its_own_target(request, session, classifier):
+    names = [None, *(f"site {n}" for n in range(299))]
+    kinds = [(name, domain) for at, name in enumerate(names) for domain in DOMAINS * (2 + at % 5)]
+    docs = [(n, about(n, domain), name) for n, (name, domain) in enumerate(kinds)]
+    docs = frame(request.getfixturevalue(session), docs, DOCS)
+    targets = Targets({"code": 3, "law": 4, "news": 3}, tempered_source_weights(docs))
+    rated = fit_mixture(docs, classifier, targets).docs.toPandas().fillna({"source": ""})
+    drawn = rated.rate * rated.n_tokens / rated.n_tokens.sum()
+    weights = rated.text.str.len().groupby(rated.source).sum().to_numpy() ** 0.5
+    assert len(rated) == len(kinds) and len(weights) == 300
+    shares = drawn.groupby(rated.source).sum().to_numpy()
+    assert shares == pytest.approx(weights / weights.sum(), rel=0.002)
+    assert drawn.to_numpy() @ np.stack(rated.posterior) == pytest.approx([0.3, 0.4, 0.3], rel=0.002)
+
+
 def test_a_target_out_of_reach_is_approached_and_reported(corpus, classifier):
     mixture = fit_mixture(corpus, classifier, Targets({"code": 1}, max_rate=1), max_iterations=8)
     rates = {row.doc_id: row.rate for row in mixture.docs.collect()}
@@ -76,8 +92,9 @@ def test_odd_rows(spark, classifier):
     docs = [(1, None, "a"), (2, "", "a"), (3, law, None), (3, law, None), (None, law, "b")]
     docs = frame(spark, [*docs, (4, " ".join([law] * 20_000), "a")], DOCS)
     docs = with_clashing_columns(docs, "rate", "posterior", "n_tokens")
-    weights = tempered_source_weights(docs, n_named=1)
-    assert weights.keys() == {"a", None} and weights[None] == (3 * len(law)) ** 0.5
+    weights = tempered_source_weights(docs)
+    n_bytes = {"a": 20_000 * (len(law) + 1) - 1, "b": len(law), None: 2 * len(law)}
+    assert dict(weights.collect()) == pytest.approx({s: n**0.5 for s, n in n_bytes.items()}, 1e-12)
     targets = Targets({"law": 1}, weights)
     rows = fit_mixture(docs, classifier, targets, max_iterations=3).docs.collect()
     found = {(row.doc_id, row.n_tokens, row.rate > 0) for row in rows}
