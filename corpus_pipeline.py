@@ -21,8 +21,6 @@ from gaugehouse.llm.sharding import assign_shards, write_shards
 from gaugehouse.scratch import new_folder, stored
 from gaugehouse.session import build_session
 
-# The mix has this share of the tokens, which leaves room to meet its weights without repeats.
-MIX_SIZE = 0.6
 SHARD_BYTES = 2**25
 
 
@@ -58,13 +56,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw a mostly clean mix with evened-out sources, in which no row is taken twice.
 
-    Texts without words go, null sources form one source, and repeated rows share one fate.
+    It is as large as the tokens of the domains and sources allow. Texts without words go, null
+    sources form one source, and repeated rows share one fate.
     """
     inputs = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     # The mixture stores its input, so the packed row must not hold the text a second time.
     inputs = inputs.withColumn("row", F.col("row").withField("text", F.lit("")))
     labels = read_table(spark, sf_dir, "labels")
-    drawn = training_mixture(inputs, labels, size=MIX_SIZE, max_rate=1.0).draw()
+    drawn = training_mixture(inputs, labels, size=None, max_rate=1.0).draw()
     return unpacked(drawn, text=F.col("text"))
 
 

@@ -45,11 +45,14 @@ class Targets:
     ``source`` column at the same time. It is a table of ``source`` and ``weight``, or a mapping
     whose key None stands for null and all unlisted sources. What has no weight has the weight 0. No
     document is drawn more than ``max_rate`` times on average.
+
+    A ``size`` of None asks for the largest mix for which every domain and source has enough tokens.
+    Where that would cost more than half of the mix, the scarcest ones fall short instead.
     """
 
     domains: Mapping[object, float]
     sources: DataFrame | Mapping[str | None, float] | None = None
-    size: float = 1.0
+    size: float | None = 1.0
     max_rate: float = 4.0
 
 
@@ -119,8 +122,8 @@ def fit_mixture(
     )
     points = compacted(points, measured["n_rows"])
     supply = _Supply.of(points, weights, np.reshape(measured["overlap"], (len(shares), -1)))
-    rates = _Rates(len(shares), targets.size, targets.max_rate)
-    wanted = shares * rates.start * supply.n_tokens
+    size = supply.largest_size(shares, targets.max_rate) if targets.size is None else targets.size
+    rates, wanted = _Rates(len(shares), size, targets.max_rate), shares * size * supply.n_tokens
     rates, sources = _descend(points, supply, rates, wanted, tolerance, max_iterations)
 
     @F.arrow_udf("double")
@@ -211,6 +214,27 @@ class _Supply:
         n_sources = measured["n_sources"]
         return cls(compacted(sources, n_sources), n_sources, measured["n_tokens"], overlap)
 
+    def largest_size(self, shares: np.ndarray, max_rate: float) -> float:
+        """The size at which the first domain or source runs out.
+
+        One tiny source would shrink that to nothing. So if it is under half of the size at which
+        the most tokens go to targets that do not run out, that size is taken instead.
+        """
+        if not self.n_tokens:
+            return max_rate
+        held = self.overlap.sum(axis=1) / self.n_tokens
+        limits = [[(min(h / share, 1), share) for h, share in zip(held, shares) if share]]
+        reach = F.least(F.col("n_tokens") / self.n_tokens / F.col("share"), F.lit(1.0))
+        # Sources that run out within a thousandth of each other share a row.
+        steps = self.sources.where("share > 0").groupBy(F.floor(reach * 1000))
+        limits.append([row[1:] for row in steps.agg(F.min(reach), F.sum("share")).collect()])
+        sizes = served = np.array([size for kind in limits for size, _ in kind], float)
+        for kind in filter(None, limits):
+            reaches, weights = np.transpose(kind)
+            served = served * ((sizes[:, None] <= reaches) @ weights)
+        strict, best = sizes.min(), sizes[served.argmax()] if served.any() else 1
+        return max_rate * float(strict if strict >= best / 2 else best)
+
 
 @dataclass(frozen=True)
 class _Rates:

@@ -105,7 +105,7 @@ def mixing_rates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def training_mixture(
-    docs: DataFrame, labels: DataFrame, *, size: float, max_rate: float
+    docs: DataFrame, labels: DataFrame, *, size: float | None, max_rate: float
 ) -> Mixture:
     """Mix ``docs`` to `DOMAIN_WEIGHTS`, as ``labels`` teaches them, and to tempered sources."""
     domain = (

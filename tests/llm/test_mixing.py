@@ -79,6 +79,30 @@ def test_each_of_hundreds_of_sources_meets_its_own_target(request, session, clas
     assert drawn.to_numpy() @ np.stack(rated.posterior) == pytest.approx([0.3, 0.4, 0.3], rel=0.002)
 
 
+def test_a_corpus_that_already_meets_its_weights_is_kept_whole(corpus, classifier):
+    docs = fit_mixture(corpus, classifier, Targets({"law": 1}), max_iterations=0).docs.toPandas()
+    domains = dict(zip(DOMAINS, docs.n_tokens.to_numpy() @ np.stack(docs.posterior)))
+    sources = docs.groupby("source").n_tokens.sum().to_dict()
+    targets = Targets(domains, sources, size=None, max_rate=1)
+    assert fit_mixture(corpus, classifier, targets).draw().count() == len(docs)
+
+
+def test_the_mix_grows_until_a_source_runs_out_unless_that_one_is_tiny(spark, corpus, classifier):
+    def drawn_parts(docs):
+        domains, sources = {"code": 15, "law": 20, "news": 65}, tempered_source_weights(docs)
+        rated = fit_mixture(docs, classifier, Targets(domains, sources, None, 1)).docs.toPandas()
+        rated = rated.assign(drawn=rated.rate * rated.n_tokens, n_bytes=rated.text.str.len())
+        totals = rated.groupby("source")[["drawn", "n_tokens", "n_bytes"]].sum()
+        return totals.drawn / totals.n_tokens, totals.drawn / totals.n_bytes**0.5
+
+    uneven = corpus.selectExpr("doc_id", "text", "if(doc_id % 3 = 0, 'small', 'hot') AS source")
+    kept, per_weight = drawn_parts(uneven)
+    assert kept["small"] == pytest.approx(1, rel=0.01)
+    assert per_weight["hot"] == pytest.approx(per_weight["small"], rel=0.01)
+    kept, _ = drawn_parts(uneven.union(frame(spark, [(-1, about(1, "law"), "tiny")], DOCS)))
+    assert kept["tiny"] == 1 and kept.min() > 0.7
+
+
 def test_a_target_out_of_reach_is_approached_and_reported(corpus, classifier):
     mixture = fit_mixture(corpus, classifier, Targets({"code": 1}, max_rate=1), max_iterations=8)
     rates = {row.doc_id: row.rate for row in mixture.docs.collect()}

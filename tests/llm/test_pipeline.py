@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpus_pipeline import MIX_SIZE, STAGES, run
+from corpus_pipeline import STAGES, run
 from gaugehouse.llm.frames import read_table
 from gaugehouse.scratch import stored
 from tests.llm.support import (
@@ -55,7 +55,7 @@ def test_each_stage_decides_on_its_own_input(spark, sample_dir, folder):
     before, after = (
         sum(len(text.split()) for _, text in texts(name)) for name in ("decontamination", "mixing")
     )
-    assert MIX_SIZE * before < after < before
+    assert 0.6 * before < after < before
     assert set(texts("mixing")) < set(texts("decontamination"))
     assert texts("sharding") == texts("mixing") and docs.columns[-2:] == ["shard", "slot"]
 
