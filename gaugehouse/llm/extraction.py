@@ -10,6 +10,9 @@ A large host is cut into groups of bounded size, each with its own suffix array.
 how many pages a run exceeds half the required share, and only a run whose excesses make up the
 other half can be frequent in the host. These few candidates are counted in all the host's groups,
 so the result does not depend on the cut. Pages are parsed and shuffled only once.
+
+A section's notice can be too rare for any group to see it twice. So every long run in unmarked text
+is also counted over the whole host, and those that repeat go back to the groups that hold them.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm import arrays
@@ -33,6 +36,7 @@ from gaugehouse.operators.joins import lookup_join
 _BLOCKS = "array<struct<text: string, zone: tinyint, path: int, kind: int, is_title: boolean>>"
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _HOST_COLUMNS = "host", "n_groups", "host_pages"
+_PAGE_COUNTS = "n_pages", "n_unmarked"
 
 
 @dataclass(frozen=True)
@@ -42,12 +46,16 @@ class Boilerplate:
     Around an article it must be on ``min_share`` of the host's pages, and on two at least. Articles
     quote and copy each other, so inside one it must be on ``template_share`` of them, and on
     ``template_pages`` at least.
+
+    Around an unmarked body, a full run also goes if it is in the unmarked text of ``notice_pages``
+    pages, however large the host, and on more pages than that body itself.
     """
 
     min_tokens: int = 8
     min_share: float = 0.1
     template_share: float = 0.6
     template_pages: int = 10
+    notice_pages: int = 3
 
 
 def extract_main_text(
@@ -87,19 +95,32 @@ def extract_main_text(
     groups = parsed.repartition("host", "group").groupBy("host", "group")
 
     def with_groups(runs: DataFrame):
-        copied = runs.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)))
+        copied = runs.withColumn("group", F.explode("groups")).drop("groups")
         return groups.cogroup(copied.groupBy("host", "group"))
 
-    runs, keys = "host string, n_groups long, host_pages long, run long", [*_HOST_COLUMNS, "run"]
+    def groups_with(count: str) -> Column:
+        return F.collect_list(F.when(F.col(count) > 0, F.col("group"))).alias("groups")
+
+    runs = "host string, n_groups long, host_pages long, run long, n_unmarked long, group long"
+    keys, is_notice = [*_HOST_COLUMNS, "run"], F.col("n_unmarked") >= rule.notice_pages
     found = groups.applyInArrow(lambda group: _frequent_runs(group, rule), f"{runs}, excess double")
-    totals = found.groupBy(*keys).agg(F.sum("excess").alias("excess"))
-    candidates = totals.where(F.col("excess") + 1e-6 >= F.col("host_pages") * rule.min_share / 2)
-    counts = with_groups(candidates.drop("excess")).applyInArrow(
+    totals = found.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in ("excess", "n_unmarked")), groups_with("n_unmarked")
+    )
+    may_be_common = F.col("excess") + 1e-6 >= F.col("host_pages") * rule.min_share / 2
+    all_groups = F.when(may_be_common, F.sequence(F.lit(0), F.col("n_groups") - 1))
+    candidates = totals.where(may_be_common | is_notice).select(
+        *keys, "n_unmarked", F.coalesce(all_groups, "groups").alias("groups")
+    )
+    counts = with_groups(candidates).applyInArrow(
         lambda group, sought: _count_runs(group, sought, rule), f"{runs}, n_pages long"
     )
-    repeats = counts.groupBy(*keys).agg(F.sum("n_pages").alias("n_pages"))
-    least_pages = F.greatest(F.lit(2), F.col("host_pages") * rule.min_share)
-    return with_groups(repeats.where(F.col("n_pages") >= least_pages)).applyInArrow(
+    repeats = counts.groupBy(*keys, "n_unmarked").agg(
+        F.sum("n_pages").alias("n_pages"), groups_with("n_pages")
+    )
+    is_common = F.col("n_pages") >= F.greatest(F.lit(2), F.col("host_pages") * rule.min_share)
+    repeats = repeats.where(is_common | is_notice).withColumn("is_common", is_common)
+    return with_groups(repeats).applyInArrow(
         lambda group, repeated: _main_texts(group, repeated, rule),
         f"page_id {parsed.schema['page_id'].dataType.simpleString()}, url string, text string, "
         "n_tokens long, n_repeated_tokens long, n_furniture_tokens long",
@@ -159,7 +180,7 @@ class _Stream:
 
 
 def _frequent_runs(group: pa.Table, rule: Boilerplate) -> pa.Table:
-    """The runs that enough of a group's pages share, read off the suffix array of its stream."""
+    """A group's widely shared runs and its long unmarked ones, read off its suffix array."""
     stream = _Stream(group, rule.min_tokens)
     # Zeros end each block, and fill a short one up to the length of a run.
     sizes = stream.tokens.sizes
@@ -177,25 +198,29 @@ def _frequent_runs(group: pa.Table, rule: Boilerplate) -> pa.Table:
         like_previous = like_previous.compress(here == before)
     is_first = np.ones(len(suffixes), bool)
     is_first[like_previous] = False
-    runs = run_at.take(suffixes)
-    n_pages = stream.count_pages(runs, np.cumsum(is_first) - 1, is_first.sum())
+    runs, classes = run_at.take(suffixes), np.cumsum(is_first) - 1
+    n_pages = stream.count_pages(runs, classes, is_first.sum())
+    may_be_notice = (stream.field("zone") == UNMARKED) & (sizes >= rule.min_tokens)
+    unmarked = np.repeat(may_be_notice, stream.runs.sizes)[runs]
+    n_unmarked = stream.count_pages(runs[unmarked], classes[unmarked], len(n_pages))
 
     # Only the hosts of several groups were counted beforehand.
     host_pages = group["host_pages"][0].as_py() or stream.n_pages
-    excess = n_pages - rule.min_share / 2 * stream.n_pages
+    excess = np.maximum(n_pages - rule.min_share / 2 * stream.n_pages, 0)
     may_repeat = (n_pages > 1) | (stream.n_pages < host_pages)
-    is_reported = (excess > 0) & may_repeat & (group["host"][0].as_py() != "")
+    is_reported = ((excess > 0) | (n_unmarked > 0)) & may_repeat & (group["host"][0].as_py() != "")
     hashes = stream.runs.values[runs[is_first][is_reported]].view(np.int64)
-    host = {name: pa.repeat(group[name][0], len(hashes)) for name in ("host", "n_groups")}
+    host = {name: pa.repeat(group[name][0], len(hashes)) for name in ("host", "n_groups", "group")}
     host["host_pages"] = np.full(len(hashes), host_pages)
-    return pa.table({**host, "run": hashes, "excess": excess[is_reported]})
+    counts = {"n_unmarked": n_unmarked[is_reported], "excess": excess[is_reported]}
+    return pa.table({**host, "run": hashes, **counts})
 
 
 def _count_runs(group: pa.Table, sought: pa.Table, rule: Boilerplate) -> pa.Table:
     """How many of a group's pages hold each of its host's candidate runs."""
     stream = _Stream(group if len(sought) else group[:0], rule.min_tokens)
     n_pages = stream.count_pages(*stream.find(sought["run"]), len(sought))
-    return sought.drop_columns("group").append_column("n_pages", pa.array(n_pages))
+    return sought.append_column("n_pages", pa.array(n_pages))
 
 
 def _main_texts(group: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Table:
@@ -207,16 +232,21 @@ def _main_texts(group: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Tab
     is_marked = is_wanted & (best_zone > UNMARKED)
 
     runs, repeat = stream.find(repeats["run"])
-    n_pages = repeats["n_pages"].to_numpy()[repeat]
+    is_common = repeats["is_common"].to_numpy()[repeat]
+    # Only the common runs were sought in all groups.
+    n_pages = np.where(is_common, *(repeats[n].to_numpy()[repeat] for n in _PAGE_COUNTS))
     host_pages = pc.max(repeats["host_pages"]).as_py() or 1
     rarity = np.full(len(stream.runs.values), np.log(host_pages + 1))
     rarity[runs] -= np.log(n_pages + 0.9)
     is_body = _body_blocks(stream, rarity, is_wanted)
     is_template = n_pages >= max(rule.template_pages, rule.template_share * host_pages)
+    is_plain = np.repeat((best_zone == UNMARKED) & ~stream.field("is_title"), stream.runs.sizes)
+    n_copies = _body_copies(stream, runs, n_pages, is_body & (sizes >= rule.min_tokens))
+    is_notice = is_plain[runs] & (n_pages > n_copies)
     is_repeated = np.where(
         np.repeat(is_marked | is_body, sizes),
         stream.cover(runs[is_template], rule.min_tokens),
-        stream.cover(runs, rule.min_tokens),
+        stream.cover(runs[is_common | is_notice], rule.min_tokens),
     )
     is_unique, n_unique = _unique_runs(stream.tokens, is_repeated, rule.min_tokens)
     is_copy = is_marked & (stream.row_maximum(n_unique * is_wanted) == 0)
@@ -242,6 +272,18 @@ def _body_blocks(stream: _Stream, rarity: np.ndarray, is_wanted: np.ndarray) ->
     return is_wanted & (path == stream.row_maximum(path * (totals == stream.row_maximum(totals))))
 
 
+def _body_copies(
+    stream: _Stream, runs: np.ndarray, n_pages: np.ndarray, is_body: np.ndarray
+) -> np.ndarray:
+    """For each of the repeated ``runs``, on how many pages the rarest run of its page's body is."""
+    spread = np.ones(len(stream.runs.values))
+    spread[runs] = n_pages
+    rows, in_body = (np.repeat(v, stream.runs.sizes) for v in (stream.row_of_block, is_body))
+    fewest = np.full(stream.n_rows, np.inf)
+    np.minimum.at(fewest, rows[in_body], spread[in_body])
+    return np.nan_to_num(fewest, posinf=1)[rows[runs]]
+
+
 def _unique_runs(
     tokens: Ragged, is_repeated: np.ndarray, min_tokens: int
 ) -> tuple[np.ndarray, np.ndarray]:

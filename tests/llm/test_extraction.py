@@ -51,6 +51,19 @@ def test_repeats_alone_reveal_boilerplate_however_the_host_is_cut(strained_spark
     assert found == ["\n\n".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("group_pages", [128, 4])
+def test_the_notices_of_small_sections_go_but_a_copied_article_stays_whole(spark, group_pages):
+    seeds = [*range(115), *[115] * 5]
+    articles = [[prose(size, (seed, size)) for size in (9, 40, 30, 10)] for seed in seeds]
+    pages = [
+        f"<h1>{title}</h1><div>{paragraphs(one, two)}<ul><li>{item}</ul></div>"
+        f"<div>{prose(25, ('section', n % 20))}</div>"
+        for n, (title, one, two, item) in enumerate(articles)
+    ]
+    found = texts_of(spark, pages, group_pages=group_pages)
+    assert found == ["\n\n".join(article) for article in articles]
+
+
 def test_a_template_run_is_cut_out_of_a_paragraph_but_a_quotation_stays(spark):
     plug, quotation = prose(12, "plug"), prose(60, "quotation")
     parts = [(prose(10, n), quotation if n < 4 else prose(10, -n)) for n in range(12)]
