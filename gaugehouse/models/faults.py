@@ -19,9 +19,10 @@ from gaugehouse.functions.parsing import evaluated_once
 from gaugehouse.functions.weather import POSSIBLE_RANGES, if_possible, is_possible
 from gaugehouse.models.least_squares import moments
 from gaugehouse.operators.daily import day_of_reading
-from gaugehouse.operators.joins import lookup_join
+from gaugehouse.operators.joins import Lookup
 from gaugehouse.operators.readings import FILE_ORDER, STATION, with_humidity_and_wind
-from gaugehouse.scratch import checkpoint
+from gaugehouse.operators.spreading import task_count
+from gaugehouse.scratch import checkpoint, new_folder, stored
 
 FAULT_THRESHOLD = 5.0
 IMPOSSIBLE_SCORE = 99.0
@@ -34,6 +35,9 @@ _RESIDUALS = {f"{name}_residual": name for name in POSSIBLE_RANGES}
 _RESIDUALS["range_residual"] = "temperature"
 # Each covariance is blended with this many imaginary unit readings, which steadies rare regimes.
 _PRIOR_READINGS = 10
+# A busy station's days are dealt to parts of about this many readings.
+_PART_READINGS = 50_000
+_PART = (STATION, "part")
 
 
 def score_faults(readings: DataFrame, threshold: float = FAULT_THRESHOLD) -> DataFrame:
@@ -43,7 +47,10 @@ def score_faults(readings: DataFrame, threshold: float = FAULT_THRESHOLD) -> Dat
     """
     measured = with_humidity_and_wind(readings)
     measured = measured.select(*FILE_ORDER, STATION, "observed_at", *POSSIBLE_RANGES)
-    residuals = checkpoint(_with_residuals(checkpoint(measured)))
+    folder = new_folder(readings.sparkSession, "faults")
+    compared = _with_norms(stored(measured, folder / "measured"), task_count(readings))
+    # Levels and courses repeat from row to row, so they take far less room than the residuals.
+    residuals = _with_residuals(stored(compared, folder / "compared"), measured.columns)
     typical = _with_score(residuals, residuals).where(F.col("fault_score") < threshold)
 
     impossible = F.coalesce(*(F.when(~is_possible(name), name) for name in POSSIBLE_RANGES))
@@ -61,16 +68,40 @@ def score_faults(readings: DataFrame, threshold: float = FAULT_THRESHOLD) -> Dat
     )
 
 
-def _with_residuals(measured: DataFrame) -> DataFrame:
-    rows = measured.select("*", day_of_reading(), F.hour("observed_at").alias("hour_no"))
-    rows = lookup_join(rows, _day_levels(rows), [STATION, "period_start"], spread=FILE_ORDER)
+def _with_norms(measured: DataFrame, n_tasks: int) -> DataFrame:
+    """Readings with their day's levels, and their station's usual swings and scatter.
+
+    A part holds whole days of one station, so one shuffle brings a reading to all of these.
+    """
+    sizes = measured.groupBy(STATION).agg(F.ceil(F.count("*") / _PART_READINGS).alias("n_parts"))
+    busy = Lookup(sizes.where(F.col("n_parts") > 1), [STATION])
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    levelled = (
+        busy.attach(measured, "left", spread=FILE_ORDER)
+        .withColumn("part", F.pmod(F.unix_date(F.to_date("observed_at")), n_parts))
+        .repartition(n_tasks, *_PART)
+        .select(*measured.columns, "part", day_of_reading(), F.hour("observed_at").alias("hour_no"))
+        .withColumns(_day_levels())
+    )
+    courses = busy.attach(_courses(levelled), "left", spread=[STATION])
+    copies = courses.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    usual = F.col("course")[F.col("hour_no")]
+    return (
+        levelled.join(copies.hint("merge"), list(_PART))
+        .withColumns({f"{name}_usual": usual[name] for name in _LEAST_SCATTER})
+        .drop("course", "part", "n_parts", "period_start", "hour_no")
+    )
+
+
+def _swings() -> dict[str, Column]:
     swings = {name: if_possible(name) - F.col(f"{name}_level") for name in _LEVELLED}
-    swings["range"] = F.when(is_possible("temperature"), F.col("log_range"))
-    rows = lookup_join(rows, _courses(rows, swings), [STATION, "hour_no"], spread=FILE_ORDER)
+    return {**swings, "range": F.when(is_possible("temperature"), F.col("log_range"))}
+
 
+def _with_residuals(rows: DataFrame, kept: list[str]) -> DataFrame:
     residuals = {
         f"{name}_residual": (swing - F.col(f"{name}_usual")) / F.col(f"{name}_scatter")
-        for name, swing in swings.items()
+        for name, swing in _swings().items()
     }
     # A wide range comes from one spike and says nothing against the day's other readings.
     width = residuals["range_residual"]
@@ -79,41 +110,42 @@ def _with_residuals(measured: DataFrame) -> DataFrame:
     residuals["precipitation_residual"] = F.when(rain > 0, F.log1p(rain))
     regime = sum(F.isnotnull(name).cast("int") * 2**at for at, name in enumerate(_RESIDUALS))
     described = rows.withColumns(residuals).withColumn("regime", regime)
-    return described.select(*measured.columns, "regime", *_RESIDUALS).fillna(0.0, list(_RESIDUALS))
+    return described.select(*kept, "regime", *_RESIDUALS).fillna(0.0, list(_RESIDUALS))
 
 
-def _day_levels(rows: DataFrame) -> DataFrame:
+def _day_levels() -> dict[str, Column]:
     """Each station day's means, without their extremes, and its range if it covers half the day."""
+    day = Window.partitionBy(*_PART, "period_start")
 
     def level(name: str) -> Column:
-        value = if_possible(name)
-        inner = F.sum(value) - F.min(value) - F.max(value)
-        return F.when(F.count(value) > 2, inner / (F.count(value) - 2)).otherwise(F.avg(value))
+        figures = (F.count, F.sum, F.min, F.max)
+        n, whole, low, high = (figure(if_possible(name)).over(day) for figure in figures)
+        return F.when(n > 2, (whole - low - high) / (n - 2)).when(n > 0, whole / n)
+
+    def width(value: Column) -> Column:
+        return F.max(value).over(day) - F.min(value).over(day)
 
-    temperature = if_possible("temperature")
     hour = F.when(is_possible("temperature"), F.col("hour_no"))
-    log_range = F.log(F.max(temperature) - F.min(temperature) + 0.1)
-    return rows.groupBy(STATION, "period_start").agg(
-        *(level(name).alias(f"{name}_level") for name in _LEVELLED),
-        F.when(F.max(hour) - F.min(hour) >= 12, log_range).alias("log_range"),
-    )
+    log_range = F.when(width(hour) >= 12, F.log(width(if_possible("temperature")) + 0.1))
+    return {**{f"{name}_level": level(name) for name in _LEVELLED}, "log_range": log_range}
 
 
-def _courses(rows: DataFrame, swings: dict[str, Column]) -> DataFrame:
-    """Each station's usual swings per hour of the day, and their scatter.
+def _courses(rows: DataFrame) -> DataFrame:
+    """Each station's ``course``, a map from the hour to the usual swings, and their scatter.
 
     A fault inflates the scatter of its own hour, so the median over the station's hours is used.
     """
+    swings = _swings()
     hours = rows.groupBy(STATION, "hour_no").agg(
-        *(F.avg(swing).alias(f"{name}_usual") for name, swing in swings.items()),
+        F.struct(*(F.avg(swing).alias(name) for name, swing in swings.items())).alias("usual"),
         *(F.stddev_samp(swing).alias(f"{name}_scatter") for name, swing in swings.items()),
     )
-    station = Window.partitionBy(STATION)
-    return hours.withColumns(
-        {
-            f"{name}_scatter": F.greatest(F.median(f"{name}_scatter").over(station), F.lit(least))
+    return hours.groupBy(STATION).agg(
+        F.map_from_entries(F.collect_list(F.struct("hour_no", "usual"))).alias("course"),
+        *(
+            F.greatest(F.median(f"{name}_scatter"), F.lit(least)).alias(f"{name}_scatter")
             for name, least in _LEAST_SCATTER.items()
-        }
+        ),
     )
 
 

@@ -63,6 +63,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        return self.file_system.getFileStatus(self.hadoop_path).getLen()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
