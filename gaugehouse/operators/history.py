@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.parsing import finite
 from gaugehouse.functions.statistics import WET_DAY_MM, total
 from gaugehouse.operators.ordering import top_per_key
+from gaugehouse.operators.spreading import spread_by
 
 DAY_KEY = ("location_id", "period_start")
 TEMPERATURE = "avg_temperature"
@@ -29,7 +30,7 @@ def is_plain_day() -> Column:
 
 def current_days(climate_metrics: DataFrame) -> DataFrame:
     """The last written measures of each location and date; NaN and infinities become null."""
-    revisions = climate_metrics.where(is_plain_day()).groupBy(*DAY_KEY)
+    revisions = spread_by(climate_metrics.where(is_plain_day()), *DAY_KEY).groupBy(*DAY_KEY)
     return revisions.agg(
         *(F.max_by(finite(name), "metric_id").alias(name) for name in (TEMPERATURE, PRECIPITATION))
     )
@@ -66,6 +67,7 @@ def periods_of(*levels: str) -> Column:
 
 def period_rollups(days: DataFrame, levels: Sequence[str] = ("week", "month", "year")) -> DataFrame:
     """Each location's days summarised per period, all levels in one aggregation."""
+    days = spread_by(days, "location_id")
     periods = days.select("location_id", periods_of(*levels), TEMPERATURE, PRECIPITATION)
     return periods.groupBy("location_id", "period_level", "period_start").agg(
         F.count("*").alias("n_days"),

@@ -39,3 +39,8 @@ def task_count(rows: DataFrame, growth: float = 1) -> int:
     needed = math.ceil(n_bytes / int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES))))
     least = min(usual, spark.sparkContext.defaultParallelism)
     return max(least, min(needed, max(usual, _MOST_TASKS)))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` in `task_count` partitions. Groups that lie within ``keys`` then need no shuffle."""
+    return rows.repartition(task_count(rows), *keys)

@@ -77,3 +77,15 @@ def test_fault_norms_meet_the_readings_by_station_part_alone(session, networks,
     monkeypatch.setattr(faults, "_PART_READINGS", 30)
     assert_same_rows(all_plans()["sensor_fault_model"](session, networks[0]), whole)
     assert whole.num_rows == 4 * 96
+
+
+def assert_tasks_follow_the_input(session, networks, name: str, *fine_keys: set[str]) -> None:
+    """The plan's sized shuffles grow, and Spark adds none of its own on ``fine_keys``."""
+    small, large = (shuffles(all_plans()[name](session, folder)) for folder in networks)
+    fewer, more = ([s.n_tasks for s in found if s.is_sized] for found in (small, large))
+    assert more and min(more) >= 2 * max(fewer)
+    assert not [s for s in large for keys in fine_keys if keys <= s.keys and not s.is_sized]
+
+
+def test_rollups_group_days_in_tasks_that_follow_the_input(session, networks):
+    assert_tasks_follow_the_input(session, networks, "period_rollups", {"location_id"})
