@@ -5,7 +5,8 @@ Every job also runs in a session built elsewhere; these settings only make it fa
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """For a while, list and read many files per task, unless the session has chosen otherwise.
+
+    Spark's defaults spend a task on looking up each named file, and one on reading every 32.
+    """
+    open_cost = "spark.sql.files.openCostInBytes"
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    wanted = {open_cost: SETTINGS[open_cost], listing_tasks: spark.sparkContext.defaultParallelism}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

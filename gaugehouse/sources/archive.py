@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.joins import lookup_join
 from gaugehouse.session import shuffle_partitions
 from gaugehouse.sources.files import StoragePath, arrow_file_system
 
@@ -48,7 +49,8 @@ def restore_files(
 def _chunks(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each chunk's ``content`` and byte ``offset``; an empty file has one empty chunk."""
     keys = ["file_path", "chunk"]
-    grouped = lines.withColumns(
+    wanted = lookup_join(lines, files.select("file_path"), keys[:1], "semi", spread=["line_no"])
+    grouped = wanted.withColumns(
         {
             "chunk": F.floor(F.col("line_no") / CHUNK_LINES),
             "line": F.concat("line_text", F.lit("\n")),

@@ -12,6 +12,7 @@ from gaugehouse.jobs.transform import Transform, is_loadable
 from gaugehouse.operators.daily import combined_totals, staging_metrics, with_mean
 from gaugehouse.operators.readings import STATION, first_station_rows
 from gaugehouse.scratch import checkpoint, temporary_folder
+from gaugehouse.session import many_small_files
 from gaugehouse.sources.exports import Exports
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.sources.landing import Listing, read_listed_lines, stream_lines
@@ -75,7 +76,8 @@ class Ingest:
 
     def run(self, max_files_per_batch: int | None = None) -> None:
         """Take in what has landed since the last run, and refresh the staging table if need be."""
-        run_batches(stream_lines(self._landing, max_files_per_batch), self._folder, self.take)
+        with many_small_files(self._landing.spark):
+            run_batches(stream_lines(self._landing, max_files_per_batch), self._folder, self.take)
         listing = Listing.of(self._landing)
         self._take_hidden(listing)
         self._take_waiting(listing)

@@ -10,12 +10,17 @@ from datetime import datetime, timedelta
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugehouse import schemas
 from gaugehouse.models import faults
 from gaugehouse.operators.spreading import TASK_BYTES_SETTING
 from gaugehouse.plans.index import all_plans
-from tests.support import assert_same_rows, physical_plan, write_tables
+from gaugehouse.sources.archive import restore_files
+from gaugehouse.sources.files import StoragePath
+from gaugehouse.streaming.ingest import Ingest
+from gaugehouse.warehouse.catalog import Warehouse
+from tests.support import assert_same_rows, frame, land, physical_plan, write_tables
 
 START = datetime(2024, 3, 1)
 
@@ -89,3 +94,27 @@ def assert_tasks_follow_the_input(session, networks, name: str, *fine_keys: set[
 
 def test_rollups_group_days_in_tasks_that_follow_the_input(session, networks):
     assert_tasks_follow_the_input(session, networks, "period_rollups", {"location_id"})
+
+
+def test_restoring_some_files_assembles_no_others(spark, folder):
+    text = F.when(F.col("id") < 2, F.col("id").cast("string")).otherwise(F.raise_error("unwanted"))
+    name = F.concat(F.floor(F.col("id") / 2).cast("string"), F.lit(".csv"))
+    lines = spark.range(8).select(name, "id", text).toDF("file_path", "line_no", "line_text")
+    restore_files(frame(spark, [("0.csv",)], "file_path string"), lines, folder)
+    assert folder.names() == ["0.csv"] and (folder / "0.csv").read_text() == "0\n1\n"
+
+
+def test_an_ingest_does_not_spend_a_task_on_each_file(spark, folder, monkeypatch):
+    session, tracker, jobs = spark.newSession(), spark.sparkContext.statusTracker(), []
+    home, settings = StoragePath(session, folder), session.conf.getAll
+
+    def note_jobs(ingest, lines, batch):
+        assert lines.count() == 300
+        jobs.extend(tracker.getJobIdsForGroup(str(session.streams.active[0].runId)))
+
+    monkeypatch.setattr(Ingest, "take", note_jobs)
+    landing = land(home, {f"{n}.csv": "line" for n in range(300)})
+    Ingest(landing, Warehouse.at(home / "warehouse"), home / "ingest").run()
+    stages = [tracker.getStageInfo(n) for job in jobs for n in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages) < 300
+    assert not [name for name in session.conf.getAll.keys() - settings if "sql" in name]
