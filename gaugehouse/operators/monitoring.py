@@ -17,13 +17,14 @@ from gaugehouse.operators.history import (
     departures,
     is_plain_day,
 )
-from gaugehouse.operators.joins import lookup_join
+from gaugehouse.operators.joins import Lookup, lookup_join
 from gaugehouse.operators.ordering import Running, last_per_key, with_running
 from gaugehouse.operators.proximity import nearest_neighbours
 from gaugehouse.operators.quality import reporting_gaps
 from gaugehouse.operators.readings import STATION, final_readings
 from gaugehouse.operators.regions import local_cells, surrounding_totals
-from gaugehouse.scratch import checkpoint
+from gaugehouse.operators.spreading import task_count
+from gaugehouse.scratch import checkpoint, new_folder, stored
 
 
 def availability(readings: DataFrame, silent_hours: int = 6) -> DataFrame:
@@ -116,7 +117,7 @@ def dry_gauge_spells(days: DataFrame, locations: DataFrame, min_wet_days: int =
     reported = days.dropna(subset=PRECIPITATION).select(*DAY_KEY, PRECIPITATION)
     cells, is_dry = local_cells(locations, "location_id"), F.col(PRECIPITATION) == 0
     placed = checkpoint(reported.join(cells, "location_id"))
-    around = surrounding_totals(placed, cells, "period_start", PRECIPITATION)
+    around = surrounding_totals(placed, cells, "period_start", PRECIPITATION, task_count(days))
     return (
         lookup_join(placed, around, ["cell", "period_start"], spread=["location_id"])
         .withColumn("area_mean", F.try_divide("sum", F.col("n") - 1))
@@ -142,29 +143,41 @@ def missed_precipitation(readings: DataFrame, first_rows: DataFrame) -> DataFram
     coordinates in ``first_rows``. An outage's total, null if no hour was measured, is the
     difference of a running total at its two ends, so no outage is joined to the hours within it.
     """
-    final = final_readings(readings, "precipitation")
-    hours = final.groupBy(STATION, hour_start(F.col("observed_at")).alias("hour")).agg(
-        F.array(F.min("observed_at"), F.max("observed_at")).alias("ends"),
+    n_tasks, hour = task_count(readings), hour_start(F.col("observed_at")).alias("hour")
+    final = final_readings(readings, "period_start", "precipitation")
+    hours = final.groupBy(STATION, "period_start", hour).agg(
+        F.min("observed_at").alias("first"),
+        F.max("observed_at").alias("last"),
         F.sum(if_possible("precipitation")).alias("amount"),
     )
-    cells = local_cells(first_rows, STATION)
-    hours = checkpoint(hours.join(cells, STATION))
+    cells = Lookup(local_cells(first_rows, STATION), [STATION])
+    hours = cells.attach(hours.drop("period_start"), spread=["hour"])
+    hours = stored(hours, new_folder(readings.sparkSession, "outages") / "hours")
+
+    times = F.explode(F.array("first", "last")).alias("observed_at")
+    gaps = cells.attach(reporting_gaps(hours.select(STATION, times)), spread=["gap_start"])
+    edges = F.array(hour_start(F.col("gap_start")), hour_start(F.col("gap_end")))
+    ends = checkpoint(gaps).select("*", F.posexplode(edges).alias("end", "hour"))
+
     figures = {"n_hours": F.isnotnull("amount").cast("long"), "total": F.zeroifnull("amount")}
-    around = surrounding_totals(hours, cells, "hour", "amount")
-    totals = with_running(
-        around.select("cell", "hour", F.try_divide("sum", "n").alias("amount")),
-        "cell",
-        "hour",
-        earlier={name: Running(F.sum, value) for name, value in figures.items()},
+    # A cell has one row per hour, so the calendar bounds this window.
+    earlier = Window.partitionBy("cell").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    marks = ends.select("cell", "hour", F.lit(True).alias("is_end")).distinct()
+    totals = (
+        surrounding_totals(hours, cells.rows, "hour", "amount", n_tasks)
+        .select("cell", "hour", F.try_divide("sum", "n").alias("amount"))
+        .unionByName(marks, allowMissingColumns=True)
+        .repartition(n_tasks, "cell")
+        .groupBy("cell", "hour")
+        .agg(F.max("amount").alias("amount"), F.max("is_end").alias("is_end"))
+        .withColumns({name: F.sum(value).over(earlier) for name, value in figures.items()})
+        .where("is_end")
     )
 
     def difference(name: str) -> Column:
         before = F.zeroifnull(name)
         return F.sum(F.when(F.col("end") == 1, before).otherwise(-before - figures[name]))
 
-    gaps = reporting_gaps(hours.select(STATION, F.explode("ends").alias("observed_at")))
-    edges = F.array(hour_start(F.col("gap_start")), hour_start(F.col("gap_end")))
-    ends = gaps.join(cells, STATION).select("*", F.posexplode(edges).alias("end", "hour"))
     missed = F.when(difference("n_hours") > 0, F.greatest(difference("total"), F.lit(0.0)))
     return (
         lookup_join(ends, totals, ["cell", "hour"], spread=[STATION])

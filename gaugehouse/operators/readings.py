@@ -24,6 +24,7 @@ from gaugehouse.functions.parsing import (
 )
 from gaugehouse.operators.joins import Lookup
 from gaugehouse.operators.ordering import first_per_key, last_per_key
+from gaugehouse.operators.spreading import spread_by
 
 STATION = "raw_location_hash"
 STATION_ATTRIBUTES = ("elevation", "timezone", "timezone_abbreviation")
@@ -143,7 +144,12 @@ def _keyed(rows: DataFrame) -> DataFrame:
 
 
 def final_readings(readings: DataFrame, *columns: str) -> DataFrame:
-    """Per station and time, ``columns`` of the reading that was delivered last."""
-    keys = [STATION, "observed_at"]
-    kept = readings.select(*dict.fromkeys([*keys, *DELIVERY_ORDER, *columns]))
-    return last_per_key(kept, keys, DELIVERY_ORDER).select(*keys, *columns)
+    """Per station and time, ``columns`` of the reading that was delivered last.
+
+    The day, ``period_start``, may be among them. Groups within a station's day need no shuffle.
+    """
+    day = [STATION, "period_start"]
+    keys = [*day, "observed_at"]
+    dated = readings.withColumn("period_start", F.to_date("observed_at"))
+    kept = spread_by(dated.select(*dict.fromkeys([*keys, *DELIVERY_ORDER, *columns])), *day)
+    return last_per_key(kept, keys, DELIVERY_ORDER).select(STATION, "observed_at", *columns)

@@ -11,6 +11,7 @@ from gaugehouse.functions import sphere
 from gaugehouse.operators.history import PRECIPITATION, TEMPERATURE, departures
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.proximity import placed_points
+from gaugehouse.operators.spreading import task_count
 from gaugehouse.scratch import checkpoint
 
 CELL = ("cell_latitude", "cell_longitude")
@@ -82,16 +83,21 @@ def local_cells(locations: DataFrame, key: str) -> DataFrame:
     return locations.where(sphere.is_placed()).select(key, cell)
 
 
-def surrounding_totals(rows: DataFrame, cells: DataFrame, time: str, value: str) -> DataFrame:
+def surrounding_totals(
+    rows: DataFrame, cells: DataFrame, time: str, value: str, n_tasks: int | None = None
+) -> DataFrame:
     """Per ``cell`` and ``time``, the ``sum`` and number ``n`` of values in it and all around it.
 
     ``rows`` lie in `local_cells`. Pooling each cell with those that touch it takes in every station
     within 40 km, on either side of any border, and none beyond 140 km, without pairing stations.
+    The times are dealt to ``n_tasks``, so a cell's copies for those around it are never shuffled.
     """
+    rows = rows.repartition(n_tasks or task_count(rows), time)
     own = rows.groupBy("cell", time).agg(F.sum(value).alias("sum"), F.count(value).alias("n"))
     occupied = cells.select("cell").distinct()
     touching = occupied.withColumn("centre", F.explode(sphere.cells_around(F.col("cell"))))
-    pooled = own.join(touching.join(occupied.toDF("centre"), "centre"), "cell")
+    touching = touching.join(occupied.toDF("centre"), "centre")
+    pooled = lookup_join(own, touching, ["cell"], spread=[time])
     return pooled.groupBy(F.col("centre").alias("cell"), time).agg(
         F.sum("sum").alias("sum"), F.sum("n").alias("n")
     )

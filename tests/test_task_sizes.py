@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse import schemas
 from gaugehouse.models import faults
+from gaugehouse.operators import monitoring
 from gaugehouse.operators.spreading import TASK_BYTES_SETTING
 from gaugehouse.plans.index import all_plans
 from gaugehouse.sources.archive import restore_files
@@ -118,3 +119,15 @@ def test_an_ingest_does_not_spend_a_task_on_each_file(spark, folder, monkeypatch
     stages = [tracker.getStageInfo(n) for job in jobs for n in tracker.getJobInfo(job).stageIds]
     assert max(stage.numTasks for stage in stages) < 300
     assert not [name for name in session.conf.getAll.keys() - settings if "sql" in name]
+
+
+def test_running_totals_are_kept_only_for_the_ends_of_outages(session, networks, monkeypatch):
+    sizes, join = [], monitoring.lookup_join
+
+    def measured_join(facts, table, *keys, **options):
+        sizes.append(table.count())
+        return join(facts, table, *keys, **options)
+
+    monkeypatch.setattr(monitoring, "lookup_join", measured_join)
+    assert all_plans()["outage_missed_precipitation"](session, networks[0]).count() == 4
+    assert sizes == [8]
