@@ -30,6 +30,7 @@ from gaugehouse.functions.fields import (
 from gaugehouse.functions.payloads import with_json_keys
 from gaugehouse.operators.joins import Lookup
 from gaugehouse.scratch import checkpoint, new_folder
+from gaugehouse.session import many_small_files
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.sources.landing import Listing
 
@@ -49,6 +50,8 @@ _HEADERS = ("location_header", "observation_header")
 _LAYOUT = ("location", "observation", "columns", "text_columns")
 # The copy can be split, and skipped, in pieces of this many lines.
 _PIECE_LINES = 16_000
+# Spark packs the largest files into one task, so even files are what makes even tasks.
+_FILE_LINES = 4 * _PIECE_LINES
 
 
 class Exports:
@@ -69,7 +72,9 @@ class Exports:
                 "is_empty": F.col("text") == "",
             }
         )
-        counted.write.option("parquet.block.row.count.limit", _PIECE_LINES).parquet(str(copy))
+        limits = {"parquet.block.row.count.limit": _PIECE_LINES, "maxRecordsPerFile": _FILE_LINES}
+        with many_small_files(spark):
+            counted.write.options(**limits).parquet(str(copy))
         self._copy = spark.read.schema(counted.schema).parquet(copy.pattern)
 
     @classmethod
@@ -151,10 +156,11 @@ class Exports:
         return self._as_rows(lines, "observation", _OBSERVATION_COLUMNS)
 
     def _as_rows(self, lines: DataFrame, section: str, columns: Mapping[str, str]) -> DataFrame:
-        rows = self._layouts.attach(lines, spread=["block_hash", "line_no"])
+        # Splitting copies the whole row, so it comes before the wide layouts.
+        split = lines.withColumn("fields", split_fields(F.col("text")))
+        rows = self._layouts.attach(split, spread=["block_hash", "line_no"])
         texts = (F.get("fields", f"{section}.index.{r}").alias(columns[r]) for r in columns)
-        split = rows.withColumn("fields", split_fields(F.col("text")))
-        return split.select("source_file", "line_no", "fields", *_LAYOUT, *texts)
+        return rows.select("source_file", "line_no", "fields", *_LAYOUT, *texts)
 
     @cached_property
     def _blocks(self) -> Lookup:

@@ -18,10 +18,11 @@ from gaugehouse.operators import monitoring
 from gaugehouse.operators.spreading import TASK_BYTES_SETTING
 from gaugehouse.plans.index import all_plans
 from gaugehouse.sources.archive import restore_files
+from gaugehouse.sources.exports import Exports
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.streaming.ingest import Ingest
 from gaugehouse.warehouse.catalog import Warehouse
-from tests.support import assert_same_rows, frame, land, physical_plan, write_tables
+from tests.support import assert_same_rows, export_text, frame, land, physical_plan, write_tables
 
 START = datetime(2024, 3, 1)
 
@@ -131,3 +132,14 @@ def test_running_totals_are_kept_only_for_the_ends_of_outages(session, networks,
     monkeypatch.setattr(monitoring, "lookup_join", measured_join)
     assert all_plans()["outage_missed_precipitation"](session, networks[0]).count() == 4
     assert sizes == [8]
+
+
+def test_one_long_export_is_parsed_by_several_tasks(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    text = export_text(["0,1.0,2.0"], ["0,2024-03-01T00:00,1.0,0.0"] * 120_000)
+    rows = Exports.read(land(StoragePath(session, folder), {"long.csv": text})).observation_rows()
+    shares = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("line_no")).collect()
+    assert max(share[1] for share in shares) <= 64_000
+    assert sum(share[2] for share in shares) == sum(range(5, 120_005))
