@@ -24,6 +24,7 @@ from gaugehouse.operators.readings import (
     StationIndex,
     type_observations,
 )
+from gaugehouse.operators.spreading import spread_by
 from gaugehouse.scratch import checkpoint
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.streaming.store import (
@@ -66,10 +67,9 @@ class DailyMetrics:
     def take(self, observation_rows: DataFrame, batch: Batch) -> None:
         readings = self._stations.readings(type_observations(observation_rows))
         arrived = readings.select("*", day_of_reading()).select(self._readings.schema.names)
-        arrived = checkpoint(arrived)
         self._readings.append(arrived, batch)
 
-        known = Touched(arrived, _STATION_DAY).of(self._readings)
+        known = spread_by(Touched(arrived, _STATION_DAY).of(self._readings), *_STATION_DAY)
         times = known.groupBy("observed_at", *_STATION_DAY).agg(
             F.count("*").alias("n_delivered"),
             F.max(F.struct(*DELIVERY_ORDER, "temperature", "precipitation")).alias("final"),

@@ -13,6 +13,8 @@ from gaugehouse.sources.files import StoragePath
 from gaugehouse.streaming.store import inbox_stream
 
 DELIVERIES = 3
+# One task reads a whole Parquet row group, and that can hold many millions of narrow rows.
+_FILE_ROWS = 200_000
 
 
 def deliveries(rows: DataFrame, arrival: str, n: int = DELIVERIES) -> Iterator[DataFrame]:
@@ -33,5 +35,5 @@ def replay(
 ) -> None:
     """Add each delivery to ``inbox`` and ``run`` the job on its stream, as a schedule would."""
     for delivery in deliveries(rows, arrival, n):
-        delivery.write.mode("append").parquet(str(inbox))
+        delivery.write.option("maxRecordsPerFile", _FILE_ROWS).mode("append").parquet(str(inbox))
         run(inbox_stream(inbox, rows.schema))

@@ -21,6 +21,8 @@ from gaugehouse.sources.archive import restore_files
 from gaugehouse.sources.exports import Exports
 from gaugehouse.sources.files import StoragePath
 from gaugehouse.streaming.ingest import Ingest
+from gaugehouse.streaming.replay import replay
+from gaugehouse.streaming.store import KeyedTable
 from gaugehouse.warehouse.catalog import Warehouse
 from tests.support import assert_same_rows, export_text, frame, land, physical_plan, write_tables
 
@@ -143,3 +145,18 @@ def test_one_long_export_is_parsed_by_several_tasks(spark, folder):
     shares = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("line_no")).collect()
     assert max(share[1] for share in shares) <= 64_000
     assert sum(share[2] for share in shares) == sum(range(5, 120_005))
+
+
+def test_a_delivery_from_one_task_reaches_the_stream_in_several_files(spark, folder):
+    time = F.lit(START.isoformat()).cast("timestamp_ntz")
+    rows = spark.range(500_000, numPartitions=1).withColumn("received_at", time)
+    replay(rows, "received_at", folder, lambda stream: None)
+    delivered = spark.read.parquet(folder.pattern).groupBy(F.input_file_name()).count()
+    assert sorted(row["count"] for row in delivered.collect()) == [100_000, 200_000, 200_000]
+
+
+def test_a_batch_of_daily_metrics_is_shuffled_once(session, networks, monkeypatch):
+    found = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows, batch: found.append(shuffles(rows)))
+    all_plans()["stream_daily_metrics"](session, networks[0])
+    assert [shuffle.keys for shuffle in found[0]] == [{"period_start", "raw_location_hash"}]
