@@ -16,6 +16,7 @@ from gaugehouse.operators.readings import (
     first_station_rows,
     with_humidity_and_wind,
 )
+from gaugehouse.operators.spreading import spread_by
 
 MAX_UTC_OFFSET = 18 * HOUR
 
@@ -103,9 +104,15 @@ def diurnal_cycle(readings: DataFrame) -> DataFrame:
     Every day's hour is averaged first, so days with frequent logging weigh no more than others.
     """
     measures = ("temperature", "relative_humidity", "wind_speed")
+    hour, month = F.hour("observed_at"), F.trunc(F.to_date("observed_at"), "month")
+    timed = with_humidity_and_wind(readings).select(
+        STATION, day_of_reading(), hour.alias("hour_no"), month.alias("month"), *measures
+    )
+    # A month's days meet in one task and are pooled there, yet a busy station is shared among many.
+    together = [STATION, "hour_no", "month"]
     return (
-        with_humidity_and_wind(readings)
-        .groupBy(STATION, day_of_reading(), F.hour("observed_at").alias("hour_no"))
+        spread_by(timed, *together)
+        .groupBy(*together, "period_start")
         .agg(*(F.avg(name).alias(name) for name in measures))
         .groupBy(STATION, "hour_no")
         .agg(F.count("*").alias("n_days"), *(F.avg(name).alias(f"avg_{name}") for name in measures))

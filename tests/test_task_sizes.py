@@ -160,3 +160,7 @@ def test_a_batch_of_daily_metrics_is_shuffled_once(session, networks, monkeypatc
     monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows, batch: found.append(shuffles(rows)))
     all_plans()["stream_daily_metrics"](session, networks[0])
     assert [shuffle.keys for shuffle in found[0]] == [{"period_start", "raw_location_hash"}]
+
+
+def test_the_diurnal_cycle_groups_hours_in_tasks_that_follow_the_input(session, networks):
+    assert_tasks_follow_the_input(session, networks, "diurnal_cycle", {"period_start"})
