@@ -164,3 +164,8 @@ def test_a_batch_of_daily_metrics_is_shuffled_once(session, networks, monkeypatc
 
 def test_the_diurnal_cycle_groups_hours_in_tasks_that_follow_the_input(session, networks):
     assert_tasks_follow_the_input(session, networks, "diurnal_cycle", {"period_start"})
+
+
+def test_daily_extremes_rank_days_in_tasks_that_follow_the_input(session, networks):
+    day = {"location_id", "period_start"}
+    assert_tasks_follow_the_input(session, networks, "daily_extreme_stations", day)
