@@ -9,6 +9,7 @@ from gaugehouse.functions.clock import HOUR, add_seconds, hour_start, slot_of
 from gaugehouse.functions.parsing import finite
 from gaugehouse.functions.statistics import WET_DAY_MM, total
 from gaugehouse.functions.weather import if_possible
+from gaugehouse.operators.daily import day_of_reading
 from gaugehouse.operators.history import (
     DAY_KEY,
     PRECIPITATION,
@@ -18,12 +19,12 @@ from gaugehouse.operators.history import (
     is_plain_day,
 )
 from gaugehouse.operators.joins import Lookup, lookup_join
-from gaugehouse.operators.ordering import Running, last_per_key, with_running
+from gaugehouse.operators.ordering import Running, with_running
 from gaugehouse.operators.proximity import nearest_neighbours
 from gaugehouse.operators.quality import reporting_gaps
 from gaugehouse.operators.readings import STATION, final_readings
 from gaugehouse.operators.regions import local_cells, surrounding_totals
-from gaugehouse.operators.spreading import task_count
+from gaugehouse.operators.spreading import spread_by, task_count
 from gaugehouse.scratch import checkpoint, new_folder, stored
 
 
@@ -71,20 +72,22 @@ def availability(readings: DataFrame, silent_hours: int = 6) -> DataFrame:
 
 def file_contributions(readings: DataFrame) -> DataFrame:
     """Per file, how many of its readings are still final. One without any can be retired."""
-    time = [STATION, "observed_at"]
-    offers = checkpoint(
-        readings.groupBy(*time, "source_file").agg(
-            F.count("*").alias("n_readings"), F.max("received_at").alias("received_at")
-        )
+    day = [STATION, "period_start"]
+    time = [*day, "observed_at"]
+    dated = readings.select(STATION, day_of_reading(), "observed_at", "source_file", "received_at")
+    offers = (
+        spread_by(dated, *day)
+        .groupBy(*time, "source_file")
+        .agg(F.count("*").alias("n_readings"), F.max("received_at").alias("received_at"))
     )
-    winners = last_per_key(offers.drop("n_readings"), time, ["received_at", "source_file"])
-    n_final = F.count_if(F.isnull("n_readings"))
+    latest_first = Window.partitionBy(*time).orderBy(F.desc("received_at"), F.desc("source_file"))
+    n_final = F.count_if("is_final")
     return (
-        offers.unionByName(winners, allowMissingColumns=True)
+        offers.withColumn("is_final", F.row_number().over(latest_first) == 1)
         .groupBy("source_file")
         .agg(
             F.sum("n_readings").alias("n_readings"),
-            F.count("n_readings").alias("n_station_times"),
+            F.count("*").alias("n_station_times"),
             n_final.alias("n_final"),
             (n_final == 0).alias("is_superseded"),
         )

@@ -169,3 +169,7 @@ def test_the_diurnal_cycle_groups_hours_in_tasks_that_follow_the_input(session,
 def test_daily_extremes_rank_days_in_tasks_that_follow_the_input(session, networks):
     day = {"location_id", "period_start"}
     assert_tasks_follow_the_input(session, networks, "daily_extreme_stations", day)
+
+
+def test_files_compete_for_times_in_tasks_that_follow_the_input(session, networks):
+    assert_tasks_follow_the_input(session, networks, "superseded_exports", {"observed_at"})
