@@ -15,6 +15,8 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugehouse.functions import sphere
 from gaugehouse.functions.statistics import MAD_TO_DEVIATION, count_total
@@ -23,6 +25,7 @@ from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.neighbours import best_splits
 from gaugehouse.operators.proximity import placed_points
 from gaugehouse.operators.series import join_series, list_slices, pack_series
+from gaugehouse.operators.spreading import task_count
 from gaugehouse.scratch import checkpoint, checkpoint_and_measure
 
 # A step leaves a weaker echo in its neighbours' differences. Large steps are therefore removed
@@ -36,6 +39,13 @@ _SIGNIFICANT = 30.0
 # A working sensor rises and falls with its area on at least this share of days. Any other is
 # neither adjusted nor allowed into a composite.
 _MIN_AGREEMENT = 0.55
+# An area's stations are fitted in blocks of about this many, which is all that Python holds.
+_BLOCK_STATIONS = 128
+_BLOCK = ("area", "block")
+_FITTED = (
+    "location_id long, area long, block long, areas array<long>, days array<int>, "
+    "values array<double>, starts array<int>, offsets array<double>, is_working boolean"
+)
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +58,15 @@ def find_steps(
     A station's area is its grid cell together with all stations within ``radius_km`` of that cell.
     """
     mean = F.aggregate("values", F.lit(0.0), lambda a, b: a + b) / F.size("values")
-    located = join_series(_areas(locations, radius_km), pack_series(days, TEMPERATURE))
+    areas, n_tasks = _with_blocks(checkpoint(_areas(locations, radius_km))), task_count(days)
+    blocks = checkpoint(areas.select(*_BLOCK).distinct())
+    located = join_series(areas, pack_series(days, TEMPERATURE))
     first_guess = {"offsets": F.array_repeat(mean, F.size("values")), "is_working": F.lit(True)}
-    series = checkpoint(located.withColumns(first_guess))
+    series = checkpoint(located.repartition(n_tasks, *_BLOCK).withColumns(first_guess))
     for caution in _CAUTION:
-        compared = lookup_join(series, _composites(series), ["area"], spread=["location_id"])
-        series, found = checkpoint_and_measure(
-            _with_fit(compared, caution * min_shift), n_steps=count_total(F.size("starts"))
-        )
+        composites = _composites(series).join(blocks.hint("merge"), "area")
+        fitted = _with_fit(series, composites, caution * min_shift, n_tasks)
+        series, found = checkpoint_and_measure(fitted, n_steps=count_total(F.size("starts")))
         log.info("Found %d steps of at least %g degrees.", found["n_steps"], caution * min_shift)
     at, offsets = F.col("start"), F.col("offsets")
     return series.withColumn("start", F.explode("starts")).select(
@@ -95,6 +106,13 @@ def _areas(locations: DataFrame, radius_km: float) -> DataFrame:
     return near.groupBy("location_id", "area").agg(F.collect_list("near").alias("areas"))
 
 
+def _with_blocks(areas: DataFrame) -> DataFrame:
+    """Locations with their ``block`` within their own area."""
+    sizes = areas.groupBy("area").agg(F.ceil(F.count("*") / _BLOCK_STATIONS).alias("n_blocks"))
+    sized = lookup_join(areas, sizes, ["area"], spread=["location_id"])
+    return sized.withColumn("block", F.pmod(F.xxhash64("location_id"), "n_blocks")).drop("n_blocks")
+
+
 def _composites(series: DataFrame) -> DataFrame:
     """Each area's ``composite``: per date, a mergeable median over its working sensors."""
     members = series.where("is_working").withColumn("area", F.explode("areas"))
@@ -109,14 +127,25 @@ def _composites(series: DataFrame) -> DataFrame:
     )
 
 
-def _with_fit(compared: DataFrame, min_shift: float) -> DataFrame:
-    @F.arrow_udf("starts array<int>, offsets array<double>, is_working boolean")
-    def fit(days: pa.Array, values: pa.Array, area_days: pa.Array, levels: pa.Array) -> pa.Array:
-        stations = zip(*map(list_slices, (days, values, area_days, levels)))
-        return pa.array([_fit_station(*station, min_shift) for station in stations])
+def _with_fit(series: DataFrame, composites: DataFrame, least: float, n_tasks: int) -> DataFrame:
+    """The series that have a composite, fitted block by block against one copy of it."""
+    schema = to_arrow_schema(StructType.fromDDL(_FITTED))
 
-    fitted = compared.withColumn("fit", fit("days", "values", "composite.day", "composite.level"))
-    return fitted.select("location_id", "area", "areas", "days", "values", "fit.*")
+    def fit(stations: pa.Table, composite: pa.Table) -> pa.Table:
+        if not (stations.num_rows and composite.num_rows):
+            return schema.empty_table()
+        area = [composite[name][0].values.to_numpy(False) for name in ("day", "level")]
+        own = zip(*(list_slices(stations[name].combine_chunks()) for name in ("days", "values")))
+        fits = [_fit_station(*station, *area, least) for station in own]
+        columns = {name: stations[name] for name in stations.column_names}
+        return pa.table(columns | {name: [one[name] for one in fits] for name in fits[0]}, schema)
+
+    stations = series.select("location_id", *_BLOCK, "areas", "days", "values")
+    levels = composites.select(*_BLOCK, "composite.day", "composite.level")
+    ours, theirs = (
+        side.repartition(n_tasks, *_BLOCK).groupBy(*_BLOCK) for side in (stations, levels)
+    )
+    return ours.cogroup(theirs).applyInArrow(fit, _FITTED)
 
 
 def _fit_station(

@@ -5,6 +5,7 @@ All stations, readings and metrics here are made up for the tests.
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugehouse import schemas
-from gaugehouse.models import faults
+from gaugehouse.models import faults, homogenisation
 from gaugehouse.operators import monitoring
 from gaugehouse.operators.spreading import TASK_BYTES_SETTING
 from gaugehouse.plans.index import all_plans
@@ -24,7 +25,17 @@ from gaugehouse.streaming.ingest import Ingest
 from gaugehouse.streaming.replay import replay
 from gaugehouse.streaming.store import KeyedTable
 from gaugehouse.warehouse.catalog import Warehouse
-from tests.support import assert_same_rows, export_text, frame, land, physical_plan, write_tables
+from tests.support import (
+    FIRST_DAY,
+    assert_same_rows,
+    days_frame,
+    export_text,
+    frame,
+    land,
+    locations_frame,
+    physical_plan,
+    write_tables,
+)
 
 START = datetime(2024, 3, 1)
 
@@ -173,3 +184,22 @@ def test_daily_extremes_rank_days_in_tasks_that_follow_the_input(session, networ
 
 def test_files_compete_for_times_in_tasks_that_follow_the_input(session, networks):
     assert_tasks_follow_the_input(session, networks, "superseded_exports", {"observed_at"})
+
+
+def test_python_gets_a_crowded_area_one_block_at_a_time(spark, monkeypatch):
+    chance, slices = random.Random(1), homogenisation.list_slices
+    weather = [chance.gauss(10, 4) for _ in range(120)]
+    series = {n: [value + chance.gauss(0, 0.1) for value in weather] for n in range(400)}
+    series[7][60:] = [value + 4 for value in series[7][60:]]
+
+    def few_slices(lists):
+        if len(lists) > 200:
+            raise ValueError(f"{len(lists)} series at once")
+        return slices(lists)
+
+    monkeypatch.setattr(homogenisation, "list_slices", few_slices)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    locations = locations_frame(session, dict.fromkeys(series, (50.0, 8.0)))
+    (step,) = homogenisation.find_steps(days_frame(session, series), locations).collect()
+    assert tuple(step) == (7, FIRST_DAY + timedelta(60), pytest.approx(4, abs=0.1))
