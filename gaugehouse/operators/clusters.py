@@ -11,6 +11,7 @@ from gaugehouse.operators.components import connected_components
 from gaugehouse.operators.history import PRECIPITATION, TEMPERATURE
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.proximity import links_within, placed_points
+from gaugehouse.operators.spreading import spread_by
 from gaugehouse.scratch import checkpoint
 
 
@@ -44,8 +45,9 @@ def site_history(days: DataFrame, sites: DataFrame) -> DataFrame:
     def source_of(measure: str) -> Column:
         return F.when(F.isnotnull(measure), F.col("location_id"))
 
+    placed = lookup_join(days, sites, ["location_id"], spread=["period_start"])
     return (
-        lookup_join(days, sites, ["location_id"], spread=["period_start"])
+        spread_by(placed, "site_id", "period_start")
         .groupBy("site_id", "period_start")
         .agg(
             F.count("*").alias("n_locations"),

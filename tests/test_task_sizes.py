@@ -203,3 +203,7 @@ def test_python_gets_a_crowded_area_one_block_at_a_time(spark, monkeypatch):
     locations = locations_frame(session, dict.fromkeys(series, (50.0, 8.0)))
     (step,) = homogenisation.find_steps(days_frame(session, series), locations).collect()
     assert tuple(step) == (7, FIRST_DAY + timedelta(60), pytest.approx(4, abs=0.1))
+
+
+def test_sites_merge_their_days_in_tasks_that_follow_the_input(session, networks):
+    assert_tasks_follow_the_input(session, networks, "site_merged_history", {"period_start"})
