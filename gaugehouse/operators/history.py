@@ -49,7 +49,8 @@ def same_calendar_month() -> WindowSpec:
 def departures(days: DataFrame) -> DataFrame:
     """Each temperature's ``departure`` from its location's mean for that calendar month."""
     departure = F.col(TEMPERATURE) - F.avg(TEMPERATURE).over(same_calendar_month())
-    return days.dropna(subset=TEMPERATURE).select(*DAY_KEY, departure.alias("departure"))
+    known = spread_by(days.dropna(subset=TEMPERATURE), "location_id")
+    return known.select(*DAY_KEY, departure.alias("departure"))
 
 
 def periods_of(*levels: str) -> Column:

@@ -199,17 +199,22 @@ def redundancy(days: DataFrame, locations: DataFrame, k: int = 3) -> DataFrame:
     least. ``rmse`` is that estimate's error, and ``rmse_without`` that of the monthly mean alone.
     A location with temperatures but no stand-in is listed with no days and null errors.
     """
-    known = checkpoint(departures(days)).hint("merge")
+    known, n_tasks = checkpoint(departures(days)), task_count(days)
     weight, theirs = F.greatest("distance_km", F.lit(1.0)) ** -2, F.col("theirs")
-    estimates = (
-        nearest_neighbours(locations, k)
-        .join(known.toDF("neighbour_id", "period_start", "theirs"), "neighbour_id")
-        .groupBy(*DAY_KEY)
-        .agg((F.sum(weight * theirs) / F.sum(weight)).alias("estimate"))
+    offers = (
+        known.toDF("neighbour_id", "period_start", "theirs")
+        .repartition(n_tasks, "neighbour_id")
+        .join(nearest_neighbours(locations, k).hint("merge"), "neighbour_id")
+        .select(*DAY_KEY, weight.alias("weight"), theirs)
     )
+    estimate = F.sum(F.col("weight") * theirs) / F.sum("weight")
     own = F.when(F.isnotnull("estimate"), F.col("departure"))
     return (
-        known.join(estimates, list(DAY_KEY), "left")
+        known.unionByName(offers, allowMissingColumns=True)
+        .repartition(n_tasks, "location_id")
+        .groupBy(*DAY_KEY)
+        .agg(F.max("departure").alias("departure"), estimate.alias("estimate"))
+        .where(F.isnotnull("departure"))
         .groupBy("location_id")
         .agg(
             F.count("estimate").alias("n_days"),

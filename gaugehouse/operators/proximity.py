@@ -12,6 +12,7 @@ from gaugehouse.functions import sphere
 from gaugehouse.functions.parsing import finite
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.ordering import top_per_key
+from gaugehouse.operators.spreading import task_count
 from gaugehouse.scratch import checkpoint, checkpoint_and_measure
 
 # A cell with more points than this is split before its points are compared with anything.
@@ -108,9 +109,11 @@ def nearest_neighbours(locations: DataFrame, k: int = 3) -> DataFrame:
     points = placed_points(locations, finite("elevation").alias("elevation"))
     # Of many locations at one spot, only the lowest ids can be anyone's nearest.
     eligible = top_per_key(points, ["point"], ["location_id"], k + 1, "copy")
-    targets = in_all_grids(checkpoint(eligible))
+    n_tasks = task_count(locations, growth=_COARSEST_LEVEL - _FINEST_LEVEL + 1)
+    targets = in_all_grids(checkpoint(eligible.repartition(n_tasks, "location_id")))
     full_cells = (
-        targets.groupBy(*keys)
+        targets.repartition(n_tasks, *keys)
+        .groupBy(*keys)
         .agg(F.count("*").alias("n_points"), sphere.bounding_box(point).alias("box"))
         .where(F.col("n_points") > k)
     )

@@ -207,3 +207,7 @@ def test_python_gets_a_crowded_area_one_block_at_a_time(spark, monkeypatch):
 
 def test_sites_merge_their_days_in_tasks_that_follow_the_input(session, networks):
     assert_tasks_follow_the_input(session, networks, "site_merged_history", {"period_start"})
+
+
+def test_stand_ins_are_averaged_in_tasks_that_follow_the_input(session, networks):
+    assert_tasks_follow_the_input(session, networks, "station_redundancy", {"period_start"})
