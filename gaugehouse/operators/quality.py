@@ -23,6 +23,7 @@ from gaugehouse.operators.readings import (
     STATION_ATTRIBUTES,
     final_readings,
 )
+from gaugehouse.operators.spreading import spread_by
 from gaugehouse.scratch import checkpoint
 
 
@@ -149,7 +150,8 @@ def temperature_spikes(readings: DataFrame, jump: float = 10.0, reach: int = 3 *
     is_spike = ((before > jump) & (after > jump)) | ((before < -jump) & (after < -jump))
     reason = F.when(~F.col("is_possible"), "out_of_range").when(is_spike, "spike")
     return (
-        lent.withColumns(neighbours)
+        spread_by(lent, STATION, "block")
+        .withColumns(neighbours)
         .where(F.col("block") == F.floor(second / block_seconds))
         .withColumn("reason", reason)
         .select(STATION, "observed_at", "temperature", "reason", *neighbours, *FILE_ORDER)

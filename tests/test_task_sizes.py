@@ -211,3 +211,7 @@ def test_sites_merge_their_days_in_tasks_that_follow_the_input(session, networks
 
 def test_stand_ins_are_averaged_in_tasks_that_follow_the_input(session, networks):
     assert_tasks_follow_the_input(session, networks, "station_redundancy", {"period_start"})
+
+
+def test_spikes_are_sought_in_tasks_that_follow_the_input(session, networks):
+    assert_tasks_follow_the_input(session, networks, "temperature_spikes", {"raw_location_hash"})
