@@ -7,6 +7,7 @@ one location are safe.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.parsing import finite
 from gaugehouse.functions.statistics import WET_DAY_MM, total
 from gaugehouse.operators.ordering import top_per_key
-from gaugehouse.operators.spreading import spread_by
+from gaugehouse.operators.spreading import spread_by, task_count
 
 DAY_KEY = ("location_id", "period_start")
 TEMPERATURE = "avg_temperature"
@@ -154,7 +155,7 @@ _EXTREMES = {
 }
 
 
-def _extreme_candidates(days: DataFrame) -> DataFrame:
+def _extreme_candidates(days: DataFrame, *kept: str) -> DataFrame:
     categories = (
         F.struct(
             F.lit(category).alias("category"),
@@ -163,16 +164,25 @@ def _extreme_candidates(days: DataFrame) -> DataFrame:
         )
         for category, (measure, sign) in _EXTREMES.items()
     )
-    return days.select(*DAY_KEY, F.inline(F.array(*categories))).dropna(subset="measured_value")
+    candidates = days.select(*DAY_KEY, *kept, F.inline(F.array(*categories)))
+    return candidates.dropna(subset="measured_value")
 
 
 def daily_extremes(days: DataFrame, locations: DataFrame, places: int = 10) -> DataFrame:
-    """Each date's warmest, coldest and wettest locations. A dry day is never among the wettest."""
-    candidates = _extreme_candidates(days).where(
+    """Each date's warmest, coldest and wettest locations. A dry day is never among the wettest.
+
+    A task with a few locations of every date could discard hardly any. So each date is ranked in
+    parts of the network first, and only the best of each part meet.
+    """
+    # The root keeps both a part and the finalists of all parts small beside a crowded date.
+    part = F.pmod(F.xxhash64("location_id"), math.isqrt(task_count(days)))
+    parts = spread_by(days.withColumn("part", part), "period_start", "part")
+    candidates = _extreme_candidates(parts, "part").where(
         (F.col("category") != "wettest") | (F.col("measured_value") > 0)
     )
     ranking, order = ["period_start", "category"], [F.desc("strength"), "location_id"]
-    ranked = top_per_key(candidates, ranking, order, places, "rank_no")
+    finalists = top_per_key(candidates, [*ranking, "part"], order, places, "rank_no")
+    ranked = top_per_key(spread_by(finalists, *ranking), ranking, order, places, "rank_no")
     return ranked.join(locations, "location_id", "left").select(
         *ranking, "rank_no", "location_id", "measured_value", "latitude", "longitude"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse import schemas
 from gaugehouse.models import faults, homogenisation
-from gaugehouse.operators import monitoring
+from gaugehouse.operators import history, monitoring
 from gaugehouse.operators.spreading import TASK_BYTES_SETTING
 from gaugehouse.plans.index import all_plans
 from gaugehouse.sources.archive import restore_files
@@ -26,6 +26,7 @@ from gaugehouse.streaming.replay import replay
 from gaugehouse.streaming.store import KeyedTable
 from gaugehouse.warehouse.catalog import Warehouse
 from tests.support import (
+    DAYS,
     FIRST_DAY,
     assert_same_rows,
     days_frame,
@@ -182,6 +183,34 @@ def test_daily_extremes_rank_days_in_tasks_that_follow_the_input(session, networ
     assert_tasks_follow_the_input(session, networks, "daily_extreme_stations", day)
 
 
+def test_the_best_of_each_date_meet_in_tasks_that_follow_the_input(session, networks):
+    assert_tasks_follow_the_input(session, networks, "daily_extreme_stations", {"period_start"})
+
+
+def test_a_crowded_date_is_narrowed_down_before_its_last_ranking(spark, monkeypatch):
+    sizes, top = [], history.top_per_key
+
+    def measured_top(rows, *ranking):
+        sizes.append(rows.count())
+        return top(rows, *ranking)
+
+    monkeypatch.setattr(history, "top_per_key", measured_top)
+    rows = [(n, FIRST_DAY, float(n % 100), float(n in (5, 400))) for n in range(600)]
+    locations = locations_frame(spark, {99: (50.0, 8.0)})
+    ranked = history.daily_extremes(frame(spark, rows, DAYS), locations)
+    expected = {
+        "coldest": [0, 100, 200, 300, 400, 500, 1, 101, 201, 301],
+        "warmest": [99, 199, 299, 399, 499, 599, 98, 198, 298, 398],
+        "wettest": [5, 400],
+    }
+    assert sorted(ranked.select("category", "rank_no", "location_id", "latitude").collect()) == [
+        (category, place, n, 50.0 if n == 99 else None)
+        for category, ids in expected.items()
+        for place, n in enumerate(ids, 1)
+    ]
+    assert sizes[-1] < 100
+
+
 def test_files_compete_for_times_in_tasks_that_follow_the_input(session, networks):
     assert_tasks_follow_the_input(session, networks, "superseded_exports", {"observed_at"})
 
